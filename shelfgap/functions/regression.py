@@ -74,19 +74,21 @@ def _influence(n: int, x: int, at: int) -> Fraction:
     return shares[x] * (1 + (x - mean) * (at - mean) / variance)
 
 
-def _newest(history: Column, distance: int = 1) -> Column:
-    return F.try_element_at(history, F.lit(-distance))
+def _newest(history: Column) -> Column:
+    return F.try_element_at(history, F.lit(-1))
 
 
 def _combine(history: Column, max_points: int, coefficient: Callable[[int, int], Fraction]) -> Column:
-    """Sum of ``coefficient(n, x)`` times each point's height above the newest point.
+    """Sum of ``coefficient(n, x)`` times each point's height above the newest; null with too few points.
 
     Measuring from the newest point keeps a flat history exact in floating point.
     """
-    size = F.size(history)
-    combined = F.lit(0.0)
-    for distance in range(2, max_points):
-        by_size = [float(coefficient(n, n + 1 - distance)) if n > distance else 0.0 for n in range(max_points + 1)]
-        height = F.coalesce(_newest(history, distance) - _newest(history), F.lit(0))
-        combined += F.get(F.lit(by_size), size) * height
-    return F.when(size >= MIN_POINTS, combined)
+
+    def coefficients(n: int) -> str:
+        if n < MIN_POINTS:
+            return "NULL"
+        return f"array({', '.join(f'{float(coefficient(n, x))!r}D' for x in range(1, n + 1))})"
+
+    by_size = F.expr(f"array({', '.join(map(coefficients, range(max(max_points, MIN_POINTS) + 1)))})")
+    terms = F.zip_with(history, F.get(by_size, F.size(history)), lambda y, factor: factor * (y - _newest(history)))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -152,7 +152,8 @@ class Mart:
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table that ``spec`` defines."""
-        layout = ["tenant", *spec.layout] if self.tenant_folders or spec.replaced else spec.layout
+        # A shared table has its dates inside its source, which takes half as many folders as the reverse.
+        layout = ["tenant", *spec.layout] if self.tenant_folders or spec.replaced else spec.layout[::-1]
         path = f"{self.root}/{spec.name}"
         return Table(self.spark, path, spec.columns, layout, spec.never_null, spec.format, spec.options)
 

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from shelfgap.functions.dates import utc_clock
 from shelfgap.functions.text import matches_whole
 
-# The layer name and the two time formats that downstream jobs expect.
+# The name under which downstream jobs know the mart.
 LAYER = "infomart"
-BATCH_TS_FORMAT = "yyyyMMddHHmmss"
-BATCH_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 
 _STAMP = "(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})"
 
@@ -26,10 +24,12 @@ def marker_time(marker_path: Column) -> Column:
 
 
 def _batch_columns(time: Column) -> list[Column]:
-    return [
-        F.date_format(time, BATCH_TS_FORMAT).alias("batch_ts"),
-        F.date_format(time, BATCH_TIME_FORMAT).alias("batch_time"),
-    ]
+    """``time`` as yyyyMMddHHmmss and as MM/dd/yyyy HH:mm:ss.
+
+    ``date_format`` would go through the session's time zone and move a time that its clocks skip.
+    """
+    stamp = F.left(F.translate(time.cast("string"), "-: ", ""), F.lit(14))
+    return [stamp.alias("batch_ts"), F.regexp_replace(stamp, _STAMP, "$2/$3/$1 $4:$5:$6").alias("batch_time")]
 
 
 def arrival_manifest(markers: DataFrame) -> DataFrame:

@@ -24,12 +24,12 @@ SELECT 'low_expected' AS grouping_type, * FROM {sql.peer_groups(FORECASTS, "base
 UNION ALL SELECT 'invalid_alert', * FROM {sql.peer_groups(SALES, "pos_qty", CONFIGURED_RULES)}"""
 
 PEER_GROUP_CHANGES = f"""
+WITH earlier AS {sql.peer_groups(FORECASTS, "baseline_qty", as_of="DATE '2024-05-03'")}, later AS {_FORECAST_GROUPS}
 SELECT {SERIES}, tier,
        CASE WHEN earlier.days_in_tier IS NULL THEN 'joined' WHEN later.days_in_tier IS NULL THEN 'left'
             ELSE 'stayed' END AS change,
        earlier.days_in_tier AS old_days, later.days_in_tier AS new_days
-FROM {sql.peer_groups(FORECASTS, "baseline_qty", as_of="DATE '2024-05-03'")} earlier
-FULL JOIN {_FORECAST_GROUPS} later USING ({SERIES}, tier)"""
+FROM earlier FULL JOIN later USING ({SERIES}, tier)"""
 
 PEER_BASELINES = f"SELECT * FROM {sql.member_days(_FORECAST_GROUPS)}"
 

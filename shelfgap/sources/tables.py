@@ -15,6 +15,9 @@ from shelfgap.session import default_settings
 from shelfgap.sources import folders
 from shelfgap.sources.frames import literal_rows, snapshot
 
+# On a mounted disk, Hadoop would write a checksum file beside every data file. Other stores ignore this.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def partitioned_io(spark: SparkSession) -> AbstractContextManager:
     """Settings for tables of many folders.
@@ -123,4 +126,4 @@ class Table:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", *self.layout).write.format(self.format).partitionBy(*self.layout)
         with partitioned_io(rows.sparkSession):
-            writer.options(partitionOverwriteMode="dynamic", **self.options).mode(mode).save(self.path)
+            writer.options(partitionOverwriteMode="dynamic", **_NO_SIDE_FILES, **self.options).mode(mode).save(self.path)
