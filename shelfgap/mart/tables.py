@@ -145,7 +145,7 @@ class Mart:
         """The mart at ``root``, new or existing. Once asked for, tenant folders are remembered."""
         marker = f"{root}/_tenant_folders"
         if tenant_folders and not folders.exists(spark, marker):
-            if folders.matching(spark, f"{root}/*/sales_dt=*"):
+            if folders.matching(spark, f"{root}/*/{{source,sales_dt}}=*"):
                 raise ValueError(f"the mart at {root} already holds tables whose files tenants share")
             folders.make_folder(spark, marker)
         return cls(spark, root, folders.exists(spark, marker))

@@ -1,54 +1,116 @@
 """Watermarks: up to which load each stage has processed each tenant and source."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import on_days
+from shelfgap.functions.dates import on_days, widen
 from shelfgap.mart.tables import WATERMARKS, Mart
-from shelfgap.operators.incremental import next_watermark, pending_sales_dates
-from shelfgap.sources.frames import snapshot
+from shelfgap.operators.incremental import loads_after
+from shelfgap.sources.frames import literal_rows
 
 SCOPE = WATERMARKS.key
 
 
 @dataclass(frozen=True)
-class Batch:
-    """The dates that one stage must process, frozen so that later loads can't change them."""
+class Backlog:
+    """What one stage has pending for one tenant and source."""
 
-    dates: DataFrame
-    """One row per tenant, stage, source and sales date, with its newest ``load_ts``."""
+    tenant: str
+    stage: str
+    source: str
     days: frozenset[date]
-    """The distinct sales dates, which prune scans. There are never more than the calendar has."""
-    sources: frozenset[str]
+    newest_load: datetime
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Pending dates, frozen so that later loads can't change them.
+
+    This is control data: at most a calendar of days per tenant, however many stores and items it has.
+    Holding it as values lets a run prune its scans with literal filters.
+    """
+
+    spark: SparkSession
+    backlogs: tuple[Backlog, ...]
+
+    @cached_property
+    def days(self) -> frozenset[date]:
+        """The dates that are pending for any tenant."""
+        return frozenset().union(*(backlog.days for backlog in self.backlogs))
 
-    def only(self, days: Iterable[date]) -> "Batch":
+    @cached_property
+    def tenants(self) -> list[str]:
+        """The tenants that have pending dates."""
+        return sorted({backlog.tenant for backlog in self.backlogs})
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        """One row per pending ``tenant``, ``source`` and ``sales_dt``."""
+        merged = defaultdict(set)
+        for backlog in self.backlogs:
+            merged[backlog.tenant, backlog.source] |= backlog.days
+        rows = [(tenant, source, sorted(days)) for (tenant, source), days in merged.items()]
+        lists = literal_rows(self.spark, rows, "tenant string, source string, days array<date>")
+        return lists.selectExpr("tenant", "explode(days) AS sales_dt", "source")
+
+    @cached_property
+    def marks(self) -> DataFrame:
+        """The ``watermark`` that each tenant, stage and source reaches with this batch."""
+        rows = [(backlog.tenant, backlog.stage, backlog.source, backlog.newest_load) for backlog in self.backlogs]
+        return literal_rows(self.spark, rows, "tenant string, stage string, source string, watermark timestamp")
+
+    def scan_filter(self, first: int = 0, last: int = 0) -> Column:
+        """A literal filter that keeps at least the rows ``first`` to ``last`` days after a tenant's pending dates.
+
+        Each tenant is cut off at its own oldest date, so a newcomer's long backlog doesn't make a run
+        read the history of all the others.
+        """
+        tenants_since = defaultdict(set)
+        for backlog in self.backlogs:
+            tenants_since[min(backlog.days)].add(backlog.tenant)
+        recent_enough = F.lit(False)
+        for since, tenants in sorted(tenants_since.items()):
+            recent_enough |= F.col("tenant").isin(sorted(tenants)) & (F.col("sales_dt") >= F.date_add(F.lit(since), first))
+        return on_days(widen(self.days, first, last)) & recent_enough
+
+    def on(self, days: Collection[date]) -> "Batch":
         """The part of this batch that falls on ``days``."""
-        kept = self.days.intersection(days)
-        return Batch(self.dates.where(on_days(kept)), kept, self.sources)
+        cut = (replace(backlog, days=backlog.days.intersection(days)) for backlog in self.backlogs)
+        return Batch(self.spark, tuple(backlog for backlog in cut if backlog.days))
+
+    def of(self, tenants: Collection[str]) -> "Batch":
+        """The part of this batch that belongs to ``tenants``."""
+        return Batch(self.spark, tuple(backlog for backlog in self.backlogs if backlog.tenant in tenants))
+
+
+def combined(spark: SparkSession, batches: Iterable[Batch]) -> Batch:
+    """Everything that is pending in any of ``batches``."""
+    return Batch(spark, tuple(backlog for batch in batches for backlog in batch.backlogs))
 
 
-def freeze(pending: DataFrame, within: str) -> dict[str, Batch]:
-    """Store ``pending`` dates in the folder ``within``, and split them by stage. Idle stages get no batch."""
-    frozen = snapshot(pending, "pending", within)
-    stages = frozen.groupBy("stage").agg(F.collect_set("sales_dt"), F.collect_set("source")).collect()
-    return {
-        stage: Batch(frozen.where(F.col("stage") == stage), frozenset(days), frozenset(sources))
-        for stage, days, sources in stages
-    }
+def unprocessed(mart: Mart, loads: DataFrame) -> DataFrame:
+    """The ``loads`` (log rows with a stage and source) that came after their own stored watermark."""
+    return loads_after(loads, mart.table(WATERMARKS).read(), SCOPE)
 
 
-def pending_dates(mart: Mart, load_log: DataFrame, duties: DataFrame) -> DataFrame:
-    """For each tenant, stage and source in ``duties``, the dates logged after its own stored watermark."""
-    return pending_sales_dates(load_log.join(duties, "tenant"), mart.table(WATERMARKS).read(), SCOPE)
+def freeze(loads: DataFrame) -> dict[str, Batch]:
+    """The batch of each stage that occurs in ``loads``."""
+    by_stage = defaultdict(list)
+    pending = loads.groupBy(*SCOPE).agg(F.collect_set("sales_dt").alias("days"), F.max("load_ts").alias("newest_load"))
+    for row in pending.toArrow().to_pylist():
+        by_stage[row["stage"]].append(Backlog(**row | {"days": frozenset(row["days"])}))
+    return {stage: Batch(loads.sparkSession, tuple(backlogs)) for stage, backlogs in by_stage.items()}
 
 
-def advance(mart: Mart, processed: DataFrame, run_ts: datetime) -> None:
-    """Mark the ``processed`` dates of a batch as done. Call this only once their data is stored.
+def advance(mart: Mart, batch: Batch, run_ts: datetime) -> None:
+    """Mark ``batch`` as done; loads that arrived since it was frozen stay pending. Store its data first.
 
-    Each watermark is a one-line file of its own, so other tenants and stages aren't rewritten.
+    Each watermark is a one-line file of its own, so those of other tenants and stages aren't rewritten.
     """
-    mart.table(WATERMARKS).overwrite(next_watermark(processed, SCOPE).withColumn("create_ts", F.lit(run_ts)))
+    mart.table(WATERMARKS).overwrite(batch.marks.withColumn("create_ts", F.lit(run_ts)))

@@ -9,6 +9,8 @@ from shelfgap.vocabulary import SERIES
 
 LONG_SPAN_DAYS = 84
 SHORT_SPAN_DAYS = 14
+# A day counts as at most this many times the series' typical selling day.
+SPIKE_FACTOR = 4
 LEVELS = ["level", "selling_level", "weekday_level", "recent_level"]
 
 
@@ -18,9 +20,15 @@ def timeline() -> WindowSpec:
 
 
 def with_units(sales: DataFrame) -> DataFrame:
-    """Add the ``day`` number and ``units``. A day of net returns says nothing about demand and gets null."""
-    units = F.when(F.col("pos_qty") >= 0, F.col("pos_qty").cast("double"))
-    return sales.withColumns({"day": F.unix_date("sales_dt"), "units": units})
+    """Add the ``day`` number and ``units``, the day's sales as evidence of demand.
+
+    A day of net returns is no evidence and gets null. A bulk purchase or a mistyped number is toned
+    down against the geometric mean of the selling days so far, which it can hardly move.
+    """
+    sold = F.col("pos_qty").cast("double")
+    typical = F.exp(F.avg(F.log(F.when(sold > 0, sold))).over(timeline().rowsBetween(Window.unboundedPreceding, 0)))
+    units = F.when(sold >= 0, F.least(sold, SPIKE_FACTOR * (typical + 1)))
+    return sales.withColumn("day", F.unix_date("sales_dt")).withColumn("units", units)
 
 
 def with_levels(days: DataFrame) -> DataFrame:

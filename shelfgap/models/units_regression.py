@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.money import from_hundredths
 
 _LARGEST_HUNDREDTHS = 10**15 - 1
+_OVERDISPERSION = 0.1
 
 
 def _with_features(days: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -19,12 +20,13 @@ def _with_features(days: DataFrame, features: Sequence[str]) -> DataFrame:
 def fit_units(examples: DataFrame, features: Sequence[str]) -> LinearRegressionModel:
     """Learn ``units`` from ``features`` that are themselves in units, in one pass over the ``examples``.
 
-    The variance of a count grows with its mean, so examples are weighted by the inverse of their
-    level. A bulk purchase is no demand to plan for and counts as three times the usual sales at most.
+    Each example is weighted by the inverse of the variance of a count as large as its largest feature.
+    That variance has a chance part and a part proportional to the count's square, so no example, not
+    even one with a garbage value, has more than a bounded say.
     """
-    usual = F.coalesce("selling_level", F.lit(0.0)) + 1
+    scale = F.greatest(F.lit(1.0), *(F.abs(name) for name in features))
     labelled = _with_features(examples.where(F.col("units").isNotNull()), features).select(
-        "features", F.least("units", 3 * usual).alias("label"), (1 / usual).alias("weight")
+        "features", F.col("units").alias("label"), (1 / (scale + _OVERDISPERSION * scale * scale)).alias("weight")
     )
     return LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal").fit(labelled)
 

@@ -1,13 +1,12 @@
 """The built-in baseline: a recency-weighted trend through the same weekday of recent weeks."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.functions import regression
-from shelfgap.functions.dates import widen
 from shelfgap.functions.money import from_hundredths, to_hundredths
 from shelfgap.operators.incremental import days_around
 from shelfgap.operators.versions import new_rows_only, stack
@@ -37,9 +36,9 @@ def baseline_from(history: Column, weeks: int = HISTORY_WEEKS) -> Column:
     return F.when(F.size(history) >= regression.MIN_POINTS, from_hundredths(forecast))
 
 
-def history_days(pending_days: Iterable[date], horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> set[date]:
-    """The sales dates that must be read to forecast from ``pending_days``."""
-    return widen(pending_days, 1 - 7 * weeks, max(horizon - 7, 0))
+def history_span(horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> tuple[int, int]:
+    """The first and last day of sales that a forecast reads, counted from a pending date."""
+    return 1 - 7 * weeks, max(horizon - 7, 0)
 
 
 def forecast_grid(pos: DataFrame, pending: DataFrame, stored: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

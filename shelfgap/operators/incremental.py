@@ -6,29 +6,28 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.vocabulary import TENANT_DAY
 
-def pending_sales_dates(
-    load_log: DataFrame, watermark: DataFrame | datetime | None = None, scope: Sequence[str] = ("tenant",)
-) -> DataFrame:
-    """The dates loaded strictly after the watermark, each with its newest load time.
+Watermark = DataFrame | datetime | None
+
+
+def loads_after(load_log: DataFrame, watermark: Watermark, scope: Sequence[str] = ("tenant",)) -> DataFrame:
+    """The log rows loaded strictly after the watermark.
 
     The watermark is one instant for all, or a table with a ``watermark`` per ``scope``. Where there
-    is none, every logged date is pending. A date that is loaded again comes back, however old.
+    is none, nothing has been processed yet.
     """
-    if isinstance(watermark, DataFrame):
-        marked = load_log.join(watermark.select(*scope, "watermark"), list(scope), "left")
-    else:
-        marked = load_log.withColumn("watermark", F.lit(watermark).cast("timestamp"))
-    return (
-        marked.where(F.col("watermark").isNull() | (F.col("load_ts") > F.col("watermark")))
-        .groupBy(*scope, "sales_dt")
-        .agg(F.max("load_ts").alias("load_ts"))
-    )
-
-
-def next_watermark(pending: DataFrame, scope: Sequence[str] = ("tenant",)) -> DataFrame:
-    """The watermark that marks ``pending`` as done. Loads that arrived since it was frozen lie beyond it."""
-    return pending.groupBy(*scope).agg(F.max("load_ts").alias("watermark"))
+    if watermark is None:
+        return load_log
+    if isinstance(watermark, datetime):
+        return load_log.where(F.col("load_ts") > watermark)
+    marked = load_log.join(watermark.select(*scope, "watermark"), list(scope), "left")
+    return marked.where("watermark IS NULL OR load_ts > watermark").drop("watermark")
+
+
+def pending_sales_dates(load_log: DataFrame, watermark: Watermark = None) -> DataFrame:
+    """The dates of :func:`loads_after`, each with its newest load time. A restated date comes back, however old."""
+    return loads_after(load_log, watermark).groupBy(*TENANT_DAY).agg(F.max("load_ts").alias("load_ts"))
 
 
 def expand_date_window(dates: DataFrame, first: Column | int, last: Column | int) -> DataFrame:

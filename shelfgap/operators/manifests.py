@@ -44,11 +44,10 @@ def arrival_manifest(markers: DataFrame) -> DataFrame:
     )
 
 
-def completion_records(load_log: DataFrame, processed: DataFrame) -> DataFrame:
-    """One record per tenant for its newest ``processed`` load, timed by its marker or else by its arrival."""
-    newest = processed.groupBy("tenant").agg(F.max("load_ts").alias("load_ts"))
+def completion_records(load_log: DataFrame, marks: DataFrame) -> DataFrame:
+    """One record per tenant for the load at its ``watermark``, timed by that load's marker or else its arrival."""
     return (
-        load_log.join(newest, ["tenant", "load_ts"])
+        load_log.join(marks.withColumnRenamed("watermark", "load_ts"), ["tenant", "load_ts"], "left_semi")
         .groupBy("tenant", "load_ts")
         .agg(F.max(marker_time(F.col("marker_path"))).alias("announced"))
         .select(

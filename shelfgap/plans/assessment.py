@@ -1,21 +1,18 @@
 """The one pass over the facts that the lost-sales and alert stages of a run share."""
 
-from collections.abc import Iterable, Mapping
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import on_days, widen
+from shelfgap.functions.dates import widen
 from shelfgap.mart.tables import LOESS_BASELINE, LOST_SALES, Mart
-from shelfgap.mart.watermarks import Batch
+from shelfgap.mart.watermarks import Batch, combined
 from shelfgap.operators import availability, inventory
-from shelfgap.operators.incremental import days_around
 from shelfgap.operators.lost_sales import shelf_days, with_lost_sales
-from shelfgap.operators.versions import stack
 from shelfgap.plans.duties import Stage
 from shelfgap.sources.inputs import Inputs
-from shelfgap.vocabulary import LOESS, SOURCE_DAY, TENANT_DAY
+from shelfgap.vocabulary import LOESS, SOURCE_DAY
 
 # The stages that work on shelf days, and how many days before a pending date each must see.
 LOOKBACK = {
@@ -27,30 +24,31 @@ LOOKBACK = {
 
 
 def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch]) -> DataFrame:
-    """The shelf days of the dates in ``batches``, with lost sales, availability and weekly demand.
+    """The shelf days of the dates in ``batches``, with what those stages need worked out.
 
-    Lost sales are the stored ones, plus those that pending dates are about to add. Only the pending
-    dates and their look-back are read, and only the pending dates are returned.
+    Only the pending dates and their look-back are read, and only the pending dates are returned. Lost
+    sales are the stored ones, plus those that the pending dates are about to add.
     """
-    valuing = [stage.value for stage in (Stage.LOST_SALES, Stage.AVAILABILITY) if stage in batches]
-    dates = stack(batch.dates for batch in batches.values())
-    pending = dates.groupBy(*SOURCE_DAY).agg(F.bool_or(F.col("stage").isin(valuing)).alias("to_value"))
-    tenant_days = days_around(dates, -max(LOOKBACK[stage] for stage in batches), 0)
-
-    def days_seen_by(stages: Iterable[str]) -> set[date]:
-        return set().union(*(widen(batches[stage].days, -LOOKBACK[stage], 0) for stage in stages))
-
-    needed_days = days_seen_by(batches)
-
-    def narrowed(facts: DataFrame) -> DataFrame:
-        return facts.where(on_days(needed_days)).join(tenant_days, TENANT_DAY, "left_semi")
-
-    baselines = {
-        source: narrowed(mart.table(LOESS_BASELINE).read(needed_days) if source == LOESS else inputs.forecasts)
-        for source in sorted(set().union(*(batch.sources for batch in batches.values())))
-    }
-    booked = narrowed(mart.table(LOST_SALES).read(days_seen_by(valuing)))
-    days = shelf_days(narrowed(inputs.pos), narrowed(inputs.prices), baselines, booked).join(pending, SOURCE_DAY, "left")
-    days = with_lost_sales(days, due=F.col("to_value").eqNullSafe(True))
-    days = inventory.with_weekly_demand(availability.with_availability(days))
-    return days.where(F.col("to_value").isNotNull()).drop("to_value", "booked_amt", "day")
+    pending = combined(mart.spark, batches.values())
+    lookback = max(LOOKBACK[stage] for stage in batches)
+    needed = pending.scan_filter(-lookback)
+
+    def baseline(source: str) -> DataFrame:
+        if source == LOESS:
+            return mart.table(LOESS_BASELINE).read(widen(pending.days, -lookback, 0))
+        return inputs.forecasts
+
+    baselines = {source: baseline(source).where(needed) for source in sorted({b.source for b in pending.backlogs})}
+    facts = (inputs.pos.where(needed), inputs.prices.where(needed), baselines)
+    if valuing := [stage for stage in (Stage.LOST_SALES, Stage.AVAILABILITY) if stage in batches]:
+        due = combined(mart.spark, (batches[stage] for stage in valuing))
+        booked = mart.table(LOST_SALES).read(widen(due.days, -max(LOOKBACK[stage] for stage in valuing), 0))
+        days = shelf_days(*facts, booked.where(needed)).join(due.dates.withColumn("due", F.lit(True)), SOURCE_DAY, "left")
+        days = with_lost_sales(days, F.col("due").isNotNull()).drop("due", "booked_amt")
+    else:
+        days = shelf_days(*facts)
+    if Stage.AVAILABILITY in batches:
+        days = availability.with_availability(days)
+    if Stage.CLEANUP in batches:
+        days = inventory.with_weekly_demand(days)
+    return days.join(pending.dates, SOURCE_DAY, "left_semi").drop("day")

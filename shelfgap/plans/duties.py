@@ -1,13 +1,16 @@
 """Which stages run for which tenant and source."""
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable
+from dataclasses import astuple, dataclass, fields
+from decimal import Decimal
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.operators.tenants import tenant_settings
+from shelfgap.operators.peer_groups import GroupingRule
+from shelfgap.operators.tenants import checked_configs
 from shelfgap.sources.frames import literal_rows
 from shelfgap.vocabulary import EXTERNAL, LOESS, source_named
 
@@ -29,42 +32,64 @@ class Stage(StrEnum):
     FORECAST_REQUEST = "forecast_request"
 
 
-def stages_of(settings: Row) -> Iterator[tuple[Stage, str]]:
-    """The stages and sources that one tenant's settings switch on."""
-    for source, on in ((LOESS, settings.loess_on), (EXTERNAL, settings.drfe_on)):
-        if on:
-            yield from ((stage, source) for stage in (Stage.LOST_SALES, Stage.AVAILABILITY, Stage.CLEANUP))
-            yield (Stage.FORECAST if source == LOESS else Stage.FORECAST_REQUEST), source
-    if settings.drfe_on and settings.low_expected_allowed:
-        yield Stage.LOW_EXPECTED, EXTERNAL
-    if settings.loess_on or settings.drfe_on:
-        yield Stage.COMPLETION, ALL_SOURCES
+@dataclass(frozen=True)
+class Tenant:
+    """A tenant with a readable configuration."""
 
+    name: str
+    duties: frozenset[tuple[Stage, str]]
+    """The stages and sources that its switches enable."""
+    rule: GroupingRule | None
+    """Its peer-group rule, unless a parameter is invalid."""
 
-def checked_settings(tenant_configs: DataFrame, tenants: Collection[str] | None = None) -> list[Row]:
-    """The settings of ``tenants`` (default: all), one row each. Bad configurations are logged, never raised."""
-    settings = [row for row in tenant_settings(tenant_configs).collect() if tenants is None or row.tenant in tenants]
-    for name in sorted(set(tenants or ()) - {row.tenant for row in settings}):
+
+def _duties(loess_on: bool, drfe_on: bool, low_expected_allowed: bool) -> frozenset[tuple[Stage, str]]:
+    alerting = (Stage.LOST_SALES, Stage.AVAILABILITY, Stage.CLEANUP)
+    duties = set()
+    if loess_on:
+        duties |= {(stage, LOESS) for stage in (*alerting, Stage.FORECAST)}
+    if drfe_on:
+        duties |= {(stage, EXTERNAL) for stage in (*alerting, Stage.FORECAST_REQUEST)}
+    if drfe_on and low_expected_allowed:
+        duties.add((Stage.LOW_EXPECTED, EXTERNAL))
+    if duties:
+        duties.add((Stage.COMPLETION, ALL_SOURCES))
+    return frozenset(duties)
+
+
+def read_tenants(tenant_configs: DataFrame, names: Collection[str] | None = None) -> list[Tenant]:
+    """The tenants of ``names`` (default: all) that can run. Bad configurations are logged, never raised."""
+    configs = [row for row in checked_configs(tenant_configs).collect() if names is None or row.tenant in names]
+    for name in sorted(set(names or ()) - {row.tenant for row in configs}):
         logger.warning("tenant %s has no configuration and is skipped", name)
-    for row in settings:
+    tenants = []
+    for row in configs:
         if not row.readable:
             logger.warning("the configuration of tenant %s is no JSON object; the tenant is skipped", row.tenant)
-        elif not row.valid:
+            continue
+        if not row.valid:
             logger.warning("tenant %s has invalid grouping parameters and gets no peer groups", row.tenant)
-    return settings
+        rule = GroupingRule(*(field.type(row[field.name]) for field in fields(GroupingRule))) if row.valid else None
+        tenants.append(Tenant(row.tenant, _duties(row.loess_on, row.drfe_on, row.low_expected_allowed), rule))
+    return tenants
+
+
+def rules_of(spark: SparkSession, tenants: Iterable[Tenant]) -> DataFrame:
+    """The valid peer-group rules as a table. Decimals get the widest types whose products are still exact."""
+    names = [field.name for field in fields(GroupingRule)]
+    rows = [(tenant.name, *(f"{Decimal(v):f}" for v in astuple(tenant.rule))) for tenant in tenants if tenant.rule]
+    types = dict.fromkeys(names, "decimal(18,17)") | {"min_qty": "int", "weeks": "int", "multiplier": "decimal(20,10)"}
+    as_text = literal_rows(spark, rows, ", ".join(f"{name} string" for name in ("tenant", *names)))
+    return as_text.selectExpr("tenant", *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items()))
 
 
-def configured_duties(tenant_configs: DataFrame, tenants: Collection[str] | None = None) -> DataFrame:
-    """Tenant, stage and source of everything that the tenants' configurations switch on."""
-    duties = [
-        (settings.tenant, stage.value, source)
-        for settings in checked_settings(tenant_configs, tenants)
-        for stage, source in stages_of(settings)
-    ]
-    return literal_rows(tenant_configs.sparkSession, duties, "tenant string, stage string, source string")
+def configured_loads(load_log: DataFrame, tenants: Iterable[Tenant]) -> DataFrame:
+    """Each log row once for every ``stage`` and ``source`` that its tenant's configuration enables."""
+    duties = [(tenant.name, stage.value, source) for tenant in tenants for stage, source in tenant.duties]
+    return load_log.join(literal_rows(load_log.sparkSession, duties, "tenant string, stage string, source string"), "tenant")
 
 
-def same_duties(tenants: DataFrame, source: str, *stages: Stage) -> DataFrame:
-    """The given ``stages`` with one ``source`` for every ``tenant`` that occurs, whatever its configuration."""
+def loads_for(load_log: DataFrame, source: str, *stages: Stage) -> DataFrame:
+    """Each log row once for each of ``stages`` with one ``source``, whatever its tenant's configuration."""
     stage = F.explode(F.lit([stage.value for stage in stages])).alias("stage")
-    return tenants.select("tenant").distinct().select("tenant", stage, F.lit(source_named(source)).alias("source"))
+    return load_log.select("*", stage, F.lit(source_named(source)).alias("source"))

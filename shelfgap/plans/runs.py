@@ -1,6 +1,7 @@
 """The jobs that a scheduler starts: the initial load, the daily run, and single stages."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from functools import partial
 
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from shelfgap.functions.money import TOTAL
 from shelfgap.mart.catalog import tenant_names
 from shelfgap.mart.tables import Mart
-from shelfgap.operators.tenants import tenant_settings
-from shelfgap.plans.duties import Stage, configured_duties, same_duties, stages_of
-from shelfgap.plans.groups import LOW_EXPECTED, configured_rules, store_peer_groups
+from shelfgap.plans.duties import Stage, Tenant, configured_loads, loads_for, read_tenants, rules_of
+from shelfgap.plans.groups import LOW_EXPECTED, store_peer_groups
 from shelfgap.plans.stages import Run, start_run
 from shelfgap.session import side_by_side
 from shelfgap.sources.frames import literal_rows
@@ -28,7 +28,7 @@ ALERT_STAGES = {
 
 def run_stages(inputs: Inputs, mart: Mart, source: str, *stages: Stage, run_ts: datetime | None = None) -> None:
     """Run ``stages`` in the given order with one forecast ``source``, for every tenant that has loads."""
-    with start_run(inputs, mart, same_duties(inputs.load_log, source, *stages), run_ts) as run:
+    with start_run(inputs, mart, loads_for(inputs.load_log, source, *stages), run_ts) as run:
         for stage in stages:
             run.execute(stage)
 
@@ -45,11 +45,7 @@ def run_backfill(
     The forecast comes first, because past dates have no baseline yet. Peer groups are formed as of
     ``as_of``, by default the newest pending date.
     """
-    duties = configured_duties(inputs.tenant_configs, tenants)
-    with start_run(inputs, mart, duties, run_ts, configured_rules(inputs)) as run:
-        forecasts = partial(run.execute, Stage.FORECAST, Stage.FORECAST_REQUEST)
-        side_by_side(mart.spark, [forecasts, partial(_form_first_groups, run, as_of)])
-        _raise_alerts(run)
+    _backfill(inputs, mart, read_tenants(inputs.tenant_configs, tenants), run_ts, as_of)
 
 
 def run_daily(inputs: Inputs, mart: Mart, run_ts: datetime | None = None, tenants: Collection[str] | None = None) -> None:
@@ -57,8 +53,7 @@ def run_daily(inputs: Inputs, mart: Mart, run_ts: datetime | None = None, tenant
 
     Alerts come first, because field staff wait for them. The forecast comes last and serves later runs.
     """
-    duties = configured_duties(inputs.tenant_configs, tenants)
-    with start_run(inputs, mart, duties, run_ts, configured_rules(inputs)) as run:
+    with _configured_run(inputs, mart, read_tenants(inputs.tenant_configs, tenants), run_ts) as run:
         _raise_alerts(run)
         run.execute(Stage.FORECAST, Stage.FORECAST_REQUEST)
 
@@ -70,11 +65,10 @@ def onboard_tenants(
 
     ``status`` is 'done', 'off' if the configuration doesn't enable it, or 'no_config'.
     """
-    tenants = tenant_names(tenant_list)
-    run_backfill(inputs, mart, run_ts, as_of, tenants)
-
-    readable = tenant_settings(inputs.tenant_configs).where("readable").collect()
-    enabled = {settings.tenant: set(stages_of(settings)) for settings in readable}
+    listed = tenant_names(tenant_list)
+    tenants = read_tenants(inputs.tenant_configs, listed)
+    _backfill(inputs, mart, tenants, run_ts, as_of)
+    enabled = {tenant.name: tenant.duties for tenant in tenants}
 
     def status(tenant: str, stage: Stage, source: str) -> str:
         if tenant not in enabled:
@@ -83,7 +77,7 @@ def onboard_tenants(
 
     statuses = [
         (tenant, source, alert_type, status(tenant, stage, source))
-        for tenant in tenants
+        for tenant in listed
         for source in SOURCES
         for stage, alert_type in ALERT_STAGES.items()
     ]
@@ -101,10 +95,23 @@ def onboard_tenants(
     return report.join(found, line, "left").fillna(0)
 
 
-def _form_first_groups(run: Run, as_of: date | None) -> None:
-    if batch := run.batches.get(Stage.LOW_EXPECTED):
-        tenants = batch.dates.select("tenant")
-        store_peer_groups(run.inputs, run.mart, LOW_EXPECTED, as_of or max(batch.days), run.rules, run.run_ts, tenants)
+def _configured_run(
+    inputs: Inputs, mart: Mart, tenants: Sequence[Tenant], run_ts: datetime | None
+) -> AbstractContextManager[Run]:
+    return start_run(inputs, mart, configured_loads(inputs.load_log, tenants), run_ts, rules_of(mart.spark, tenants))
+
+
+def _backfill(
+    inputs: Inputs, mart: Mart, tenants: Sequence[Tenant], run_ts: datetime | None, as_of: date | None
+) -> None:
+    with _configured_run(inputs, mart, tenants, run_ts) as run:
+        groundwork = [partial(run.execute, Stage.FORECAST, Stage.FORECAST_REQUEST)]
+        if batch := run.batches.get(Stage.LOW_EXPECTED):
+            grouped = [tenant for tenant in tenants if tenant.name in batch.tenants]
+            form_groups = partial(store_peer_groups, inputs, mart, LOW_EXPECTED, keep_others=True)
+            groundwork.append(partial(form_groups, as_of or max(batch.days), grouped, run.run_ts))
+        side_by_side(mart.spark, groundwork)
+        _raise_alerts(run)
 
 
 def _raise_alerts(run: Run) -> None:

@@ -5,17 +5,18 @@ safe to repeat, and only then advances its watermark. A run that stops anywhere
 by running it again. Each stage is one plan for all tenants, sources and dates.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import on_days, widen
+from shelfgap.functions.dates import widen
 from shelfgap.mart import tables, watermarks
 from shelfgap.mart.tables import Mart, TableSpec
 from shelfgap.mart.watermarks import Batch
@@ -34,6 +35,8 @@ from shelfgap.sources.inputs import Inputs
 from shelfgap.sources.tables import partitioned_io
 from shelfgap.vocabulary import SOURCE_DAY, SOURCE_KEY
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Run:
@@ -54,9 +57,10 @@ class Run:
 
         def execute_one(stage: Stage) -> None:
             batch = self.batches[stage]
-            processed = _WORK[stage](self, batch)
+            logger.info("stage %s: %d dates of %d tenants are pending", stage, len(batch.days), len(batch.tenants))
+            finished = _WORK[stage](self, batch) or batch
             if advance:
-                watermarks.advance(self.mart, batch.dates if processed is None else processed, self.run_ts)
+                watermarks.advance(self.mart, finished, self.run_ts)
 
         side_by_side(self.mart.spark, [partial(execute_one, stage) for stage in stages if stage in self.batches])
 
@@ -81,36 +85,36 @@ class Run:
 
 @contextmanager
 def run_over(
-    inputs: Inputs, mart: Mart, pending: DataFrame, run_ts: datetime | None = None, rules: Rules = DEFAULT_RULE
+    inputs: Inputs, mart: Mart, loads: DataFrame, run_ts: datetime | None = None, rules: Rules = DEFAULT_RULE
 ) -> Iterator[Run]:
-    """Freeze the ``pending`` dates of each tenant, stage and source, and yield a run over them.
+    """Freeze the dates of ``loads`` (log rows with a stage and source), and yield a run over them.
 
     ``run_ts`` (default: now) orders the versions of an alert, so it must rise from run to run.
     """
     with work_folder(mart.spark, "run") as work, partitioned_io(mart.spark):
-        yield Run(inputs, mart, watermarks.freeze(pending, work), run_ts or datetime.now(UTC), work, rules)
+        yield Run(inputs, mart, watermarks.freeze(loads), run_ts or datetime.now(UTC), work, rules)
 
 
 def start_run(
-    inputs: Inputs, mart: Mart, duties: DataFrame, run_ts: datetime | None = None, rules: Rules = DEFAULT_RULE
+    inputs: Inputs, mart: Mart, loads: DataFrame, run_ts: datetime | None = None, rules: Rules = DEFAULT_RULE
 ) -> AbstractContextManager[Run]:
-    """:func:`run_over` the dates that each of ``duties`` has pending by its own stored watermark."""
-    return run_over(inputs, mart, watermarks.pending_dates(mart, inputs.load_log, duties), run_ts, rules)
+    """:func:`run_over` those ``loads`` that came after their stage's own stored watermark."""
+    return run_over(inputs, mart, watermarks.unprocessed(mart, loads), run_ts, rules)
 
 
-def request_forecasts(mart: Mart, tenants: DataFrame, pending: DataFrame, pos: DataFrame) -> DataFrame:
-    """Replace each tenant's request to the outside forecaster; return the pending dates that asked for days."""
+def request_forecasts(inputs: Inputs, mart: Mart, tenants: DataFrame, batch: Batch) -> Batch:
+    """Replace each tenant's request to the outside forecaster; return the part of ``batch`` that asked for days."""
     table = mart.table(tables.FORECAST_REQUESTS)
-    table.overwrite(forecast_horizon(tenants, pending, pos))
-    return pending.join(table.read().where(F.col("num_days") != IDLE_NUM_DAYS), "tenant", "left_semi")
+    later_sales = inputs.pos.where(F.col("sales_dt") > min(batch.days, default=date.max))
+    table.overwrite(forecast_horizon(tenants, batch.dates, later_sales))
+    return batch.of({row.tenant for row in table.read().collect() if row.num_days != IDLE_NUM_DAYS})
 
 
 def _store_forecast(run: Run, batch: Batch) -> None:
     """Append the baselines of the days after the pending dates. A stored forecast is never rewritten."""
     table = run.mart.table(tables.LOESS_BASELINE)
     targets = widen(batch.days, 1, forecast.HORIZON_DAYS)
-    history = run.inputs.pos.where(on_days(forecast.history_days(batch.days)))
-    sales = current_rows(history.join(batch.dates, "tenant", "left_semi"))
+    sales = current_rows(run.inputs.pos.where(batch.scan_filter(*forecast.history_span())))
     table.append(run.stamped(new_rows_only(forecast.loess_baseline(sales, batch.dates), table.read(targets))))
 
 
@@ -137,17 +141,16 @@ def _store_low_expected_alerts(run: Run, batch: Batch) -> None:
 
 def _store_completions(run: Run, batch: Batch) -> None:
     """Tell downstream jobs up to which load each tenant's alerts are complete."""
-    run.mart.table(tables.COMPLETIONS).overwrite(run.stamped(completion_records(run.inputs.load_log, batch.dates)))
+    run.mart.table(tables.COMPLETIONS).overwrite(run.stamped(completion_records(run.inputs.load_log, batch.marks)))
 
 
-def _store_forecast_requests(run: Run, batch: Batch) -> DataFrame:
+def _store_forecast_requests(run: Run, batch: Batch) -> Batch:
     """Ask the outside forecaster for the coming days. Dates that asked for none stay pending."""
-    later_sales = run.inputs.pos.where(F.col("sales_dt") > min(batch.days))
-    return request_forecasts(run.mart, batch.dates.select("tenant").distinct(), batch.dates, later_sales)
+    return request_forecasts(run.inputs, run.mart, batch.dates.select("tenant").distinct(), batch)
 
 
-# What each stage does. One that leaves part of its batch pending returns the dates that it finished.
-_WORK: dict[Stage, Callable[[Run, Batch], DataFrame | None]] = {
+# What each stage does. One that may leave part of its batch pending returns the part that it finished.
+_WORK: dict[Stage, Callable[[Run, Batch], Batch | None]] = {
     Stage.FORECAST: _store_forecast,
     Stage.LOST_SALES: _store_lost_sales,
     Stage.AVAILABILITY: partial(_store_changed_alerts, tables.OSA_ALERTS, availability.osa_alerts),

@@ -3,15 +3,14 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import on_days
+from shelfgap.functions.dates import on_days, widen
 from shelfgap.mart import tables, watermarks
 from shelfgap.operators import alert_reports, forecast
 from shelfgap.operators.forecast_replay import replay_daily_forecasts
-from shelfgap.operators.incremental import pending_sales_dates
+from shelfgap.operators.incremental import loads_after, pending_sales_dates
 from shelfgap.operators.versions import current_rows
-from shelfgap.plans.duties import Stage
+from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.plans.runs import run_stages
 from shelfgap.plans.stages import request_forecasts
 from shelfgap.plans.upkeep import distinct_days
@@ -23,7 +22,7 @@ from shelfgap.vocabulary import EXTERNAL, LOESS, SOURCES
 
 def _histories_since(inputs: Inputs, watermark: datetime) -> DataFrame:
     pending = pending_sales_dates(inputs.load_log, watermark)
-    sales = current_rows(inputs.pos.where(on_days(forecast.history_days(distinct_days(pending)))))
+    sales = current_rows(inputs.pos.where(on_days(widen(distinct_days(pending), *forecast.history_span()))))
     return forecast.weekday_histories(sales, pending)
 
 
@@ -84,8 +83,8 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_horizon(spark: SparkSession, data_dir: str, watermark: datetime = WATERMARK) -> DataFrame:
     """Write every configured tenant's request to the outside forecaster, and return the requests."""
     inputs, mart = Inputs(spark, data_dir), scratch_mart(spark)
-    labels = {"stage": F.lit(Stage.FORECAST_REQUEST.value), "source": F.lit(EXTERNAL)}
-    pending = snapshot(pending_sales_dates(inputs.load_log, watermark).withColumns(labels), "pending")
-    requested = request_forecasts(mart, inputs.tenant_configs.select("tenant"), pending, inputs.pos)
+    loads = loads_for(loads_after(inputs.load_log, watermark), EXTERNAL, Stage.FORECAST_REQUEST)
+    batch = watermarks.combined(spark, watermarks.freeze(loads).values())
+    requested = request_forecasts(inputs, mart, inputs.tenant_configs.select("tenant"), batch)
     watermarks.advance(mart, requested, datetime.now(UTC))
     return mart.table(tables.FORECAST_REQUESTS).read()

@@ -28,4 +28,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     """A DataFrame that lives in the plan itself, so the optimizer sees when it is empty."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    if not records:
+        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in declared)
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -93,3 +93,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
     for name in inexact:
         assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
     return actual.num_rows
+
+
+def stored_files(folder: Path) -> set[tuple[Path, int]]:
+    """Every data file under ``folder``, with the time it was written."""
+    return {(file, file.stat().st_mtime_ns) for file in folder.rglob("part-*")}
