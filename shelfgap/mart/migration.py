@@ -31,7 +31,8 @@ def migrate_layout(old: Table, new: Table, *checksums: Column, source: str = LOE
     differ. The old table is never touched; retire it once this has passed.
     """
     old_rows = old.read()
-    new.overwrite(old_rows.withColumn("source", F.lit(source)))
+    write = new.overwrite if new.folders() else new.append
+    write(old_rows.withColumn("source", F.lit(source)))
     sides = {"old": old_rows.withColumn("source", F.lit(None).cast("string")), "new": new.read()}
     reconciliation = snapshot(reconcile_row_counts(sides, SOURCE_DAY, *checksums), "reconciliation")
     totals = dict.fromkeys(sides, 0) | dict(reconciliation.groupBy("table_name").sum("total_rows").collect())

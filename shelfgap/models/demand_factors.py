@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.operators.joins import skew_safe_join
 from shelfgap.sources.frames import snapshot
 from shelfgap.vocabulary import SERIES
 
@@ -15,7 +16,7 @@ def _refit(totals: DataFrame, other: DataFrame, other_key: list[str], key: list[
     """The factor ``name`` of each ``key`` that explains its total units, given the ``other`` side's factors."""
     (other_name,) = set(other.columns) - set(other_key)
     factor = F.try_divide(F.sum("units"), F.sum(F.col("days") * F.col(other_name)))
-    return totals.join(other, other_key).groupBy(*key).agg(F.coalesce(factor, F.lit(0.0)).alias(name))
+    return skew_safe_join(totals, other, other_key).groupBy(*key).agg(F.coalesce(factor, F.lit(0.0)).alias(name))
 
 
 def store_item_demand_factors(sales: DataFrame, passes: int = 10) -> DataFrame:
@@ -39,8 +40,8 @@ def store_item_demand_factors(sales: DataFrame, passes: int = 10) -> DataFrame:
             items = snapshot(items, "item-rates")
         stores = _refit(totals, items, _ITEM, _STORE, "store_factor")
     return (
-        totals.join(stores, _STORE)
-        .join(items, _ITEM)
+        skew_safe_join(totals, stores, _STORE)
+        .transform(skew_safe_join, items, _ITEM)
         .select(
             *SERIES,
             "store_factor",

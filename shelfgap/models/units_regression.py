@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.money import from_hundredths
+from shelfgap.models.features import SPIKE_FACTOR
 
 _LARGEST_HUNDREDTHS = 10**15 - 1
 _OVERDISPERSION = 0.1
@@ -21,14 +22,20 @@ def fit_units(examples: DataFrame, features: Sequence[str]) -> LinearRegressionM
     """Learn ``units`` from ``features`` that are themselves in units, in one pass over the ``examples``.
 
     Each example is weighted by the inverse of the variance of a count as large as its largest feature.
-    That variance has a chance part and a part proportional to the count's square, so no example, not
-    even one with a garbage value, has more than a bounded say.
+    That variance has a chance part and a part proportional to the count's square, and a label counts
+    only up to a multiple of that size. So no example, even with a garbage value, has an unbounded say.
     """
     scale = F.greatest(F.lit(1.0), *(F.abs(name) for name in features))
     labelled = _with_features(examples.where(F.col("units").isNotNull()), features).select(
-        "features", F.col("units").alias("label"), (1 / (scale + _OVERDISPERSION * scale * scale)).alias("weight")
+        "features",
+        F.least("units", SPIKE_FACTOR * (scale + 1)).alias("label"),
+        (1 / (scale + _OVERDISPERSION * scale * scale)).alias("weight"),
     )
-    return LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal").fit(labelled)
+    # Two all but weightless anchors keep the fit defined when the examples are few, constant or none.
+    anchors = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    anchors = anchors.select(array_to_vector(F.array_repeat("label", len(features))), "label", F.lit(1e-6))
+    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")
+    return regression.fit(labelled.union(anchors))
 
 
 def predict_units(model: LinearRegressionModel, days: DataFrame, features: Sequence[str], output: str) -> DataFrame:

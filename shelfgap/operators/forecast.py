@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions import regression
 from shelfgap.functions.money import from_hundredths, to_hundredths
 from shelfgap.operators.incremental import days_around
+from shelfgap.operators.joins import skew_safe_join
 from shelfgap.operators.versions import new_rows_only, stack
 from shelfgap.vocabulary import KEY, LOESS, SERIES, TENANT_DAY, source_named
 
@@ -44,11 +45,19 @@ def history_span(horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> tup
 def forecast_grid(pos: DataFrame, pending: DataFrame, stored: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """What is still to forecast: each series seen on a pending date, on each day of its tenant's horizon."""
     series = pos.join(pending, TENANT_DAY, "left_semi").select(*SERIES).distinct()
-    wanted = series.join(days_around(pending, 1, horizon), "tenant")
-    stored_then = stored.join(days_around(pending, 1, horizon), TENANT_DAY, "left_semi")
+    target_days = days_around(pending, 1, horizon)
+    wanted = skew_safe_join(series, target_days, ["tenant"])
+    stored_then = stored.join(target_days, TENANT_DAY, "left_semi").select(*KEY).distinct()
     return new_rows_only(wanted, stored_then).withColumnRenamed("sales_dt", "target_dt")
 
 
+def targets_of_newest(points: DataFrame, weeks: int) -> DataFrame:
+    """Repeat each point for every ``target_dt`` whose newest point it is, given its ``days_to_next`` point."""
+    weeks_as_newest = (F.least("days_to_next", F.lit(7 * weeks)) / 7).cast("int")
+    repeated = points.withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), weeks_as_newest)))
+    return repeated.withColumn("target_dt", F.date_add("sales_dt", 7 * F.col("weeks_ahead")))
+
+
 def weekday_histories(
     sales: DataFrame, pending: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS
 ) -> DataFrame:
@@ -74,12 +83,10 @@ def weekday_histories(
         )
         .where("seen_on_pending_date")
     )
-    weeks_as_newest = (F.least("days_to_next", F.lit(7 * weeks)) / 7).cast("int")
     in_reach = F.filter("history_dates", lambda day: F.datediff("target_dt", day) <= 7 * weeks)
     target_days = days_around(pending, 1, horizon).withColumnRenamed("sales_dt", "target_dt")
     return (
-        points.withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), weeks_as_newest)))
-        .withColumn("target_dt", F.date_add("sales_dt", 7 * F.col("weeks_ahead")))
+        targets_of_newest(points, weeks)
         .join(target_days, ["tenant", "target_dt"], "left_semi")
         .withColumn("n", F.when(F.col("weeks_ahead") == 1, F.size("history")).otherwise(F.size(in_reach)))
         .select(*TARGET, "n", *(F.slice(name, -F.col("n"), "n").alias(name) for name in ("history", "history_dates")))

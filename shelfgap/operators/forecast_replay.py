@@ -1,57 +1,92 @@
-"""The baselines that the daily job would have stored, load by load, rebuilt in one plan."""
+"""The baselines that the daily job would have stored, load by load, rebuilt in one plan.
 
-from pyspark.sql import DataFrame, Window
+There is one run per tenant and load time. As the first write wins, runs needn't be played in turn:
+a key is written by the earliest run that targets its day, sees its series on a pending date, and can
+already see some of its history.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.operators.forecast import HISTORY_WEEKS, HORIZON_DAYS, baseline_from, units_sold, weekday_position
-from shelfgap.operators.incremental import days_around
+from shelfgap.operators import forecast
+from shelfgap.operators.incremental import expand_date_window
 from shelfgap.vocabulary import KEY, SERIES, TENANT_DAY
 
+_RUNS_PER_BLOCK = 64
 
-def replay_daily_forecasts(
-    pos: DataFrame, load_log: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS
-) -> DataFrame:
-    """Each key's baseline as the first run able to forecast it saw the sales, with that run's ``run_ts``.
-
-    There is one run per tenant and load time. As the first write wins, runs needn't be played in
-    turn: a key is written by the earliest run that targets it and can already see some of its
-    history. Everything after the removal of copies happens within a series' partition.
-    """
-    loads = load_log.select(*TENANT_DAY, F.col("load_ts").alias("run_ts")).distinct()
-    run_targets = days_around(loads, 1, horizon, scope=["tenant", "run_ts"])
-    versions = pos.select(*KEY, "load_ts", units_sold().alias("units")).distinct()
-
-    series_in_run = (
-        versions.join(loads, TENANT_DAY)
-        .where(F.col("load_ts") <= F.col("run_ts"))
-        .select(*SERIES, "run_ts")
+
+def _runs(load_log: DataFrame) -> DataFrame:
+    """Each run's pending dates, and the ``block`` and ``bit`` that stand for the run in a bit set."""
+    number = F.dense_rank().over(Window.partitionBy("tenant").orderBy("run_ts"))
+    return (
+        load_log.select(*TENANT_DAY, F.col("load_ts").alias("run_ts"))
+        .withColumns({"block": F.floor(number / _RUNS_PER_BLOCK), "bit": number % _RUNS_PER_BLOCK})
         .distinct()
     )
-    attempts = series_in_run.join(run_targets, ["tenant", "run_ts"])
-    days = (
-        attempts.unionByName(versions, allowMissingColumns=True)
-        .groupBy(*KEY)
-        .agg(
-            F.collect_list("run_ts").alias("runs"),
-            F.sort_array(
-                F.collect_list(F.when(F.col("load_ts").isNotNull(), F.struct("load_ts", "units"))), asc=False
-            ).alias("versions"),
-            F.min("load_ts").alias("first_seen"),
-        )
+
+
+def _runs_by_series(versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per series, the bit set ``seen_by`` of the runs that find it on one of their pending dates."""
+    return (
+        versions.join(runs, TENANT_DAY)
+        .where(F.col("load_ts") <= F.col("run_ts"))
+        .groupBy(*SERIES, "block")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+        .groupBy(*SERIES)
+        .agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("seen_by"))
     )
-    earlier_weeks = Window.partitionBy(*SERIES).orderBy(weekday_position("sales_dt")).rangeBetween(-7 * weeks, -7)
-    targets = days.select(
-        *KEY,
-        "runs",
-        F.min("first_seen").over(earlier_weeks).alias("history_since"),
-        F.collect_list("versions").over(earlier_weeks).alias("past"),
-    ).withColumn("run_ts", F.array_min(F.filter("runs", lambda run_ts: run_ts >= F.col("history_since"))))
 
-    def units_at_run(day):
-        return F.get(F.filter(day, lambda version: version["load_ts"] <= F.col("run_ts")), 0)["units"]
 
+def _past_versions(versions: DataFrame, weeks: int) -> DataFrame:
+    """Every day that ever had history, with the ``past`` versions of recent same weekdays, oldest day first."""
+    by_weekday = Window.partitionBy(*SERIES).orderBy("position")
+    by_version = Window.partitionBy(*SERIES).orderBy("position", "load_ts")
+    days_to_next = F.lead("position").over(by_version) - F.col("position")
+    replaced_ts = F.when(days_to_next == 0, F.lead("load_ts").over(by_version))
+    version = F.struct("sales_dt", "load_ts", "replaced_ts", "units")
+    return forecast.targets_of_newest(
+        versions.withColumn("position", forecast.weekday_position("sales_dt"))
+        .withColumns({"days_to_next": days_to_next, "replaced_ts": replaced_ts})
+        .withColumn("past", F.collect_list(version).over(by_weekday.rangeBetween(-7 * (weeks - 1), 0)))
+        .where(F.col("replaced_ts").isNull()),
+        weeks,
+    ).select(*forecast.TARGET, "past")
+
+
+def replay_daily_forecasts(
+    pos: DataFrame, load_log: DataFrame, horizon: int = forecast.HORIZON_DAYS, weeks: int = forecast.HISTORY_WEEKS
+) -> DataFrame:
+    """Each key's baseline as the first run able to forecast it saw the sales, with that run's ``run_ts``."""
+    versions = pos.select(*KEY, "load_ts", forecast.units_sold().alias("units"))
+    runs = _runs(load_log)
+    runs_by_target = (
+        expand_date_window(runs, 1, horizon)
+        .groupBy("tenant", F.col("dt").alias("target_dt"))
+        .agg(F.collect_set(F.struct("run_ts", "block", "bit")).alias("attempts"))
+    )
+
+    def in_reach(version: Column) -> Column:
+        return F.datediff("target_dt", version["sales_dt"]) <= 7 * weeks
+
+    def succeeds(run: Column) -> Column:
+        sees_series = F.bit_get(F.col("seen_by")[run["block"]], run["bit"]) == 1
+        return sees_series & F.exists("past", lambda old: in_reach(old) & (old["load_ts"] <= run["run_ts"]))
+
+    def used_by_run(version: Column) -> Column:
+        replaced = (version["replaced_ts"] <= F.col("run_ts")).eqNullSafe(True)
+        return in_reach(version) & (version["load_ts"] <= F.col("run_ts")) & ~replaced
+
+    first_success = F.slice(F.sort_array(F.filter("attempts", succeeds)["run_ts"]), 1, 1)
     return (
-        targets.where(F.col("run_ts").isNotNull())
-        .withColumn("history", F.array_compact(F.transform("past", units_at_run)))
-        .select(*KEY, baseline_from(F.col("history"), weeks).alias("baseline_qty"), "run_ts")
+        _past_versions(versions.distinct(), weeks)
+        .join(_runs_by_series(versions, runs), SERIES)
+        .join(runs_by_target, ["tenant", "target_dt"])
+        .withColumn("run_ts", F.explode(first_success))
+        .withColumn("history", F.filter("past", used_by_run)["units"])
+        .select(
+            *SERIES,
+            F.col("target_dt").alias("sales_dt"),
+            forecast.baseline_from(F.col("history"), weeks).alias("baseline_qty"),
+            "run_ts",
+        )
     )

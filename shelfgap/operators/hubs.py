@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from shelfgap.operators.joins import skew_safe_join
+
 
 def with_numbers(rows: DataFrame, stores: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``store_nbr`` and ``item_nbr``. By default, rows that a hub doesn't know drop out."""
-    return rows.join(stores, "store_hk", how).join(items, "item_hk", how)
+    return skew_safe_join(skew_safe_join(rows, stores, ["store_hk"], how), items, ["item_hk"], how)
 
 
 def known_to_hubs(rows: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.money import TOTAL, amount
+from shelfgap.functions.money import amount, to_hundredths
 from shelfgap.functions.windows import total_between
 from shelfgap.operators.lost_sales import shelf_timeline
 from shelfgap.operators.ranking import top_with_count
@@ -17,23 +17,26 @@ STOCK_VALUE_SHARE = Decimal("0.9")
 
 
 def with_weekly_demand(days: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Add ``weekly_avg_qty``, null unless positive, and the number of sales ``days`` it rests on.
+    """Add ``weekly_avg_qty``, null unless the day ``has_demand``, and the number of sales ``days`` it rests on.
 
     A day's demand is its sales or its baseline, whichever is greater, so an outage doesn't make stock
     look slow. Days without a sales row don't count.
     """
-    demand = F.greatest(F.coalesce("pos_qty", F.lit(0)), F.coalesce("baseline_qty", F.lit(0)))
-    weekly = (F.round(F.try_divide("demand_qty", "days"), 6) * 7).cast("decimal(21,6)")
+    demand = to_hundredths(F.greatest(F.coalesce("pos_qty", F.lit(0)), F.coalesce("baseline_qty", F.lit(0))))
+    daily = {"hundredths": F.when(F.col("has_sales"), demand), "days": F.col("has_sales").cast("int")}
+    mean = F.round(F.col("hundredths").cast("decimal(18,0)") / (F.col("days") * 100).cast("decimal(9,0)"), 6)
+    has_demand = F.col("hundredths") > 0
     return (
-        days.withColumns({"demand_qty": F.when(F.col("has_sales"), demand), "days": F.col("has_sales").cast("int")})
+        days.withColumns(daily)
+        .withColumns({name: total_between(F.col(name), shelf_timeline(), -lookback, 0) for name in daily})
         .withColumns(
             {
-                "demand_qty": total_between(F.col("demand_qty"), shelf_timeline(), -lookback, 0).cast(TOTAL),
-                "days": total_between(F.col("days"), shelf_timeline(), -lookback, 0).cast("int"),
+                "days": F.col("days").cast("int"),
+                "has_demand": has_demand,
+                "weekly_avg_qty": F.when(has_demand, (mean * 7).cast("decimal(21,6)")),
             }
         )
-        .withColumn("weekly_avg_qty", F.when(F.col("demand_qty") > 0, weekly))
-        .drop("demand_qty")
+        .drop("hundredths")
     )
 
 
@@ -46,7 +49,7 @@ def inventory_cleanup_alerts(assessed: DataFrame, value_share: Decimal = STOCK_V
     """Weeks of cover and stock value of each stocked day to which :func:`with_weekly_demand` gave a demand."""
     return (
         stocked_items(assessed)
-        .where(F.col("weekly_avg_qty").isNotNull())
+        .where("has_demand")
         .select(
             *SOURCE_KEY,
             F.lit(CLEANUP_TYPE).alias("alert_type"),

@@ -6,18 +6,24 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgap.functions.money import amount, shortfall_value
+from shelfgap.operators.joins import skew_safe_join
 from shelfgap.operators.versions import align_current, stack
 from shelfgap.vocabulary import KEY, SERIES, SOURCE_KEY, SOURCE_SERIES
 
 
 def shelf_days(
-    pos: DataFrame, prices: DataFrame, baselines: Mapping[str, DataFrame], booked: DataFrame | None = None
+    pos: DataFrame,
+    prices: DataFrame,
+    baselines: Mapping[str, DataFrame],
+    booked: DataFrame | None = None,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """The current facts of each key, once per forecast source, after a single shuffle.
 
     ``has_sales``, ``has_price`` and ``has_baseline`` tell a missing row from a null value, and
     ``day`` is the date as a number for range frames. A baseline without ``load_ts`` must have one row
     per key. Stored lost sales, if given as ``booked``, add the columns ``booked`` and ``booked_amt``.
+    Given ``series``, all others are dropped before the shuffle.
     """
     tables = {"has_sales": pos.select(*KEY, "load_ts", "pos_qty", "on_hand_qty"), "has_price": prices}
     for source, baseline in baselines.items():
@@ -35,7 +41,7 @@ def shelf_days(
         F.struct(F.lit(source).alias("source"), *(F.col(f"{source}_{name}").alias(name) for name in own_columns))
         for source in baselines
     ]
-    return align_current(tables).select(
+    return align_current(tables, among=None if series is None else series.select(*SERIES)).select(
         *KEY,
         F.unix_date("sales_dt").alias("day"),
         "has_sales",
@@ -121,7 +127,7 @@ def restatement_impact(pos: DataFrame, prices: DataFrame, forecasts: DataFrame)
         .where(F.col("newest_ts") > F.col("valued_ts"))
     )
     return (
-        versions.join(restated, KEY)
+        skew_safe_join(versions, restated, KEY)
         .where(F.col("load_ts") <= F.col("valued_ts"))
         .groupBy(*KEY, "valued_ts", "current_amt")
         .agg(newest_loss.alias("first_amt"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.money import amount, ratio
+from shelfgap.operators.joins import skew_safe_join
 from shelfgap.operators.peer_groups import DEFAULT_RULE, MEMBER, PEER_GROUP, Rules, with_rule
 from shelfgap.operators.ranking import histogram, percentiles
 from shelfgap.operators.versions import first_per_key
@@ -17,10 +18,8 @@ QUARTILES = {"q1": Decimal("0.25"), "q2": Decimal("0.5"), "q3": Decimal("0.75")}
 
 def peer_baselines(days: DataFrame, groups: DataFrame) -> DataFrame:
     """The shelf days of group members that have a baseline and a price row, once per tier."""
-    # The semi-join changes no result, but Spark can move it down to the scans of the facts.
     return (
-        days.join(groups, SERIES, "left_semi")
-        .where(F.col("baseline_qty").isNotNull() & F.col("has_price"))
+        days.where(F.col("baseline_qty").isNotNull() & F.col("has_price"))
         .select(*SOURCE_KEY, "baseline_qty", "unit_price", "has_sales", "on_hand_qty")
         .join(groups.select(*MEMBER, "store_nbr", "item_nbr"), SERIES)
     )
@@ -39,7 +38,7 @@ def iqr_low_outliers(members: DataFrame, rules: Rules = DEFAULT_RULE) -> DataFra
         .drop("multiplier")
     )
     return (
-        members.join(fences, GROUP_DAY)
+        skew_safe_join(members, fences, GROUP_DAY)
         .where(F.col("baseline_qty") <= F.col("fence"))
         .withColumn("lost_sales_amt", amount((F.col("q2") - F.col("baseline_qty")) * F.col("unit_price")))
     )
@@ -97,7 +96,7 @@ def judge_alerts_by_peers(assessed: DataFrame, groups: DataFrame, min_peers: int
     return (
         days.where(F.col("availability_message").isNotNull())
         .join(home_tiers, SERIES, "left")
-        .join(group_totals, GROUP_DAY, "left")
+        .transform(skew_safe_join, group_totals, GROUP_DAY, "left")
         .select(
             *KEY,
             F.col("availability_message").alias("alert_message"),

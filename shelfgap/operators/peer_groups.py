@@ -5,13 +5,14 @@ as columns and one row per tenant. Tenants without a row there get no groups.
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.hubs import known_to_hubs, with_numbers
+from shelfgap.operators.joins import skew_safe_join
 from shelfgap.operators.ranking import histogram, percentiles
 from shelfgap.operators.versions import current_rows
 from shelfgap.vocabulary import EXTERNAL, KEY, SERIES
@@ -56,7 +57,7 @@ def with_rule(rows: DataFrame, rules: Rules, *fields: str) -> DataFrame:
 def within_weeks(versions: DataFrame, as_of: date, weeks: int) -> DataFrame:
     """The rows of the ``weeks`` weeks that end on ``as_of``, by a filter that reaches the scan."""
     days = min(7 * weeks, as_of.toordinal())
-    return versions.where(F.col("sales_dt").between(as_of - timedelta(days - 1), as_of))
+    return versions.where(F.col("sales_dt").between(F.date_sub(F.lit(as_of), days - 1), as_of))
 
 
 def grouping_input(
@@ -83,7 +84,7 @@ def velocity_tiers(quantities: DataFrame, rules: Rules = DEFAULT_RULE) -> DataFr
         .when(F.col("qty") > F.col("mid_threshold"), MIDDLE)
         .otherwise(SLOW)
     )
-    return quantities.join(thresholds, ITEM).withColumn("tier", tier)
+    return skew_safe_join(quantities, thresholds, ITEM).withColumn("tier", tier)
 
 
 def tier_membership(tiers: DataFrame, rules: Rules = DEFAULT_RULE) -> DataFrame:
@@ -101,14 +102,15 @@ def tier_membership(tiers: DataFrame, rules: Rules = DEFAULT_RULE) -> DataFrame:
     counts = counts.withColumn("min_days", F.col("weeks") * F.col("min_days_ratio") * 7)
     thresholds = percentiles(counts, [*PEER_GROUP, "min_days"], {"membership_threshold": F.col("p_member")})
     steady = thresholds.where(F.col("membership_threshold") >= F.col("min_days")).drop("n", "min_days")
-    return stays.join(steady, PEER_GROUP).where(F.col("days_in_tier") >= F.col("membership_threshold"))
+    return skew_safe_join(stays, steady, PEER_GROUP).where(F.col("days_in_tier") >= F.col("membership_threshold"))
 
 
 def peer_groups(
     versions: DataFrame, measure: str, stores: DataFrame, items: DataFrame, as_of: date, rules: Rules = DEFAULT_RULE
 ) -> DataFrame:
     """The members of every peer group by ``measure``: forecast or actual units."""
-    members = tier_membership(velocity_tiers(grouping_input(versions, measure, stores, items, as_of, rules), rules), rules)
+    quantities = grouping_input(versions, measure, stores, items, as_of, rules)
+    members = tier_membership(velocity_tiers(quantities, rules), rules)
     return with_numbers(members, stores, items).select(
         *MEMBER,
         "store_nbr",

@@ -44,13 +44,14 @@ def approx_percentiles(rows: DataFrame, group: Sequence[str], value: str, shares
     return sketched.select(*group, "n", *(F.col("estimates")[i].alias(name) for i, name in enumerate(shares)))
 
 
-def top_with_count(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, member: str) -> DataFrame:
+def top_with_count(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, member: str, slices: int = 64
+) -> DataFrame:
     """The first ``k`` rows of each group with their ``place``, and the whole group's ``group_size``.
 
-    Groups are first cut into slices by a hash of ``member``, as many as the cluster has cores. Each
-    slice passes on only its own first ``k`` rows and its size, so no task sorts a whole group.
+    Groups are first cut into ``slices`` by a hash of ``member``. Each slice passes on only its own
+    first ``k`` rows and its size, so no task sorts a whole group.
     """
-    slices = rows.sparkSession.sparkContext.defaultParallelism
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     in_slice = Window.partitionBy(*group, "slice").orderBy(*order)
     in_group = Window.partitionBy(*group).orderBy(*order)

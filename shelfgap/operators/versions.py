@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgap.operators.joins import skew_safe_join
 from shelfgap.vocabulary import KEY
 
 
@@ -29,16 +30,19 @@ def current_rows(versions: DataFrame, *also: Column, key: Sequence[str] = KEY) -
     return versions.groupBy(*key).agg(*aggregates) if aggregates else versions.distinct()
 
 
-def align_current(tables: Mapping[str, DataFrame], key: Sequence[str] = KEY) -> DataFrame:
+def align_current(tables: Mapping[str, DataFrame], key: Sequence[str] = KEY, among: DataFrame | None = None) -> DataFrame:
     """The current rows of several versioned tables side by side, one row per key that any of them has.
 
     Each table's name becomes a boolean column that says whether it has the key. This is a full outer
-    join of their :func:`current_rows`, done as a single aggregation: one shuffle and no sort.
+    join of their :func:`current_rows`, done as a single aggregation: one shuffle and no sort. If
+    only a few keys matter, pass their key columns, or some of those, as ``among``.
     """
     aggregates = []
     for name, versions in tables.items():
         aggregates += [F.max(f"{name}_ts").isNotNull().alias(name), *_newest_values(versions, key, f"{name}_ts")]
     stacked = stack(versions.withColumnRenamed("load_ts", f"{name}_ts") for name, versions in tables.items())
+    if among is not None:
+        stacked = skew_safe_join(stacked, among, among.columns, "left_semi")
     return stacked.groupBy(*key).agg(*aggregates)
 
 

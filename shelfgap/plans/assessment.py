@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import widen
-from shelfgap.mart.tables import LOESS_BASELINE, LOST_SALES, Mart
+from shelfgap.mart.tables import LOESS_BASELINE, LOST_SALES, LOW_EXPECTED_GROUPS, Mart
 from shelfgap.mart.watermarks import Batch, combined
 from shelfgap.operators import availability, inventory
 from shelfgap.operators.lost_sales import shelf_days, with_lost_sales
@@ -45,8 +45,10 @@ def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch]) -> DataFram
         booked = mart.table(LOST_SALES).read(widen(due.days, -max(LOOKBACK[stage] for stage in valuing), 0))
         days = shelf_days(*facts, booked.where(needed)).join(due.dates.withColumn("due", F.lit(True)), SOURCE_DAY, "left")
         days = with_lost_sales(days, F.col("due").isNotNull()).drop("due", "booked_amt")
-    else:
+    elif Stage.CLEANUP in batches:
         days = shelf_days(*facts)
+    else:
+        days = shelf_days(*facts, series=mart.current(LOW_EXPECTED_GROUPS))
     if Stage.AVAILABILITY in batches:
         days = availability.with_availability(days)
     if Stage.CLEANUP in batches:

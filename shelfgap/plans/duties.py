@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable
-from dataclasses import astuple, dataclass, fields
+from dataclasses import dataclass, fields
 from decimal import Decimal
 from enum import StrEnum
 
@@ -19,6 +19,19 @@ logger = logging.getLogger(__name__)
 # The source under which a stage that concerns the whole tenant keeps its watermark.
 ALL_SOURCES = "all"
 
+# The widest types whose products with a row count or a quantity are still exact.
+_SHARE = "decimal(18,17)"
+_RULE_TYPES = {
+    "p_high": _SHARE,
+    "p_mid": _SHARE,
+    "p_member": _SHARE,
+    "min_days_ratio": _SHARE,
+    "min_qty": "int",
+    "weeks": "int",
+    "multiplier": "decimal(20,10)",
+}
+_LARGEST_SETTING = 10**10 - 1
+
 
 class Stage(StrEnum):
     """A unit of work with its own watermark per tenant and source."""
@@ -75,12 +88,14 @@ def read_tenants(tenant_configs: DataFrame, names: Collection[str] | None = None
 
 
 def rules_of(spark: SparkSession, tenants: Iterable[Tenant]) -> DataFrame:
-    """The valid peer-group rules as a table. Decimals get the widest types whose products are still exact."""
-    names = [field.name for field in fields(GroupingRule)]
-    rows = [(tenant.name, *(f"{Decimal(v):f}" for v in astuple(tenant.rule))) for tenant in tenants if tenant.rule]
-    types = dict.fromkeys(names, "decimal(18,17)") | {"min_qty": "int", "weeks": "int", "multiplier": "decimal(20,10)"}
-    as_text = literal_rows(spark, rows, ", ".join(f"{name} string" for name in ("tenant", *names)))
-    return as_text.selectExpr("tenant", *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items()))
+    """The valid peer-group rules as a table."""
+    rows = [
+        (tenant.name, *(f"{Decimal(min(getattr(tenant.rule, name), _LARGEST_SETTING)):f}" for name in _RULE_TYPES))
+        for tenant in tenants
+        if tenant.rule
+    ]
+    as_text = literal_rows(spark, rows, ", ".join(f"{name} string" for name in ("tenant", *_RULE_TYPES)))
+    return as_text.selectExpr("tenant", *(f"CAST({name} AS {kind}) AS {name}" for name, kind in _RULE_TYPES.items()))
 
 
 def configured_loads(load_log: DataFrame, tenants: Iterable[Tenant]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.money import TOTAL
 from shelfgap.mart.catalog import tenant_names
 from shelfgap.mart.tables import Mart
-from shelfgap.plans.duties import Stage, Tenant, configured_loads, loads_for, read_tenants, rules_of
+from shelfgap.plans.duties import Stage, Tenant, configured_loads, loads_for, read_tenants
 from shelfgap.plans.groups import LOW_EXPECTED, store_peer_groups
 from shelfgap.plans.stages import Run, start_run
 from shelfgap.session import side_by_side
@@ -98,7 +98,7 @@ def onboard_tenants(
 def _configured_run(
     inputs: Inputs, mart: Mart, tenants: Sequence[Tenant], run_ts: datetime | None
 ) -> AbstractContextManager[Run]:
-    return start_run(inputs, mart, configured_loads(inputs.load_log, tenants), run_ts, rules_of(mart.spark, tenants))
+    return start_run(inputs, mart, configured_loads(inputs.load_log, tenants), run_ts, tenants)
 
 
 def _backfill(

@@ -6,7 +6,7 @@ by running it again. Each stage is one plan for all tenants, sources and dates.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -24,16 +24,16 @@ from shelfgap.operators import availability, forecast, inventory, peer_alerts
 from shelfgap.operators.forecast_requests import IDLE_NUM_DAYS, forecast_horizon
 from shelfgap.operators.lost_sales import lost_sales_value
 from shelfgap.operators.manifests import completion_records
-from shelfgap.operators.peer_groups import DEFAULT_RULE, Rules
+from shelfgap.operators.peer_groups import DEFAULT_RULE
 from shelfgap.operators.versions import changed_rows_only, current_rows, new_rows_only
 from shelfgap.plans.assessment import LOOKBACK, assess
-from shelfgap.plans.duties import Stage
+from shelfgap.plans.duties import Stage, Tenant, rules_of
 from shelfgap.session import side_by_side
 from shelfgap.sources.folders import work_folder
-from shelfgap.sources.frames import snapshot
+from shelfgap.sources.frames import literal_rows, snapshot
 from shelfgap.sources.inputs import Inputs
 from shelfgap.sources.tables import partitioned_io
-from shelfgap.vocabulary import SOURCE_DAY, SOURCE_KEY
+from shelfgap.vocabulary import EXTERNAL, SOURCE_DAY, SOURCE_KEY
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ class Run:
     run_ts: datetime
     work: str
     """A folder for intermediate results, which lasts as long as the run."""
-    rules: Rules = DEFAULT_RULE
+    tenants: Sequence[Tenant] | None = None
+    """The configured tenants. Without, all that have loads are run with the default rules."""
     _assessed: DataFrame | None = field(default=None, init=False)
     _assessing: Lock = field(default_factory=Lock, init=False)
 
@@ -85,21 +86,29 @@ class Run:
 
 @contextmanager
 def run_over(
-    inputs: Inputs, mart: Mart, loads: DataFrame, run_ts: datetime | None = None, rules: Rules = DEFAULT_RULE
+    inputs: Inputs,
+    mart: Mart,
+    loads: DataFrame,
+    run_ts: datetime | None = None,
+    tenants: Sequence[Tenant] | None = None,
 ) -> Iterator[Run]:
     """Freeze the dates of ``loads`` (log rows with a stage and source), and yield a run over them.
 
     ``run_ts`` (default: now) orders the versions of an alert, so it must rise from run to run.
     """
     with work_folder(mart.spark, "run") as work, partitioned_io(mart.spark):
-        yield Run(inputs, mart, watermarks.freeze(loads), run_ts or datetime.now(UTC), work, rules)
+        yield Run(inputs, mart, watermarks.freeze(loads), run_ts or datetime.now(UTC), work, tenants)
 
 
 def start_run(
-    inputs: Inputs, mart: Mart, loads: DataFrame, run_ts: datetime | None = None, rules: Rules = DEFAULT_RULE
+    inputs: Inputs,
+    mart: Mart,
+    loads: DataFrame,
+    run_ts: datetime | None = None,
+    tenants: Sequence[Tenant] | None = None,
 ) -> AbstractContextManager[Run]:
     """:func:`run_over` those ``loads`` that came after their stage's own stored watermark."""
-    return run_over(inputs, mart, watermarks.unprocessed(mart, loads), run_ts, rules)
+    return run_over(inputs, mart, watermarks.unprocessed(mart, loads), run_ts, tenants)
 
 
 def request_forecasts(inputs: Inputs, mart: Mart, tenants: DataFrame, batch: Batch) -> Batch:
@@ -133,7 +142,8 @@ def _store_changed_alerts(spec: TableSpec, detect: Callable[[DataFrame], DataFra
 def _store_low_expected_alerts(run: Run, batch: Batch) -> None:
     """Replace the alerts of the pending dates, judging by the stored peer groups."""
     members = peer_alerts.peer_baselines(run.shelf_days(batch), run.mart.current(tables.LOW_EXPECTED_GROUPS))
-    outliers = peer_alerts.iqr_low_outliers(snapshot(members, "peer-days", run.work), run.rules)
+    rules = DEFAULT_RULE if run.tenants is None else rules_of(run.mart.spark, run.tenants)
+    outliers = peer_alerts.iqr_low_outliers(snapshot(members, "peer-days", run.work), rules)
     run.mart.table(tables.LOW_EXPECTED_ALERTS).replace(
         run.stamped(peer_alerts.low_expected_alerts(outliers)), batch.dates.select(*SOURCE_DAY), batch.days
     )
@@ -145,8 +155,19 @@ def _store_completions(run: Run, batch: Batch) -> None:
 
 
 def _store_forecast_requests(run: Run, batch: Batch) -> Batch:
-    """Ask the outside forecaster for the coming days. Dates that asked for none stay pending."""
-    return request_forecasts(run.inputs, run.mart, batch.dates.select("tenant").distinct(), batch)
+    """Ask the outside forecaster for the coming days. Dates that asked for none stay pending.
+
+    A tenant without pending dates keeps its last request, which may not have been served yet. If it
+    never had one, it gets one that says there is nothing to do.
+    """
+
+    def named(names: Sequence[str]) -> DataFrame:
+        return literal_rows(run.mart.spark, [(name,) for name in names], "tenant string")
+
+    served = {tenant.name for tenant in run.tenants or () if (Stage.FORECAST_REQUEST, EXTERNAL) in tenant.duties}
+    idle = named(sorted(served.difference(batch.tenants)))
+    newcomers = new_rows_only(idle, run.mart.table(tables.FORECAST_REQUESTS).read(), ["tenant"])
+    return request_forecasts(run.inputs, run.mart, named(batch.tenants).union(newcomers), batch)
 
 
 # What each stage does. One that may leave part of its batch pending returns the part that it finished.

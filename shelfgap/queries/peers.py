@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfgap.mart import tables
 from shelfgap.operators import availability, peer_alerts, peer_groups
+from shelfgap.operators.lost_sales import shelf_days
 from shelfgap.operators.peer_groups import DEFAULT_RULE, ITEM, MEMBER
 from shelfgap.operators.ranking import approx_percentiles
 from shelfgap.operators.versions import current_rows
 from shelfgap.plans import groups
 from shelfgap.plans.duties import Stage
 from shelfgap.plans.runs import run_stages
-from shelfgap.queries.common import AS_OF, all_days, scratch_mart, valued_days
+from shelfgap.queries.common import AS_OF, scratch_mart, valued_days
 from shelfgap.sources.frames import snapshot
 from shelfgap.sources.inputs import Inputs
 from shelfgap.vocabulary import EXTERNAL, KEY, TENANT_DAY
@@ -27,8 +28,9 @@ def _forecast_groups(inputs: Inputs, as_of: date) -> DataFrame:
 
 
 def _member_days(inputs: Inputs, as_of: date) -> DataFrame:
-    logged = all_days(inputs).join(inputs.load_log, TENANT_DAY, "left_semi")
-    return peer_alerts.peer_baselines(logged, snapshot(_forecast_groups(inputs, as_of), "peer-groups"))
+    members = snapshot(_forecast_groups(inputs, as_of), "peer-groups")
+    days = shelf_days(inputs.pos, inputs.prices, {EXTERNAL: inputs.forecasts}, series=members)
+    return peer_alerts.peer_baselines(days.join(inputs.load_log, TENANT_DAY, "left_semi"), members)
 
 
 def grouping_input(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,5 +1,6 @@
 """Partitioned tables of plain files: pruned reads, appends and partition replacement."""
 
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
@@ -17,6 +18,9 @@ from shelfgap.sources.frames import literal_rows, snapshot
 
 # On a mounted disk, Hadoop would write a checksum file beside every data file. Other stores ignore this.
 _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# An append commits every finished task in its attempt's folder. With the default of 0 for all appends,
+# that would include the tasks of an earlier process that was killed, and so double their rows.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 def partitioned_io(spark: SparkSession) -> AbstractContextManager:
@@ -111,7 +115,7 @@ class Table:
         all-null placeholder, which :meth:`read` hides. Filling and emptying are thus the same commit.
         """
         if not self.folders(days):
-            self.overwrite(rows)
+            self.append(rows)
             return
         outdated = self.read(days) if scope is None else self.read(days).join(scope, scope.columns, "left_semi")
         with folders.work_folder(self.spark, "replacement") as work:
@@ -125,5 +129,6 @@ class Table:
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", *self.layout).write.format(self.format).partitionBy(*self.layout)
+        options = {"partitionOverwriteMode": "dynamic", _ATTEMPT: secrets.randbelow(2**31), **_NO_SIDE_FILES}
         with partitioned_io(rows.sparkSession):
-            writer.options(partitionOverwriteMode="dynamic", **_NO_SIDE_FILES, **self.options).mode(mode).save(self.path)
+            writer.options(**options, **self.options).mode(mode).save(self.path)

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfgap.mart import watermarks
 from shelfgap.mart.tables import Mart
+from shelfgap.operators import peer_groups
+from shelfgap.operators.hubs import known_to_hubs
 from shelfgap.operators.incremental import loads_after
 from shelfgap.plans.assessment import assess
 from shelfgap.plans.duties import Stage, loads_for
@@ -50,6 +53,28 @@ def test_nothing_needs_a_broadcast_a_single_task_or_python(spark, sample_dir, pl
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", plan)
 
 
+def test_a_hot_item_is_split_wherever_its_lookup_is_too_large_to_broadcast(spark, plan_of):
+    item = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).cast("string")
+    quantities = spark.range(60_000, numPartitions=8).select(
+        F.lit("t").alias("tenant"), F.col("id").cast("string").alias("store_hk"), item.alias("item_hk")
+    )
+    stores = spark.range(60_000).selectExpr("string(id) AS store_hk", "id AS store_nbr")
+    items = spark.range(500).selectExpr("string(id) AS item_hk", "string(id) AS item_nbr")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    known = known_to_hubs(quantities.withColumn("qty", F.abs(F.xxhash64("store_hk"))), stores, items)
+    with default_settings(spark, as_if_large):
+        totals = peer_groups.velocity_tiers(known).groupBy("tenant", "item_hk", "tier").count()
+        assert sum(row["count"] for row in totals.collect()) == 60_000
+    executed = plan_of(totals).split("== Initial Plan ==")[0]
+    # The item hub is joined once for the thresholds and once for the rows, and then come the thresholds.
+    assert executed.count("skew=true") == 3
+
+
 def test_availability_takes_two_shuffles_and_combines_versions_before_the_first(spark, sample_dir, plan_of):
     plan = plan_of(availability_alerts(Inputs(spark, sample_dir)))
     assert fact_shuffles(plan) == 2

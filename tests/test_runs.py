@@ -40,7 +40,7 @@ def test_backfill_then_daily_run_from_the_command_line(spark, tmp_path, mart):
         load_log=logged(0, 1, 2),
         store_hub=list(stores.items()),
         item_hub=[("item", "1")],
-        tenant_configs=[("t", "t", config, True, None, None)],
+        tenant_configs=[(name, name, config, True, None, None) for name in ("t", "without loads")],
     )
     folders = ["--input", str(tmp_path / "in"), "--mart", mart.root]
     cli.main(["backfill", *folders, "--run-ts", "2024-02-01T00:00"])
@@ -54,7 +54,8 @@ def test_backfill_then_daily_run_from_the_command_line(spark, tmp_path, mart):
     assert rows_of(mart.current(tables.LOW_EXPECTED_ALERTS), "sales_dt") == [(day(0),), (day(2),)]
     assert rows_of(mart.current(tables.OSA_ALERTS), "store_hk", "sales_dt", "source") == [("s3", day(3), "drfe")]
     assert mart.table(tables.LOESS_BASELINE).days() == [day(7), day(8), day(9), day(10)]
-    assert rows_of(mart.current(tables.FORECAST_REQUESTS), "last_day", "num_days") == [(f"{day(10):%Y%m%d}", "7")]
+    requests = rows_of(mart.current(tables.FORECAST_REQUESTS), "tenant", "last_day", "num_days")
+    assert requests == [("t", f"{day(10):%Y%m%d}", "7"), ("without loads", "00010101", "0")]
     assert rows_of(mart.current(tables.COMPLETIONS), "batch_ts") == [("20240109000000",), ("20240110000000",)]
     assert [mark for *_, mark in watermarks(mart)] == [load(3)] * 10
 

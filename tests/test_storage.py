@@ -50,6 +50,14 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path):
     assert stored_files(tmp_path) == before
 
 
+def test_an_append_doesnt_commit_what_a_killed_process_left_behind(spark, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    upkeep.current_sales_table(spark, str(finished_task)).append(sales(spark, ("a", 0, 1)))
+    table = upkeep.current_sales_table(spark, str(tmp_path))
+    table.append(sales(spark, ("a", 0, 1)))
+    assert table.read().count() == 1
+
+
 def test_appends_write_one_file_per_date_and_scans_open_only_wanted_dates(spark, tmp_path):
     table = Table(spark, str(tmp_path), f"{KEY_COLUMNS}, source string", ["sales_dt", "source"])
     rows = sales(spark, *(("a", on, qty) for on in range(3) for qty in range(20))).withColumn("source", F.lit("drfe"))
