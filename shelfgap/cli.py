@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgap import queries
 from shelfgap.mart.catalog import MartCatalog, read_tenant_list, tenant_names
 from shelfgap.mart.tables import Mart
+from shelfgap.models import demand
 from shelfgap.plans import groups, runs
 from shelfgap.plans.duties import Stage
 from shelfgap.session import build_session
 from shelfgap.sources.inputs import Inputs
 from shelfgap.streaming.alerts import AlertsOnArrival
+from shelfgap.views import register_views
 from shelfgap.vocabulary import EXTERNAL, source_named
 
 
@@ -40,14 +42,16 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables"},
     "--mart": {"required": True, "help": "folder of the mart"},
     "--run-ts": {"type": _instant, "help": "run time, ISO 8601, UTC unless it has an offset (default: now)"},
-    "--as-of": {"type": date.fromisoformat, "help": "last day of the peer groups' span (default: newest logged date)"},
+    "--as-of": {"type": date.fromisoformat, "help": "last sales date to go by (default: the newest logged one)"},
     "--tenant": {"action": "append", "dest": "tenants", "help": "run only this tenant; may be repeated"},
     "--tenant-list": {"help": "file with one tenant per line (default: the list entries of tenant_configs)"},
-    "--tenant-folders": {"action": "store_true", "help": "in a new mart, give each tenant its own folder in every table"},
+    "--tenant-folders": {"action": "store_true", "help": "in a new mart, give each tenant folders of its own"},
     "--source": {"type": source_named, "default": EXTERNAL, "help": "forecast source (default: %(default)s)"},
     "--recreate": {"default": "N", "help": "Y drops the catalog entries first; files are always kept"},
     "--every": {"help": "keep running at this interval, such as '10 minutes' (default: stop when caught up)"},
     "--output": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
+    "--past": {"action": "store_true", "help": "give past dates a baseline instead of the coming week"},
+    "statement": {"help": "a Spark SQL query"},
     "stages": {"nargs": "+", "type": Stage, "choices": list(Stage)},
     "name": {"help": "one of those that the command 'list' shows"},
 }
@@ -57,6 +61,10 @@ def _mart(inputs: Inputs, args: argparse.Namespace, tenant_folders: bool = False
     return Mart.open(inputs.spark, args.mart, tenant_folders=tenant_folders)
 
 
+def _as_of(inputs: Inputs, args: argparse.Namespace) -> date:
+    return args.as_of or inputs.load_log.agg({"sales_dt": "max"}).first()[0] or date.today()
+
+
 def _tenant_list(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     return read_tenant_list(inputs.spark, args.tenant_list) if args.tenant_list else inputs.tenant_configs
 
@@ -90,8 +98,15 @@ def _stages(inputs: Inputs, args: argparse.Namespace) -> None:
 
 def _refresh_groups(inputs: Inputs, args: argparse.Namespace) -> None:
     """Rebuild both peer-group tables."""
-    as_of = args.as_of or inputs.load_log.agg({"sales_dt": "max"}).first()[0]
-    groups.refresh_peer_groups(inputs, _mart(inputs, args), as_of, args.run_ts)
+    groups.refresh_peer_groups(inputs, _mart(inputs, args), _as_of(inputs, args), args.run_ts)
+
+
+def _model_demand(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Train the demand model and store its baselines in place of the outside forecaster's."""
+    if args.past:
+        demand.nowcast_demand(inputs, _mart(inputs, args), args.run_ts)
+    else:
+        demand.forecast_demand(inputs, _mart(inputs, args), _as_of(inputs, args), run_ts=args.run_ts)
 
 
 def _watch(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -100,6 +115,12 @@ def _watch(inputs: Inputs, args: argparse.Namespace) -> None:
     job.start(inputs.stream("load_log"), args.every).awaitTermination()
 
 
+def _sql(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
+    """Query the mart's tables and published views."""
+    register_views(inputs, _mart(inputs, args), _as_of(inputs, args))
+    return inputs.spark.sql(args.statement)
+
+
 def _query(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
     return ready_made_queries()[args.name](inputs.spark, inputs.folder)
@@ -112,7 +133,9 @@ _COMMANDS = {
     "daily": (_daily, "--mart", "--run-ts", "--tenant"),
     "stages": (_stages, "--mart", "--run-ts", "--source", "stages"),
     "refresh-groups": (_refresh_groups, "--mart", "--run-ts", "--as-of"),
+    "model-demand": (_model_demand, "--mart", "--run-ts", "--as-of", "--past"),
     "watch": (_watch, "--mart", "--source", "--every"),
+    "sql": (_sql, "--mart", "--as-of", "--output", "statement"),
     "query": (_query, "name", "--output"),
 }
 

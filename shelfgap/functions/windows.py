@@ -1,18 +1,37 @@
-"""Window frames over calendar days."""
+"""Sums over spans of calendar days."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def total_until(value: Column, timeline: WindowSpec, last: int) -> Column:
-    """The sum of ``value`` up to ``last`` days after each row; 0 without any. ``timeline`` orders by day number."""
-    return F.coalesce(F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
+class Span(NamedTuple):
+    """The sum of ``column`` from ``first`` to ``last`` days after a row; from the beginning if ``first`` is None."""
+
+    column: str
+    first: int | None
+    last: int
 
 
-def total_between(value: Column, timeline: WindowSpec, first: int, last: int) -> Column:
-    """The sum of ``value`` from ``first`` to ``last`` days after each row.
+def with_span_totals(rows: DataFrame, timeline: WindowSpec, spans: Mapping[str, Span]) -> DataFrame:
+    """Add one column per named span; a sum of nothing is 0. ``timeline`` must order by a day number.
 
-    It is the difference of two running totals, which Spark updates row by row, whereas it would add
-    up a sliding frame anew for every row.
+    Each sum is the difference of two running totals, which Spark updates row by row, whereas it would
+    add up a sliding frame anew for every row. Spans that share an end share its running total.
     """
-    return total_until(value, timeline, last) - total_until(value, timeline, first - 1)
+    ends = {(span.column, span.last) for span in spans.values()}
+    ends |= {(span.column, span.first - 1) for span in spans.values() if span.first is not None}
+    names = {end: f"_running_{number}" for number, end in enumerate(sorted(ends))}
+    running = {
+        name: F.sum(column).over(timeline.rangeBetween(Window.unboundedPreceding, last))
+        for (column, last), name in names.items()
+    }
+
+    def difference(span: Span) -> str:
+        before = "0" if span.first is None else names[span.column, span.first - 1]
+        return f"coalesce({names[span.column, span.last]}, 0) - coalesce({before}, 0)"
+
+    totals = {name: F.expr(difference(span)) for name, span in spans.items()}
+    return rows.withColumns(running).withColumns(totals).drop(*running)

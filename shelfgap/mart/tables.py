@@ -48,7 +48,8 @@ _BY_DATE_AND_SOURCE = ["sales_dt", "source"]
 
 
 def _group_table(name: str) -> TableSpec:
-    return TableSpec(name, _GROUP, ["source", "tier"], [*SERIES, "source", "tier"], replaced=True, never_null="store_hk")
+    layout = ["source", "tier"]
+    return TableSpec(name, _GROUP, layout, [*SERIES, *layout], replaced=True, never_null="store_hk")
 
 
 LOESS_BASELINE = TableSpec("loess_baseline", f"{_RESULT}, baseline_qty decimal(15,2)", _BY_DATE, KEY)

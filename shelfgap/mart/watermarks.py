@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,10 +73,10 @@ class Batch:
         """
         tenants_since = defaultdict(set)
         for backlog in self.backlogs:
-            tenants_since[min(backlog.days)].add(backlog.tenant)
+            tenants_since[min(backlog.days) + timedelta(first)].add(backlog.tenant)
         recent_enough = F.lit(False)
         for since, tenants in sorted(tenants_since.items()):
-            recent_enough |= F.col("tenant").isin(sorted(tenants)) & (F.col("sales_dt") >= F.date_add(F.lit(since), first))
+            recent_enough |= F.col("tenant").isin(sorted(tenants)) & (F.col("sales_dt") >= since)
         return on_days(widen(self.days, first, last)) & recent_enough
 
     def on(self, days: Collection[date]) -> "Batch":

@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.windows import total_between
+from shelfgap.functions.windows import Span
 from shelfgap.mart.tables import EXTERNAL_BASELINE, Mart
-from shelfgap.models.features import LONG_SPAN_DAYS, timeline, with_levels, with_units
+from shelfgap.models.features import LONG_SPAN_DAYS, with_levels, with_units
 from shelfgap.models.units_regression import fit_units, predict_units
 from shelfgap.operators.forecast import HORIZON_DAYS
 from shelfgap.operators.versions import align_current
@@ -33,14 +33,14 @@ def demand_features(pos: DataFrame, prices: DataFrame) -> DataFrame:
     days = with_units(align_current({"has_sales": pos, "has_price": prices}).where("has_sales"))
     price = F.when(F.col("unit_price") > 0, F.col("unit_price").cast("double"))
     priced = days.withColumns({"price": price, "priced": price.isNotNull().cast("int")})
-    usual_price = F.try_divide(*(total_between(F.col(c), timeline(), -LONG_SPAN_DAYS, -1) for c in ("price", "priced")))
-    discount = F.greatest(F.coalesce(1 - F.try_divide("price", usual_price), F.lit(0.0)), F.lit(-0.5))
+    past_prices = {f"past_{name}": Span(name, -LONG_SPAN_DAYS, -1) for name in ("price", "priced")}
+    discount = F.expr("greatest(coalesce(1 - try_divide(price * past_priced, past_price), 0), -0.5)")
 
     # Slow sellers have days without sales even on a full shelf; fast sellers only in an outage.
     selling_share = F.coalesce(F.try_divide("level", "selling_level"), F.lit(0.0))
     share = F.when(F.col("selling_level") >= OUTAGE_LEVEL, 1.0).otherwise(selling_share)
     on_weekday = share * F.col("weekday_level")
-    return with_levels(priced.withColumn("discount", discount)).select(
+    return with_levels(priced, **past_prices).select(
         *KEY,
         "units",
         "level",
@@ -48,8 +48,8 @@ def demand_features(pos: DataFrame, prices: DataFrame) -> DataFrame:
         (share * F.col("selling_level")).alias("usual"),
         on_weekday.alias("usual_on_weekday"),
         (share * F.col("recent_level")).alias("usual_lately"),
-        (on_weekday * F.col("discount")).alias("promotion"),
-        (on_weekday * F.col("discount") ** 2).alias("deep_promotion"),
+        (on_weekday * discount).alias("promotion"),
+        (on_weekday * discount**2).alias("deep_promotion"),
     )
 
 
@@ -84,7 +84,8 @@ def _train_and_store(mart: Mart, features: DataFrame, wanted: Column, run_ts: da
         features = snapshot(features, "features", work)
         shelf_was_stocked = (F.col("units") > 0) | ~(F.col("selling_level") >= OUTAGE_LEVEL).eqNullSafe(True)
         fit_units(features.where(shelf_was_stocked), FEATURES).save(model_path)
-        baselines = predict_units(LinearRegressionModel.load(model_path), features.where(wanted), FEATURES, "baseline_qty")
+        stored_model = LinearRegressionModel.load(model_path)
+        baselines = predict_units(stored_model, features.where(wanted), FEATURES, "baseline_qty")
         stamps = {"load_ts": F.lit(run_ts), "record_source": F.lit(EXTERNAL), "model_id": F.lit(model_id)}
         table.append(baselines.withColumns(stamps))
     return table.read().where(F.col("model_id") == model_id).select(*KEY, "baseline_qty")

@@ -1,9 +1,9 @@
 """What a series' earlier days say about a day. No feature looks at that day's own sales or at later ones."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfgap.functions.windows import total_between, total_until
+from shelfgap.functions.windows import Span, with_span_totals
 from shelfgap.operators.forecast import weekday_position
 from shelfgap.vocabulary import SERIES
 
@@ -31,35 +31,36 @@ def with_units(sales: DataFrame) -> DataFrame:
     return sales.withColumn("day", F.unix_date("sales_dt")).withColumn("units", units)
 
 
-def with_levels(days: DataFrame) -> DataFrame:
+def with_levels(days: DataFrame, **also: Span) -> DataFrame:
     """Add four averages of earlier ``units``; all are null for a series without any.
 
     ``level`` covers twelve weeks, or the whole past after a longer pause. The other three leave out
     days without sales, so that outages don't drag them down: ``selling_level`` over the same span,
     ``weekday_level`` over its days of the same weekday, and ``recent_level`` over two weeks. The last
-    two rest on few days and are pulled towards ``selling_level``.
+    two rest on few days and are pulled towards ``selling_level``. The sums in ``also`` are added in
+    the same pass over :func:`timeline`.
     """
-    by_weekday = Window.partitionBy(*SERIES).orderBy("position")
-    units, known, selling = F.col("units"), F.col("known"), F.col("selling")
-
-    def mean(count: Column) -> Column:
-        in_span = [total_between(value, timeline(), -LONG_SPAN_DAYS, -1) for value in (units, count)]
-        ever = [total_until(value, timeline(), -1) for value in (units, count)]
-        return F.coalesce(F.try_divide(*in_span), F.try_divide(*ever))
-
-    def shrunk_mean(order: WindowSpec, span: int) -> Column:
-        total, count = (total_between(value, order, -span, -1) for value in (units, selling))
-        return (total + F.col("selling_level")) / (count + 1)
-
     helpers = {
         "position": weekday_position("sales_dt"),
-        "known": units.isNotNull().cast("int"),
-        "selling": (units > 0).cast("int"),
+        "known": F.col("units").isNotNull().cast("int"),
+        "selling": (F.col("units") > 0).cast("int"),
+    }
+    in_time = {
+        **{f"{name}_ever": Span(name, None, -1) for name in ("units", "known", "selling")},
+        **{f"{name}_long": Span(name, -LONG_SPAN_DAYS, -1) for name in ("units", "known", "selling")},
+        **{f"{name}_short": Span(name, -SHORT_SPAN_DAYS, -1) for name in ("units", "selling")},
     }
+    on_weekday = {f"{name}_weekday": Span(name, -LONG_SPAN_DAYS, -1) for name in ("units", "selling")}
     return (
         days.withColumns(helpers)
-        .withColumns({"level": mean(known), "selling_level": F.coalesce(mean(selling), mean(known))})
-        .withColumn("recent_level", shrunk_mean(timeline(), SHORT_SPAN_DAYS))
-        .withColumn("weekday_level", shrunk_mean(by_weekday, LONG_SPAN_DAYS))
-        .drop(*helpers)
+        .transform(with_span_totals, timeline(), in_time | also)
+        .selectExpr(
+            "*",
+            "coalesce(try_divide(units_long, known_long), try_divide(units_ever, known_ever)) AS level",
+            "coalesce(try_divide(units_long, selling_long), try_divide(units_ever, selling_ever), level) selling_level",
+            "(units_short + selling_level) / (selling_short + 1) AS recent_level",
+        )
+        .transform(with_span_totals, Window.partitionBy(*SERIES).orderBy("position"), on_weekday)
+        .withColumn("weekday_level", F.expr("(units_weekday + selling_level) / (selling_weekday + 1)"))
+        .drop(*helpers, *in_time, *on_weekday)
     )

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.windows import total_between, total_until
-from shelfgap.models.features import SHORT_SPAN_DAYS, timeline, with_units
+from shelfgap.functions.windows import Span, with_span_totals
+from shelfgap.models.features import SHORT_SPAN_DAYS, timeline
 from shelfgap.sources.frames import snapshot
 from shelfgap.vocabulary import KEY
 
@@ -19,21 +19,29 @@ def _log_odds(zeros: Column, days: Column) -> Column:
 
 def risk_features(sales: DataFrame) -> DataFrame:
     """Each current sales row with known units: its label ``zero_sale`` and ``features`` from earlier days only."""
-    zero, one = F.col("zero"), F.lit(1)
-    examples = with_units(sales.where(F.col("pos_qty").isNotNull())).withColumn("zero", (F.col("pos_qty") == 0).cast("int"))
-    past = examples.select(
-        *KEY,
-        "zero",
-        total_until(one, timeline(), -1).alias("days"),
-        total_until(zero, timeline(), -1).alias("zeros"),
-        total_until(F.col("units"), timeline(), -1).alias("units"),
-        total_between(one, timeline(), -SHORT_SPAN_DAYS, -1).alias("recent_days"),
-        total_between(zero, timeline(), -SHORT_SPAN_DAYS, -1).alias("recent_zeros"),
-        F.lag(zero, 1, 0).over(timeline()).alias("zero_last"),
-        F.lag(zero, 2, 0).over(timeline()).alias("zero_before_last"),
-        F.lag("on_hand_qty").over(timeline()).alias("stock"),
+    zero = F.col("zero")
+    spans = {
+        "days": Span("one", None, -1),
+        "zeros": Span("zero", None, -1),
+        "log_units": Span("log_qty", None, -1),
+        "recent_days": Span("one", -SHORT_SPAN_DAYS, -1),
+        "recent_zeros": Span("zero", -SHORT_SPAN_DAYS, -1),
+    }
+    last_seen = {
+        "zero_last": F.lag(zero, 1, 0).over(timeline()),
+        "zero_before_last": F.lag(zero, 2, 0).over(timeline()),
+        "stock": F.lag("on_hand_qty").over(timeline()),
+    }
+    examples = sales.where(F.col("pos_qty").isNotNull()).withColumns(
+        {
+            "day": F.unix_date("sales_dt"),
+            "one": F.lit(1),
+            "zero": (F.col("pos_qty") == 0).cast("int"),
+            "log_qty": F.log1p(F.abs("pos_qty")),
+        }
     )
-    pace = F.log((F.col("units") + 2) / (F.col("days") - F.col("zeros") + 1))
+    past = with_span_totals(examples.withColumns(last_seen), timeline(), spans)
+    pace = (F.col("log_units") + 1) / (F.col("days") - F.col("zeros") + 1)
     zero_last = F.col("zero_last")
     zero_twice = zero_last * F.col("zero_before_last")
     no_stock = (F.col("stock") == 0).eqNullSafe(True).cast("int")
@@ -41,7 +49,7 @@ def risk_features(sales: DataFrame) -> DataFrame:
         _log_odds(F.col("zeros"), F.col("days")),
         _log_odds(F.col("recent_zeros"), F.col("recent_days")),
         pace,
-        F.exp(-F.greatest(pace, F.lit(0.0))),
+        F.exp(-pace),
         zero_last,
         zero_last * pace,
         zero_twice,
@@ -64,5 +72,5 @@ def zero_sale_risk(sales: DataFrame, train_until: date) -> DataFrame:
     training, later = prepared.where(F.col("sales_dt") <= train_until), prepared.where(F.col("sales_dt") > train_until)
     if training.isEmpty():
         return later.select(*KEY, "zero_sale", (1 / (1 + F.exp(-F.col("features")[0]))).alias("risk"))
-    model = LogisticRegression(featuresCol="vector", family="binomial", regParam=1e-4, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(featuresCol="vector", family="binomial", regParam=1e-4, maxIter=20).fit(training)
     return model.transform(later).select(*KEY, "zero_sale", vector_to_array("probability")[1].alias("risk"))

@@ -77,11 +77,8 @@ def alert_source_agreement(alerts: DataFrame) -> DataFrame:
         )
     )
     messages = [f"{source}_message" for source in SOURCES]
-    return (
-        side_by_side.fillna("none", messages)
-        .groupBy("tenant", *messages)
-        .agg(F.count("*").alias("alerts"), *(total_or_zero(f"{source}_amt").alias(f"{source}_amt") for source in SOURCES))
-    )
+    totals = [total_or_zero(f"{source}_amt").alias(f"{source}_amt") for source in SOURCES]
+    return side_by_side.fillna("none", messages).groupBy("tenant", *messages).agg(F.count("*").alias("alerts"), *totals)
 
 
 def approx_alert_reach(alerts: DataFrame, weeks: int = 4) -> DataFrame:
@@ -94,7 +91,8 @@ def approx_alert_reach(alerts: DataFrame, weeks: int = 4) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("store_hk"), _SKETCH_BITS).alias("stores"),
         F.hll_sketch_agg(F.xxhash64("store_hk", "item_hk"), _SKETCH_BITS).alias("shelves"),
     )
-    span = Window.partitionBy("tenant", "alert_message").orderBy(F.unix_date("week_start")).rangeBetween(7 - 7 * weeks, 0)
+    by_week = Window.partitionBy("tenant", "alert_message").orderBy(F.unix_date("week_start"))
+    span = by_week.rangeBetween(7 - 7 * weeks, 0)
     return weekly.withColumns(
         {
             "alerts": F.sum("alerts").over(span),

@@ -15,7 +15,8 @@ def chain_ancestors(chains: DataFrame, freeze: Callable[[DataFrame], DataFrame])
     """
     itself = chains.select("chain_id", F.col("chain_id").alias("ancestor_id"), F.lit(0).alias("steps"))
     parents = chains.select("chain_id", F.col("parent_chain_id").alias("ancestor_id"), F.lit(1).alias("steps"))
-    known_parents = parents.where("ancestor_id != chain_id").join(itself.select("ancestor_id"), "ancestor_id", "left_semi")
+    known = itself.select("ancestor_id")
+    known_parents = parents.where("ancestor_id != chain_id").join(known, "ancestor_id", "left_semi")
     paths, reach = freeze(itself.unionByName(known_parents)), 1
     while not (longest := paths.where(F.col("steps") == reach)).isEmpty():
         onward = paths.select(F.col("chain_id").alias("via"), "ancestor_id", (F.col("steps") + reach).alias("steps"))
@@ -32,7 +33,7 @@ def chain_visit_rollup(chains: DataFrame, ancestors: DataFrame, visits: DataFram
     """
     known = chains.select(F.col("chain_id").alias("parent_chain_id"))
     top_chains = chains.join(known, "parent_chain_id", "left_anti").select(F.col("chain_id").alias("ancestor_id"))
-    tops = ancestors.join(top_chains, "ancestor_id").withColumnsRenamed({"ancestor_id": "top_chain_id", "steps": "depth"})
+    tops = ancestors.join(top_chains, "ancestor_id")
     totals = (
         visits.where(F.col("visit_deleted") == 0)
         .select("chain_id", "visit_id", "outlet_id")
@@ -42,7 +43,7 @@ def chain_visit_rollup(chains: DataFrame, ancestors: DataFrame, visits: DataFram
     )
     return (
         chains.select("chain_id")
-        .join(tops, "chain_id", "left")
+        .join(tops.withColumnsRenamed({"ancestor_id": "top_chain_id", "steps": "depth"}), "chain_id", "left")
         .join(totals, "chain_id", "left")
         .fillna(0, ["visits", "outlets"])
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.money import amount, to_hundredths
-from shelfgap.functions.windows import total_between
+from shelfgap.functions.windows import Span, with_span_totals
 from shelfgap.operators.lost_sales import shelf_timeline
 from shelfgap.operators.ranking import top_with_count
 from shelfgap.vocabulary import CLEANUP_TYPE, SOURCE_KEY
@@ -28,7 +28,7 @@ def with_weekly_demand(days: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFr
     has_demand = F.col("hundredths") > 0
     return (
         days.withColumns(daily)
-        .withColumns({name: total_between(F.col(name), shelf_timeline(), -lookback, 0) for name in daily})
+        .transform(with_span_totals, shelf_timeline(), {name: Span(name, -lookback, 0) for name in daily})
         .withColumns(
             {
                 "days": F.col("days").cast("int"),

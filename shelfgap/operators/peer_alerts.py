@@ -61,9 +61,24 @@ def low_expected_alerts(outliers: DataFrame) -> DataFrame:
     )
 
 
-def judge_alerts_by_peers(assessed: DataFrame, groups: DataFrame, min_peers: int = 2, margin: float = 0.1) -> DataFrame:
+def _with_sell_through_terms(days: DataFrame) -> DataFrame:
+    comparable = (F.col("baseline_qty") > 0) & F.col("pos_qty").isNotNull()
+    return days.withColumns(
+        {
+            "own_count": F.when(comparable, 1).otherwise(0),
+            "own_sold": F.when(comparable, F.least(F.greatest("pos_qty", F.lit(0)), "baseline_qty")).otherwise(0),
+            "own_expected": F.when(comparable, F.col("baseline_qty")).otherwise(0),
+        }
+    )
+
+
+def judge_alerts_by_peers(
+    assessed: DataFrame, member_days: DataFrame, groups: DataFrame, min_peers: int = 2, margin: float = 0.1
+) -> DataFrame:
     """Give every availability alert in ``assessed`` a ``verdict`` from how its peers sold that day.
 
+    ``member_days`` are shelf days that include those of all members of ``groups``.
+
     Sell-through is the share of the baseline that was sold; a store's units count up to its baseline
     only, so one bulk purchase can't hide a slump. An alert is 'invalid' if the store's peers, without
     the store itself, fell short by more than ``margin`` and sold through at most ``margin`` more than
@@ -71,16 +86,9 @@ def judge_alerts_by_peers(assessed: DataFrame, groups: DataFrame, min_peers: int
     with fewer than ``min_peers`` peers, else 'valid'. A store in both tiers is judged in the one
     where it spent more days.
     """
-    comparable = (F.col("baseline_qty") > 0) & F.col("pos_qty").isNotNull()
-    days = assessed.withColumns(
-        {
-            "own_count": F.when(comparable, 1).otherwise(0),
-            "own_sold": F.when(comparable, F.least(F.greatest("pos_qty", F.lit(0)), "baseline_qty")).otherwise(0),
-            "own_expected": F.when(comparable, F.col("baseline_qty")).otherwise(0),
-        }
-    )
     group_totals = (
-        days.join(groups.select(*MEMBER), SERIES)
+        _with_sell_through_terms(member_days)
+        .join(groups.select(*MEMBER), SERIES)
         .groupBy(*GROUP_DAY)
         .agg(*(F.sum(f"own_{name}").alias(f"group_{name}") for name in ("count", "sold", "expected")))
     )
@@ -94,7 +102,7 @@ def judge_alerts_by_peers(assessed: DataFrame, groups: DataFrame, min_peers: int
         .otherwise("valid")
     )
     return (
-        days.where(F.col("availability_message").isNotNull())
+        _with_sell_through_terms(assessed.where(F.col("availability_message").isNotNull()))
         .join(home_tiers, SERIES, "left")
         .transform(skew_safe_join, group_totals, GROUP_DAY, "left")
         .select(

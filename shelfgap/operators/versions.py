@@ -30,7 +30,9 @@ def current_rows(versions: DataFrame, *also: Column, key: Sequence[str] = KEY) -
     return versions.groupBy(*key).agg(*aggregates) if aggregates else versions.distinct()
 
 
-def align_current(tables: Mapping[str, DataFrame], key: Sequence[str] = KEY, among: DataFrame | None = None) -> DataFrame:
+def align_current(
+    tables: Mapping[str, DataFrame], key: Sequence[str] = KEY, among: DataFrame | None = None
+) -> DataFrame:
     """The current rows of several versioned tables side by side, one row per key that any of them has.
 
     Each table's name becomes a boolean column that says whether it has the key. This is a full outer

@@ -1,18 +1,19 @@
 """The one pass over the facts that the lost-sales and alert stages of a run share."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import widen
-from shelfgap.mart.tables import LOESS_BASELINE, LOST_SALES, LOW_EXPECTED_GROUPS, Mart
+from shelfgap.mart.tables import EXTERNAL_BASELINE, LOESS_BASELINE, LOST_SALES, LOW_EXPECTED_GROUPS, Mart
 from shelfgap.mart.watermarks import Batch, combined
 from shelfgap.operators import availability, inventory
 from shelfgap.operators.lost_sales import shelf_days, with_lost_sales
 from shelfgap.plans.duties import Stage
 from shelfgap.sources.inputs import Inputs
-from shelfgap.vocabulary import LOESS, SOURCE_DAY
+from shelfgap.vocabulary import LOESS, SOURCE_DAY, source_named
 
 # The stages that work on shelf days, and how many days before a pending date each must see.
 LOOKBACK = {
@@ -23,6 +24,16 @@ LOOKBACK = {
 }
 
 
+def stored_baseline(inputs: Inputs, mart: Mart, source: str, days: Collection[date] | None = None) -> DataFrame:
+    """The baseline versions of ``source``, at least those of ``days``.
+
+    External baselines may be delivered as an input table or appended to the mart; the newest wins.
+    """
+    if source_named(source) == LOESS:
+        return mart.table(LOESS_BASELINE).read(days)
+    return inputs.forecasts.unionByName(mart.table(EXTERNAL_BASELINE).read(days))
+
+
 def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch]) -> DataFrame:
     """The shelf days of the dates in ``batches``, with what those stages need worked out.
 
@@ -32,23 +43,23 @@ def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch]) -> DataFram
     pending = combined(mart.spark, batches.values())
     lookback = max(LOOKBACK[stage] for stage in batches)
     needed = pending.scan_filter(-lookback)
-
-    def baseline(source: str) -> DataFrame:
-        if source == LOESS:
-            return mart.table(LOESS_BASELINE).read(widen(pending.days, -lookback, 0))
-        return inputs.forecasts
-
-    baselines = {source: baseline(source).where(needed) for source in sorted({b.source for b in pending.backlogs})}
+    baselines = {
+        source: stored_baseline(inputs, mart, source, widen(pending.days, -lookback, 0)).where(needed)
+        for source in sorted({backlog.source for backlog in pending.backlogs})
+    }
     facts = (inputs.pos.where(needed), inputs.prices.where(needed), baselines)
+
     if valuing := [stage for stage in (Stage.LOST_SALES, Stage.AVAILABILITY) if stage in batches]:
         due = combined(mart.spark, (batches[stage] for stage in valuing))
         booked = mart.table(LOST_SALES).read(widen(due.days, -max(LOOKBACK[stage] for stage in valuing), 0))
-        days = shelf_days(*facts, booked.where(needed)).join(due.dates.withColumn("due", F.lit(True)), SOURCE_DAY, "left")
+        days = shelf_days(*facts, booked=booked.where(needed))
+        days = days.join(due.dates.withColumn("due", F.lit(True)), SOURCE_DAY, "left")
         days = with_lost_sales(days, F.col("due").isNotNull()).drop("due", "booked_amt")
     elif Stage.CLEANUP in batches:
         days = shelf_days(*facts)
     else:
         days = shelf_days(*facts, series=mart.current(LOW_EXPECTED_GROUPS))
+
     if Stage.AVAILABILITY in batches:
         days = availability.with_availability(days)
     if Stage.CLEANUP in batches:

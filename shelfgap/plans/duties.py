@@ -101,7 +101,8 @@ def rules_of(spark: SparkSession, tenants: Iterable[Tenant]) -> DataFrame:
 def configured_loads(load_log: DataFrame, tenants: Iterable[Tenant]) -> DataFrame:
     """Each log row once for every ``stage`` and ``source`` that its tenant's configuration enables."""
     duties = [(tenant.name, stage.value, source) for tenant in tenants for stage, source in tenant.duties]
-    return load_log.join(literal_rows(load_log.sparkSession, duties, "tenant string, stage string, source string"), "tenant")
+    columns = "tenant string, stage string, source string"
+    return load_log.join(literal_rows(load_log.sparkSession, duties, columns), "tenant")
 
 
 def loads_for(load_log: DataFrame, source: str, *stages: Stage) -> DataFrame:

@@ -48,7 +48,9 @@ def run_backfill(
     _backfill(inputs, mart, read_tenants(inputs.tenant_configs, tenants), run_ts, as_of)
 
 
-def run_daily(inputs: Inputs, mart: Mart, run_ts: datetime | None = None, tenants: Collection[str] | None = None) -> None:
+def run_daily(
+    inputs: Inputs, mart: Mart, run_ts: datetime | None = None, tenants: Collection[str] | None = None
+) -> None:
     """Bring the mart up to date with newly loaded and restated dates.
 
     Alerts come first, because field staff wait for them. The forecast comes last and serves later runs.

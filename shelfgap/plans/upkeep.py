@@ -9,7 +9,7 @@ from shelfgap.functions.dates import on_days
 from shelfgap.operators import feed_quality
 from shelfgap.operators.manifests import arrival_manifest
 from shelfgap.operators.versions import current_rows, new_rows_only
-from shelfgap.sources.exchange import write_json_records
+from shelfgap.sources.exchange import export, write_json_records
 from shelfgap.sources.frames import snapshot
 from shelfgap.sources.inputs import SCHEMAS, Inputs
 from shelfgap.sources.tables import Table
@@ -49,7 +49,7 @@ def audit_sales(inputs: Inputs, folder: str) -> DataFrame:
     """Return the audit of the sales feed, and write the keys that stages would drop to ``folder``/dropped_keys."""
     findings = feed_quality.audit_findings(inputs.pos, inputs.prices, inputs.forecasts, inputs.stores, inputs.items)
     findings = snapshot(findings, "audit-findings")
-    feed_quality.dropped_keys(findings).write.mode("overwrite").parquet(f"{folder}/dropped_keys")
+    export(feed_quality.dropped_keys(findings), f"{folder}/dropped_keys", "parquet")
     return feed_quality.audit_summary(findings, inputs.load_log)
 
 

@@ -16,7 +16,8 @@ all_losses AS (SELECT * FROM first_losses
                UNION ALL SELECT * FROM {sql.valued(dates=PENDING)} ANTI JOIN first_losses USING ({KEY})),
 first_run AS MATERIALIZED
     {sql.availability_alerts("drfe", "first_losses", "forecasts_then", "sales_then", sql.logged(EARLY))},
-second_run AS (SELECT * FROM {sql.availability_alerts("drfe", "all_losses", dates=PENDING)} EXCEPT SELECT * FROM first_run)
+second_run AS (SELECT * FROM {sql.availability_alerts("drfe", "all_losses", dates=PENDING)}
+               EXCEPT SELECT * FROM first_run)
 SELECT {KEY}, run, alert_message, on_hand_qty, lost_sales_amt, run = max(run) OVER (PARTITION BY {KEY}) AS is_current
 FROM (SELECT *, 1 AS run FROM first_run UNION ALL SELECT *, 2 FROM second_run)"""
 
@@ -74,7 +75,8 @@ SELECT tenant, store_nbr, sales_dt,
 FROM {EXTERNAL_ALERTS} JOIN store_hub USING (store_hk) JOIN item_hub USING (item_hk) QUALIFY place <= 3"""
 
 ALERT_SOURCE_AGREEMENT = f"""
-SELECT tenant, coalesce(own.alert_message, 'none') AS loess_message, coalesce(outside.alert_message, 'none') AS drfe_message,
+SELECT tenant, coalesce(own.alert_message, 'none') AS loess_message,
+       coalesce(outside.alert_message, 'none') AS drfe_message,
        count(*) AS alerts, coalesce(sum(own.lost_sales_amt), 0) AS loess_amt,
        coalesce(sum(outside.lost_sales_amt), 0) AS drfe_amt
 FROM {OWN_ALERTS} own FULL JOIN {EXTERNAL_ALERTS} outside USING ({KEY}) GROUP BY ALL"""

@@ -29,7 +29,8 @@ def worth(quantity: str, price: str) -> str:
 
 def loss(baseline: str = "baseline_qty", sold: str = "pos_qty", price: str = "unit_price") -> str:
     """The lost-sales amount of a key."""
-    return f"CASE WHEN {sold} < {baseline} AND {price} IS NOT NULL THEN {worth(f'{baseline} - {sold}', price)} ELSE 0 END"
+    shortfall = worth(f"{baseline} - {sold}", price)
+    return f"CASE WHEN {sold} < {baseline} AND {price} IS NOT NULL THEN {shortfall} ELSE 0 END"
 
 
 def current(table: str, visible: str = "true") -> str:
@@ -118,7 +119,9 @@ def two_day_losses(losses: str) -> str:
         FROM (SELECT {SERIES}, lost_sales_amt, sales_dt + unnest([0, 1]) AS last_dt FROM {losses}) GROUP BY ALL)"""
 
 
-def availability_alerts(source: str, losses: str, baseline: str = FORECASTS, sales: str = SALES, dates: str = LOGGED) -> str:
+def availability_alerts(
+    source: str, losses: str, baseline: str = FORECASTS, sales: str = SALES, dates: str = LOGGED
+) -> str:
     """The availability alerts on ``dates``, given the lost sales ``losses``."""
     phantom = completed_runs("facts", "pos_qty = 0 AND on_hand_qty > 0 AND baseline_qty >= 1", 5)
     voids = completed_runs("facts", "pos_qty = 0 AND baseline_qty >= 2", 2)
@@ -134,7 +137,8 @@ def availability_alerts(source: str, losses: str, baseline: str = FORECASTS, sal
             UNION ALL
             SELECT {KEY}, 3, 'Slow Sales', TRY_CAST(recent_loss AS DECIMAL(15,2))
             FROM {two_day_losses("facts")} WHERE recent_loss > 0)
-        SELECT {KEY}, '{source}' AS source, 'OnShelfAvailability' AS alert_type, alert_message, on_hand_qty, lost_sales_amt
+        SELECT {KEY}, '{source}' AS source, 'OnShelfAvailability' AS alert_type,
+               alert_message, on_hand_qty, lost_sales_amt
         FROM candidates JOIN {sales} s USING ({KEY}) JOIN {dates} d USING (tenant, sales_dt)
         QUALIFY priority = min(priority) OVER (PARTITION BY {KEY}))"""
 
@@ -221,7 +225,8 @@ def low_outliers(members: str, rules: str = DEFAULT_RULES) -> str:
                {worth("q2 - baseline_qty", "unit_price")} AS lost_sales_amt
         FROM (SELECT *, len(sorted) AS peers, sorted[(peers + 3) // 4] AS q1, sorted[(peers + 1) // 2] AS q2,
                      sorted[(3 * peers + 3) // 4] AS q3
-              FROM (SELECT *, list_sort(list(baseline_qty) OVER (PARTITION BY tenant, item_hk, tier, sales_dt)) AS sorted
+              FROM (SELECT *,
+                           list_sort(list(baseline_qty) OVER (PARTITION BY tenant, item_hk, tier, sales_dt)) AS sorted
                     FROM {members}))
         JOIN {rules} r USING (tenant) WHERE baseline_qty <= fence)"""
 

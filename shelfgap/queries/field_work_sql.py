@@ -19,13 +19,15 @@ _RESPONSES = """(
 
 _MATCHES = f"""(
     SELECT a.*, rule_id, intervention_group, intervention, day_start, day_end, intervention_rank
-    FROM {_RESPONSES} a JOIN intervention_rules r ON r.company_id = a.company_id AND r.option_id = coalesce(a.option_id, 0)
+    FROM {_RESPONSES} a
+    JOIN intervention_rules r ON r.company_id = a.company_id AND r.option_id = coalesce(a.option_id, 0)
     WHERE CASE WHEN parent_variant_code IS NULL THEN contains(',' || parent_variants || ',', ',' || variant_code || ',')
                ELSE contains(',' || child_variants || ',', ',' || variant_code || ',')
                     AND contains(',' || parent_variants || ',', ',' || parent_variant_code || ',') END)"""
 
 _FEED = f"""(
-    SELECT tenant, answer_id AS intervention_id, visit_id, parent_chain_name, chain_name, chain_ref_external, ref_external,
+    SELECT tenant, answer_id AS intervention_id, visit_id, parent_chain_name, chain_name,
+           chain_ref_external, ref_external,
            visit_date AS intervention_date, coalesce(intervention_group, '') AS intervention_group, intervention,
            'Diff Day' || day_start AS diff_start, 'Diff Day' || day_end AS diff_end,
            TRY_CAST(abs(CAST(day_end AS BIGINT) - day_start) + 1 AS INTEGER) AS duration, day_start, day_end

@@ -51,7 +51,8 @@ WITH numbered AS (
 points AS (
     SELECT {SERIES}, target_dt AS sales_dt, n, x, y, pow(1 - pow((n + 1 - x) / n, 3), 3) AS base, base AS w
     FROM numbered WHERE n >= 3)
-SELECT {KEY}, n, CASE WHEN intercept + slope * (n + 1) < 1e-6 THEN 0 ELSE intercept + slope * (n + 1) END AS baseline_qty
+SELECT {KEY}, n,
+       CASE WHEN intercept + slope * (n + 1) < 1e-6 THEN 0 ELSE intercept + slope * (n + 1) END AS baseline_qty
 FROM {_robust_line(_reweighted(_robust_line(_reweighted(_robust_line("points")))))} WHERE x = 1"""
 
 DAILY_FORECAST_REPLAY = f"""

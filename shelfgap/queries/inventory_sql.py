@@ -17,5 +17,6 @@ EXCESS_STOCK_RANKING = f"""
 SELECT tenant, item_hk, sales_dt,
        CAST(row_number() OVER (PARTITION BY tenant, item_hk, sales_dt
                                ORDER BY weeks_cover DESC, on_hand_qty DESC, store_hk) AS INTEGER) AS place,
-       store_hk, weeks_cover, on_hand_qty, lost_sales_amt, count(*) OVER (PARTITION BY tenant, item_hk, sales_dt) AS stores
+       store_hk, weeks_cover, on_hand_qty, lost_sales_amt,
+       count(*) OVER (PARTITION BY tenant, item_hk, sales_dt) AS stores
 FROM ({INVENTORY_CLEANUP_ALERTS}) WHERE weeks_cover IS NOT NULL QUALIFY place <= 5"""

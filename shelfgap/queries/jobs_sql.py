@@ -27,7 +27,8 @@ _SETTINGS = f"""(
            coalesce(json_extract_string(config, '$.StatusLOESS') = 'ON', false) AS loess_on,
            coalesce(json_extract_string(config, '$.StatusDRFE') = 'ON', false) AS drfe_on,
            {_decimal("percentile_high", "0.8")} AS p_high, {_decimal("percentile_low", "0.6")} AS p_mid,
-           {_decimal("group_filter_percentile", "0.8")} AS p_member, {_decimal("min_days_ratio", "0.4")} AS min_days_ratio,
+           {_decimal("group_filter_percentile", "0.8")} AS p_member,
+           {_decimal("min_days_ratio", "0.4")} AS min_days_ratio,
            {_integer("minimum_pos", "3")} AS min_qty, {_integer("week_number", "12")} AS weeks,
            {_decimal("membership_multipler", "1", ">= 0")} AS multiplier,
            readable AND p_high + p_mid + p_member + min_days_ratio + min_qty + weeks + multiplier IS NOT NULL AS valid,
@@ -46,7 +47,8 @@ FROM {_SETTINGS}"""
 ARRIVAL_MANIFEST = """
 SELECT marker_path, 'infomart' AS layer, replace(string_split(marker_path, '/')[1], '-', '_') AS tenant,
        strftime(moment, '%Y%m%d%H%M%S') AS batch_ts, strftime(moment, '%m/%d/%Y %H:%M:%S') AS batch_time
-FROM (SELECT DISTINCT marker_path, left(string_split(string_split(marker_path, '/')[-1], '_')[-2] || '000000', 14) AS stamp,
+FROM (SELECT DISTINCT marker_path,
+             left(string_split(string_split(marker_path, '/')[-1], '_')[-2] || '000000', 14) AS stamp,
              CASE WHEN regexp_full_match(stamp, '[0-9]{14}') AND stamp NOT LIKE '0000%'
                   THEN try_strptime(stamp, '%Y%m%d%H%M%S') END AS moment
       FROM load_log WHERE marker_path IS NOT NULL)"""
@@ -135,6 +137,7 @@ RESUME_AFTER_STOP = f"""
 SELECT stage, tenant, sales_dt, count(*) AS stored_rows, sum(lost_sales_amt) AS lost_sales_amt, watermark
 FROM (SELECT 'lost_sales' AS stage, tenant, sales_dt, lost_sales_amt FROM {sql.VALUED}
       UNION ALL SELECT 'osa', tenant, sales_dt, lost_sales_amt FROM {sql.EXTERNAL_ALERTS}
-      UNION ALL SELECT 'cleanup', tenant, sales_dt, lost_sales_amt FROM {sql.cleanup_alerts("drfe", sql.stock_and_demand())})
+      UNION ALL SELECT 'cleanup', tenant, sales_dt, lost_sales_amt
+      FROM {sql.cleanup_alerts("drfe", sql.stock_and_demand())})
 JOIN (SELECT tenant, max(load_ts) AS watermark FROM load_log GROUP BY ALL) USING (tenant)
 GROUP BY ALL"""

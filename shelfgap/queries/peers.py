@@ -125,6 +125,6 @@ def low_expected_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def invalid_alert_detection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every availability alert with a verdict: probably false if the store's peers sold just as poorly that day."""
     inputs = Inputs(spark, data_dir)
-    members = peer_groups.peer_groups(inputs.pos, "pos_qty", inputs.stores, inputs.items, as_of)
-    assessed = availability.with_availability(valued_days(inputs))
-    return peer_alerts.judge_alerts_by_peers(assessed, snapshot(members, "peer-groups"))
+    members = snapshot(peer_groups.peer_groups(inputs.pos, "pos_qty", inputs.stores, inputs.items, as_of), "members")
+    member_days = shelf_days(inputs.pos, inputs.prices, {EXTERNAL: inputs.forecasts}, series=members)
+    return peer_alerts.judge_alerts_by_peers(availability.with_availability(valued_days(inputs)), member_days, members)

@@ -11,7 +11,8 @@ _DAYS = f"""(
 CALENDAR_DIM = f"""
 SELECT CAST(strftime(day_date, '%Y%m%d') AS INTEGER) AS day_id, day_date,
        strftime(day_date, '%A') AS day_wkday_nm, strftime(day_date, '%a') AS day_wkday_shnm,
-       CAST(dayofyear(day_date) AS INTEGER) AS day_clndr_day_of_yr_num, CAST(month(day_date) AS INTEGER) AS clndr_mth_num,
+       CAST(dayofyear(day_date) AS INTEGER) AS day_clndr_day_of_yr_num,
+       CAST(month(day_date) AS INTEGER) AS clndr_mth_num,
        strftime(day_date, '%B') AS clndr_mth_nm, strftime(day_date, '%b') AS clndr_mth_shnm,
        CAST(quarter(day_date) AS INTEGER) AS clndr_qtr_num, 'Q' || quarter(day_date) AS clndr_qtr_nm,
        CAST(year(day_date) AS INTEGER) AS clndr_yr_num,
@@ -26,7 +27,8 @@ SELECT day_date, week_start, CAST(dense_rank() OVER (ORDER BY week_start) AS INT
 FROM {_DAYS} QUALIFY week_id > 52"""
 
 SLIDING_52_WEEKS = f"""
-SELECT tenant, CAST(row_number() OVER (PARTITION BY tenant ORDER BY week) AS INTEGER) AS week_seq, week, week - 364 AS week_ly
+SELECT tenant, CAST(row_number() OVER (PARTITION BY tenant ORDER BY week) AS INTEGER) AS week_seq,
+       week, week - 364 AS week_ly
 FROM (SELECT DISTINCT tenant, {saturday("day_date")} AS week
       FROM (SELECT tenant, as_of - CAST(unnest(range(7, 365)) AS INTEGER) AS day_date
             FROM (SELECT tenant, max(sales_dt) AS as_of FROM load_log GROUP BY ALL)))
@@ -38,7 +40,8 @@ _WEEKS = f"""(
     FROM {SALES} JOIN store_hub USING (store_hk) JOIN item_hub USING (item_hk) GROUP BY ALL)"""
 _WEEK_NUMBER = "CAST(strftime(week_start, '%Y%m%d') AS INTEGER)"
 
-WEEKLY_SALES = f"SELECT tenant, {_WEEK_NUMBER} AS week, store_nbr, item_nbr, pos_sales, pos_qty, on_hand_qty FROM {_WEEKS}"
+WEEKLY_SALES = f"""
+SELECT tenant, {_WEEK_NUMBER} AS week, store_nbr, item_nbr, pos_sales, pos_qty, on_hand_qty FROM {_WEEKS}"""
 
 TY_LY_SALES = f"""
 SELECT tenant, {_WEEK_NUMBER} AS week, store_nbr, item_nbr,

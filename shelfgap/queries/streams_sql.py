@@ -21,7 +21,8 @@ SELECT tenant, item_hk, {sql.saturday("sales_dt")} AS week_start, count(*) AS st
 FROM {SALES} GROUP BY ALL"""
 
 STREAM_OPEN_OUTAGES = f"""
-SELECT {SERIES}, last_dt, CAST(count(*) AS INTEGER) AS zero_days, max(on_hand_qty) FILTER (sales_dt = last_dt) AS on_hand_qty
+SELECT {SERIES}, last_dt, CAST(count(*) AS INTEGER) AS zero_days,
+       max(on_hand_qty) FILTER (sales_dt = last_dt) AS on_hand_qty
 FROM (SELECT * FROM (SELECT *, max(sales_dt) OVER (PARTITION BY {SERIES}) AS last_dt FROM {SALES}) WHERE pos_qty = 0
       QUALIFY row_number() OVER (PARTITION BY {SERIES} ORDER BY sales_dt DESC) = last_dt - sales_dt + 1)
 GROUP BY {SERIES}, last_dt"""

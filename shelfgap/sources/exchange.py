@@ -1,10 +1,13 @@
 """Typed CSV and JSON files for exchanging tables with other systems."""
 
 from collections.abc import Sequence
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfgap.sources import folders
+
 NULL_MARKER = r"\N"
 
 # Every field is quoted, so nulls need a marker. Times are UTC on the 24-hour clock, to the microsecond.
@@ -26,10 +29,20 @@ JSON_DIALECT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 _ROWS_PER_CSV_FILE = 1_000_000
 
 
+def export(rows: DataFrame, path: str, format: str, **options) -> None:
+    """Write ``rows`` to the folder ``path``, replacing an earlier export of the same format but nothing else."""
+    spark = rows.sparkSession
+    if folders.exists(spark, path):
+        names = [found.rpartition("/")[2] for found in folders.matching(spark, f"{path}/*")]
+        known = (f"part-*.{format}", "_SUCCESS", "_temporary")
+        if not folders.is_folder(spark, path) or not all(any(fnmatch(name, one) for one in known) for name in names):
+            raise FileExistsError(f"{path} holds something other than an earlier {format} export")
+    rows.write.format(format).options(**options).mode("overwrite").save(path)
+
+
 def write_typed_csv(rows: DataFrame, path: str, *, header: bool = True) -> None:
     """Write ``rows`` as quoted CSV, replacing an earlier export at ``path``."""
-    writer = rows.write.options(header=header, lineSep="\n", maxRecordsPerFile=_ROWS_PER_CSV_FILE, **CSV_DIALECT)
-    writer.mode("overwrite").csv(path)
+    export(rows, path, "csv", header=header, lineSep="\n", maxRecordsPerFile=_ROWS_PER_CSV_FILE, **CSV_DIALECT)
 
 
 def read_typed_csv(
@@ -57,5 +70,5 @@ def read_typed_csv(
 
 def write_json_records(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as JSON lines, replacing an earlier export, and return them as a reader sees them."""
-    rows.write.options(**JSON_DIALECT).mode("overwrite").json(path)
+    export(rows, path, "json", **JSON_DIALECT)
     return rows.sparkSession.read.schema(rows.schema).options(**JSON_DIALECT).json(path)

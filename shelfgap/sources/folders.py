@@ -57,12 +57,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A scratch folder that is made for the block and removed after it."""
-    path = scratch_folder(spark, purpose)
+def work_folder(spark: SparkSession, purpose: str, within: str | None = None) -> Iterator[str]:
+    """A new folder, in scratch space or ``within`` another, that is removed once the block has succeeded.
+
+    After a failure it stays, for recovery or for diagnosis.
+    """
+    path = f"{within}/{purpose}-{uuid.uuid4().hex}" if within else scratch_folder(spark, purpose)
     file_system, made_here = _locate(spark, path)
     file_system.mkdirs(made_here)
-    try:
-        yield path
-    finally:
-        file_system.delete(made_here, True)
+    yield path
+    file_system.delete(made_here, True)

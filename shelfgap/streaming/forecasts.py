@@ -13,7 +13,8 @@ class CurrentForecasts(StreamJob):
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        self.forecasts = self.weekly_table("forecasts", f"{VERSION_COLUMNS}, baseline_qty decimal(15,2), model_id string")
+        columns = f"{VERSION_COLUMNS}, baseline_qty decimal(15,2), model_id string"
+        self.forecasts = self.weekly_table("forecasts", columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         upsert(self.forecasts, batch.withColumn(WEEK, week_start("sales_dt")), batch_id, KEY)

@@ -94,7 +94,8 @@ class OpenOutages(StreamJob):
             earlier = self.outages.read().where(F.col("last_dt") < min(touched))
             return open_outages(self.week_ends.read(weeks).drop(WEEK).unionByName(earlier))
 
-        self.outages.replace(journaled(self.outages, batch_id, still_open))
+        with journaled(self.outages, batch_id, still_open) as outages:
+            self.outages.replace(outages)
 
     def result(self) -> DataFrame:
         return self.outages.read()

@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             # Hundreds of short queries finish sooner without the optimizing compiler and call-site capture.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "1m",

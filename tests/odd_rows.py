@@ -103,6 +103,7 @@ def _add_visits(chance: random.Random, rows: dict) -> None:
         lists = [sometimes("1,2", "12", "1, 2", "", "2,2,-3,", "01") for _ in range(2)]
         labels = (sometimes("g"), sometimes("fix", "Fix", ""))
         window = (sometimes(-3, 0, 4, -(2**31)), sometimes(-1, 5, 2**31 - 1))
-        rows["intervention_rules"].append((-number, sometimes(1), sometimes(0, 5), *lists, *labels, *window, sometimes(1, 2)))
+        rule = (-number, sometimes(1), sometimes(0, 5), *lists, *labels, *window, sometimes(1, 2))
+        rows["intervention_rules"].append(rule)
     codes = [(-1, 1, 1, "\t😀 "), (-1, 1, 10, "a"), (-2, 1, 2, None), (-2, 1, 10, "￮"), (-3, 1, 10, "￮")]
     rows["product_codes"] = [*codes, (-3, 1, 11, "😀"), (0, 1, 4, " x"), (0, None, 1, "n"), (0, 1, 999, "")]

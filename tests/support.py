@@ -32,11 +32,10 @@ def load(number: float) -> datetime:
 
 
 def _typed(rows, schema: StructType) -> list[list]:
-    decimals = [isinstance(column.dataType, DecimalType) for column in schema]
-    return [
-        [Decimal(str(value)) if decimal and value is not None else value for value, decimal in zip(row, decimals, strict=True)]
-        for row in rows
-    ]
+    def typed(value, column):
+        return Decimal(str(value)) if value is not None and isinstance(column.dataType, DecimalType) else value
+
+    return [[typed(value, column) for value, column in zip(row, schema, strict=True)] for row in rows]
 
 
 def frame(spark: SparkSession, columns: str, rows) -> DataFrame:

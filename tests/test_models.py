@@ -73,7 +73,9 @@ def test_zero_sale_risk_beats_the_overall_share(spark, full_dir):
 
 
 def test_risk_features_dont_see_their_own_day(spark):
-    rows = merged(shelf("a", [3, 0, -1, 0, 0], stock=[1, 0, 0, 0, 0]), shelf("b", [3, 0, -1, 9, 7], stock=[1, 0, 0, 8, 8]))
+    rows = merged(
+        shelf("a", [3, 0, -1, 0, 0], stock=[1, 0, 0, 0, 0]), shelf("b", [3, 0, -1, 9, 7], stock=[1, 0, 0, 8, 8])
+    )
     features = zero_sales.risk_features(frame(spark, "pos_daily", rows["pos_daily"])).where(f"sales_dt = '{day(3)}'")
     first, second = rows_of(features, "features")
     assert first == second
@@ -106,14 +108,9 @@ def test_stores_with_one_rhythm_share_a_segment_whatever_their_size(spark):
 def test_a_planted_effect_is_found_and_a_general_boom_is_not_credited(spark, tmp_path):
     chance = random.Random(5)
     market = [chance.choice([0.7, 1, 1.3]) for _ in range(40)] + [1.3] * 5
-    lift = {"treated": [0] * 40 + [6] * 5}
-    stores = ["treated", *(f"control {number}" for number in range(12))]
-    facts = merged(
-        *(
-            shelf(store, [20 * index + extra for index, extra in zip(market, lift.get(store, [0] * 45))], baseline=ABSENT)
-            for store in stores
-        )
-    )
+    usual = [20 * index for index in market]
+    treated = shelf("treated", usual[:40] + [units + 6 for units in usual[40:]], baseline=ABSENT)
+    facts = merged(treated, *(shelf(f"control {number}", usual, baseline=ABSENT) for number in range(12)))
     sales = sales_and_baseline(frame(spark, "pos_daily", facts["pos_daily"]), frame(spark, "external_forecasts", []))
     window = frame(
         spark,

@@ -72,7 +72,7 @@ def test_an_alert_is_invalid_only_if_the_peers_slumped_too(spark):
     sold = {"a": [4, 10, 10, 4], "b": [4, 10, 10, 10], "c": [5, 10, 10, 300], "no group": [4, 10, 10, 10]}
     days = availability.with_availability(valued(spark, *(shelf(s, units, baseline=10) for s, units in sold.items())))
     groups = frame(spark, GROUPS, [("t", store, "item", "top", 1, "1", 40) for store in "abc"])
-    judged = peer_alerts.judge_alerts_by_peers(days, groups).where("store_hk IN ('a', 'no group')")
+    judged = peer_alerts.judge_alerts_by_peers(days, days, groups).where("store_hk IN ('a', 'no group')")
     assert rows_of(judged, "store_hk", "sales_dt", "peers", "verdict") == [
         ("a", day(0), 2, "invalid"),
         ("a", day(1), 2, "valid"),

@@ -12,7 +12,7 @@ from shelfgap.plans.duties import Stage, loads_for, read_tenants
 from shelfgap.plans.runs import run_stages
 from shelfgap.plans.stages import start_run
 from shelfgap.sources.tables import Table
-from tests.shelves import merged, shelf
+from tests.shelves import ABSENT, merged, shelf
 from tests.support import day, deliver, frame, load, rows_of, stored_files
 
 
@@ -65,9 +65,20 @@ def test_backfill_then_daily_run_from_the_command_line(spark, tmp_path, mart):
     assert stored_files(tmp_path / "mart") == before
 
 
+def test_modelled_demand_raises_alerts_that_analysts_find_in_sql(spark, tmp_path, mart):
+    deliver(spark, tmp_path / "in", **shelf("s", [9, 11] * 4 + [0, 0], baseline=ABSENT), load_log=logged(8, 9))
+    folders = ["--input", str(tmp_path / "in"), "--mart", mart.root]
+    cli.main(["model-demand", *folders, "--past"])
+    cli.main(["stages", *folders, "--source", "DRFE", "lost_sales", "osa"])
+    statement = "SELECT sales_dt, source FROM osa_alerts NATURAL JOIN availability_voids"
+    cli.main(["sql", *folders, "--output", str(tmp_path / "result"), statement])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(day(9), "drfe")]
+
+
 def test_restatements_add_alert_versions_but_never_change_stored_amounts(spark, tmp_path, mart):
     for late, (sold, stock) in enumerate([(0, None), (1, None), (1, 9), (1, None)]):
-        inputs = deliver(spark, tmp_path / "in", **shelf("s", [sold], stock=stock, late=late), load_log=logged(0, late=late))
+        facts = shelf("s", [sold], stock=stock, late=late)
+        inputs = deliver(spark, tmp_path / "in", **facts, load_log=logged(0, late=late))
         run_stages(inputs, mart, "drfe", Stage.LOST_SALES, Stage.AVAILABILITY, run_ts=load(late))
     assert rows_of(mart.table(tables.LOST_SALES).read(), "load_ts", "lost_sales_amt") == [(load(0), 6)]
     versions = rows_of(mart.table(tables.OSA_ALERTS).read(), "load_ts", "on_hand_qty", "lost_sales_amt")

@@ -45,7 +45,9 @@ def test_one_pass_equals_the_separate_rules_merged_by_priority(spark):
     days = valued(spark, *OUTAGES)
     dates = frame(spark, "tenant string, sales_dt date", [("t", day(number)) for number in range(5)])
     separately = availability.prioritize_alerts(
-        availability.phantom_inventory(days), availability.availability_voids(days), availability.slow_sales(days, dates)
+        availability.phantom_inventory(days),
+        availability.availability_voids(days),
+        availability.slow_sales(days, dates),
     )
     columns = [*KEY, "alert_message", "lost_sales_amt"]
     one_pass = rows_of(availability.osa_alerts(availability.with_availability(days)), *columns)

@@ -75,9 +75,18 @@ def test_csv_keeps_nulls_empty_text_and_microseconds(spark, tmp_path):
     assert rows_of(exchange.read_typed_csv(spark, str(tmp_path / "export"), columns)) == rows_of(rows)
 
 
+def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            exchange.write_typed_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_hand_kept_files_may_have_spaces_and_any_line_ending(spark, tmp_path):
     (tmp_path / "calendar.csv").write_bytes(b"id,day,name\r\n 1 , 01/06/2024 , Sat \r\n")
-    calendar = exchange.read_typed_csv(spark, str(tmp_path / "calendar.csv"), "id int, day date, name string", trim=True)
+    columns = "id int, day date, name string"
+    calendar = exchange.read_typed_csv(spark, str(tmp_path / "calendar.csv"), columns, trim=True)
     assert rows_of(calendar) == [(1, day(0), "Sat")]
     (tmp_path / "tenants.txt").write_text("Big-Mart_Acme_UK\n\n bigmart_ac me_uk\nother_x_us")
     assert tenant_names(read_tenant_list(spark, str(tmp_path / "tenants.txt"))) == ["bigmart_acme_uk", "other_x_us"]
