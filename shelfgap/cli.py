@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap import queries
 from shelfgap.mart.catalog import MartCatalog, read_tenant_list, tenant_names
-from shelfgap.mart.tables import Mart
+from shelfgap.mart.tables import Layout, Mart
 from shelfgap.models import demand
 from shelfgap.plans import groups, runs
 from shelfgap.plans.duties import Stage
@@ -45,7 +45,7 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "last sales date to go by (default: the newest logged one)"},
     "--tenant": {"action": "append", "dest": "tenants", "help": "run only this tenant; may be repeated"},
     "--tenant-list": {"help": "file with one tenant per line (default: the list entries of tenant_configs)"},
-    "--tenant-folders": {"action": "store_true", "help": "in a new mart, give each tenant folders of its own"},
+    "--layout": {"type": Layout, "choices": list(Layout), "help": "how a new mart is cut into folders"},
     "--source": {"type": source_named, "default": EXTERNAL, "help": "forecast source (default: %(default)s)"},
     "--recreate": {"default": "N", "help": "Y drops the catalog entries first; files are always kept"},
     "--every": {"help": "keep running at this interval, such as '10 minutes' (default: stop when caught up)"},
@@ -57,8 +57,8 @@ _OPTIONS = {
 }
 
 
-def _mart(inputs: Inputs, args: argparse.Namespace, tenant_folders: bool = False) -> Mart:
-    return Mart.open(inputs.spark, args.mart, tenant_folders=tenant_folders)
+def _mart(inputs: Inputs, args: argparse.Namespace, layout: Layout | None = None) -> Mart:
+    return Mart.open(inputs.spark, args.mart, layout)
 
 
 def _as_of(inputs: Inputs, args: argparse.Namespace) -> date:
@@ -71,18 +71,18 @@ def _tenant_list(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
 
 def _create_mart(inputs: Inputs, args: argparse.Namespace) -> None:
     """Create or refresh the listed tenants' catalog tables and views."""
-    catalog = MartCatalog(_mart(inputs, args, tenant_folders=True))
+    catalog = MartCatalog(_mart(inputs, args, Layout.TENANT_DAYS))
     catalog.create(tenant_names(_tenant_list(inputs, args)), args.recreate)
 
 
 def _backfill(inputs: Inputs, args: argparse.Namespace) -> None:
     """Run the initial load: forecast first, then lost sales and all alerts."""
-    runs.run_backfill(inputs, _mart(inputs, args, args.tenant_folders), args.run_ts, args.as_of, args.tenants)
+    runs.run_backfill(inputs, _mart(inputs, args, args.layout), args.run_ts, args.as_of, args.tenants)
 
 
 def _onboard(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     """Run the initial load for the listed tenants, each in its own folders, and report on it."""
-    mart = _mart(inputs, args, tenant_folders=True)
+    mart = _mart(inputs, args, args.layout or Layout.TENANT_DAYS)
     return runs.onboard_tenants(inputs, mart, _tenant_list(inputs, args), args.run_ts, args.as_of)
 
 
@@ -128,8 +128,8 @@ def _query(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS = {
     "create-mart": (_create_mart, "--mart", "--tenant-list", "--recreate"),
-    "backfill": (_backfill, "--mart", "--run-ts", "--as-of", "--tenant", "--tenant-folders"),
-    "onboard": (_onboard, "--mart", "--run-ts", "--as-of", "--tenant-list", "--output"),
+    "backfill": (_backfill, "--mart", "--run-ts", "--as-of", "--tenant", "--layout"),
+    "onboard": (_onboard, "--mart", "--run-ts", "--as-of", "--tenant-list", "--layout", "--output"),
     "daily": (_daily, "--mart", "--run-ts", "--tenant"),
     "stages": (_stages, "--mart", "--run-ts", "--source", "stages"),
     "refresh-groups": (_refresh_groups, "--mart", "--run-ts", "--as-of"),

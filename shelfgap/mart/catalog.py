@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.mart.tables import RESULT_TABLES, WATERMARKS, Mart, TableSpec
+from shelfgap.mart.tables import RESULT_TABLES, WATERMARKS, Layout, Mart, TableSpec
 from shelfgap.operators.tenants import listed_tenants
 from shelfgap.operators.versions import stack
 from shelfgap.session import default_settings, side_by_side
@@ -47,7 +47,7 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 @dataclass(frozen=True)
 class MartCatalog:
-    """The catalog entries of a mart that has tenant folders. Tables are external: dropping one keeps its files."""
+    """The catalog entries of a mart. Tables are external: dropping one keeps its files."""
 
     mart: Mart
     prefix: str = "alerts"
@@ -67,8 +67,8 @@ class MartCatalog:
             raise ValueError("the tenant list is empty")
         if recreate.upper() not in ("Y", "N"):
             raise ValueError(f"recreate must be Y or N, not {recreate!r}")
-        if not self.mart.tenant_folders:
-            raise ValueError("only a mart with tenant folders can have a namespace per tenant")
+        if self.mart.layout is not Layout.TENANT_DAYS:
+            raise ValueError(f"a namespace per tenant needs the layout '{Layout.TENANT_DAYS}'")
         spark = self.mart.spark
         # Gathering file statistics would start a task per partition, and nothing reads them.
         with default_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shelfgap.operators.versions import latest_version, stack
 from shelfgap.sources import folders
 from shelfgap.sources.exchange import CSV_DIALECT, JSON_DIALECT
 from shelfgap.sources.inputs import KEY_COLUMNS
-from shelfgap.sources.tables import Table
+from shelfgap.sources.tables import SALES_MONTH, Table
 from shelfgap.vocabulary import KEY, SERIES, SOURCE_KEY
 
 
@@ -128,35 +129,40 @@ RESULT_TABLES = (
 ALERT_COLUMNS = [*SOURCE_KEY, "alert_type", "alert_message", "on_hand_qty", "lost_sales_amt", "weeks_cover"]
 
 
+class Layout(StrEnum):
+    """How a mart's append-only tables are cut into folders. In all of them, one job writes for all tenants."""
+
+    SHARED = "shared"
+    """By source and sales date. Tenants share files, which keeps those few and large."""
+    TENANT_DAYS = "tenant-days"
+    """By tenant, sales date and source. Access rights and a catalog namespace can be tied to a tenant's folder."""
+    TENANT_MONTHS = "tenant-months"
+    """By tenant, source and month, for tenants that must be kept apart but are too small for a file a day."""
+
+
 @dataclass(frozen=True)
 class Mart:
-    """The mart tables under one ``root`` folder, for any number of tenants.
-
-    With ``tenant_folders``, every table has a folder per tenant, to which access rights and a catalog
-    namespace can be tied. Without, tenants share the files of the append-only tables, which keeps
-    those files few and large when many tenants are small. Either way one job writes for all tenants.
-    """
+    """The mart tables under one ``root`` folder, for any number of tenants."""
 
     spark: SparkSession
     root: str
-    tenant_folders: bool = False
+    layout: Layout
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, *, tenant_folders: bool = False) -> "Mart":
-        """The mart at ``root``, new or existing. Once asked for, tenant folders are remembered."""
-        marker = f"{root}/_tenant_folders"
-        if tenant_folders and not folders.exists(spark, marker):
-            if folders.matching(spark, f"{root}/*/{{source,sales_dt}}=*"):
-                raise ValueError(f"the mart at {root} already holds tables whose files tenants share")
-            folders.make_folder(spark, marker)
-        return cls(spark, root, folders.exists(spark, marker))
+    def open(cls, spark: SparkSession, root: str, layout: Layout | None = None) -> "Mart":
+        """The mart at ``root``. A new one gets ``layout`` (default: shared) and keeps it from then on."""
+        markers = folders.matching(spark, f"{root}/_layout=*")
+        stored = Layout(markers[0].rpartition("=")[2]) if markers else layout or Layout.SHARED
+        if layout not in (None, stored):
+            raise ValueError(f"the mart at {root} already has the layout '{stored}'")
+        if not markers:
+            folders.make_folder(spark, f"{root}/_layout={stored}")
+        return cls(spark, root, stored)
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table that ``spec`` defines."""
-        # A shared table has its dates inside its source, which takes half as many folders as the reverse.
-        layout = ["tenant", *spec.layout] if self.tenant_folders or spec.replaced else spec.layout[::-1]
         path = f"{self.root}/{spec.name}"
-        return Table(self.spark, path, spec.columns, layout, spec.never_null, spec.format, spec.options)
+        return Table(self.spark, path, spec.columns, self._levels(spec), spec.never_null, spec.format, spec.options)
 
     def current(self, spec: TableSpec, days: Collection[date] | None = None) -> DataFrame:
         """The newest stored version of each key, without its run time."""
@@ -168,3 +174,12 @@ class Mart:
     def alerts(self, days: Collection[date] | None = None) -> DataFrame:
         """The current alerts of every type in one shape."""
         return stack(self.current(spec, days) for spec in ALERT_TABLES).select(*ALERT_COLUMNS)
+
+    def _levels(self, spec: TableSpec) -> list[str]:
+        if self.layout is Layout.TENANT_DAYS:
+            return ["tenant", *spec.layout]
+        # Dates inside a source take half as many folders as sources inside each date.
+        *outer, innermost = sorted(["tenant", *spec.layout], key=lambda level: level == "sales_dt")
+        if spec.replaced:
+            return [*outer, innermost]
+        return [*outer, SALES_MONTH] if self.layout is Layout.TENANT_MONTHS else [*outer[1:], innermost]

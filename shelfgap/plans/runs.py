@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.money import TOTAL
 from shelfgap.mart.catalog import tenant_names
-from shelfgap.mart.tables import Mart
+from shelfgap.mart.tables import Layout, Mart
 from shelfgap.plans.duties import Stage, Tenant, configured_loads, loads_for, read_tenants
 from shelfgap.plans.groups import LOW_EXPECTED, store_peer_groups
 from shelfgap.plans.stages import Run, start_run
@@ -67,6 +67,8 @@ def onboard_tenants(
 
     ``status`` is 'done', 'off' if the configuration doesn't enable it, or 'no_config'.
     """
+    if mart.layout is Layout.SHARED:
+        raise ValueError("listed tenants are stored apart, which a shared mart can't do")
     listed = tenant_names(tenant_list)
     tenants = read_tenants(inputs.tenant_configs, listed)
     _backfill(inputs, mart, tenants, run_ts, as_of)

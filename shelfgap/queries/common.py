@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap.mart.tables import Mart
+from shelfgap.mart.tables import Layout, Mart
 from shelfgap.operators import availability, forecast
 from shelfgap.operators.incremental import pending_sales_dates
 from shelfgap.operators.lost_sales import shelf_days, with_lost_sales
@@ -18,9 +18,9 @@ AS_OF = date(2024, 6, 28)
 WATERMARK = datetime(2024, 6, 22, tzinfo=UTC)
 
 
-def scratch_mart(spark: SparkSession, *, tenant_folders: bool = False) -> Mart:
+def scratch_mart(spark: SparkSession, layout: Layout = Layout.SHARED) -> Mart:
     """An empty mart in the cluster's shared scratch space."""
-    return Mart.open(spark, scratch_folder(spark, "mart"), tenant_folders=tenant_folders)
+    return Mart.open(spark, scratch_folder(spark, "mart"), layout)
 
 
 def own_baseline(inputs: Inputs) -> DataFrame:

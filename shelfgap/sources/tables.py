@@ -16,6 +16,9 @@ from shelfgap.session import default_settings
 from shelfgap.sources import folders
 from shelfgap.sources.frames import literal_rows, snapshot
 
+# A layout level that isn't a declared column: the first day of the month of ``sales_dt``.
+SALES_MONTH = "sales_month"
+
 # On a mounted disk, Hadoop would write a checksum file beside every data file. Other stores ignore this.
 _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 # An append commits every finished task in its attempt's folder. With the default of 0 for all appends,
@@ -33,7 +36,7 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager:
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         },
     )
@@ -63,7 +66,8 @@ class Table:
     @cached_property
     def _date_level(self) -> int | None:
         """How many folders deep the layout's date lies, if it has one."""
-        return next((at for at, name in enumerate(self.layout, 1) if self.schema[name].dataType == DateType()), None)
+        dates = {SALES_MONTH, *(column.name for column in self.schema if column.dataType == DateType())}
+        return next((depth for depth, name in enumerate(self.layout, 1) if name in dates), None)
 
     def folders(self, days: Collection[date] | None = None) -> list[str]:
         """The stored folders that can hold rows of ``days`` (default: any), down to the layout's date level."""
@@ -71,7 +75,7 @@ class Table:
         stored = folders.matching(self.spark, "/".join([self.path, *(f"{name}=*" for name in levels)]))
         if days is None or not self._date_level:
             return stored
-        wanted = {day.isoformat() for day in days}
+        wanted = {(day.replace(day=1) if SALES_MONTH in self.layout else day).isoformat() for day in days}
         return [folder for folder in stored if folder.rpartition("=")[2] in wanted]
 
     def days(self) -> list[date]:
@@ -81,7 +85,7 @@ class Table:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows, all or those of ``days``; none before the first write.
 
-        In a layout by date, the files of other days aren't even listed. Any other is filtered on ``sales_dt``.
+        The files of other dates' folders aren't even listed. A coarser layout is filtered on ``sales_dt``.
         """
         stored = self.folders(days)
         if not stored:
@@ -89,7 +93,7 @@ class Table:
         reader = self.spark.read.format(self.format).schema(self.schema).options(basePath=self.path, **self.options)
         with partitioned_io(self.spark):
             rows = reader.load(stored)
-        if days is not None and not self._date_level:
+        if days is not None and (SALES_MONTH in self.layout or not self._date_level):
             rows = rows.where(on_days(days))
         if self.never_null:
             rows = rows.where(F.col(self.never_null).isNotNull())
@@ -127,6 +131,8 @@ class Table:
         return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        if SALES_MONTH in self.layout:
+            rows = rows.withColumn(SALES_MONTH, F.trunc("sales_dt", "month"))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", *self.layout).write.format(self.format).partitionBy(*self.layout)
         options = {"partitionOverwriteMode": "dynamic", _ATTEMPT: secrets.randbelow(2**31), **_NO_SIDE_FILES}

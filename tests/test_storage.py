@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.mart import migration, statistics
 from shelfgap.mart.catalog import MartCatalog, create_namespace, read_tenant_list, tenant_names
-from shelfgap.mart.tables import EXTERNAL_BASELINE, LOST_SALES, Mart
+from shelfgap.mart.tables import EXTERNAL_BASELINE, LOST_SALES, Layout, Mart
 from shelfgap.plans import upkeep
 from shelfgap.session import default_settings
 from shelfgap.sources import exchange, folders
@@ -109,7 +109,7 @@ def test_migration_matches_columns_by_name_and_fails_on_a_different_count(spark,
 
 
 def test_the_catalog_can_be_created_again_and_rebuilt_over_its_files(spark, tmp_path):
-    mart = Mart.open(spark, str(tmp_path), tenant_folders=True)
+    mart = Mart.open(spark, str(tmp_path), Layout.TENANT_DAYS)
     catalog = MartCatalog(mart, "rebuilt")
     catalog.create(["t"])
     assert spark.table("rebuilt_t.watermarks").isEmpty()
@@ -122,18 +122,32 @@ def test_the_catalog_can_be_created_again_and_rebuilt_over_its_files(spark, tmp_
     assert stored_files(tmp_path) == before
 
 
+@pytest.mark.parametrize(
+    ("layout", "folder"),
+    [
+        (Layout.SHARED, "source=drfe/sales_dt=2024-01-07"),
+        (Layout.TENANT_DAYS, "tenant=t/sales_dt=2024-01-07/source=drfe"),
+        (Layout.TENANT_MONTHS, "tenant=t/source=drfe/sales_month=2024-01-01"),
+    ],
+)
+def test_a_mart_remembers_its_layout_and_reads_a_day_from_one_folder(spark, tmp_path, layout, folder):
+    rows = frame(spark, LOST_SALES.columns, [("t", "s", "i", day(on), "drfe", load(0), on) for on in (0, 1, 40)])
+    Mart.open(spark, str(tmp_path), layout).table(LOST_SALES).append(rows)
+    one_day = Mart.open(spark, str(tmp_path)).current(LOST_SALES, [day(1)])
+    assert rows_of(one_day) == [("t", "s", "i", day(1), "drfe", 1)]
+    assert [file.rpartition("/")[0] for file in one_day.inputFiles()] == [f"file://{tmp_path}/lost_sales/{folder}"]
+
+
 def test_mistakes_in_setting_up_a_mart_are_refused(spark, tmp_path):
-    catalog = MartCatalog(Mart.open(spark, str(tmp_path / "apart"), tenant_folders=True))
-    assert Mart.open(spark, str(tmp_path / "apart")).tenant_folders
+    catalog = MartCatalog(Mart.open(spark, str(tmp_path)))
     with pytest.raises(ValueError, match="tenant list is empty"):
         tenant_names(frame(spark, "list_entry string", [(None,)]))
     with pytest.raises(ValueError, match="Y or N"):
         catalog.create(["t"], "yes")
-
-    shared = Mart.open(spark, str(tmp_path / "shared"))
-    shared.table(LOST_SALES).append(frame(spark, LOST_SALES.columns, [("t", "s", "i", day(0), "drfe", load(0), 1)]))
-    with pytest.raises(ValueError, match="tenants share"):
-        Mart.open(spark, shared.root, tenant_folders=True)
+    with pytest.raises(ValueError, match="needs the layout"):
+        catalog.create(["t"])
+    with pytest.raises(ValueError, match="already has the layout 'shared'"):
+        Mart.open(spark, str(tmp_path), Layout.TENANT_DAYS)
 
 
 def test_statistics_include_new_files_and_stay_in_the_catalog(spark, tmp_path):
