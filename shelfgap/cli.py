@@ -19,6 +19,8 @@ from shelfgap.plans.duties import Stage
 from shelfgap.session import build_session
 from shelfgap.sources.inputs import Inputs
 from shelfgap.streaming.alerts import AlertsOnArrival
+from shelfgap.streaming.forecasts import CurrentForecasts
+from shelfgap.streaming.sales import LoadMonitor, LostSales, OpenOutages, WeeklySales
 from shelfgap.views import register_views
 from shelfgap.vocabulary import EXTERNAL, source_named
 
@@ -33,16 +35,31 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _defaults(query: Callable) -> dict[str, object]:
+    return {parameter.name: parameter.default for parameter in list(inspect.signature(query).parameters.values())[2:]}
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+_TABLE_STREAMS = {
+    "current-forecasts": CurrentForecasts,
+    "lost-sales": LostSales,
+    "weekly-sales": WeeklySales,
+    "open-outages": OpenOutages,
+    "load-monitor": LoadMonitor,
+}
+# How a query's parameter is read, by the type of its default.
+_PARAMETER_READERS = {date: date.fromisoformat, datetime: _instant, tuple: lambda text: tuple(text.split(","))}
+
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables"},
     "--mart": {"required": True, "help": "folder of the mart"},
     "--run-ts": {"type": _instant, "help": "run time, ISO 8601, UTC unless it has an offset (default: now)"},
     "--as-of": {"type": date.fromisoformat, "help": "last sales date to go by (default: the newest logged one)"},
+    "--since": {"type": _instant, "help": "raise no alerts for loads up to this time"},
     "--tenant": {"action": "append", "dest": "tenants", "help": "run only this tenant; may be repeated"},
     "--tenant-list": {"help": "file with one tenant per line (default: the list entries of tenant_configs)"},
     "--layout": {"type": Layout, "choices": list(Layout), "help": "how a new mart is cut into folders"},
@@ -51,6 +68,8 @@ _OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '10 minutes' (default: stop when caught up)"},
     "--output": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
     "--past": {"action": "store_true", "help": "give past dates a baseline instead of the coming week"},
+    "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE", "help": "such as as_of=2025-01-31"},
+    "table": {"choices": list(_TABLE_STREAMS)},
     "statement": {"help": "a Spark SQL query"},
     "stages": {"nargs": "+", "type": Stage, "choices": list(Stage)},
     "name": {"help": "one of those that the command 'list' shows"},
@@ -77,7 +96,7 @@ def _create_mart(inputs: Inputs, args: argparse.Namespace) -> None:
 
 def _backfill(inputs: Inputs, args: argparse.Namespace) -> None:
     """Run the initial load: forecast first, then lost sales and all alerts."""
-    runs.run_backfill(inputs, _mart(inputs, args, args.layout), args.run_ts, args.as_of, args.tenants)
+    runs.run_backfill(inputs, _mart(inputs, args, args.layout), args.run_ts, args.as_of, args.tenants, args.since)
 
 
 def _onboard(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
@@ -112,7 +131,14 @@ def _model_demand(inputs: Inputs, args: argparse.Namespace) -> None:
 def _watch(inputs: Inputs, args: argparse.Namespace) -> None:
     """Follow the load log and raise alerts as loads arrive."""
     job = AlertsOnArrival(inputs, _mart(inputs, args), args.source)
-    job.start(inputs.stream("load_log"), args.every).awaitTermination()
+    job.start(args.every).awaitTermination()
+
+
+def _follow(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
+    """Keep a table under the mart's streams folder current as fact files arrive."""
+    job = _TABLE_STREAMS[args.table](inputs, f"{args.mart}/streams/{args.table}")
+    job.start(args.every).awaitTermination()
+    return job.result()
 
 
 def _sql(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
@@ -123,20 +149,28 @@ def _sql(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
 
 def _query(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
-    return ready_made_queries()[args.name](inputs.spark, inputs.folder)
+    query = ready_made_queries()[args.name]
+    defaults = _defaults(query)
+    values = {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in defaults:
+            raise SystemExit(f"{args.name} has no parameter {name!r}")
+        values[name] = _PARAMETER_READERS[type(defaults[name])](text)
+    return query(inputs.spark, inputs.folder, **values)
 
 
 _COMMANDS = {
     "create-mart": (_create_mart, "--mart", "--tenant-list", "--recreate"),
-    "backfill": (_backfill, "--mart", "--run-ts", "--as-of", "--tenant", "--layout"),
+    "backfill": (_backfill, "--mart", "--run-ts", "--as-of", "--since", "--tenant", "--layout"),
     "onboard": (_onboard, "--mart", "--run-ts", "--as-of", "--tenant-list", "--layout", "--output"),
     "daily": (_daily, "--mart", "--run-ts", "--tenant"),
     "stages": (_stages, "--mart", "--run-ts", "--source", "stages"),
     "refresh-groups": (_refresh_groups, "--mart", "--run-ts", "--as-of"),
     "model-demand": (_model_demand, "--mart", "--run-ts", "--as-of", "--past"),
     "watch": (_watch, "--mart", "--source", "--every"),
+    "follow": (_follow, "--mart", "--every", "--output", "table"),
     "sql": (_sql, "--mart", "--as-of", "--output", "statement"),
-    "query": (_query, "name", "--output"),
+    "query": (_query, "name", "--set", "--output"),
 }
 
 
@@ -158,7 +192,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in ready_made_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+            parameters = "".join(f" [{parameter}={value}]" for parameter, value in _defaults(query).items())
+            print(f"{name}{parameters}\n    {inspect.getdoc(query).splitlines()[0]}")
         return
     if args.command == "query" and args.name not in ready_made_queries():
         parser.error(f"there is no query named {args.name!r}")

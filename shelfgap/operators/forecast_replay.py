@@ -8,6 +8,7 @@ already see some of its history.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgap.functions.dates import utc_date
 from shelfgap.operators import forecast
 from shelfgap.operators.incremental import expand_date_window
 from shelfgap.vocabulary import KEY, SERIES, TENANT_DAY
@@ -25,6 +26,31 @@ def _runs(load_log: DataFrame) -> DataFrame:
     )
 
 
+def _as_runs_see_them(versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Only the last version of a key before each run, with that run's time as its ``load_ts``.
+
+    This leaves a key no more versions than there are runs, however often it was delivered. A version
+    finds its run by an equi-join on the day of arrival.
+    """
+    in_order = Window.partitionBy("tenant").orderBy("run_ts")
+    since_previous = F.sequence(utc_date(F.coalesce("previous_ts", "run_ts")), utc_date(F.col("run_ts")))
+    waiting_days = (
+        runs.select("tenant", "run_ts")
+        .distinct()
+        .withColumn("previous_ts", F.lag("run_ts").over(in_order))
+        .withColumn("load_day", F.explode(since_previous))
+    )
+    return (
+        versions.join(runs.groupBy("tenant").agg(F.min("run_ts").alias("first_ts")), "tenant")
+        .withColumn("load_day", utc_date(F.greatest("load_ts", "first_ts")))
+        .join(waiting_days, ["tenant", "load_day"])
+        .where("load_ts <= run_ts AND (previous_ts IS NULL OR load_ts > previous_ts)")
+        .groupBy(*KEY, "run_ts")
+        .agg(F.max_by("units", "load_ts").alias("units"))
+        .withColumnRenamed("run_ts", "load_ts")
+    )
+
+
 def _runs_by_series(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Per series, the bit set ``seen_by`` of the runs that find it on one of their pending dates."""
     return (
@@ -78,7 +104,7 @@ def replay_daily_forecasts(
 
     first_success = F.slice(F.sort_array(F.filter("attempts", succeeds)["run_ts"]), 1, 1)
     return (
-        _past_versions(versions.distinct(), weeks)
+        _past_versions(_as_runs_see_them(versions, runs), weeks)
         .join(_runs_by_series(versions, runs), SERIES)
         .join(runs_by_target, ["tenant", "target_dt"])
         .withColumn("run_ts", F.explode(first_success))

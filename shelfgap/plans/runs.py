@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.money import TOTAL
 from shelfgap.mart.catalog import tenant_names
 from shelfgap.mart.tables import Layout, Mart
+from shelfgap.operators.incremental import loads_after
 from shelfgap.plans.duties import Stage, Tenant, configured_loads, loads_for, read_tenants
 from shelfgap.plans.groups import LOW_EXPECTED, store_peer_groups
 from shelfgap.plans.stages import Run, start_run
@@ -39,13 +40,14 @@ def run_backfill(
     run_ts: datetime | None = None,
     as_of: date | None = None,
     tenants: Collection[str] | None = None,
+    since: datetime | None = None,
 ) -> None:
     """The initial load of ``tenants`` (default: all), with the sources that their configurations enable.
 
     The forecast comes first, because past dates have no baseline yet. Peer groups are formed as of
-    ``as_of``, by default the newest pending date.
+    ``as_of``, by default the newest pending date. Loads up to ``since`` serve as history only.
     """
-    _backfill(inputs, mart, read_tenants(inputs.tenant_configs, tenants), run_ts, as_of)
+    _backfill(inputs, mart, read_tenants(inputs.tenant_configs, tenants), run_ts, as_of, since)
 
 
 def run_daily(
@@ -100,15 +102,20 @@ def onboard_tenants(
 
 
 def _configured_run(
-    inputs: Inputs, mart: Mart, tenants: Sequence[Tenant], run_ts: datetime | None
+    inputs: Inputs, mart: Mart, tenants: Sequence[Tenant], run_ts: datetime | None, since: datetime | None = None
 ) -> AbstractContextManager[Run]:
-    return start_run(inputs, mart, configured_loads(inputs.load_log, tenants), run_ts, tenants)
+    return start_run(inputs, mart, configured_loads(loads_after(inputs.load_log, since), tenants), run_ts, tenants)
 
 
 def _backfill(
-    inputs: Inputs, mart: Mart, tenants: Sequence[Tenant], run_ts: datetime | None, as_of: date | None
+    inputs: Inputs,
+    mart: Mart,
+    tenants: Sequence[Tenant],
+    run_ts: datetime | None,
+    as_of: date | None,
+    since: datetime | None = None,
 ) -> None:
-    with _configured_run(inputs, mart, tenants, run_ts) as run:
+    with _configured_run(inputs, mart, tenants, run_ts, since) as run:
         groundwork = [partial(run.execute, Stage.FORECAST, Stage.FORECAST_REQUEST)]
         if batch := run.batches.get(Stage.LOW_EXPECTED):
             grouped = [tenant for tenant in tenants if tenant.name in batch.tenants]

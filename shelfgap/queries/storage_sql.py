@@ -36,6 +36,11 @@ EXACT_TABLE_STATS = " UNION ALL ".join(
     for column in ("store_hk", "item_hk")
 )
 
+RECONCILE_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, tenant, sales_dt, count(*) AS total_rows FROM {table} GROUP BY ALL"
+    for table in ("pos_daily", "unit_prices", "external_forecasts")
+)
+
 SALES_INPUT_AUDIT = f"""
 SELECT tenant, sales_dt, raw_rows, raw_rows - versions AS repeated_rows, versions - count(*) AS superseded_rows,
        count(*) AS current_rows, count(*) - count(pos_qty) AS null_qty, count(*) FILTER (pos_qty < 0) AS negative_qty,

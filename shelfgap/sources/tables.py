@@ -29,14 +29,15 @@ _ATTEMPT = "mapreduce.job.application.attempt.id"
 def partitioned_io(spark: SparkSession) -> AbstractContextManager:
     """Settings for tables of many folders.
 
-    Left alone, Spark lists each folder in a task of its own, and hands a small write to one task
-    however many files that task must then open.
+    Left alone, Spark lists each folder in a task of its own, hands a small write to one task however
+    many files that task must then open, and starts a task for every few dozen small files it reads.
     """
     return default_settings(
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+            "spark.sql.files.openCostInBytes": "1m",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         },
     )

@@ -1,9 +1,9 @@
 """Following the outside forecaster's deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfgap.functions.dates import week_start
-from shelfgap.sources.inputs import VERSION_COLUMNS
+from shelfgap.sources.inputs import VERSION_COLUMNS, Inputs
 from shelfgap.streaming.state import WEEK, StreamJob, upsert
 from shelfgap.vocabulary import KEY
 
@@ -11,8 +11,10 @@ from shelfgap.vocabulary import KEY
 class CurrentForecasts(StreamJob):
     """Keeps the newest forecast of every key. An older version that arrives late never replaces it."""
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home)
+    follows = "external_forecasts"
+
+    def __init__(self, inputs: Inputs, home: str) -> None:
+        super().__init__(inputs, home)
         columns = f"{VERSION_COLUMNS}, baseline_qty decimal(15,2), model_id string"
         self.forecasts = self.weekly_table("forecasts", columns)
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import on_days, utc_date, week_start
@@ -25,9 +25,10 @@ def _by_sales_week(rows: DataFrame) -> DataFrame:
 class LostSales(StreamJob):
     """Values each sales row against the current price and forecast. A restated day replaces its amount."""
 
+    follows = "pos_daily"
+
     def __init__(self, inputs: Inputs, home: str) -> None:
-        super().__init__(inputs.spark, home)
-        self.inputs = inputs
+        super().__init__(inputs, home)
         self.amounts = self.weekly_table("lost_sales", f"{VERSION_COLUMNS}, lost_sales_amt decimal(15,2)")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,8 +53,10 @@ class LostSales(StreamJob):
 class WeeklySales(StreamJob):
     """Keeps weekly item totals. They are added up anew from current rows, so a restated day counts once."""
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home)
+    follows = "pos_daily"
+
+    def __init__(self, inputs: Inputs, home: str) -> None:
+        super().__init__(inputs, home)
         self.sales = self.weekly_table("sales", f"{VERSION_COLUMNS}, pos_qty decimal(15,2), pos_amt decimal(15,2)")
         self.totals = self.weekly_table(
             "totals", "tenant string, item_hk string, store_days bigint, pos_sales decimal(25,2), pos_qty decimal(25,2)"
@@ -74,13 +77,14 @@ class OpenOutages(StreamJob):
     oldest one that it touches, so even a run of years is extended without reading those years.
     """
 
+    follows = "pos_daily"
     _RUN = "tenant string, store_hk string, item_hk string, last_dt date, zero_days int, on_hand_qty decimal(15,2)"
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home)
+    def __init__(self, inputs: Inputs, home: str) -> None:
+        super().__init__(inputs, home)
         self.sales = self.weekly_table("sales", f"{VERSION_COLUMNS}, pos_qty decimal(15,2), on_hand_qty decimal(15,2)")
         self.week_ends = self.weekly_table("week_ends", self._RUN)
-        self.outages = Table(spark, f"{home}/open_outages", self._RUN, ["tenant"], never_null="store_hk")
+        self.outages = Table(inputs.spark, f"{home}/open_outages", self._RUN, ["tenant"], never_null="store_hk")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = upsert(self.sales, _by_sales_week(batch), batch_id, KEY)
@@ -104,8 +108,10 @@ class OpenOutages(StreamJob):
 class LoadMonitor(StreamJob):
     """Counts the sales rows that arrive per tenant and day, and how late they are. Copies count once."""
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home)
+    follows = "pos_daily"
+
+    def __init__(self, inputs: Inputs, home: str) -> None:
+        super().__init__(inputs, home)
         self.seen = self.weekly_table("seen", VERSION_COLUMNS)
         self.loads = self.weekly_table(
             "loads",

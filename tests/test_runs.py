@@ -126,5 +126,7 @@ def test_tenants_that_cannot_run_are_reported(spark, caplog):
 def test_queries_are_listed_and_run_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "pending_sales_dates" in capsys.readouterr().out
-    cli.main(["query", "pending_sales_dates", "--input", sample_dir, "--output", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).columns == ["tenant", "sales_dt", "load_ts"]
+    command = ["query", "pending_sales_dates", "--input", sample_dir, "--output", str(tmp_path / "result")]
+    cli.main([*command, "--set", "watermark=2024-06-29"])
+    (oldest_load,), *_ = rows_of(spark.read.parquet(str(tmp_path / "result")), "load_ts")
+    assert f"{oldest_load:%F}" == "2024-06-29"

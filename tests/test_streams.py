@@ -26,26 +26,27 @@ FACTS = merged(
     shelf("delisted", [1, 0, 0], tenant="other"),
 )
 JOBS = {
-    "forecasts": (CurrentForecasts, "external_forecasts", streams_sql.STREAM_CURRENT_FORECASTS),
-    "lost sales": (LostSales, "pos_daily", streams_sql.STREAM_LOST_SALES),
-    "weekly sales": (WeeklySales, "pos_daily", streams_sql.STREAM_WEEKLY_SALES),
-    "open outages": (OpenOutages, "pos_daily", streams_sql.STREAM_OPEN_OUTAGES),
-    "load monitor": (LoadMonitor, "pos_daily", streams_sql.STREAM_LOAD_MONITOR),
+    "forecasts": (CurrentForecasts, streams_sql.STREAM_CURRENT_FORECASTS),
+    "lost sales": (LostSales, streams_sql.STREAM_LOST_SALES),
+    "weekly sales": (WeeklySales, streams_sql.STREAM_WEEKLY_SALES),
+    "open outages": (OpenOutages, streams_sql.STREAM_OPEN_OUTAGES),
+    "load monitor": (LoadMonitor, streams_sql.STREAM_LOAD_MONITOR),
 }
 
 
-@pytest.mark.parametrize(("job", "table", "sql"), JOBS.values(), ids=JOBS)
-def test_shuffled_overlapping_batches_with_a_restart(spark, tmp_path, job, table, sql):
+@pytest.mark.parametrize(("job", "sql"), JOBS.values(), ids=JOBS)
+def test_shuffled_overlapping_batches_with_a_restart(spark, tmp_path, job, sql):
+    table = job.follows
     rows = random.Random(3).sample(FACTS[table], len(FACTS[table]))
     inputs = deliver(spark, tmp_path / "in", **{name: FACTS[name] for name in FACTS if name != table})
     for arrival in (rows[:70], rows[50:]):
         deliver(spark, tmp_path / "in", **{table: arrival})
-        restarted = job(inputs if job is LostSales else spark, str(tmp_path / "home"))
-        assert assert_matches_sql(restarted.catch_up(inputs.stream(table)), sql, inputs.folder) > 0
+        restarted = job(inputs, str(tmp_path / "home"))
+        assert assert_matches_sql(restarted.catch_up(), sql, inputs.folder) > 0
 
 
 def test_outages_grow_from_carried_runs_and_change_with_late_rows(spark, tmp_path):
-    job = OpenOutages(spark, str(tmp_path))
+    job = OpenOutages(deliver(spark, tmp_path / "in"), str(tmp_path / "home"))
     arrivals = [
         (merged(shelf("a", [0, 5] + [0] * 12), shelf("b", [0], tenant="quiet")), [("a", 12), ("b", 1)]),
         (shelf("a", [0], first=14), [("a", 13), ("b", 1)]),
@@ -57,9 +58,9 @@ def test_outages_grow_from_carried_runs_and_change_with_late_rows(spark, tmp_pat
 
 
 def test_a_stop_in_mid_overwrite_loses_no_earlier_rows(spark, tmp_path, monkeypatch):
-    job = CurrentForecasts(spark, str(tmp_path / "home"))
-    inputs = deliver(spark, tmp_path / "in", **shelf("early", [1]))
-    job.catch_up(inputs.stream("external_forecasts"))
+    deliver(spark, tmp_path / "in", **shelf("early", [1]))
+    job = CurrentForecasts(deliver(spark, tmp_path / "in", **shelf("early", [1], late=1)), str(tmp_path / "home"))
+    job.catch_up(files_per_batch=1)
     deliver(spark, tmp_path / "in", **shelf("late", [1]))
 
     def lose_old_rows_and_stop(table, rows):
@@ -68,8 +69,8 @@ def test_a_stop_in_mid_overwrite_loses_no_earlier_rows(spark, tmp_path, monkeypa
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up failure"):
         patched.setattr(Table, "overwrite", lose_old_rows_and_stop)
-        job.catch_up(inputs.stream("external_forecasts"))
-    assert rows_of(job.catch_up(inputs.stream("external_forecasts")), "store_hk") == [("early",), ("late",)]
+        job.catch_up()
+    assert rows_of(job.catch_up(), "store_hk") == [("early",), ("late",)]
 
 
 def test_loads_may_be_announced_out_of_order_and_again(spark, tmp_path):
@@ -78,7 +79,7 @@ def test_loads_may_be_announced_out_of_order_and_again(spark, tmp_path):
 
     def announce(*days):
         deliver(spark, tmp_path / "in", load_log=[("t", day(on), load(on), None) for on in days])
-        return AlertsOnArrival(inputs, mart).catch_up(inputs.stream("load_log"))
+        return AlertsOnArrival(inputs, mart).catch_up()
 
     announce(24, 10)
     assert assert_matches_sql(announce(8, 10), streams_sql.STREAM_ALERTS_ON_ARRIVAL, inputs.folder) > 0
