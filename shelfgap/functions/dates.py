@@ -1,7 +1,7 @@
 """Retail weeks, day filters and UTC dates. Nothing here depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,18 +39,27 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date((midnight / _MICROSECONDS_PER_DAY).cast("int"))
 
 
+def shifted(day: date, offset: int) -> date:
+    """The day ``offset`` days after ``day``. A stand-in date such as 9999-12-31 stops at the calendar's end."""
+    return date.fromordinal(min(max(day.toordinal() + offset, 1), date.max.toordinal()))
+
+
 def widen(days: Iterable[date], first: int, last: int) -> set[date]:
     """Every day that lies ``first`` to ``last`` days after one of ``days``."""
-    return {day + timedelta(offset) for day in days for offset in range(first, last + 1)}
+    return {shifted(day, offset) for day in days for offset in range(first, last + 1)}
+
+
+def from_day(first: date) -> Column:
+    """A literal filter for the sales dates from ``first`` on."""
+    return F.expr(f"sales_dt >= DATE '{first.isoformat()}'")
 
 
-def on_days(days: Iterable[date], column: str = "sales_dt") -> Column:
-    """A literal filter for ``days``, which prunes partitions and Parquet row groups at the scan."""
-    ordered = sorted(days)
+def on_days(days: Iterable[date]) -> Column:
+    """A literal filter for the sales dates ``days``, which prunes partitions and Parquet row groups at the scan."""
+    ordered = sorted(set(days))
     if not ordered:
         return F.lit(False)
-    in_span = F.col(column).between(ordered[0], ordered[-1])
-    if (ordered[-1] - ordered[0]).days < len(ordered):
-        return in_span
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in ordered)
-    return in_span & F.expr(f"{column} IN ({literals})")
+    literals = [f"DATE '{day.isoformat()}'" for day in ordered]
+    in_span = f"sales_dt >= {literals[0]} AND sales_dt <= {literals[-1]}"
+    unbroken = (ordered[-1] - ordered[0]).days < len(ordered)
+    return F.expr(in_span if unbroken else f"{in_span} AND sales_dt IN ({', '.join(literals)})")

@@ -3,13 +3,13 @@
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import on_days, widen
+from shelfgap.functions.dates import from_day, on_days, shifted, widen
 from shelfgap.mart.tables import WATERMARKS, Mart
 from shelfgap.operators.incremental import loads_after
 from shelfgap.sources.frames import literal_rows
@@ -73,10 +73,10 @@ class Batch:
         """
         tenants_since = defaultdict(set)
         for backlog in self.backlogs:
-            tenants_since[min(backlog.days) + timedelta(first)].add(backlog.tenant)
+            tenants_since[shifted(min(backlog.days), first)].add(backlog.tenant)
         recent_enough = F.lit(False)
         for since, tenants in sorted(tenants_since.items()):
-            recent_enough |= F.col("tenant").isin(sorted(tenants)) & (F.col("sales_dt") >= since)
+            recent_enough |= F.col("tenant").isin(sorted(tenants)) & from_day(since)
         return on_days(widen(self.days, first, last)) & recent_enough
 
     def on(self, days: Collection[date]) -> "Batch":

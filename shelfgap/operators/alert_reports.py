@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import week_start
 from shelfgap.functions.money import TOTAL, ratio, total_or_zero
-from shelfgap.operators.availability import priority_of
+from shelfgap.operators.availability import message_of, priority_of
 from shelfgap.operators.hubs import with_numbers
 from shelfgap.operators.ranking import top_with_count
 from shelfgap.vocabulary import KEY, SERIES, SOURCES
@@ -69,16 +69,18 @@ def store_alert_worklist(alerts: DataFrame, stores: DataFrame, items: DataFrame,
 
 def alert_source_agreement(alerts: DataFrame) -> DataFrame:
     """How often each pair of messages occurs when both sources' ``alerts`` are laid side by side."""
-    side_by_side = alerts.groupBy(*KEY).agg(
+    # As numbers, messages can be aggregated without a sort.
+    measures = {"priority": priority_of(F.col("alert_message")), "amt": F.col("lost_sales_amt")}
+    per_key = alerts.groupBy(*KEY).agg(
         *(
-            F.max(F.when(F.col("source") == source, F.col(column))).alias(f"{source}_{name}")
+            F.max(F.when(F.col("source") == source, value)).alias(f"{source}_{name}")
             for source in SOURCES
-            for column, name in (("alert_message", "message"), ("lost_sales_amt", "amt"))
+            for name, value in measures.items()
         )
     )
-    messages = [f"{source}_message" for source in SOURCES]
+    messages = [F.coalesce(message_of(F.col(f"{s}_priority")), F.lit("none")).alias(f"{s}_message") for s in SOURCES]
     totals = [total_or_zero(f"{source}_amt").alias(f"{source}_amt") for source in SOURCES]
-    return side_by_side.fillna("none", messages).groupBy("tenant", *messages).agg(F.count("*").alias("alerts"), *totals)
+    return per_key.groupBy("tenant", *messages).agg(F.count("*").alias("alerts"), *totals)
 
 
 def approx_alert_reach(alerts: DataFrame, weeks: int = 4) -> DataFrame:

@@ -59,6 +59,11 @@ def priority_of(message: Column) -> Column:
     return F.create_map(*(F.lit(part) for entry in PRIORITIES.items() for part in entry))[message]
 
 
+def message_of(priority: Column) -> Column:
+    """The inverse of :func:`priority_of`."""
+    return F.create_map(*(F.lit(part) for entry in PRIORITIES.items() for part in reversed(entry)))[priority]
+
+
 def with_availability(
     days: DataFrame, phantom: ZeroSalesRule = PHANTOM, void: ZeroSalesRule = VOID, slow_days: int = SLOW_SALES_DAYS
 ) -> DataFrame:

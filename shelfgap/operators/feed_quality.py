@@ -128,7 +128,9 @@ def reporting_gaps(pos: DataFrame) -> DataFrame:
     store = ["tenant", "store_hk"]
     day = F.unix_date("sales_dt")
     bit = F.pmod(day, F.lit(_DAYS_PER_BLOCK))
-    series_blocks = pos.groupBy(*SERIES, (day - bit).alias("block_start")).agg(
+    # Spark infers this filter for the stores' side of the join. With it on both sides, they share one scan.
+    keyed = pos.where("tenant IS NOT NULL AND store_hk IS NOT NULL")
+    series_blocks = keyed.groupBy(*SERIES, (day - bit).alias("block_start")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("present")
     )
     store_blocks = series_blocks.groupBy(*store, "block_start").agg(F.bit_or("present").alias("present"))

@@ -13,7 +13,7 @@ from shelfgap.vocabulary import KEY, SERIES, SOURCE_KEY, SOURCE_SERIES
 
 def shelf_days(
     pos: DataFrame,
-    prices: DataFrame,
+    prices: DataFrame | None,
     baselines: Mapping[str, DataFrame],
     booked: DataFrame | None = None,
     series: DataFrame | None = None,
@@ -25,7 +25,9 @@ def shelf_days(
     per key. Stored lost sales, if given as ``booked``, add the columns ``booked`` and ``booked_amt``.
     Given ``series``, all others are dropped before the shuffle.
     """
-    tables = {"has_sales": pos.select(*KEY, "load_ts", "pos_qty", "on_hand_qty"), "has_price": prices}
+    tables = {"has_sales": pos.select(*KEY, "load_ts", "pos_qty", "on_hand_qty")}
+    if prices is not None:
+        tables["has_price"] = prices
     for source, baseline in baselines.items():
         version = F.col("load_ts") if "load_ts" in baseline.columns else F.lit(0)
         tables[f"{source}_has_baseline"] = baseline.select(
@@ -47,8 +49,7 @@ def shelf_days(
         "has_sales",
         "pos_qty",
         "on_hand_qty",
-        "has_price",
-        "unit_price",
+        *(["has_price", "unit_price"] if prices is not None else []),
         F.inline(F.array(*per_source)),
     )
 

@@ -16,7 +16,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import widen
+from shelfgap.functions.dates import from_day, widen
 from shelfgap.mart import tables, watermarks
 from shelfgap.mart.tables import Mart, TableSpec
 from shelfgap.mart.watermarks import Batch
@@ -114,7 +114,7 @@ def start_run(
 def request_forecasts(inputs: Inputs, mart: Mart, tenants: DataFrame, batch: Batch) -> Batch:
     """Replace each tenant's request to the outside forecaster; return the part of ``batch`` that asked for days."""
     table = mart.table(tables.FORECAST_REQUESTS)
-    later_sales = inputs.pos.where(F.col("sales_dt") > min(batch.days, default=date.max))
+    later_sales = inputs.pos.where(from_day(min(batch.days, default=date.max)))
     table.overwrite(forecast_horizon(tenants, batch.dates, later_sales))
     return batch.of({row.tenant for row in table.read().collect() if row.num_days != IDLE_NUM_DAYS})
 

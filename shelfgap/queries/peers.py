@@ -126,5 +126,5 @@ def invalid_alert_detection(spark: SparkSession, data_dir: str, as_of: date = AS
     """Every availability alert with a verdict: probably false if the store's peers sold just as poorly that day."""
     inputs = Inputs(spark, data_dir)
     members = snapshot(peer_groups.peer_groups(inputs.pos, "pos_qty", inputs.stores, inputs.items, as_of), "members")
-    member_days = shelf_days(inputs.pos, inputs.prices, {EXTERNAL: inputs.forecasts}, series=members)
+    member_days = shelf_days(inputs.pos, None, {EXTERNAL: inputs.forecasts}, series=members)
     return peer_alerts.judge_alerts_by_peers(availability.with_availability(valued_days(inputs)), member_days, members)

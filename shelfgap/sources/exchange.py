@@ -60,6 +60,8 @@ def read_typed_csv(
     ``never_null``, the null marker is ordinary text.
     """
     options = {**CSV_DIALECT, "header": header, "multiLine": True}
+    # Without a pattern, Spark reads timestamps faster and accepts any number of decimals.
+    del options["timestampFormat"]
     if trim:
         options |= {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
     else:
