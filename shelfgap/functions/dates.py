@@ -22,6 +22,11 @@ def week_start(day: Column | str, first_weekday: int = SATURDAY) -> Column:
     return F.date_sub(day, day_of_retail_week(day, first_weekday))
 
 
+def from_year_one(day: Column) -> Column:
+    """``day``, unless counting back from the stand-in date 0001-01-01 made it earlier than any Python date."""
+    return F.greatest(day, F.expr("DATE '0001-01-01'"))
+
+
 def date_number(day: Column | str) -> Column:
     """``day`` as the integer yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

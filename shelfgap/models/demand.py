@@ -66,7 +66,7 @@ def forecast_demand(
         .withColumn("sales_dt", F.explode(F.lit(horizon)))
     )
     features = demand_features(known.unionByName(targets, allowMissingColumns=True), inputs.prices)
-    return _train_and_store(mart, features, F.col("sales_dt") > last_sales_dt, run_ts)
+    return _train_and_store(mart, features, F.col("sales_dt") > last_sales_dt, run_ts, horizon)
 
 
 def nowcast_demand(inputs: Inputs, mart: Mart, run_ts: datetime | None = None) -> DataFrame:
@@ -74,7 +74,9 @@ def nowcast_demand(inputs: Inputs, mart: Mart, run_ts: datetime | None = None) -
     return _train_and_store(mart, demand_features(inputs.pos, inputs.prices), F.col("level").isNotNull(), run_ts)
 
 
-def _train_and_store(mart: Mart, features: DataFrame, wanted: Column, run_ts: datetime | None) -> DataFrame:
+def _train_and_store(
+    mart: Mart, features: DataFrame, wanted: Column, run_ts: datetime | None, days: list[date] | None = None
+) -> DataFrame:
     """Store a model trained on ``features``, and append what its stored copy predicts for the ``wanted`` rows."""
     run_ts = run_ts or datetime.now(UTC)
     model_id = f"demand-{run_ts:%Y%m%dT%H%M%S%f}"
@@ -88,4 +90,4 @@ def _train_and_store(mart: Mart, features: DataFrame, wanted: Column, run_ts: da
         baselines = predict_units(stored_model, features.where(wanted), FEATURES, "baseline_qty")
         stamps = {"load_ts": F.lit(run_ts), "record_source": F.lit(EXTERNAL), "model_id": F.lit(model_id)}
         table.append(baselines.withColumns(stamps))
-    return table.read().where(F.col("model_id") == model_id).select(*KEY, "baseline_qty")
+    return table.read(days).where(F.col("model_id") == model_id).select(*KEY, "baseline_qty")

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import week_start
 from shelfgap.vocabulary import SERIES
 
 
 def weekly_run_ends(sales: DataFrame, carried: DataFrame) -> DataFrame:
     """Each series' last day ``last_dt`` of each week, with the ``zero_days`` without sales that end there.
 
-    ``sales`` holds the current rows from some week on, and ``carried`` this function's earlier result
-    for the week before. An absent day, a null or any other quantity than 0 breaks a run.
+    ``sales`` holds the current rows from some week on, each with its ``week_start``, and ``carried``
+    this function's earlier result for the week before. An absent day, a null or any other quantity
+    than 0 breaks a run.
     """
     days = sales.select(
         *SERIES,
         F.col("sales_dt").alias("last_dt"),
         F.when(F.col("pos_qty") == 0, 1).otherwise(0).alias("zero_days"),
         "on_hand_qty",
-        week_start("sales_dt").alias("week_start"),
+        "week_start",
     )
     in_order = Window.partitionBy(*SERIES).orderBy("last_dt")
     zero = F.col("zero_days") > 0

@@ -66,11 +66,7 @@ class Run:
         side_by_side(self.mart.spark, [partial(execute_one, stage) for stage in stages if stage in self.batches])
 
     def shelf_days(self, batch: Batch) -> DataFrame:
-        """The assessed shelf days of ``batch``.
-
-        They are worked out once for all stages. If a single stage needs them, nothing is stored, and
-        Spark prunes the columns and windows that this stage doesn't use.
-        """
+        """The assessed shelf days of ``batch``. If several stages need them, they are worked out once and stored."""
         sharing = {stage: self.batches[stage] for stage in LOOKBACK if stage in self.batches}
         if len(sharing) == 1:
             return assess(self.inputs, self.mart, sharing)
@@ -122,9 +118,10 @@ def request_forecasts(inputs: Inputs, mart: Mart, tenants: DataFrame, batch: Bat
 def _store_forecast(run: Run, batch: Batch) -> None:
     """Append the baselines of the days after the pending dates. A stored forecast is never rewritten."""
     table = run.mart.table(tables.LOESS_BASELINE)
-    targets = widen(batch.days, 1, forecast.HORIZON_DAYS)
+    ahead = (1, forecast.HORIZON_DAYS)
+    stored = table.read(widen(batch.days, *ahead)).where(batch.scan_filter(*ahead))
     sales = current_rows(run.inputs.pos.where(batch.scan_filter(*forecast.history_span())))
-    table.append(run.stamped(new_rows_only(forecast.loess_baseline(sales, batch.dates), table.read(targets))))
+    table.append(run.stamped(new_rows_only(forecast.loess_baseline(sales, batch.dates), stored)))
 
 
 def _store_lost_sales(run: Run, batch: Batch) -> None:
@@ -136,7 +133,8 @@ def _store_lost_sales(run: Run, batch: Batch) -> None:
 def _store_changed_alerts(spec: TableSpec, detect: Callable[[DataFrame], DataFrame], run: Run, batch: Batch) -> None:
     """Append the alerts that differ from their newest stored version. None is ever withdrawn."""
     table = run.mart.table(spec)
-    table.append(run.stamped(changed_rows_only(detect(run.shelf_days(batch)), table.read(batch.days), SOURCE_KEY)))
+    stored = table.read(batch.days).where(batch.scan_filter())
+    table.append(run.stamped(changed_rows_only(detect(run.shelf_days(batch)), stored, SOURCE_KEY)))
 
 
 def _store_low_expected_alerts(run: Run, batch: Batch) -> None:

@@ -1,7 +1,5 @@
 """Jobs around the feeds: keeping stored copies current, auditing sales and publishing arrivals."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +8,12 @@ from shelfgap.operators import feed_quality
 from shelfgap.operators.manifests import arrival_manifest
 from shelfgap.operators.versions import current_rows, new_rows_only
 from shelfgap.sources.exchange import export, write_json_records
-from shelfgap.sources.frames import snapshot
+from shelfgap.sources.frames import distinct_days, snapshot
 from shelfgap.sources.inputs import SCHEMAS, Inputs
 from shelfgap.sources.tables import Table
 from shelfgap.vocabulary import TENANT_DAY, source_named
 
 
-def distinct_days(rows: DataFrame, column: str = "sales_dt") -> set[date]:
-    """The dates that occur in ``rows``, to prune by. There are never more than the calendar has."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
-
-
 def scan_partitions(table: Table, dates: DataFrame, source: str) -> DataFrame:
     """One source's rows on each tenant's ``dates``. Folders of other dates are neither listed nor read."""
     stored = table.read(distinct_days(dates)).where(F.col("source") == source_named(source))

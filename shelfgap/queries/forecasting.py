@@ -14,9 +14,8 @@ from shelfgap.operators.versions import current_rows
 from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.plans.runs import run_stages
 from shelfgap.plans.stages import request_forecasts
-from shelfgap.plans.upkeep import distinct_days
 from shelfgap.queries.common import AS_OF, WATERMARK, own_baseline, scratch_mart
-from shelfgap.sources.frames import snapshot
+from shelfgap.sources.frames import distinct_days, snapshot
 from shelfgap.sources.inputs import Inputs
 from shelfgap.vocabulary import EXTERNAL, LOESS, SOURCES
 

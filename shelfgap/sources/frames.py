@@ -1,7 +1,8 @@
-"""DataFrames that don't come from an input table: snapshots, and a few rows of control data."""
+"""Snapshots of intermediate results, and moving a little control data into and out of Spark."""
 
 import uuid
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ def snapshot(rows: DataFrame, purpose: str, within: str | None = None) -> DataFr
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def distinct_days(rows: DataFrame, column: str = "sales_dt") -> set[date]:
+    """The dates that occur in ``rows``, to prune by. There are never more than the calendar has."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame that lives in the plan itself, so the optimizer sees when it is empty."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -47,8 +47,8 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager:
 class Table:
     """A table with declared ``columns``, stored under ``path`` in one folder level per ``layout`` column.
 
-    A table has one writer at a time. ``never_null`` names a data column that every real row fills;
-    only :meth:`replace` needs it.
+    Only overwrites of different partitions may run at the same time. ``never_null`` names a data
+    column that every real row fills; :meth:`replace` needs it.
     """
 
     spark: SparkSession
@@ -119,6 +119,8 @@ class Table:
         Spark replaces only partitions that it writes to, so one that must become empty is sent a single
         all-null placeholder, which :meth:`read` hides. Filling and emptying are thus the same commit.
         """
+        if not self.never_null:
+            raise ValueError(f"{self.path} has no never-null column to tell placeholders by")
         if not self.folders(days):
             self.append(rows)
             return

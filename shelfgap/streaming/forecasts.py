@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from shelfgap.functions.dates import week_start
 from shelfgap.sources.inputs import VERSION_COLUMNS, Inputs
-from shelfgap.streaming.state import WEEK, StreamJob, upsert
+from shelfgap.streaming.state import WEEK, StreamJob, by_week, upsert
 from shelfgap.vocabulary import KEY
 
 
@@ -19,7 +18,7 @@ class CurrentForecasts(StreamJob):
         self.forecasts = self.weekly_table("forecasts", columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.forecasts, batch.withColumn(WEEK, week_start("sales_dt")), batch_id, KEY)
+        upsert(self.forecasts, by_week(batch), batch_id, KEY)
 
     def result(self) -> DataFrame:
         return self.forecasts.read().drop(WEEK)

@@ -1,27 +1,21 @@
 """Jobs that follow the stream of sales rows."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import on_days, utc_date, week_start
+from shelfgap.functions.dates import on_days, shifted, utc_date
 from shelfgap.functions.money import shortfall_value
 from shelfgap.operators.feed_quality import load_delays
 from shelfgap.operators.sales_reports import weekly_item_totals
 from shelfgap.operators.versions import align_current
 from shelfgap.operators.zero_runs import open_outages, weekly_run_ends
-from shelfgap.plans.upkeep import distinct_days
+from shelfgap.sources.frames import distinct_days
 from shelfgap.sources.inputs import VERSION_COLUMNS, Inputs
 from shelfgap.sources.tables import Table
-from shelfgap.streaming.state import WEEK, StreamJob, journaled, upsert
+from shelfgap.streaming.state import WEEK, StreamJob, by_week, journaled, upsert
 from shelfgap.vocabulary import KEY
 
 
-def _by_sales_week(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(WEEK, week_start("sales_dt"))
-
-
 class LostSales(StreamJob):
     """Values each sales row against the current price and forecast. A restated day replaces its amount."""
 
@@ -44,7 +38,7 @@ class LostSales(StreamJob):
             .where("sold AND priced AND forecast")
             .select(*KEY, F.col("arrived").alias("load_ts"), loss.alias("lost_sales_amt"))
         )
-        upsert(self.amounts, _by_sales_week(amounts), batch_id, KEY, distinct_days(_by_sales_week(batch), WEEK))
+        upsert(self.amounts, by_week(amounts), batch_id, KEY, distinct_days(by_week(batch), WEEK))
 
     def result(self) -> DataFrame:
         return self.amounts.read().drop(WEEK)
@@ -63,7 +57,7 @@ class WeeklySales(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = upsert(self.sales, _by_sales_week(batch), batch_id, KEY)
+        weeks = upsert(self.sales, by_week(batch), batch_id, KEY)
         self.totals.overwrite(weekly_item_totals(self.sales.read(weeks)))
 
     def result(self) -> DataFrame:
@@ -87,15 +81,17 @@ class OpenOutages(StreamJob):
         self.outages = Table(inputs.spark, f"{home}/open_outages", self._RUN, ["tenant"], never_null="store_hk")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = upsert(self.sales, _by_sales_week(batch), batch_id, KEY)
+        touched = upsert(self.sales, by_week(batch), batch_id, KEY)
         if not touched:
             return
-        weeks = [week for week in self.sales.days() if week >= min(touched)]
-        carried = self.week_ends.read([min(touched) - timedelta(7)])
+        first_week = min(touched)
+        weeks = [week for week in self.sales.days() if week >= first_week]
+        untouched = F.expr(f"last_dt < DATE '{first_week.isoformat()}'")
+        carried = self.week_ends.read([shifted(first_week, -7)]).where(untouched)
         self.week_ends.overwrite(weekly_run_ends(self.sales.read(weeks), carried))
 
         def still_open() -> DataFrame:
-            earlier = self.outages.read().where(F.col("last_dt") < min(touched))
+            earlier = self.outages.read().where(untouched)
             return open_outages(self.week_ends.read(weeks).drop(WEEK).unionByName(earlier))
 
         with journaled(self.outages, batch_id, still_open) as outages:
@@ -119,9 +115,8 @@ class LoadMonitor(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        by_load_week = batch.withColumn(WEEK, week_start(utc_date(F.col("load_ts"))))
-        weeks = upsert(self.seen, by_load_week, batch_id, [*KEY, "load_ts"])
-        self.loads.overwrite(load_delays(self.seen.read(weeks)).withColumn(WEEK, week_start("load_day")))
+        weeks = upsert(self.seen, by_week(batch, utc_date(F.col("load_ts"))), batch_id, [*KEY, "load_ts"])
+        self.loads.overwrite(by_week(load_delays(self.seen.read(weeks)), "load_day"))
 
     def result(self) -> DataFrame:
         return self.loads.read().drop(WEEK)

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,6 +25,7 @@ FACTS = merged(
     shelf("joined runs", [0], baseline=7, first=9, late=30),
     shelf("broken run", [0] * 20 + [ABSENT, 0, None, 0, 0]),
     shelf("delisted", [1, 0, 0], tenant="other"),
+    shelf("stand-in date", [0], first=(date.min - day(0)).days, late=(day(0) - date.min).days),
 )
 JOBS = {
     "forecasts": (CurrentForecasts, streams_sql.STREAM_CURRENT_FORECASTS),
