@@ -1,14 +1,19 @@
 """Segments of stores with a similar weekly rhythm, whatever their size."""
 
+from functools import partial
+from itertools import batched
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.money import TOTAL
+from shelfgap.session import side_by_side
 from shelfgap.sources.frames import snapshot
 
 _SEEDS = range(20)
+_STARTS_AT_ONCE = 4
 
 
 def weekday_profiles(sales: DataFrame) -> DataFrame:
@@ -32,14 +37,15 @@ def store_segments(sales: DataFrame, segments: int = 3) -> DataFrame:
     if possible < 2:
         assigned = stores.withColumn("segment", F.lit(0))
     else:
-        assigned = _fit_without_empty_segments(stores, possible).transform(stores)
+        assigned = _best_fit(stores, possible).transform(stores)
     return assigned.select("tenant", "store_hk", "total_qty", "segment")
 
 
-def _fit_without_empty_segments(stores: DataFrame, segments: int) -> KMeansModel:
-    """k-means can end with an empty cluster from an unlucky start; it is then started again."""
-    for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment").fit(stores)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            return model
+def _best_fit(stores: DataFrame, segments: int) -> KMeansModel:
+    """The tightest of several fits: from an unlucky start, k-means spends a segment on outliers or leaves it empty."""
+    for seeds in batched(_SEEDS, _STARTS_AT_ONCE):
+        starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment") for seed in seeds]
+        models = side_by_side(stores.sparkSession, [partial(start.fit, stores) for start in starts])
+        if filled := [model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == segments]:
+            return min(filled, key=lambda model: model.summary.trainingCost)
     raise RuntimeError(f"k-means found no {segments} non-empty segments in {len(_SEEDS)} starts")

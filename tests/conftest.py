@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",

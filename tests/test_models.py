@@ -100,6 +100,11 @@ def test_every_store_is_nearest_to_its_own_segment(spark, full_dir):
     assert (np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(axis=1) == segments).all()
 
 
+def test_no_segment_is_spent_on_a_few_stores_where_none_is_extreme(spark, sample_dir):
+    sizes = [size for _, size in rows_of(learning.store_segments(spark, sample_dir).groupBy("segment").count())]
+    assert len(sizes) == 3 and min(sizes) > sum(sizes) / 10
+
+
 def test_stores_with_one_rhythm_share_a_segment_whatever_their_size(spark):
     sales = frame(spark, "pos_daily", merged(shelf("small", [0.1, 0.2]), shelf("large", [70, 140, -5]))["pos_daily"])
     assert rows_of(store_segments.store_segments(sales), "segment") == [(0,), (0,)]

@@ -9,7 +9,7 @@ from shelfgap import cli
 from shelfgap.mart import tables
 from shelfgap.mart.tables import Mart
 from shelfgap.plans.duties import Stage, loads_for, read_tenants
-from shelfgap.plans.runs import run_stages
+from shelfgap.plans.runs import run_backfill, run_stages
 from shelfgap.plans.stages import start_run
 from shelfgap.sources.tables import Table
 from tests.shelves import ABSENT, merged, shelf
@@ -65,6 +65,29 @@ def test_backfill_then_daily_run_from_the_command_line(spark, tmp_path, mart):
     assert stored_files(tmp_path / "mart") == before
 
 
+def test_a_listed_tenant_is_onboarded_and_found_in_the_catalog(spark, tmp_path, capsys):
+    configs = [(name, None, '{"StatusDRFE": "ON"}', None, None, None) for name in ("t", "unlisted")]
+    facts = merged(shelf("s", [0]), shelf("s", [0], tenant="unlisted"))
+    log = [*logged(0), ("unlisted", day(0), load(0), None)]
+    deliver(spark, tmp_path / "in", **facts, load_log=log, tenant_configs=configs)
+    (tmp_path / "tenants.txt").write_text("T\nstranger\n")
+    folders = ["--input", str(tmp_path / "in"), "--mart", str(tmp_path / "mart")]
+    for command in ("onboard", "create-mart"):
+        cli.main([command, *folders, "--tenant-list", str(tmp_path / "tenants.txt")])
+    assert capsys.readouterr().out.count("no_config") == 6
+    assert [folder.name for folder in (tmp_path / "mart").glob("osa_alerts/tenant=*")] == ["tenant=t"]
+    assert rows_of(spark.table("alerts_t.osa_alerts_current"), "sales_dt", "lost_sales_amt") == [(day(0), 6)]
+    assert rows_of(spark.table("alerts_t.watermarks").where("stage = 'osa'"), "watermark") == [(load(0),)]
+
+
+def test_a_backfill_can_leave_old_loads_as_history(spark, tmp_path, mart):
+    configs = [("t", None, '{"StatusDRFE": "ON"}', None, None, None)]
+    facts = shelf("s", [6, 0], stock=56)
+    inputs = deliver(spark, tmp_path / "in", **facts, load_log=logged(0, 1), tenant_configs=configs)
+    run_backfill(inputs, mart, since=load(0))
+    assert rows_of(mart.current(tables.CLEANUP_ALERTS), "sales_dt", "weeks_cover") == [(day(1), 2)]
+
+
 def test_modelled_demand_raises_alerts_that_analysts_find_in_sql(spark, tmp_path, mart):
     deliver(spark, tmp_path / "in", **shelf("s", [9, 11] * 4 + [0, 0], baseline=ABSENT), load_log=logged(8, 9))
     folders = ["--input", str(tmp_path / "in"), "--mart", mart.root]
