@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 OTHER, LOWER, UPPER, DIGIT = 0, 1, 2, 4
 _PLANE = 1 << 16
+_ALPHABETS_END = 0x2000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,6 +50,12 @@ def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def piece_hashes(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty piece of ``symbols`` between consecutive ``offsets``."""
+    place = np.arange(1, len(symbols) + 1) - np.repeat(offsets[:-1], np.diff(offsets))
+    return np.add.reduceat(scramble(scramble(((place << 21) | symbols).view(np.uint64))), offsets[:-1])
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and each text's offset."""
     wide = texts.cast(pa.large_binary())
@@ -75,7 +82,7 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     characters = [chr(code) for code in range(_PLANE)]
     kinds = [DIGIT if c.isdigit() else UPPER if c.isupper() else unicodedata.category(c)[0] in "LM" for c in characters]
     lower = [c.lower()[0] for c in characters]
-    plain = [unicodedata.normalize("NFD", c)[0] if c < " " else c for c in lower]
+    plain = [unicodedata.normalize("NFD", c)[0] if ord(c) < _ALPHABETS_END else c for c in lower]
     return np.array(kinds, np.uint8), np.array([*map(ord, lower)], np.uint16), np.array([*map(ord, plain)], np.uint16)
 
 

@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from shelfgap.session import default_settings
 from shelfgap.sources.frames import snapshot
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
 SALTS = 1024
 
 
@@ -72,6 +65,12 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return keyed.groupBy(key).agg(F.max(F.struct(*others)).alias("row")).select(key, "row.*")
 
 
+def with_some_labels(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``docs`` joined to a fixed pseudo-random choice of at most ``max_rows`` complete rows of ``labels``."""
+    chosen = labels.dropna().orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
 def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A fixed pseudo-random choice of distinct ``(text, label)`` rows within both bounds, texts whole.
 

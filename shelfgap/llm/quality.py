@@ -12,14 +12,14 @@ from shelfgap.llm.arrays import (
     code_points,
     gram_hashes,
     offsets_of,
+    piece_hashes,
     run_starts,
     scramble,
     split_words,
-    spread,
     utf8_bytes,
 )
 from shelfgap.llm.batches import map_text_blocks, text_blocks
-from shelfgap.llm.corpus import doc_id, training_sample, whole_text
+from shelfgap.llm.corpus import doc_id, training_sample, whole_text, with_some_labels
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -43,9 +43,7 @@ def _ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     families = [(owner, gram_hashes(points, length), length) for length in CHARACTER_GRAMS]
 
     words, word_owner = split_words(texts)
-    data, word_offsets = utf8_bytes(words)
-    _, place = spread(np.diff(word_offsets))
-    word_hashes = np.add.reduceat(scramble(scramble((place * 256 + data + 1).view(np.uint64))), word_offsets[:-1])
+    word_hashes = piece_hashes(*utf8_bytes(words))
     families.append((word_owner.astype(np.uint64), scramble(word_hashes), 1))
     # Hashing a pair by its difference gives all doubled words one bucket, so stuttering is learnt once.
     families.append((word_owner.astype(np.uint64), scramble(np.diff(word_hashes)), 2))
@@ -118,9 +116,8 @@ def train_quality_model(
     Null labels are ignored and the lowest of a document's labels counts. Without examples of both
     classes there is nothing to learn, and the model accepts everything.
     """
-    rated = labels.groupBy(doc_id()).agg((F.min("quality") > 0).alias("label")).dropna()
-    chosen = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    labelled = docs.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id")
+    rated = labels.groupBy(doc_id()).agg((F.min("quality") > 0).alias("label"))
+    labelled = with_some_labels(docs.select(doc_id(), "text"), rated, max_rows)
     sample = training_sample(labelled, max_rows, max_bytes).toArrow().sort_by("draw")
     good = np.array(sample["label"].to_pylist(), bool)
     if good.all() or not good.any():

@@ -2,13 +2,16 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.llm import bpe, language_model, quality, repeats, simhash
-from shelfgap.llm.corpus import read_table
+from shelfgap.llm import bpe, language_id, language_model, mixing, pii, quality, repeats, search, simhash
+from shelfgap.llm.corpus import read_table, with_some_labels
+from shelfgap.llm.pii_patterns import PATTERN_KINDS
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+# The share of the tokens that good text in each language, and poor text in any, should have in the mix.
+DOMAIN_WEIGHTS = {"en": 0.49, "de": 0.18, "fr": 0.18, "es": 0.13, "poor": 0.02}
 
 
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:
@@ -16,6 +19,56 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def domain_classifier(spark: SparkSession, sf_dir: str) -> mixing.DomainClassifier:
+    """A classifier for the domains of ``DOMAIN_WEIGHTS``, trained on the documents whose quality is labelled."""
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    domain = F.when(F.col("quality") > 0, F.col("lang")).otherwise("poor")
+    labelled = with_some_labels(docs, labels, mixing.TRAINING_ROWS).withColumn("domain", domain)
+    return mixing.train_domain_classifier(labelled, list(DOMAIN_WEIGHTS))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product after quantization."""
+    vectors = search.quantized(read_table(spark, sf_dir, "embeddings"))
+    return search.top_k(vectors.where("id % 100 = 0"), vectors, k=10).withColumnRenamed("id", "vec_id")
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its domain posteriors and how often to take it for a mix with ``DOMAIN_WEIGHTS``."""
+    return mixing.mixing_plan(read_table(spark, sf_dir, "documents"), domain_classifier(spark, sf_dir), DOMAIN_WEIGHTS)
+
+
+def _listed(spans: Column | str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, counts and a checksum of the pattern matches, and all spans with the tagger's among them."""
+    docs = read_table(spark, sf_dir, "documents")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return pii.find_personal_data(docs, pii.train_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def identified_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document and every web page, with ``doc_id`` or ``page_id``, and whether it is kept."""
+    docs, pages = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "pages")
+    none = F.lit(None).cast("bigint")
+    evidence = language_id.document_evidence(docs, F.struct("doc_id", none.alias("page_id"))).unionByName(
+        language_id.page_evidence(pages, F.struct(none.alias("doc_id"), "page_id"))
+    )
+    verdicts = language_id.identify_languages(evidence, language_id.train_profiles(docs))
+    return verdicts.select("key.*", "language", "confidence", "kept")
+
+
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how much goes when every later occurrence of a 100-byte string is removed."""
     return repeats.remove_repeats(read_table(spark, sf_dir, "documents")).select(
