@@ -7,11 +7,13 @@ import numpy as np
 _TOLERANCE = 1e-3
 _UNDAMPED_SWEEPS = 20
 _MAX_SWEEPS = 500
+# Rarer features get no weight: they would only memorise examples, and leave the edges nothing to explain.
+_MIN_FEATURE_COUNT = 12
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Feature buckets (templates by nodes), and for each kind of edge its ``(from, to)`` nodes.
+    """64-bit feature keys (templates by nodes), and for each kind of edge its ``(from, to)`` nodes.
 
     Within a kind, a node starts at most one edge and ends at most one.
     """
@@ -22,23 +24,34 @@ class Graph:
 
 @dataclass(frozen=True)
 class Field:
-    """Log-potentials: labels by feature buckets, and for each kind of edge labels by labels."""
+    """Log-potentials: labels by the sorted ``features``, and for each kind of edge labels by labels.
 
+    Features are looked up by their whole key, because in a table of hashed buckets a harmless context
+    would now and then inherit the weight of a telling one.
+    """
+
+    features: np.ndarray
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
+    def columns(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among the features; one past the last if it is unknown."""
+        places = np.searchsorted(self.features, keys)
+        return np.where(self.features.take(places, mode="clip") == keys, places, len(self.features))
+
 
 def _normalized(log_values: np.ndarray) -> np.ndarray:
     values = np.exp(log_values - log_values.max(axis=0))
     return values / values.sum(axis=0)
 
 
-def _propagate(field: Field, graph: Graph) -> tuple[np.ndarray, list[list[np.ndarray]]]:
+def _propagate(field: Field, graph: Graph, columns: np.ndarray) -> tuple[np.ndarray, list[list[np.ndarray]]]:
     """Sum-product messages along every edge in both directions until they settle; returns log-beliefs too.
 
     Messages are damped if they are slow to settle. Should they still oscillate, the last beliefs count.
     """
-    beliefs = sum(field.node_weights.take(buckets, axis=1) for buckets in graph.features)
+    weights = np.pad(field.node_weights, ((0, 0), (0, 1)))
+    beliefs = sum(weights.take(places, axis=1) for places in columns)
     messages = [[np.zeros((len(beliefs), len(ends)), beliefs.dtype) for ends in edge] for edge in graph.edges]
     for sweep in range(_MAX_SWEEPS):
         moved, step = 0.0, 1.0 if sweep < _UNDAMPED_SWEEPS else 0.5
@@ -56,14 +69,14 @@ def _propagate(field: Field, graph: Graph) -> tuple[np.ndarray, list[list[np.nda
 
 def marginals(field: Field, graph: Graph) -> np.ndarray:
     """The probability of each label (rows) at each node: exact on a tree, approximate with loops."""
-    return _normalized(_propagate(field, graph)[0])
+    return _normalized(_propagate(field, graph, field.columns(graph.features))[0])
 
 
-def _gradient(field: Field, graph: Graph, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gradient(field: Field, graph: Graph, columns: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected minus observed feature counts, the former under the propagated beliefs."""
-    beliefs, messages = _propagate(field, graph)
-    buckets, size = graph.features.reshape(-1), field.node_weights.shape[1]
-    nodes = [np.bincount(buckets, np.tile(miss, len(graph.features)), size) for miss in _normalized(beliefs) - truth]
+    beliefs, messages = _propagate(field, graph, columns)
+    misses, size = _normalized(beliefs) - truth, len(field.features)
+    nodes = [np.bincount(columns.reshape(-1), np.tile(miss, len(columns)), size)[:size] for miss in misses]
     edges = []
     for (a, b), (to_a, to_b), potential in zip(graph.edges, messages, np.exp(field.edge_weights)):
         left, right = _normalized(beliefs[:, a] - to_a), _normalized(beliefs[:, b] - to_b)
@@ -72,21 +85,19 @@ def _gradient(field: Field, graph: Graph, truth: np.ndarray) -> tuple[np.ndarray
     return np.array(nodes), np.array(edges)
 
 
-def fit(
-    graph: Graph, labels: np.ndarray, n_labels: int, n_buckets: int, passes: int = 60, penalty: float = 0.3
-) -> Field:
-    """Maximise the likelihood of ``labels``, less ``penalty`` times half the squared weights, by AdaGrad."""
-    used, features = np.unique(graph.features, return_inverse=True)
-    compact = Graph(features.reshape(graph.features.shape), graph.edges)
-    weights = [np.zeros((n_labels, len(used)), np.float32), np.zeros((len(graph.edges), n_labels, n_labels), np.float32)]
-    energies = [np.ones_like(part) for part in weights]
-    truth = np.eye(n_labels, dtype=np.float32)[:, labels]
-    for _ in range(passes):
-        for part, energy, gradient in zip(weights, energies, _gradient(Field(*weights), compact, truth)):
+def fit(graph: Graph, labels: np.ndarray, n_labels: int, passes: int = 80, penalty: float = 0.3) -> Field:
+    """Maximise the likelihood of ``labels``, less ``penalty`` times half the squared weights, by Adam."""
+    keys, counts = np.unique(graph.features, return_counts=True)
+    keys = keys[counts >= min(_MIN_FEATURE_COUNT, counts.max())]
+    weights = [np.zeros(shape, np.float32) for shape in ((n_labels, len(keys)), (len(graph.edges), n_labels, n_labels))]
+    momenta, energies = ([np.zeros_like(part) for part in weights] for _ in range(2))
+    field, truth = Field(keys, *weights), np.eye(n_labels, dtype=np.float32)[:, labels]
+    columns = field.columns(graph.features)
+    for done in range(passes):
+        for part, momentum, energy, gradient in zip(weights, momenta, energies, _gradient(field, graph, columns, truth)):
             gradient = gradient + penalty * part
-            # Forgetting old gradients lets the steps recover from the huge ones of the first passes.
-            energy[:] = 0.8 * energy + gradient**2
-            part -= 0.5 * gradient / np.sqrt(energy + 1)
-    node_weights = np.zeros((n_labels, n_buckets), np.float32)
-    node_weights[:, used] = weights[0]
-    return Field(node_weights, weights[1])
+            # A short memory lets the steps recover from the huge gradients of the first passes.
+            momentum += 0.3 * (gradient - momentum)
+            energy += 0.3 * (gradient**2 - energy)
+            part -= 0.5 * (1 - done / passes) * momentum / np.sqrt(energy + 0.1)
+    return field

@@ -20,8 +20,8 @@ from shelfgap.llm.pii_examples import GIVEN_NAMES, invented_examples
 from shelfgap.llm.pii_patterns import Span, pattern_spans
 
 LABELS = (None, "person", "secret")
-FEATURE_BITS = 19
 STEM_LENGTH = 5
+_PREFIX_LENGTH = 4
 _LENGTH_CLASSES = (2, 4, 6, 13, 20)
 _LONGEST_CHAIN_GAP = 2
 _FREE, _MATCHED, _MAILBOX = 0, 1, 2
@@ -80,6 +80,13 @@ class _TokenGraph:
         self.unmatched = self._cover[self.starts] == _FREE
         self.graph = crf.Graph(self._features(), [*self._chain_edges(), *self._skip_edges()])
 
+    def _beginnings(self, length: int) -> np.ndarray:
+        """A hash of each node's first characters, regardless of case and accents."""
+        key = np.zeros(len(self._nodes), np.uint64)
+        for place in range(length):
+            key = arrays.scramble(key) + self._plain[self.starts + place] * (self.starts + place < self.ends)
+        return key
+
     def _features(self) -> np.ndarray:
         word, before, earlier, after = (self._words[self._nodes + step] for step in (0, -1, -2, 1))
         case, case_before, case_after = (self._cases[self._nodes + step] for step in (0, -1, 1))
@@ -90,6 +97,7 @@ class _TokenGraph:
             (),
             (word,),
             (case, length),
+            (self._beginnings(_PREFIX_LENGTH) * (length == len(_LENGTH_CLASSES)),),
             (has_digit, case & 9 * (arrays.LOWER | arrays.UPPER) > 0, length),
             (case, self._cover[self.starts], stutter),
             (has_digit, before),
@@ -101,12 +109,12 @@ class _TokenGraph:
             (case, _is_given_name(word), gap_after, case_after, stutter),
             (case, _is_given_name(before), gap_before, case_before, stutter),
         ]
-        features = np.empty((len(templates), len(self._nodes)), np.intp)
+        features = np.empty((len(templates), len(self._nodes)), np.uint64)
         for number, parts in enumerate(templates):
             key = arrays.scramble(np.full(len(self._nodes), number + 1, np.uint64))
             for part in parts:
                 key = arrays.scramble(key + part.astype(np.uint64))
-            features[number] = key >> 64 - FEATURE_BITS
+            features[number] = key
         return features
 
     def _chain_edges(self) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -117,9 +125,7 @@ class _TokenGraph:
 
     def _skip_edges(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each node to the next one of its text with the same stem, by whether the whole word is the same."""
-        stem = self.owners.astype(np.uint64)
-        for place in range(STEM_LENGTH):
-            stem = arrays.scramble(stem) + self._plain[self.starts + place] * (self.starts + place < self.ends)
+        stem = arrays.scramble(self._beginnings(STEM_LENGTH)) + self.owners.astype(np.uint64)
         order = np.argsort(stem, kind="stable")
         a, b = order[:-1], order[1:]
         linked = (stem[a] == stem[b]) & (self._nodes[b] - self._nodes[a] > 1)
@@ -134,7 +140,7 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Field:
     for offset, (_, spans) in zip(tokens.offsets, examples):
         for kind, start, end in spans:
             labels[slice(*np.searchsorted(tokens.starts, [offset + start, offset + end]))] = LABELS.index(kind)
-    return crf.fit(tokens.graph, labels, len(LABELS), 1 << FEATURE_BITS)
+    return crf.fit(tokens.graph, labels, len(LABELS))
 
 
 def train_tagger(docs: DataFrame, max_rows: int = 300, max_bytes: int = 1 << 20, examples: int = 1500) -> crf.Field:

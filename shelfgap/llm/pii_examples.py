@@ -29,7 +29,9 @@ _TITLES += ("Monsieur {}", "Madame {}", "Mme {}", "Señor {}", "Señora {}", "Sr
 _INTRODUCTIONS = ("my name is {}", "Name: {}", "signed by {}", "contact {}", "patient {}", "Regards, {}", "Dear {},")
 _INTRODUCTIONS += ("mein Name ist {}", "je m'appelle {}", "me llamo {}")
 _SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "Passwort", "contraseña")
+_ACCESS_KEY_PREFIX = "AKIA"
 _ASSIGNMENTS = ("={}", " = {}", ' = "{}"', '="{}"', ": {}", '": "{}"')
+_HARMLESS_LEADS = ("is {}", "by {}", "ist {}", "then, {}", "to {}")
 _HARMLESS_NAMES = ("version", "model", "size", "color", "page", "status", "note", "id")
 _EXISTING_SECRET = re.compile(r"(?<![^\W_])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,}")
 
@@ -72,7 +74,8 @@ def _code(rng: random.Random, shortest: int, longest: int) -> str:
 
 def _secret(rng: random.Random) -> list[Phrase]:
     if rng.random() < 0.3:
-        return [_phrase("{}", _code(rng, 20, 64), "secret")]
+        access_key = _ACCESS_KEY_PREFIX + "".join(rng.choices(string.ascii_uppercase + "234567", k=16))
+        return [_phrase("{}", rng.choice([access_key, _code(rng, 20, 64)]), "secret")]
     value = _code(rng, *rng.choice([(6, 12), (13, 48)]))
     assigned = _phrase(rng.choice(_SECRET_NAMES) + rng.choice(_ASSIGNMENTS), value, "secret")
     return [assigned, *[_phrase("{}", value, "secret")] * rng.randint(0, 2)]
@@ -81,10 +84,12 @@ def _secret(rng: random.Random) -> list[Phrase]:
 def _decoy(rng: random.Random) -> list[Phrase]:
     word, other, code = _coined_word(rng).title(), _coined_word(rng), _code(rng, 4, 12)
     setting = rng.choice(_HARMLESS_NAMES) + rng.choice(_ASSIGNMENTS)
+    number, framed = str(rng.randrange(10 ** rng.randint(1, 19))), "".join(rng.choices('!?#*|()"', k=2)) + " {}"
     return rng.choice(
         [
-            [_phrase("{}", word, None), *_bare_mentions(rng, word, None)],
-            [_phrase("{}", f"{other.title()} {word}", None), *_bare_mentions(rng, word, None)],
+            [_phrase(framed + framed[:2], rng.choice([number, word, word.upper()]), None)] * rng.randint(1, 8),
+            [_phrase(rng.choice(["{}", *_HARMLESS_LEADS]), word, None), *_bare_mentions(rng, word, None)],
+            [_phrase(other.title() + rng.choice([" {}", ", {}"]), word, None), *_bare_mentions(rng, word, None)],
             [_phrase(other + ". {}", rng.choice(GIVEN_NAMES), None)],
             [_phrase("{}", " ".join([rng.choice([word, "Dear", *GIVEN_NAMES[:2]])] * rng.randint(2, 12)), None)],
             [_phrase(setting, rng.choice([code, other, word]), None), *[_phrase("{}", code, None)] * rng.randint(0, 2)],
