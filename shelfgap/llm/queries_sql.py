@@ -2,12 +2,12 @@
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)::BIGINT) AS v
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS v
     FROM embeddings
-    WHERE embedding IS NOT NULL AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-           coalesce(list_sum(list_transform(list_zip(q.v, c.v), p -> p[1] * p[2])), 0)::BIGINT AS score
+           coalesce(list_sum(list_transform(list_zip(q.v, c.v), lambda p: p[1] * p[2])), 0)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
 )
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
@@ -17,11 +17,11 @@ FROM scored QUALIFY rank <= 10
 QUALITY_RULE_COUNTS = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS place,
-           unnest(list_transform(range(1, len(words) - 6), i -> array_to_string(words[i:i + 7], ' '))) AS phrase
+           unnest(list_transform(range(1, len(words) - 6), lambda i: array_to_string(words[i:i + 7], ' '))) AS phrase
     FROM texts
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place + step) AS n
@@ -39,8 +39,8 @@ WITH texts AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body,
            list_reduce(
                list_prepend(4294967295, flatten(list_transform(
-                   string_split(doc_id::VARCHAR, ''), digit -> [ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0]))),
-               (crc, byte) -> xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384)
+                   string_split(doc_id::VARCHAR, ''), lambda digit: [ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0]))),
+               lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384)
            ) AS inverted_crc32
     FROM documents
 ), tokens AS (
