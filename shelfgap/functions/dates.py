@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Weekday numbers count from Monday = 0.
-SATURDAY = 5
+MONDAY, FRIDAY, SATURDAY = 0, 4, 5
 DAYS_IN_52_WEEKS = 364
 _MICROSECONDS_PER_DAY = 86_400_000_000
 

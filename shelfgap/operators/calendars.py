@@ -66,18 +66,19 @@ def calendar_last_year(calendar: DataFrame, first_day: date = FIRST_DAY, first_w
     )
 
 
-def report_weeks(as_of: Column, first_day: date = FIRST_DAY) -> tuple[Column, Column]:
+def report_weeks(as_of: Column, first_day: date = FIRST_DAY, first_weekday: int = SATURDAY) -> tuple[Column, Column]:
     """The starts of the first and last reporting week: the 52 weeks before the one that holds ``as_of``.
 
     A week is reported only if its counterpart a year earlier is itself in :func:`calendar_last_year`.
     """
-    earliest = F.date_add(week_start(F.lit(first_day)), 2 * DAYS_IN_52_WEEKS)
-    return F.greatest(week_start(F.date_sub(as_of, DAYS_IN_52_WEEKS)), earliest), week_start(F.date_sub(as_of, 7))
+    earliest = F.date_add(week_start(F.lit(first_day), first_weekday), 2 * DAYS_IN_52_WEEKS)
+    this_week = week_start(as_of, first_weekday)
+    return F.greatest(F.date_sub(this_week, DAYS_IN_52_WEEKS), earliest), F.date_sub(this_week, 7)
 
 
-def sliding_52_weeks(as_of_dates: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
+def sliding_52_weeks(as_of_dates: DataFrame, first_day: date = FIRST_DAY, first_weekday: int = SATURDAY) -> DataFrame:
     """For each tenant's ``as_of``, its :func:`report_weeks` numbered from the oldest, with their counterparts."""
-    first, last = report_weeks(F.col("as_of"), first_day)
+    first, last = report_weeks(F.col("as_of"), first_day, first_weekday)
     return (
         as_of_dates.where(first <= last)
         .select("tenant", F.posexplode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("index", "week"))

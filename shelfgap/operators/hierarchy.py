@@ -37,6 +37,7 @@ def chain_visit_rollup(chains: DataFrame, ancestors: DataFrame, visits: DataFram
     totals = (
         visits.where(F.col("visit_deleted") == 0)
         .select("chain_id", "visit_id", "outlet_id")
+        .distinct()
         .join(ancestors, "chain_id")
         .groupBy(F.col("ancestor_id").alias("chain_id"))
         .agg(F.count_distinct("visit_id").alias("visits"), F.count_distinct("outlet_id").alias("outlets"))

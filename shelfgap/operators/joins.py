@@ -12,7 +12,9 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how:
     Spark broadcasts a ``lookup`` whose measured size is small enough, and otherwise splits oversized
     partitions. But it skips the split if either side arrives partitioned by the key already, as a
     per-key summary does, or if a later step could reuse the join's partitioning. Joining on a hash
-    of the key as well, and dropping it afterwards, rules out both cases.
+    of the key as well, and dropping it afterwards, rules out both cases. Keys of different types are
+    hashed in the type that holds both.
     """
-    hashed = {"_key_hash": F.xxhash64(*key)}
+    left, right = rows.select(*key), lookup.select(*key)
+    hashed = {"_key_hash": F.xxhash64(*(F.col(c.name).cast(c.dataType) for c in left.union(right).schema))}
     return rows.withColumns(hashed).join(lookup.withColumns(hashed), [*key, *hashed], how).drop(*hashed)

@@ -2,62 +2,52 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import DAYS_IN_52_WEEKS, date_number, day_of_retail_week, week_start
+from shelfgap.functions.dates import DAYS_IN_52_WEEKS, FRIDAY, SATURDAY, date_number, week_start
 from shelfgap.functions.money import TOTAL, ratio
 from shelfgap.operators.calendars import report_weeks
 from shelfgap.operators.hubs import with_numbers
 from shelfgap.vocabulary import SERIES
 
 
-def _series_weeks(sales: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:
-    """Totals and closing stock per series and week. The hubs are joined to weeks, not to days."""
-    closing_stock = F.when(day_of_retail_week("sales_dt") == 6, F.col("on_hand_qty"))
-    weeks = sales.groupBy(*SERIES, week_start("sales_dt").alias("week_start")).agg(
-        F.sum("pos_amt").alias("pos_sales"),
-        F.sum("pos_qty").alias("pos_qty"),
-        F.max(closing_stock).alias("on_hand_qty"),
-    )
-    return with_numbers(weeks, stores, items)
+def _measures(prefix: str, belongs: Column) -> list[Column]:
+    """Sales, units and Friday's stock of the days that belong."""
+    on_friday = belongs & (F.weekday("sales_dt") == FRIDAY)
+    return [
+        F.sum(F.when(belongs, F.col("pos_amt"))).try_cast(TOTAL).alias(f"{prefix}pos_sales"),
+        F.sum(F.when(belongs, F.col("pos_qty"))).try_cast(TOTAL).alias(f"{prefix}pos_qty"),
+        F.max(F.when(on_friday, F.col("on_hand_qty"))).alias(f"{prefix}on_hand_qty"),
+    ]
+
+
+def _report(sales: DataFrame, stores: DataFrame, items: DataFrame, week: Column, measures: list[Column]) -> DataFrame:
+    """One aggregation per series and week. The hubs are one to one, so they are joined to its far fewer rows."""
+    weeks = sales.groupBy(*SERIES, date_number(week).alias("week")).agg(*measures)
+    names = weeks.columns[-len(measures) :]
+    return with_numbers(weeks, stores, items).select("tenant", "week", "store_nbr", "item_nbr", *names)
 
 
-def weekly_sales(sales: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:
+def weekly_sales(sales: DataFrame, stores: DataFrame, items: DataFrame, first_weekday: int = SATURDAY) -> DataFrame:
     """Sales, units and Friday's stock per store, item and week."""
-    return (
-        _series_weeks(sales, stores, items)
-        .groupBy("tenant", date_number("week_start").alias("week"), "store_nbr", "item_nbr")
-        .agg(
-            F.sum("pos_sales").try_cast(TOTAL).alias("pos_sales"),
-            F.sum("pos_qty").try_cast(TOTAL).alias("pos_qty"),
-            F.max("on_hand_qty").alias("on_hand_qty"),
-        )
-    )
+    return _report(sales, stores, items, week_start("sales_dt", first_weekday), _measures("", F.lit(True)))
 
 
-def ty_ly_sales(sales: DataFrame, stores: DataFrame, items: DataFrame, as_of: date) -> DataFrame:
+def ty_ly_sales(
+    sales: DataFrame, stores: DataFrame, items: DataFrame, as_of: date, first_weekday: int = SATURDAY
+) -> DataFrame:
     """:func:`weekly_sales` for the 52 reporting weeks (``ty_``), beside the same weeks a year earlier (``ly_``).
 
     Both years come from one scan: last year's weeks are moved forward and land in the same group.
     """
-    first, last = report_weeks(F.lit(as_of))
-    sales_dt, week = F.col("sales_dt"), F.col("week_start")
+    first, last = report_weeks(F.lit(as_of), first_weekday=first_weekday)
+    sales_dt, week = F.col("sales_dt"), week_start("sales_dt", first_weekday)
     in_this_year = sales_dt.between(first, F.date_add(last, 6))
     in_last_year = sales_dt.between(F.date_sub(first, DAYS_IN_52_WEEKS), F.date_sub(last, DAYS_IN_52_WEEKS - 6))
-    report_week = F.when(week >= first, week).otherwise(F.date_add(week, DAYS_IN_52_WEEKS))
-    measures = []
-    for year, belongs in (("ty", week >= first), ("ly", week < first)):
-        measures += [
-            F.sum(F.when(belongs, F.col("pos_sales"))).try_cast(TOTAL).alias(f"{year}_pos_sales"),
-            F.sum(F.when(belongs, F.col("pos_qty"))).try_cast(TOTAL).alias(f"{year}_pos_qty"),
-            F.max(F.when(belongs, F.col("on_hand_qty"))).alias(f"{year}_on_hand_qty"),
-        ]
-    return (
-        _series_weeks(sales.where(in_this_year | in_last_year), stores, items)
-        .groupBy("tenant", date_number(report_week).alias("week"), "store_nbr", "item_nbr")
-        .agg(*measures)
-    )
+    report_week = F.when(in_this_year, week).otherwise(F.date_add(week, DAYS_IN_52_WEEKS))
+    measures = _measures("ty_", in_this_year) + _measures("ly_", in_last_year)
+    return _report(sales.where(in_this_year | in_last_year), stores, items, report_week, measures)
 
 
 def like_for_like_growth(ty_ly: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, fields
-from decimal import Decimal
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.operators.peer_groups import GroupingRule
@@ -19,18 +18,11 @@ logger = logging.getLogger(__name__)
 # The source under which a stage that concerns the whole tenant keeps its watermark.
 ALL_SOURCES = "all"
 
-# The widest types whose products with a row count or a quantity are still exact.
-_SHARE = "decimal(18,17)"
-_RULE_TYPES = {
-    "p_high": _SHARE,
-    "p_mid": _SHARE,
-    "p_member": _SHARE,
-    "min_days_ratio": _SHARE,
-    "min_qty": "int",
-    "weeks": "int",
-    "multiplier": "decimal(20,10)",
-}
-_LARGEST_SETTING = 10**10 - 1
+# The digits before and after the point up to which products with a row count or a quantity are exact.
+_SHARE = (1, 17)
+_RULE_DIGITS = {"p_high": _SHARE, "p_mid": _SHARE, "p_member": _SHARE, "min_days_ratio": _SHARE, "multiplier": (10, 10)}
+_RULE_TYPES = {name: f"decimal({whole + places},{places})" for name, (whole, places) in _RULE_DIGITS.items()}
+_RULE_TYPES |= {"min_qty": "int", "weeks": "int"}
 
 
 class Stage(StrEnum):
@@ -43,6 +35,7 @@ class Stage(StrEnum):
     LOW_EXPECTED = "low_expected"
     COMPLETION = "completion"
     FORECAST_REQUEST = "forecast_request"
+    OUTSIDE_FORECAST = "outside_forecast"
 
 
 @dataclass(frozen=True)
@@ -70,6 +63,19 @@ def _duties(loess_on: bool, drfe_on: bool, low_expected_allowed: bool) -> frozen
     return frozenset(duties)
 
 
+def _rule(config: Row) -> GroupingRule | None:
+    """The configured rule. One that is invalid, or can't be applied exactly as given, is reported instead."""
+    if not config.valid:
+        logger.warning("tenant %s has invalid grouping parameters and gets no peer groups", config.tenant)
+        return None
+    for name, (most_whole, most_places) in _RULE_DIGITS.items():
+        whole, _, places = config[name].partition(".")
+        if len(whole.lstrip("0")) > most_whole or len(places.rstrip("0")) > most_places:
+            logger.warning("tenant %s gets no peer groups: %s has too many digits", config.tenant, name)
+            return None
+    return GroupingRule(*(field.type(config[field.name]) for field in fields(GroupingRule)))
+
+
 def read_tenants(tenant_configs: DataFrame, names: Collection[str] | None = None) -> list[Tenant]:
     """The tenants of ``names`` (default: all) that can run. Bad configurations are logged, never raised."""
     configs = [row for row in checked_configs(tenant_configs).collect() if names is None or row.tenant in names]
@@ -80,17 +86,14 @@ def read_tenants(tenant_configs: DataFrame, names: Collection[str] | None = None
         if not row.readable:
             logger.warning("the configuration of tenant %s is no JSON object; the tenant is skipped", row.tenant)
             continue
-        if not row.valid:
-            logger.warning("tenant %s has invalid grouping parameters and gets no peer groups", row.tenant)
-        rule = GroupingRule(*(field.type(row[field.name]) for field in fields(GroupingRule))) if row.valid else None
-        tenants.append(Tenant(row.tenant, _duties(row.loess_on, row.drfe_on, row.low_expected_allowed), rule))
+        tenants.append(Tenant(row.tenant, _duties(row.loess_on, row.drfe_on, row.low_expected_allowed), _rule(row)))
     return tenants
 
 
 def rules_of(spark: SparkSession, tenants: Iterable[Tenant]) -> DataFrame:
     """The valid peer-group rules as a table."""
     rows = [
-        (tenant.name, *(f"{Decimal(min(getattr(tenant.rule, name), _LARGEST_SETTING)):f}" for name in _RULE_TYPES))
+        (tenant.name, *(str(getattr(tenant.rule, name)) for name in _RULE_TYPES))
         for tenant in tenants
         if tenant.rule
     ]

@@ -1,12 +1,18 @@
 """Creating a Spark session, and using one without leaving changes behind."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# How many open blocks rely on each session's borrowed setting.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
+
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. Under spark-submit, leave ``master`` unset."""
@@ -21,15 +27,25 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, except those that the session already sets itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply ``settings`` inside the block, except those that the session already sets itself.
+
+    Blocks in different threads may overlap: a setting stays until the last one that needs it has ended.
+    """
+    with _borrowing:
+        borrowed = [name for name in settings if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            if not _borrowers[spark, name]:
+                spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _borrowing:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable], at_once: int = 8) -> list:

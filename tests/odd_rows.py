@@ -78,6 +78,7 @@ def _add_tenants(rows: dict) -> None:
         (TENANTS[2], " - ", config(minimum_pos="2.0"), True, 2, 999),
     ]
     broken = ["[]", "[{}]", "null", "", "{} x", "{'StatusDRFE': 'ON'}", '{"statusdrfe": "ON", "groupParameters": 3}']
+    broken += ['{"StatusDRFE": "ON"}] junk }', "{}, {}"]
     broken += [config(week_number=text) for text in ("0", "-1", "1e1", " 1", "1\n", "٣", "99999999999", None)]
     broken += [config(min_days_ratio=text) for text in ("1.0", "1.01", ".", "", "0..1", "NaN")]
     rows["tenant_configs"] += [(f"bad{n}", None, text, None, None, None) for n, text in enumerate(broken)]

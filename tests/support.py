@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import re
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -79,10 +80,20 @@ def run_sql(sql: str, folder: str | Path, **results: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _kind(column: pa.Field) -> tuple[str, str]:
+    """A column's name and the family of its type. DuckDB sums whole numbers into decimals without places."""
+    whole = pa.types.is_decimal(column.type) and column.type.scale == 0
+    return column.name, "int" if whole else re.match("[a-z]+", str(column.type).removeprefix("large_"))[0]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
-    """Check that ``result`` has the columns and rows of ``sql``, doubles up to rounding noise; return their number."""
+    """Check that ``result`` has the columns, kinds of types and rows of ``sql``; return their number.
+
+    Doubles may differ by rounding noise.
+    """
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names
+    assert [*map(_kind, actual.schema)] == [*map(_kind, expected.schema)]
     inexact = [column.name for column in actual.schema if pa.types.is_floating(column.type)]
     exact = [name for name in actual.column_names if name not in inexact]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))

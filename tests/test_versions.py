@@ -1,6 +1,7 @@
 """Versions of a key, and pending dates."""
 
 from shelfgap.operators import incremental, versions
+from shelfgap.operators.joins import skew_safe_join
 from tests.support import day, frame, load, rows_of
 
 VERSIONS = "id string, load_ts timestamp, value int"
@@ -36,3 +37,8 @@ def test_only_loads_strictly_after_the_tenants_watermark_are_pending(spark):
         ("t", day(6), load(6)),
         ("unmarked", day(1), load(1)),
     ]
+
+
+def test_keys_of_different_types_join_as_they_do_in_a_plain_join(spark):
+    narrow, wide = frame(spark, "id int", [(1,), (2,)]), frame(spark, "id bigint", [(2,), (2**40,)])
+    assert rows_of(skew_safe_join(narrow, wide, ["id"])) == [(2,)]
