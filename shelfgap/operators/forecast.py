@@ -1,16 +1,16 @@
 """The built-in baseline: a recency-weighted trend through the same weekday of recent weeks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgap.functions import regression
 from shelfgap.functions.money import from_hundredths, to_hundredths
 from shelfgap.operators.incremental import days_around
 from shelfgap.operators.joins import skew_safe_join
-from shelfgap.operators.versions import new_rows_only, stack
+from shelfgap.operators.versions import current_rows, new_rows_only, stack
 from shelfgap.vocabulary import KEY, LOESS, SERIES, TENANT_DAY, source_named
 
 HORIZON_DAYS = 7
@@ -68,36 +68,41 @@ def weekday_histories(
     whose newest point it is: normally just the day one week later. One shuffle and one sort serve
     all target dates, and no row is copied once per week that it takes part in.
     """
-    by_weekday = Window.partitionBy(*SERIES).orderBy("position")
-    recent = by_weekday.rangeBetween(-7 * (weeks - 1), 0)
-    whole_series = by_weekday.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    points = (
-        sales.join(pending.select(*TENANT_DAY, F.lit(True).alias("pending")), TENANT_DAY, "left")
-        .select(*KEY, "pending", weekday_position("sales_dt").alias("position"), units_sold().alias("units"))
-        .select(
-            *KEY,
-            F.collect_list("units").over(recent).alias("history"),
-            F.collect_list("sales_dt").over(recent).alias("history_dates"),
-            (F.lead("position").over(by_weekday) - F.col("position")).alias("days_to_next"),
-            F.max("pending").over(whole_series).alias("seen_on_pending_date"),
-        )
-        .where("seen_on_pending_date")
+    whole_series = _by_weekday().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = sales.join(pending.select(*TENANT_DAY, F.lit(True).alias("pending")), TENANT_DAY, "left")
+    seen = F.max("pending").over(whole_series).alias("seen_on_pending_date")
+    points = _with_recent_points(marked, seen, weeks=weeks)
+    target_days = days_around(pending, 1, horizon).withColumnRenamed("sales_dt", "target_dt")
+    return _histories_of(target_days, points.where("seen_on_pending_date"), weeks)
+
+
+def _by_weekday() -> WindowSpec:
+    return Window.partitionBy(*SERIES).orderBy("position")
+
+
+def _with_recent_points(sales: DataFrame, *also: Column, weeks: int) -> DataFrame:
+    recent = _by_weekday().rangeBetween(-7 * (weeks - 1), 0)
+    return sales.withColumns({"position": weekday_position("sales_dt"), "units": units_sold()}).select(
+        *KEY,
+        F.collect_list("units").over(recent).alias("history"),
+        F.collect_list("sales_dt").over(recent).alias("history_dates"),
+        (F.lead("position").over(_by_weekday()) - F.col("position")).alias("days_to_next"),
+        *also,
     )
+
+
+def _histories_of(targets: DataFrame, points: DataFrame, weeks: int) -> DataFrame:
     in_reach = F.filter("history_dates", lambda day: F.datediff("target_dt", day) <= 7 * weeks)
-    target_days = days_around(pending, 1, horizon).withColumnRenamed("sales_dt", "target_dt")
     return (
         targets_of_newest(points, weeks)
-        .join(target_days, ["tenant", "target_dt"], "left_semi")
+        .join(targets, targets.columns, "left_semi")
         .withColumn("n", F.when(F.col("weeks_ahead") == 1, F.size("history")).otherwise(F.size(in_reach)))
         .select(*TARGET, "n", *(F.slice(name, -F.col("n"), "n").alias(name) for name in ("history", "history_dates")))
     )
 
 
-def loess_baseline(
-    sales: DataFrame, pending: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS
-) -> DataFrame:
-    """The baseline of every target with history; null where there are fewer than three points."""
-    return weekday_histories(sales, pending, horizon, weeks).select(
+def _baselines(histories: DataFrame, weeks: int) -> DataFrame:
+    return histories.select(
         *SERIES,
         F.col("target_dt").alias("sales_dt"),
         F.lit(LOESS).alias("source"),
@@ -105,6 +110,32 @@ def loess_baseline(
     )
 
 
+def loess_baseline(
+    sales: DataFrame, pending: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """The baseline of every target with history; null where there are fewer than three points."""
+    return _baselines(weekday_histories(sales, pending, horizon, weeks), weeks)
+
+
+def loess_baseline_of(
+    grid: DataFrame, pos: DataFrame, freeze: Callable[[DataFrame], DataFrame], weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """:func:`loess_baseline` for just the targets of a :func:`forecast_grid`, from versions of sales.
+
+    In a daily run nearly all series lack one day, so only that weekday is shuffled whole. The other
+    weekdays are first narrowed to the few series, mostly new ones, that lack those too. ``freeze`` stores
+    an intermediate result, by whose measured size Spark then plans.
+    """
+    grid = freeze(grid)
+    wanted = grid.select(*SERIES, F.weekday("target_dt").alias("weekday"))
+    targets = dict(wanted.groupBy("weekday").count().collect())
+    common = F.col("weekday").isin([day for day, count in targets.items() if 2 * count > max(targets.values())])
+    days = pos.withColumn("weekday", F.weekday("sales_dt"))
+    narrowed = days.where(~common).join(freeze(wanted.where(~common)), wanted.columns, "left_semi")
+    points = _with_recent_points(current_rows(days.where(common).unionByName(narrowed)), weeks=weeks)
+    return _baselines(_histories_of(grid.select(*TARGET), points, weeks), weeks)
+
+
 def trend_lines(histories: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
     """Slope and intercept, in units, of the line through each of :func:`weekday_histories`."""
     lines = histories.withColumns(

@@ -12,7 +12,7 @@ from shelfgap.vocabulary import KEY, SERIES, SOURCE_KEY, SOURCE_SERIES
 
 
 def shelf_days(
-    pos: DataFrame,
+    pos: DataFrame | None,
     prices: DataFrame | None,
     baselines: Mapping[str, DataFrame],
     booked: DataFrame | None = None,
@@ -23,9 +23,9 @@ def shelf_days(
     ``has_sales``, ``has_price`` and ``has_baseline`` tell a missing row from a null value, and
     ``day`` is the date as a number for range frames. A baseline without ``load_ts`` must have one row
     per key. Stored lost sales, if given as ``booked``, add the columns ``booked`` and ``booked_amt``.
-    Given ``series``, all others are dropped before the shuffle.
+    Given ``series``, all others are dropped before the shuffle. Without sales or prices, their columns are absent.
     """
-    tables = {"has_sales": pos.select(*KEY, "load_ts", "pos_qty", "on_hand_qty")}
+    tables = {} if pos is None else {"has_sales": pos.select(*KEY, "load_ts", "pos_qty", "on_hand_qty")}
     if prices is not None:
         tables["has_price"] = prices
     for source, baseline in baselines.items():
@@ -46,9 +46,7 @@ def shelf_days(
     return align_current(tables, among=None if series is None else series.select(*SERIES)).select(
         *KEY,
         F.unix_date("sales_dt").alias("day"),
-        "has_sales",
-        "pos_qty",
-        "on_hand_qty",
+        *(["has_sales", "pos_qty", "on_hand_qty"] if pos is not None else []),
         *(["has_price", "unit_price"] if prices is not None else []),
         F.inline(F.array(*per_source)),
     )

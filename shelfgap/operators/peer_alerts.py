@@ -2,25 +2,39 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.money import amount, ratio
+from shelfgap.operators.availability import LOOKBACK_DAYS, PHANTOM, SLOW_SALES_DAYS, VOID
 from shelfgap.operators.joins import skew_safe_join
-from shelfgap.operators.peer_groups import DEFAULT_RULE, MEMBER, PEER_GROUP, Rules, with_rule
+from shelfgap.operators.lost_sales import shelf_timeline
+from shelfgap.operators.peer_groups import DEFAULT_RULE, ITEM, MEMBER, MIDDLE, PEER_GROUP, TOP, Rules, with_rule
 from shelfgap.operators.ranking import histogram, percentiles
 from shelfgap.operators.versions import first_per_key
-from shelfgap.vocabulary import KEY, LOW_EXPECTED_MESSAGE, LOW_EXPECTED_TYPE, SERIES, SOURCE_KEY
+from shelfgap.vocabulary import (
+    KEY,
+    LOW_EXPECTED_MESSAGE,
+    LOW_EXPECTED_TYPE,
+    PHANTOM_MESSAGE,
+    SERIES,
+    SOURCE_KEY,
+    VOID_MESSAGE,
+)
 
 GROUP_DAY = [*PEER_GROUP, "sales_dt", "source"]
+_ITEM_DAY = [*ITEM, "sales_dt", "source"]
+# What an alert is compared with if neither tier of its item has enough stores.
+ALL_STORES = "all"
 QUARTILES = {"q1": Decimal("0.25"), "q2": Decimal("0.5"), "q3": Decimal("0.75")}
 
 
 def peer_baselines(days: DataFrame, groups: DataFrame) -> DataFrame:
     """The shelf days of group members that have a baseline and a price row, once per tier."""
+    from_sales = [name for name in ("has_sales", "on_hand_qty") if name in days.columns]
     return (
         days.where(F.col("baseline_qty").isNotNull() & F.col("has_price"))
-        .select(*SOURCE_KEY, "baseline_qty", "unit_price", "has_sales", "on_hand_qty")
+        .select(*SOURCE_KEY, "baseline_qty", "unit_price", *from_sales)
         .join(groups.select(*MEMBER, "store_nbr", "item_nbr"), SERIES)
     )
 
@@ -61,58 +75,94 @@ def low_expected_alerts(outliers: DataFrame) -> DataFrame:
     )
 
 
-def _with_sell_through_terms(days: DataFrame) -> DataFrame:
+def _sell_through_terms() -> list[Column]:
+    """What a shelf day adds to its group: itself, and its units sold (up to its baseline) and expected."""
     comparable = (F.col("baseline_qty") > 0) & F.col("pos_qty").isNotNull()
-    return days.withColumns(
-        {
-            "own_count": F.when(comparable, 1).otherwise(0),
-            "own_sold": F.when(comparable, F.least(F.greatest("pos_qty", F.lit(0)), "baseline_qty")).otherwise(0),
-            "own_expected": F.when(comparable, F.col("baseline_qty")).otherwise(0),
-        }
+    sold = F.least(F.greatest("pos_qty", F.lit(0)), "baseline_qty")
+    terms = {"stores": F.lit(1), "sold": sold, "expected": F.col("baseline_qty")}
+    return [F.when(comparable, term).otherwise(0).alias(name) for name, term in terms.items()]
+
+
+def _alert_days(assessed: DataFrame) -> DataFrame:
+    """Each alert once for every day that it rests on: those of its run, or those with a loss if sales are slow."""
+    message = F.col("availability_message")
+
+    def rests_on(day: Column) -> Column:
+        age = F.datediff("sales_dt", day["sales_dt"])
+        in_run = F.when(message == PHANTOM_MESSAGE, age < PHANTOM.days).when(message == VOID_MESSAGE, age < VOID.days)
+        return in_run.otherwise((age < SLOW_SALES_DAYS) & (day["lost_sales_amt"] > 0))
+
+    day = F.struct("sales_dt", "lost_sales_amt", *_sell_through_terms())
+    recent = assessed.withColumn("recent", F.collect_list(day).over(shelf_timeline().rangeBetween(-LOOKBACK_DAYS, 0)))
+    return recent.where(message.isNotNull()).select(
+        *SERIES,
+        "source",
+        F.col("sales_dt").alias("alert_dt"),
+        message,
+        "availability_amt",
+        F.inline(F.filter("recent", rests_on)),
     )
 
 
 def judge_alerts_by_peers(
-    assessed: DataFrame, member_days: DataFrame, groups: DataFrame, min_peers: int = 2, margin: float = 0.1
+    assessed: DataFrame, days: DataFrame, groups: DataFrame, min_peers: int = 2, margin: float = 0.1
 ) -> DataFrame:
-    """Give every availability alert in ``assessed`` a ``verdict`` from how its peers sold that day.
+    """Give every availability alert in ``assessed`` a ``verdict`` from how its peers sold on the alert's own days.
 
-    ``member_days`` are shelf days that include those of all members of ``groups``.
+    ``days`` are the shelf days of all stores. A member of ``groups`` is compared with the tier in which it
+    spent more days, any other store with the item's tier whose baselines are nearest to its own. Where no
+    tier has ``min_peers`` other stores, all the item's stores serve; without that many, it is 'unjudged'.
 
     Sell-through is the share of the baseline that was sold; a store's units count up to its baseline
-    only, so one bulk purchase can't hide a slump. An alert is 'invalid' if the store's peers, without
-    the store itself, fell short by more than ``margin`` and sold through at most ``margin`` more than
-    it did: the cause is then the weather or a bad forecast rather than this shelf. It is 'unjudged'
-    with fewer than ``min_peers`` peers, else 'valid'. A store in both tiers is judged in the one
-    where it spent more days.
+    only, so one bulk purchase can't hide a slump. An alert is 'invalid' if the peers, without the store
+    itself, fell short by more than ``margin`` and sold through at most ``margin`` more than it did: the
+    cause is then the weather or a bad forecast rather than this shelf. Otherwise it is 'valid'.
     """
-    group_totals = (
-        _with_sell_through_terms(member_days)
-        .join(groups.select(*MEMBER), SERIES)
-        .groupBy(*GROUP_DAY)
-        .agg(*(F.sum(f"own_{name}").alias(f"group_{name}") for name in ("count", "sold", "expected")))
+    terms = ("stores", "sold", "expected")
+    memberships = groups.groupBy(*SERIES).agg(
+        F.collect_set("tier").alias("tiers"), F.min_by("tier", F.struct(-F.col("days_in_tier"), "tier")).alias("home")
     )
-    home_tiers = first_per_key(groups, SERIES, F.desc("days_in_tier"), "tier").select(*MEMBER)
-    peers = F.coalesce(F.col("group_count") - F.col("own_count"), F.lit(0))
-    own = ratio(F.col("own_sold"), F.col("own_expected"))
-    others = ratio(F.col("group_sold") - F.col("own_sold"), F.col("group_expected") - F.col("own_expected"))
-    verdict = (
-        F.when((peers < min_peers) | own.isNull(), "unjudged")
-        .when((others < 1 - margin) & (others <= own + margin), "invalid")
-        .otherwise("valid")
+
+    def counts_in(tier: Column) -> Column:
+        return (tier == ALL_STORES) | F.array_contains("tiers", tier).eqNullSafe(True)
+
+    def totals(tier: Column) -> Column:
+        sums = (F.sum(F.when(counts_in(tier), F.col(name)).otherwise(0)).alias(f"all_{name}") for name in terms)
+        return F.struct(tier.alias("tier"), *sums)
+
+    item_days = (
+        days.select(*SOURCE_KEY, *_sell_through_terms())
+        .join(memberships, SERIES, "left")
+        .groupBy(*_ITEM_DAY)
+        .agg(F.array(*(totals(F.lit(tier)) for tier in (MIDDLE, TOP, ALL_STORES))).alias("totals"))
     )
-    return (
-        _with_sell_through_terms(assessed.where(F.col("availability_message").isNotNull()))
-        .join(home_tiers, SERIES, "left")
-        .transform(skew_safe_join, group_totals, GROUP_DAY, "left")
-        .select(
-            *KEY,
-            F.col("availability_message").alias("alert_message"),
-            F.col("availability_amt").alias("lost_sales_amt"),
-            "tier",
-            peers.alias("peers"),
-            own.alias("sell_through"),
-            others.alias("peer_sell_through"),
-            verdict.alias("verdict"),
+    stores, sold, expected = (
+        F.col(f"all_{name}") - F.when(counts_in(F.col("tier")), F.col(name)).otherwise(0) for name in terms
+    )
+    compared = (
+        skew_safe_join(_alert_days(assessed).join(memberships, SERIES, "left"), item_days, _ITEM_DAY)
+        .select("*", F.inline("totals"))
+        .withColumn("sales_dt", F.col("alert_dt"))
+        .groupBy(*SOURCE_KEY, "availability_message", "availability_amt", "home", "tier")
+        .agg(
+            F.max(stores).alias("peers"),
+            ratio(F.sum("sold"), F.sum("expected")).alias("sell_through"),
+            ratio(F.sum(sold), F.sum(expected)).alias("peer_sell_through"),
+            F.abs(ratio(F.sum(expected), F.sum(stores)) - F.avg("expected")).alias("distance"),
         )
     )
+    too_few, tier = F.col("peers") < min_peers, F.col("tier")
+    own, others = F.coalesce("sell_through", F.lit(0.0)), F.col("peer_sell_through")
+    verdict = F.when(too_few, "unjudged").when((others < 1 - margin) & (others <= own + margin), "invalid")
+    usable = compared.where(~too_few | (tier == ALL_STORES))
+    best = first_per_key(usable, SOURCE_KEY, tier == ALL_STORES, ~tier.eqNullSafe(F.col("home")), "distance", tier)
+    return best.select(
+        *KEY,
+        F.col("availability_message").alias("alert_message"),
+        F.col("availability_amt").alias("lost_sales_amt"),
+        "tier",
+        "peers",
+        "sell_through",
+        "peer_sell_through",
+        verdict.otherwise("valid").alias("verdict"),
+    )

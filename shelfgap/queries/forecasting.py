@@ -30,7 +30,9 @@ def forecast_grid(spark: SparkSession, data_dir: str, watermark: datetime = WATE
     """The series and days that still lack an outside forecast, stored so that later forecasts can't change them."""
     inputs = Inputs(spark, data_dir)
     pending = pending_sales_dates(inputs.load_log, watermark)
-    return snapshot(forecast.forecast_grid(inputs.pos, pending, inputs.forecasts), "forecast-grid")
+    days = distinct_days(pending)
+    stored = inputs.forecasts.where(on_days(widen(days, 1, forecast.HORIZON_DAYS)))
+    return snapshot(forecast.forecast_grid(inputs.pos.where(on_days(days)), pending, stored), "forecast-grid")
 
 
 def same_weekday_history(spark: SparkSession, data_dir: str, watermark: datetime = WATERMARK) -> DataFrame:

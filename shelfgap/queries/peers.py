@@ -29,7 +29,7 @@ def _forecast_groups(inputs: Inputs, as_of: date) -> DataFrame:
 
 def _member_days(inputs: Inputs, as_of: date) -> DataFrame:
     members = snapshot(_forecast_groups(inputs, as_of), "peer-groups")
-    days = shelf_days(inputs.pos, inputs.prices, {EXTERNAL: inputs.forecasts}, series=members)
+    days = shelf_days(None, inputs.prices, {EXTERNAL: inputs.forecasts}, series=members)
     return peer_alerts.peer_baselines(days.join(inputs.load_log, TENANT_DAY, "left_semi"), members)
 
 
@@ -123,8 +123,8 @@ def low_expected_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def invalid_alert_detection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every availability alert with a verdict: probably false if the store's peers sold just as poorly that day."""
+    """Every availability alert with a verdict: probably false if the store's peers sold just as poorly then."""
     inputs = Inputs(spark, data_dir)
     members = snapshot(peer_groups.peer_groups(inputs.pos, "pos_qty", inputs.stores, inputs.items, as_of), "members")
-    member_days = shelf_days(inputs.pos, None, {EXTERNAL: inputs.forecasts}, series=members)
-    return peer_alerts.judge_alerts_by_peers(availability.with_availability(valued_days(inputs)), member_days, members)
+    days = valued_days(inputs)
+    return peer_alerts.judge_alerts_by_peers(availability.with_availability(days), days, members)

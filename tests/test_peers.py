@@ -68,15 +68,19 @@ def test_outliers_lie_at_or_below_the_fence(spark):
 
 
 def test_an_alert_is_invalid_only_if_the_peers_slumped_too(spark):
-    # Day 0 is poor for everyone; on day 3, only store a is.
+    # Day 0 is poor for everyone, which also explains the alerts of day 1. On day 3, only store a is.
     sold = {"a": [4, 10, 10, 4], "b": [4, 10, 10, 10], "c": [5, 10, 10, 300], "no group": [4, 10, 10, 10]}
-    days = availability.with_availability(valued(spark, *(shelf(s, units, baseline=10) for s, units in sold.items())))
+    shelves = [*(shelf(store, units, baseline=10) for store, units in sold.items()), shelf("alone", [0], tenant="u")]
+    days = availability.with_availability(valued(spark, *shelves))
     groups = frame(spark, GROUPS, [("t", store, "item", "top", 1, "1", 40) for store in "abc"])
-    judged = peer_alerts.judge_alerts_by_peers(days, days, groups).where("store_hk IN ('a', 'no group')")
-    assert rows_of(judged, "store_hk", "sales_dt", "peers", "verdict") == [
-        ("a", day(0), 2, "invalid"),
-        ("a", day(1), 2, "valid"),
-        ("a", day(3), 2, "valid"),
-        ("no group", day(0), 0, "unjudged"),
-        ("no group", day(1), 0, "unjudged"),
+    judged = peer_alerts.judge_alerts_by_peers(days, days, groups).where("store_hk NOT IN ('b', 'c')")
+    assert rows_of(judged, "store_hk", "sales_dt", "tier", "peers", "verdict") == [
+        ("a", day(0), "top", 2, "invalid"),
+        ("a", day(1), "top", 2, "invalid"),
+        ("a", day(3), "top", 2, "valid"),
+        ("alone", day(0), "all", 0, "unjudged"),
+        ("no group", day(0), "top", 3, "invalid"),
+        ("no group", day(1), "top", 3, "invalid"),
     ]
+    ungrouped = peer_alerts.judge_alerts_by_peers(days, days, groups.limit(0)).where("store_hk = 'a'")
+    assert rows_of(ungrouped, "tier", "peers", "verdict") == [("all", 3, "invalid")] * 2 + [("all", 3, "valid")]

@@ -15,6 +15,7 @@ from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.queries import availability, field_work, forecasting, inventory, lost_sales, peers, reporting, storage
 from shelfgap.queries.common import WATERMARK, availability_alerts
 from shelfgap.session import default_settings
+from shelfgap.sources import frames
 from shelfgap.sources.inputs import Inputs
 
 
@@ -100,3 +101,32 @@ def test_a_daily_run_reads_only_its_days_and_sorts_them_once(spark, sample_dir,
 def test_date_spans_reach_the_one_scan_of_sales(spark, sample_dir, plan_of, query):
     (scan,) = re.findall(r"pos_daily.parquet]\nPushedFilters: .*", plan_of(query(spark, sample_dir)))
     assert "GreaterThanOrEqual(sales_dt" in scan
+
+
+@pytest.fixture
+def plans_of_query(spark, sample_dir, plan_of, monkeypatch):
+    """The plan of a query's result, after those of the snapshots that its module takes on the way."""
+
+    def explain(module, name: str) -> str:
+        plans = []
+
+        def snapshot(rows, purpose):
+            plans.append(plan_of(rows))
+            return frames.snapshot(rows, purpose)
+
+        monkeypatch.setattr(module, "snapshot", snapshot)
+        result = getattr(module, name)(spark, sample_dir)
+        return "".join([*plans, plan_of(result)])
+
+    return explain
+
+
+@pytest.mark.parametrize(("module", "name"), [(forecasting, "forecast_grid"), (field_work, "intervention_uplift")])
+def test_sales_and_forecasts_are_each_scanned_once_for_the_days_needed(plans_of_query, module, name):
+    scans = re.findall(r"(?:pos_daily|external_forecasts).parquet]\n.*", plans_of_query(module, name))
+    assert len(scans) == 2 and all("GreaterThanOrEqual(sales_dt" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["peer_baselines", "iqr_low_outliers"])
+def test_peer_baselines_need_no_sales(plans_of_query, name):
+    assert "pos_daily" not in plans_of_query(peers, name)
