@@ -37,14 +37,10 @@ def weekly_run_ends(sales: DataFrame, carried: DataFrame) -> DataFrame:
     )
 
 
-def open_outages(run_ends: DataFrame) -> DataFrame:
-    """The series whose latest row of :func:`weekly_run_ends` is in a run."""
-    return (
-        run_ends.groupBy(*SERIES)
-        .agg(
-            F.max("last_dt").alias("last_dt"),
-            F.max_by("zero_days", "last_dt").alias("zero_days"),
-            F.max_by("on_hand_qty", "last_dt").alias("on_hand_qty"),
-        )
-        .where(F.col("zero_days") > 0)
+def latest_runs(run_ends: DataFrame) -> DataFrame:
+    """Each series' latest row of :func:`weekly_run_ends`. It is in an outage if that has ``zero_days``."""
+    return run_ends.groupBy(*SERIES).agg(
+        F.max("last_dt").alias("last_dt"),
+        F.max_by("zero_days", "last_dt").alias("zero_days"),
+        F.max_by("on_hand_qty", "last_dt").alias("on_hand_qty"),
     )

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Sales are restated weeks after their day and no row may be dropped for lateness, so no event-time
-watermark could ever clear a state store. State therefore lives in partitioned tables, of which each
-micro-batch reads and rewrites only the weeks that it touches. Every batch is safe to replay.
+watermark could ever clear a state store. State therefore lives in tables by tenant and week, to which a
+micro-batch only appends. Every batch is safe to replay.
 """

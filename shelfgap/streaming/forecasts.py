@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfgap.sources.inputs import VERSION_COLUMNS, Inputs
-from shelfgap.streaming.state import WEEK, StreamJob, by_week, upsert
+from shelfgap.streaming.state import WEEK, StreamJob, by_week
 from shelfgap.vocabulary import KEY
 
 
@@ -15,10 +15,10 @@ class CurrentForecasts(StreamJob):
     def __init__(self, inputs: Inputs, home: str) -> None:
         super().__init__(inputs, home)
         columns = f"{VERSION_COLUMNS}, baseline_qty decimal(15,2), model_id string"
-        self.forecasts = self.weekly_table("forecasts", columns)
+        self.forecasts = self.log("forecasts", columns, KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.forecasts, by_week(batch), batch_id, KEY)
+        self.forecasts.append(by_week(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read().drop(WEEK)
+        return self.forecasts.current().drop(WEEK)

@@ -1,19 +1,29 @@
 """Jobs that follow the stream of sales rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.dates import on_days, shifted, utc_date
+from shelfgap.functions.dates import from_year_one, on_days, utc_date
 from shelfgap.functions.money import shortfall_value
 from shelfgap.operators.feed_quality import load_delays
 from shelfgap.operators.sales_reports import weekly_item_totals
 from shelfgap.operators.versions import align_current
-from shelfgap.operators.zero_runs import open_outages, weekly_run_ends
-from shelfgap.sources.frames import distinct_days
+from shelfgap.operators.zero_runs import latest_runs, weekly_run_ends
+from shelfgap.sources.folders import work_folder
+from shelfgap.sources.frames import snapshot
 from shelfgap.sources.inputs import VERSION_COLUMNS, Inputs
-from shelfgap.sources.tables import Table
-from shelfgap.streaming.state import WEEK, StreamJob, by_week, journaled, upsert
-from shelfgap.vocabulary import KEY
+from shelfgap.streaming.state import WEEK, StreamJob, by_week
+from shelfgap.vocabulary import KEY, SERIES
+
+
+@contextmanager
+def _stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once and of a measured size, for as long as the block lasts."""
+    with work_folder(rows.sparkSession, "batch") as work:
+        yield snapshot(rows, "rows", work)
 
 
 class LostSales(StreamJob):
@@ -23,52 +33,51 @@ class LostSales(StreamJob):
 
     def __init__(self, inputs: Inputs, home: str) -> None:
         super().__init__(inputs, home)
-        self.amounts = self.weekly_table("lost_sales", f"{VERSION_COLUMNS}, lost_sales_amt decimal(15,2)")
+        self.amounts = self.log("lost_sales", f"{VERSION_COLUMNS}, lost_sales_amt decimal(15,2)", KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        in_batch = on_days(distinct_days(batch))
+        tenants, days = batch.agg(F.collect_set("tenant"), F.collect_set("sales_dt")).first()
+        in_batch = F.col("tenant").isin(tenants) & on_days(days)
         facts = {
             "sold": batch.select(*KEY, "load_ts", "pos_qty", F.col("load_ts").alias("arrived")),
             "priced": self.inputs.prices.where(in_batch),
             "forecast": self.inputs.forecasts.where(in_batch).select(*KEY, "load_ts", "baseline_qty"),
         }
         loss = shortfall_value(F.col("baseline_qty"), F.col("pos_qty"), F.col("unit_price"))
-        amounts = (
-            align_current(facts)
-            .where("sold AND priced AND forecast")
-            .select(*KEY, F.col("arrived").alias("load_ts"), loss.alias("lost_sales_amt"))
-        )
-        upsert(self.amounts, by_week(amounts), batch_id, KEY, distinct_days(by_week(batch), WEEK))
+        with _stored(batch.select(*KEY)) as keys:
+            matched = align_current(facts, among=keys).where("sold AND priced AND forecast")
+            amounts = matched.select(*KEY, F.col("arrived").alias("load_ts"), loss.alias("lost_sales_amt"))
+            self.amounts.append(by_week(amounts), batch_id)
 
     def result(self) -> DataFrame:
-        return self.amounts.read().drop(WEEK)
+        return self.amounts.current().drop(WEEK)
 
 
 class WeeklySales(StreamJob):
-    """Keeps weekly item totals. They are added up anew from current rows, so a restated day counts once."""
+    """Keeps weekly item totals. Those that a batch touches are added up anew, so a restated day counts once."""
 
     follows = "pos_daily"
+    _TOTALS = "tenant string, item_hk string, store_days bigint, pos_sales decimal(25,2), pos_qty decimal(25,2)"
 
     def __init__(self, inputs: Inputs, home: str) -> None:
         super().__init__(inputs, home)
-        self.sales = self.weekly_table("sales", f"{VERSION_COLUMNS}, pos_qty decimal(15,2), pos_amt decimal(15,2)")
-        self.totals = self.weekly_table(
-            "totals", "tenant string, item_hk string, store_days bigint, pos_sales decimal(25,2), pos_qty decimal(25,2)"
-        )
+        self.sales = self.log("sales", f"{VERSION_COLUMNS}, pos_qty decimal(15,2), pos_amt decimal(15,2)", KEY)
+        self.totals = self.log("totals", self._TOTALS, ["tenant", "item_hk"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = upsert(self.sales, by_week(batch), batch_id, KEY)
-        self.totals.overwrite(weekly_item_totals(self.sales.read(weeks)))
+        self.sales.append(by_week(batch), batch_id)
+        with _stored(by_week(batch).select(*self.totals.key).distinct()) as touched:
+            self.totals.append(weekly_item_totals(self.sales.current(touched)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read().select("tenant", "item_hk", WEEK, "store_days", "pos_sales", "pos_qty")
+        return self.totals.current()
 
 
 class OpenOutages(StreamJob):
     """Tracks the series whose latest days are a run without sales.
 
-    The run with which each series ends each week is stored. A batch starts from the week before the
-    oldest one that it touches, so even a run of years is extended without reading those years.
+    The run with which each series ends each week is stored. A batch takes up each of its series from the
+    week before its oldest new row, so even a run of years is extended without reading those years.
     """
 
     follows = "pos_daily"
@@ -76,47 +85,41 @@ class OpenOutages(StreamJob):
 
     def __init__(self, inputs: Inputs, home: str) -> None:
         super().__init__(inputs, home)
-        self.sales = self.weekly_table("sales", f"{VERSION_COLUMNS}, pos_qty decimal(15,2), on_hand_qty decimal(15,2)")
-        self.week_ends = self.weekly_table("week_ends", self._RUN)
-        self.outages = Table(inputs.spark, f"{home}/open_outages", self._RUN, ["tenant"], never_null="store_hk")
+        self.sales = self.log("sales", f"{VERSION_COLUMNS}, pos_qty decimal(15,2), on_hand_qty decimal(15,2)", KEY)
+        self.week_ends = self.log("week_ends", self._RUN, SERIES)
+        self.runs = self.log("latest_runs", self._RUN, SERIES, weekly=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = upsert(self.sales, by_week(batch), batch_id, KEY)
-        if not touched:
-            return
-        first_week = min(touched)
-        weeks = [week for week in self.sales.days() if week >= first_week]
-        untouched = F.expr(f"last_dt < DATE '{first_week.isoformat()}'")
-        carried = self.week_ends.read([shifted(first_week, -7)]).where(untouched)
-        self.week_ends.overwrite(weekly_run_ends(self.sales.read(weeks), carried))
-
-        def still_open() -> DataFrame:
-            earlier = self.outages.read().where(untouched)
-            return open_outages(self.week_ends.read(weeks).drop(WEEK).unionByName(earlier))
-
-        with journaled(self.outages, batch_id, still_open) as outages:
-            self.outages.replace(outages)
+        self.sales.append(by_week(batch), batch_id)
+        first, weeks = F.col("first_week"), F.lit([*map(str, self.sales.table.days())]).cast("array<date>")
+        with _stored(by_week(batch).groupBy(*SERIES).agg(F.min(WEEK).alias("first_week"))) as touched:
+            since = touched.select(*SERIES, F.explode(F.filter(weeks, lambda week: week >= first)).alias(WEEK))
+            before = touched.withColumn(WEEK, from_year_one(F.date_sub(first, 7))).where(F.col(WEEK) < first)
+            carried = self.week_ends.current(before.drop("first_week"))
+            with _stored(weekly_run_ends(self.sales.current(since), carried)) as run_ends:
+                self.week_ends.append(run_ends, batch_id)
+                self.runs.append(latest_runs(run_ends), batch_id)
 
     def result(self) -> DataFrame:
-        return self.outages.read()
+        return self.runs.current().where(F.col("zero_days") > 0)
 
 
 class LoadMonitor(StreamJob):
     """Counts the sales rows that arrive per tenant and day, and how late they are. Copies count once."""
 
     follows = "pos_daily"
+    _LOADS = "tenant string, load_day date, loaded_rows bigint, late_rows bigint, max_delay int, newest_sales_dt date"
 
     def __init__(self, inputs: Inputs, home: str) -> None:
         super().__init__(inputs, home)
-        self.seen = self.weekly_table("seen", VERSION_COLUMNS)
-        self.loads = self.weekly_table(
-            "loads",
-            "tenant string, load_day date, loaded_rows bigint, late_rows bigint, max_delay int, newest_sales_dt date",
-        )
+        self.seen = self.log("seen", f"{VERSION_COLUMNS}, load_day date", [*KEY, "load_ts"])
+        self.loads = self.log("loads", self._LOADS, ["tenant", "load_day"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = upsert(self.seen, by_week(batch, utc_date(F.col("load_ts"))), batch_id, [*KEY, "load_ts"])
-        self.loads.overwrite(by_week(load_delays(self.seen.read(weeks)), "load_day"))
+        arrivals = by_week(batch.withColumn("load_day", utc_date(F.col("load_ts"))), "load_day")
+        self.seen.append(arrivals, batch_id)
+        with _stored(arrivals.select(*self.loads.key).distinct()) as touched:
+            self.loads.append(by_week(load_delays(self.seen.current(touched)), "load_day"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.loads.read().drop(WEEK)
+        return self.loads.current().drop(WEEK)
