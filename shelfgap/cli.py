@@ -11,19 +11,25 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap import queries
+from shelfgap.mart import published
 from shelfgap.mart.catalog import MartCatalog, read_tenant_list, tenant_names
 from shelfgap.mart.tables import Layout, Mart
 from shelfgap.models import demand
-from shelfgap.plans import groups, runs
+from shelfgap.operators import calendars
+from shelfgap.operators.forecast import HORIZON_DAYS
+from shelfgap.plans import groups, repair, runs, upgrade
 from shelfgap.plans.duties import Stage
 from shelfgap.session import build_session
+from shelfgap.sources.exchange import read_typed_csv
 from shelfgap.sources.inputs import Inputs
-from shelfgap.streaming.alerts import AlertsOnArrival
+from shelfgap.streaming.alerts import AlertsOnArrival, DailyOnArrival
 from shelfgap.streaming.forecasts import CurrentForecasts
 from shelfgap.streaming.sales import LoadMonitor, LostSales, OpenOutages, WeeklySales
 from shelfgap.views import register_views
 from shelfgap.vocabulary import EXTERNAL, source_named
 
+logger = logging.getLogger(__name__)
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions in :mod:`shelfgap.queries` that take a session and an input folder, by name."""
@@ -58,7 +64,7 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables"},
     "--mart": {"required": True, "help": "folder of the mart"},
     "--run-ts": {"type": _instant, "help": "run time, ISO 8601, UTC unless it has an offset (default: now)"},
-    "--as-of": {"type": date.fromisoformat, "help": "last sales date to go by (default: the newest logged one)"},
+    "--as-of": {"type": date.fromisoformat, "help": "last sales date to go by (default: the newest logged so far)"},
     "--since": {"type": _instant, "help": "raise no alerts for loads up to this time"},
     "--tenant": {"action": "append", "dest": "tenants", "help": "run only this tenant; may be repeated"},
     "--tenant-list": {"help": "file with one tenant per line (default: the list entries of tenant_configs)"},
@@ -66,8 +72,13 @@ _OPTIONS = {
     "--source": {"type": source_named, "default": EXTERNAL, "help": "forecast source (default: %(default)s)"},
     "--recreate": {"default": "N", "help": "Y drops the catalog entries first; files are always kept"},
     "--every": {"help": "keep running at this interval, such as '10 minutes' (default: stop when caught up)"},
+    "--files-per-batch": {"type": int, "help": "take at most this many new files into one micro-batch"},
+    "--calendar": {"help": "CSV file of the delivered calendar (default: keep the stored one, or Saturday weeks)"},
+    "--only-source": {"type": source_named, "help": "just raise this source's shelf alerts, whatever is configured"},
+    "--last-day": {"type": date.fromisoformat, "help": "forecast up to this day, whatever is pending; needs --tenant"},
+    "--days": {"type": int, "default": HORIZON_DAYS, "help": "days to forecast with --last-day (default: %(default)s)"},
     "--output": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
-    "--past": {"action": "store_true", "help": "give past dates a baseline instead of the coming week"},
+    "--past": {"action": "store_true", "help": "fill in the past days without a baseline instead"},
     "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE", "help": "such as as_of=2025-01-31"},
     "table": {"choices": list(_TABLE_STREAMS)},
     "statement": {"help": "a Spark SQL query"},
@@ -81,17 +92,42 @@ def _mart(inputs: Inputs, args: argparse.Namespace, layout: Layout | None = None
 
 
 def _as_of(inputs: Inputs, args: argparse.Namespace) -> date:
-    return args.as_of or inputs.load_log.agg({"sales_dt": "max"}).first()[0] or date.today()
+    logged = inputs.load_log.where("sales_dt <= current_date()")
+    return args.as_of or logged.agg({"sales_dt": "max"}).first()[0] or date.today()
 
 
 def _tenant_list(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     return read_tenant_list(inputs.spark, args.tenant_list) if args.tenant_list else inputs.tenant_configs
 
 
+def _catalog(inputs: Inputs, args: argparse.Namespace) -> MartCatalog:
+    if inputs.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("this session has no metastore, so its catalog entries end with the process")
+    return MartCatalog(Mart.open(inputs.spark, args.mart, args.layout, default=Layout.TENANT_DAYS))
+
+
 def _create_mart(inputs: Inputs, args: argparse.Namespace) -> None:
-    """Create or refresh the listed tenants' catalog tables and views."""
-    catalog = MartCatalog(_mart(inputs, args, Layout.TENANT_DAYS))
-    catalog.create(tenant_names(_tenant_list(inputs, args)), args.recreate)
+    """Create the listed tenants' catalog tables, and publish their rule, stock and report views."""
+    catalog, tenants = _catalog(inputs, args), tenant_names(_tenant_list(inputs, args))
+    catalog.create(tenants, args.recreate)
+    if args.calendar:
+        delivered = read_typed_csv(inputs.spark, args.calendar, calendars.CALENDAR_COLUMNS, trim=True)
+        published.load_calendar(catalog, delivered)
+    else:
+        published.load_calendar(catalog, calendars.calendar_dim(inputs.pos), replace=False)
+    published.publish_alert_views(catalog, inputs, tenants)
+    published.publish_report_views(catalog, inputs, tenants, args.as_of)
+
+
+def _upgrade(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
+    """Move one or all listed tenants from the single-source mart to the current one, and report on it."""
+    tenants = args.tenants or tenant_names(_tenant_list(inputs, args))
+    return upgrade.upgrade_tenants(_catalog(inputs, args), tenants, inputs.load_log)
+
+
+def _repair(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
+    """Correct the stored lost sales and availability alerts that restatements made stale."""
+    return repair.repair_stale_alerts(inputs, _mart(inputs, args), args.source, args.run_ts)
 
 
 def _backfill(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -117,27 +153,34 @@ def _stages(inputs: Inputs, args: argparse.Namespace) -> None:
 
 def _refresh_groups(inputs: Inputs, args: argparse.Namespace) -> None:
     """Rebuild both peer-group tables."""
-    groups.refresh_peer_groups(inputs, _mart(inputs, args), _as_of(inputs, args), args.run_ts)
+    groups.refresh_peer_groups(inputs, _mart(inputs, args), args.as_of, args.run_ts)
 
 
 def _model_demand(inputs: Inputs, args: argparse.Namespace) -> None:
-    """Train the demand model and store its baselines in place of the outside forecaster's."""
+    """Write the tenants' forecast requests, and answer them with the demand model."""
+    mart = _mart(inputs, args)
     if args.past:
-        demand.nowcast_demand(inputs, _mart(inputs, args), args.run_ts)
+        demand.nowcast_demand(inputs, mart, args.tenants, args.run_ts)
+    elif not args.last_day:
+        runs.run_forecast_cycle(inputs, mart, args.run_ts, args.tenants)
+    elif not args.tenants:
+        raise SystemExit("--last-day needs --tenant")
     else:
-        demand.forecast_demand(inputs, _mart(inputs, args), _as_of(inputs, args), run_ts=args.run_ts)
+        for tenant in args.tenants:
+            runs.forecast_ad_hoc(inputs, mart, tenant, args.last_day, args.days, args.run_ts)
 
 
 def _watch(inputs: Inputs, args: argparse.Namespace) -> None:
-    """Follow the load log and raise alerts as loads arrive."""
-    job = AlertsOnArrival(inputs, _mart(inputs, args), args.source)
-    job.start(args.every).awaitTermination()
+    """Follow the load log and run each tenant's configured daily job as its loads arrive."""
+    mart = _mart(inputs, args)
+    job = AlertsOnArrival(inputs, mart, args.only_source) if args.only_source else DailyOnArrival(inputs, mart)
+    job.start(args.every, args.files_per_batch).awaitTermination()
 
 
 def _follow(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     """Keep a table under the mart's streams folder current as fact files arrive."""
     job = _TABLE_STREAMS[args.table](inputs, f"{args.mart}/streams/{args.table}")
-    job.start(args.every).awaitTermination()
+    job.start(args.every, args.files_per_batch).awaitTermination()
     return job.result()
 
 
@@ -160,15 +203,17 @@ def _query(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "create-mart": (_create_mart, "--mart", "--tenant-list", "--recreate"),
+    "create-mart": (_create_mart, "--mart", "--tenant-list", "--recreate", "--layout", "--calendar", "--as-of"),
+    "upgrade": (_upgrade, "--mart", "--tenant", "--tenant-list", "--layout", "--output"),
     "backfill": (_backfill, "--mart", "--run-ts", "--as-of", "--since", "--tenant", "--layout"),
     "onboard": (_onboard, "--mart", "--run-ts", "--as-of", "--tenant-list", "--layout", "--output"),
     "daily": (_daily, "--mart", "--run-ts", "--tenant"),
     "stages": (_stages, "--mart", "--run-ts", "--source", "stages"),
+    "repair": (_repair, "--mart", "--run-ts", "--source", "--output"),
     "refresh-groups": (_refresh_groups, "--mart", "--run-ts", "--as-of"),
-    "model-demand": (_model_demand, "--mart", "--run-ts", "--as-of", "--past"),
-    "watch": (_watch, "--mart", "--source", "--every"),
-    "follow": (_follow, "--mart", "--every", "--output", "table"),
+    "model-demand": (_model_demand, "--mart", "--run-ts", "--tenant", "--last-day", "--days", "--past"),
+    "watch": (_watch, "--mart", "--only-source", "--every", "--files-per-batch"),
+    "follow": (_follow, "--mart", "--every", "--files-per-batch", "--output", "table"),
     "sql": (_sql, "--mart", "--as-of", "--output", "statement"),
     "query": (_query, "name", "--set", "--output"),
 }

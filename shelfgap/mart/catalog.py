@@ -1,26 +1,33 @@
-"""Publishing the mart to SQL users: a namespace per tenant, with tables and newest-version views."""
+"""Publishing the mart to SQL users: a namespace per tenant, with tables and newest-version views.
+
+A mart remembers that it has been catalogued, and from then on every job announces what it stores.
+"""
 
 import hashlib
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.mart.tables import RESULT_TABLES, WATERMARKS, Layout, Mart, TableSpec
+from shelfgap.mart import tables
+from shelfgap.mart.statistics import analyze_columns
+from shelfgap.mart.tables import RESULT_TABLES, Mart, TableSpec
 from shelfgap.operators.tenants import listed_tenants
 from shelfgap.operators.versions import stack
-from shelfgap.session import default_settings, side_by_side
+from shelfgap.session import side_by_side
 from shelfgap.sources import folders
 from shelfgap.sources.exchange import read_typed_csv
 from shelfgap.sources.frames import literal_rows
-from shelfgap.sources.tables import partitioned_io
+from shelfgap.sources.inputs import SCHEMAS, Inputs
+from shelfgap.sources.tables import SALES_MONTH, Table, partition_folder, partitioned_io
 
-# The characters that Spark writes as %XX in a partition folder's name, and its name for an empty value.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+CATALOGUED = (*RESULT_TABLES, tables.WATERMARKS, tables.BATCH_DATES)
+# The tables that others are joined to by store and item, and for whose keys the optimizer gets statistics.
+_ANALYZED = (tables.LOESS_BASELINE, tables.EXTERNAL_BASELINE, tables.LOST_SALES)
 
 
 def read_tenant_list(spark: SparkSession, path: str) -> DataFrame:
@@ -36,22 +43,33 @@ def tenant_names(tenant_list: DataFrame) -> list[str]:
     return names
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def quoted(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create the catalog namespace ``name`` unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted(location)}")
 
 
 @dataclass(frozen=True)
 class MartCatalog:
-    """The catalog entries of a mart. Tables are external: dropping one keeps its files."""
+    """The catalog entries of a mart. Tables are external: dropping one keeps its files.
+
+    What tenants share lies in the namespace ``prefix`` itself. That includes any table whose files they
+    share, of which each tenant's namespace then has a view under the same name.
+    """
 
     mart: Mart
     prefix: str = "alerts"
 
+    @classmethod
+    def all_of(cls, mart: Mart) -> list["MartCatalog"]:
+        """The catalogs that were created for ``mart`` and that this session can see."""
+        prefixes = [marker.rpartition("=")[2] for marker in folders.matching(mart.spark, f"{mart.root}/_catalog=*")]
+        return [cls(mart, prefix) for prefix in prefixes if mart.spark.catalog.databaseExists(prefix)]
+
     def namespace(self, tenant: str) -> str:
         """The tenant's namespace. Characters that a catalog rejects are replaced, and a digest keeps it unique."""
         plain = re.sub("[^a-z0-9_]", "_", tenant)
@@ -67,12 +85,32 @@ class MartCatalog:
             raise ValueError("the tenant list is empty")
         if recreate.upper() not in ("Y", "N"):
             raise ValueError(f"recreate must be Y or N, not {recreate!r}")
-        if self.mart.layout is not Layout.TENANT_DAYS:
-            raise ValueError(f"a namespace per tenant needs the layout '{Layout.TENANT_DAYS}'")
+        spark, drop = self.mart.spark, recreate.upper() == "Y"
+        create_namespace(spark, self.prefix, f"{self.mart.root}/_namespaces/{self.prefix}")
+        folders.make_folder(spark, f"{self.mart.root}/_catalog={self.prefix}")
+        for spec in filter(self._is_shared, CATALOGUED):
+            self._create_table(*self._storage(tenants[0], spec), drop)
+        side_by_side(spark, [partial(self._create_tenant, name, drop) for name in tenants])
+
+    def register_inputs(self, inputs: Inputs, names: Sequence[str]) -> None:
+        """Enter the named input tables in the shared namespace, for views to read."""
+        for name in names:
+            definition = f"({SCHEMAS[name]}) USING parquet LOCATION {quoted(inputs.path(name))}"
+            self.mart.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.prefix}.{name} {definition}")
+
+    def announce(self, spec: TableSpec, tenants: Collection[str], days: Collection[date] | None) -> None:
+        """Make what ``tenants`` have stored on ``days`` visible by name, and renew the statistics of keys."""
         spark = self.mart.spark
-        # Gathering file statistics would start a task per partition, and nothing reads them.
-        with default_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
-            side_by_side(spark, [partial(self._create_tenant, name, recreate.upper() == "Y") for name in tenants])
+
+        def update(name: str, table: Table) -> None:
+            if spark.catalog.tableExists(name):
+                self._add_partitions(name, table, days)
+                spark.catalog.refreshTable(name)
+                if spec in _ANALYZED:
+                    analyze_columns(spark, name, ["store_hk", "item_hk"])
+
+        with partitioned_io(spark):
+            side_by_side(spark, [partial(update, *one) for one in dict(self._storage(t, spec) for t in tenants).items()])
 
     def inventory(self, tenants: Sequence[str]) -> DataFrame:
         """Each tenant's result tables with their layout, and the rows found through the table and its view."""
@@ -84,53 +122,92 @@ class MartCatalog:
         columns = "tenant string, table_name string, layout string, stored_rows bigint, current_rows bigint"
         return literal_rows(spark, described, columns)
 
-    def _location(self, tenant: str, spec: TableSpec) -> str:
-        folder = _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", tenant) or _EMPTY_VALUE_FOLDER
-        return f"{self.mart.table(spec).path}/tenant={folder}"
-
-    def _create_tenant(self, tenant: str, recreate: bool) -> None:
-        spark, namespace = self.mart.spark, self.namespace(tenant)
-        create_namespace(spark, namespace, f"{self.mart.root}/_namespaces/{namespace}")
-        if recreate:
-            for spec in RESULT_TABLES:
-                spark.sql(f"DROP VIEW IF EXISTS {namespace}.{spec.name}_current")
-            for spec in (*RESULT_TABLES, WATERMARKS):
-                spark.sql(f"DROP TABLE IF EXISTS {namespace}.{spec.name}")
-        for spec in (*RESULT_TABLES, WATERMARKS):
-            self._create_table(f"{namespace}.{spec.name}", spec, self._location(tenant, spec))
-        for spec in RESULT_TABLES:
-            self._create_view(f"{namespace}.{spec.name}", spec)
+    def _is_shared(self, spec: TableSpec) -> bool:
+        return "tenant" not in self.mart.table(spec).layout
 
     def _columns(self, spec: TableSpec) -> dict[str, str]:
         """Names and types of a tenant's table, in which the tenant goes without saying."""
         return {c.name: c.dataType.simpleString() for c in self.mart.table(spec).schema if c.name != "tenant"}
 
-    def _create_table(self, table: str, spec: TableSpec, location: str) -> None:
-        spark = self.mart.spark
+    def _storage(self, tenant: str, spec: TableSpec) -> tuple[str, Table]:
+        """The name and the files of the catalog table that holds the tenant's rows."""
+        table = self.mart.table(spec)
+        if self._is_shared(spec):
+            return f"{self.prefix}.{spec.name}", table
+        path = f"{table.path}/{partition_folder({'tenant': tenant})}"
         columns = ", ".join(f"{name} {kind}" for name, kind in self._columns(spec).items())
-        options = ", ".join(f"{name} {_quoted(value)}" for name, value in {**spec.options, "path": location}.items())
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {spec.format} "
-            f"OPTIONS ({options}) PARTITIONED BY ({', '.join(spec.layout)})"
+        own = replace(table, path=path, columns=columns, layout=table.layout[1:])
+        return f"{self.namespace(tenant)}.{spec.name}", own
+
+    def _create_tenant(self, tenant: str, recreate: bool) -> None:
+        spark, namespace = self.mart.spark, self.namespace(tenant)
+        create_namespace(spark, namespace, f"{self.mart.root}/_namespaces/{namespace}")
+        for spec in CATALOGUED:
+            name = f"{namespace}.{spec.name}"
+            if recreate:
+                self._drop(f"{name}_current")
+                self._drop(name)
+            if self._is_shared(spec):
+                own_rows = f"FROM {self.prefix}.{spec.name} WHERE tenant = {quoted(tenant)}"
+                spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(self._columns(spec))} {own_rows}")
+            else:
+                self._create_table(*self._storage(tenant, spec))
+            if spec in RESULT_TABLES:
+                self._create_view(name, spec)
+
+    def _drop(self, name: str) -> None:
+        spark, (namespace, entry) = self.mart.spark, name.split(".")
+        kind = "VIEW" if spark.sql(f"SHOW VIEWS IN {namespace} LIKE '{entry}'").where("NOT isTemporary").head() else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {name}")
+
+    def _create_table(self, name: str, table: Table, recreate: bool = False) -> None:
+        if recreate:
+            self._drop(name)
+        columns = table.columns + f", {SALES_MONTH} date" * (SALES_MONTH in table.layout)
+        options = ", ".join(f"{key} {quoted(value)}" for key, value in {**table.options, "path": table.path}.items())
+        self.mart.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {table.format} "
+            f"OPTIONS ({options}) PARTITIONED BY ({', '.join(table.layout)})"
         )
-        if folders.exists(spark, location):
-            spark.catalog.recoverPartitions(table)
+        self._add_partitions(name, table, None)
+
+    def _add_partitions(self, name: str, table: Table, days: Collection[date] | None) -> None:
+        """Below the tenant, folders are named by dates and plain labels, which need no unescaping."""
+        levels = (folder.split("/")[-len(table.layout) :] for folder in table.partition_folders(days))
+        specs = [", ".join("{}='{}'".format(*level.split("=")) for level in partition) for partition in levels]
+        if specs:
+            self.mart.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(f'PARTITION ({s})' for s in specs)}")
 
     def _create_view(self, table: str, spec: TableSpec) -> None:
         key = ", ".join(name for name in spec.key if name != "tenant")
         order = ", ".join(f"{name} DESC" for name in ("load_ts", spec.larger_wins) if name)
-        real_rows = f"WHERE {spec.never_null} IS NOT NULL" if spec.never_null else ""
         self.mart.spark.sql(
             f"CREATE VIEW IF NOT EXISTS {table}_current AS SELECT {', '.join(self._columns(spec))} FROM "
-            f"(SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place FROM {table} {real_rows}) "
+            f"(SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place FROM {table}) "
             "WHERE place = 1"
         )
 
     def _describe(self, tenant: str, spec: TableSpec) -> tuple[str, str, str, int, int]:
         spark, table = self.mart.spark, f"{self.namespace(tenant)}.{spec.name}"
         counts = (0, 0)
-        if folders.exists(spark, self._location(tenant, spec)):
+        if folders.exists(spark, self._storage(tenant, spec)[1].path):
             stored = spark.table(table).select(F.lit(1).alias("stored"))
             current = spark.table(f"{table}_current").select(F.lit(1).alias("current"))
             counts = stack([stored, current]).agg(F.count("stored"), F.count("current")).first()
         return (tenant, spec.name, ",".join(spec.layout), *counts)
+
+
+def announce(
+    mart: Mart, spec: TableSpec, tenants: Collection[str] | None = None, days: Collection[date] | None = None
+) -> None:
+    """Tell the mart's catalogs, if it has any, that ``tenants`` (default: all) have stored rows on ``days``."""
+    for catalog in MartCatalog.all_of(mart):
+        catalog.announce(spec, mart.table(spec).tenants() if tenants is None else tenants, days)
+
+
+def refresh_inputs(mart: Mart) -> None:
+    """Let the published views see the input files that have arrived since they were last read."""
+    for catalog in MartCatalog.all_of(mart):
+        for name in SCHEMAS:
+            if mart.spark.catalog.tableExists(f"{catalog.prefix}.{name}"):
+                mart.spark.catalog.refreshTable(f"{catalog.prefix}.{name}")

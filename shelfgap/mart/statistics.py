@@ -25,6 +25,11 @@ def register_fact_tables(inputs: Inputs, namespace: str) -> dict[str, str]:
     return names
 
 
+def analyze_columns(spark: SparkSession, table: str, columns: Sequence[str]) -> None:
+    """Renew the catalog's row count of ``table`` and its statistics of ``columns``."""
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(columns)}")
+
+
 def collect_table_stats(spark: SparkSession, tables: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
     """Analyze the text ``columns`` of each labelled catalog table, and report what the catalog then holds.
 
@@ -39,7 +44,7 @@ def _analyze(spark: SparkSession, label: str, table: str, columns: Sequence[str]
         return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {subject}").collect()}
 
     spark.catalog.refreshTable(table)
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(columns)}")
+    analyze_columns(spark, table, columns)
     # The catalog words this as "<size> bytes, <count> rows".
     total_rows = int(describe(table)["Statistics"].split()[2])
     report = []

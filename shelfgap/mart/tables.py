@@ -32,7 +32,6 @@ class TableSpec:
     """The column that decides between rows of the same key and run."""
     replaced: bool = False
     """Whether partitions are overwritten. Tenants then never share files, so that none rewrites another's."""
-    never_null: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -50,7 +49,7 @@ _BY_DATE_AND_SOURCE = ["sales_dt", "source"]
 
 def _group_table(name: str) -> TableSpec:
     layout = ["source", "tier"]
-    return TableSpec(name, _GROUP, layout, [*SERIES, *layout], replaced=True, never_null="store_hk")
+    return TableSpec(name, _GROUP, layout, [*SERIES, *layout], replaced=True)
 
 
 LOESS_BASELINE = TableSpec("loess_baseline", f"{_RESULT}, baseline_qty decimal(15,2)", _BY_DATE, KEY)
@@ -74,20 +73,34 @@ LOW_EXPECTED_ALERTS = TableSpec(
     versioned=True,
     larger_wins="lost_sales_amt",
     replaced=True,
-    never_null="store_hk",
 )
 INTERVENTION_EFFECTS = TableSpec(
     "intervention_effects",
     f"{_RESULT}, intervention_id bigint, visit_id bigint, store_nbr bigint, item_nbr string, intervention string, "
     "intervention_group string, diff_day int, pos_qty decimal(15,2), baseline_qty decimal(15,2), "
-    "expected_qty decimal(15,2), effect_qty decimal(15,2), effect_amt decimal(15,2)",
+    "expected_qty decimal(15,2), effect_qty decimal(15,2), effect_amt decimal(15,2), treated boolean",
     _BY_DATE_AND_SOURCE,
     [*SOURCE_KEY, "intervention_id"],
     versioned=True,
 )
 LOW_EXPECTED_GROUPS = _group_table("low_expected_groups")
 INVALID_ALERT_GROUPS = _group_table("invalid_alert_groups")
+ALERT_CORRECTIONS = TableSpec(
+    "alert_corrections",
+    f"{_RESULT}, change string, old_alert_message string, new_alert_message string, old_on_hand_qty decimal(15,2), "
+    "new_on_hand_qty decimal(15,2), old_lost_sales_amt decimal(15,2), new_lost_sales_amt decimal(15,2)",
+    ["source"],
+    SOURCE_KEY,
+    versioned=True,
+)
 
+BATCH_DATES = TableSpec(
+    "batch_dates",
+    "tenant string, stage string, source string, sales_dt date",
+    ["stage", "source"],
+    ["tenant", "stage", "source", "sales_dt"],
+    replaced=True,
+)
 WATERMARKS = TableSpec(
     "watermarks",
     "watermark timestamp, create_ts timestamp, tenant string, stage string, source string",
@@ -149,10 +162,12 @@ class Mart:
     layout: Layout
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, layout: Layout | None = None) -> "Mart":
-        """The mart at ``root``. A new one gets ``layout`` (default: shared) and keeps it from then on."""
+    def open(
+        cls, spark: SparkSession, root: str, layout: Layout | None = None, default: Layout = Layout.SHARED
+    ) -> "Mart":
+        """The mart at ``root``. A new one gets ``layout``, or else ``default``, and keeps it from then on."""
         markers = folders.matching(spark, f"{root}/_layout=*")
-        stored = Layout(markers[0].rpartition("=")[2]) if markers else layout or Layout.SHARED
+        stored = Layout(markers[0].rpartition("=")[2]) if markers else layout or default
         if layout not in (None, stored):
             raise ValueError(f"the mart at {root} already has the layout '{stored}'")
         if not markers:
@@ -162,7 +177,7 @@ class Mart:
     def table(self, spec: TableSpec) -> Table:
         """The stored table that ``spec`` defines."""
         path = f"{self.root}/{spec.name}"
-        return Table(self.spark, path, spec.columns, self._levels(spec), spec.never_null, spec.format, spec.options)
+        return Table(self.spark, path, spec.columns, self._levels(spec), spec.format, spec.options)
 
     def current(self, spec: TableSpec, days: Collection[date] | None = None) -> DataFrame:
         """The newest stored version of each key, without its run time."""
@@ -180,6 +195,6 @@ class Mart:
             return ["tenant", *spec.layout]
         # Dates inside a source take half as many folders as sources inside each date.
         *outer, innermost = sorted(["tenant", *spec.layout], key=lambda level: level == "sales_dt")
-        if spec.replaced:
+        if spec.replaced or innermost != "sales_dt":
             return [*outer, innermost]
         return [*outer, SALES_MONTH] if self.layout is Layout.TENANT_MONTHS else [*outer[1:], innermost]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import from_day, on_days, shifted, widen
+from shelfgap.mart.catalog import announce
 from shelfgap.mart.tables import WATERMARKS, Mart
 from shelfgap.operators.incremental import loads_after
 from shelfgap.sources.frames import literal_rows
@@ -114,3 +115,4 @@ def advance(mart: Mart, batch: Batch, run_ts: datetime) -> None:
     Each watermark is a one-line file of its own, so those of other tenants and stages aren't rewritten.
     """
     mart.table(WATERMARKS).overwrite(batch.marks.withColumn("create_ts", F.lit(run_ts)))
+    announce(mart, WATERMARKS, batch.tenants)

@@ -4,90 +4,122 @@ One model serves all series: it learns how to blend a series' own sales levels,
 cut lifts them. Its baselines go to the mart's external baseline table.
 """
 
+import uuid
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.windows import Span
-from shelfgap.mart.tables import EXTERNAL_BASELINE, Mart
+from shelfgap.mart.catalog import announce
+from shelfgap.mart.tables import EXTERNAL_BASELINE, FORECAST_REQUESTS, Mart
 from shelfgap.models.features import LONG_SPAN_DAYS, with_levels, with_units
 from shelfgap.models.units_regression import fit_units, predict_units
 from shelfgap.operators.forecast import HORIZON_DAYS
-from shelfgap.operators.versions import align_current
+from shelfgap.operators.versions import align_current, new_rows_only, stack
 from shelfgap.sources.folders import work_folder
-from shelfgap.sources.frames import snapshot
+from shelfgap.sources.frames import literal_rows, snapshot
 from shelfgap.sources.inputs import Inputs
 from shelfgap.vocabulary import EXTERNAL, KEY, SERIES
 
 FEATURES = ["level", "usual", "usual_on_weekday", "usual_lately", "promotion", "deep_promotion"]
 # A series is forecast if it had a sales row this recently.
 ACTIVE_DAYS = 28
-# From this many units a day, a day without sales is far likelier an empty shelf than a lack of demand.
-OUTAGE_LEVEL = 4
+# Around this many units a day, a day without sales becomes likelier an empty shelf than a lack of demand.
+_OUTAGE_SCALE = 4
+# Ends the model id of a row that holds the series' level, because the prediction was too large to store.
+FALLBACK_SUFFIX = "-level"
 
 
-def demand_features(pos: DataFrame, prices: DataFrame) -> DataFrame:
-    """The ``units`` and :data:`FEATURES` of every key in ``pos``."""
-    days = with_units(align_current({"has_sales": pos, "has_price": prices}).where("has_sales"))
-    price = F.when(F.col("unit_price") > 0, F.col("unit_price").cast("double"))
-    priced = days.withColumns({"price": price, "priced": price.isNotNull().cast("int")})
-    past_prices = {f"past_{name}": Span(name, -LONG_SPAN_DAYS, -1) for name in ("price", "priced")}
-    discount = F.expr("greatest(coalesce(1 - try_divide(price * past_priced, past_price), 0), -0.5)")
+def demand_features(pos: DataFrame, prices: DataFrame | None) -> DataFrame:
+    """The ``units`` and :data:`FEATURES` of every key in ``pos``, and the chance that it was ``on_full_shelf``."""
+    tables = {"has_sales": pos} if prices is None else {"has_sales": pos, "has_price": prices}
+    days = with_units(align_current(tables).where("has_sales"))
+    price = F.log(F.lit(None) if prices is None else F.col("unit_price"))
+    priced = days.withColumns({"log_price": price, "priced": price.isNotNull().cast("int")})
+    past_prices = {f"past_{name}": Span(name, -LONG_SPAN_DAYS, -1) for name in ("log_price", "priced")}
+    discount = F.expr("tanh(coalesce(try_divide(past_log_price, past_priced) - log_price, 0))")
 
-    # Slow sellers have days without sales even on a full shelf; fast sellers only in an outage.
-    selling_share = F.coalesce(F.try_divide("level", "selling_level"), F.lit(0.0))
-    share = F.when(F.col("selling_level") >= OUTAGE_LEVEL, 1.0).otherwise(selling_share)
+    # Slow sellers have days without sales even on a full shelf; the faster one sells, the more they are outages.
+    by_chance = 1 / (1 + (F.col("selling_level") / _OUTAGE_SCALE) ** 6)
+    share = 1 - by_chance * (1 - F.col("selling_share"))
     on_weekday = share * F.col("weekday_level")
     return with_levels(priced, **past_prices).select(
         *KEY,
+        "wanted",
         "units",
+        F.coalesce(F.when(F.col("units") == 0, by_chance), F.lit(1.0)).alias("on_full_shelf"),
         "level",
-        "selling_level",
         (share * F.col("selling_level")).alias("usual"),
         on_weekday.alias("usual_on_weekday"),
         (share * F.col("recent_level")).alias("usual_lately"),
         (on_weekday * discount).alias("promotion"),
-        (on_weekday * discount**2).alias("deep_promotion"),
+        (on_weekday * discount * F.abs(discount)).alias("deep_promotion"),
     )
 
 
+def _with_targets(pos: DataFrame) -> DataFrame:
+    """The sales before their ``first_day``, and ``wanted`` rows from then to ``last_day`` for each active series."""
+    known = pos.where(F.col("sales_dt") < F.col("first_day"))
+    targets = (
+        known.where(F.col("sales_dt") >= F.date_sub("first_day", ACTIVE_DAYS))
+        .groupBy(*SERIES, "first_day", "last_day")
+        .agg(F.max("load_ts").alias("load_ts"), F.lit(True).alias("wanted"))
+        .withColumn("sales_dt", F.explode(F.sequence("first_day", "last_day")))
+    )
+    return stack([known, targets]).drop("first_day", "last_day")
+
+
 def forecast_demand(
     inputs: Inputs, mart: Mart, last_sales_dt: date, days: int = HORIZON_DAYS, run_ts: datetime | None = None
 ) -> DataFrame:
     """Train on sales up to ``last_sales_dt``; store and return each active series' baselines for the next ``days``."""
-    known = inputs.pos.where(F.col("sales_dt") <= last_sales_dt)
-    horizon = [last_sales_dt + timedelta(ahead) for ahead in range(1, days + 1)]
-    targets = (
-        known.where(F.col("sales_dt") > last_sales_dt - timedelta(ACTIVE_DAYS))
-        .groupBy(*SERIES)
-        .agg(F.max("load_ts").alias("load_ts"))
-        .withColumn("sales_dt", F.explode(F.lit(horizon)))
-    )
-    features = demand_features(known.unionByName(targets, allowMissingColumns=True), inputs.prices)
-    return _train_and_store(mart, features, F.col("sales_dt") > last_sales_dt, run_ts, horizon)
+    span = {"first_day": F.lit(last_sales_dt + timedelta(1)), "last_day": F.lit(last_sales_dt + timedelta(days))}
+    return _train_and_store(mart, demand_features(_with_targets(inputs.pos.withColumns(span)), inputs.prices), run_ts)
+
+
+def answer_requests(inputs: Inputs, mart: Mart, tenants: Collection[str], run_ts: datetime | None = None) -> None:
+    """Store baselines for exactly the days that the stored requests of ``tenants`` ask for, from their sales alone."""
+    last_day, days = F.try_to_date("last_day", "yyyyMMdd"), F.col("num_days").try_cast("int")
+    requests = mart.current(FORECAST_REQUESTS).where(F.col("tenant").isin(list(tenants)) & (days > 0))
+    if spans := requests.select("tenant", F.date_sub(last_day, days - 1), last_day).dropna().collect():
+        own_sales = inputs.pos.where(F.col("tenant").isin([span.tenant for span in spans]))
+        dated = own_sales.join(literal_rows(mart.spark, spans, "tenant string, first_day date, last_day date"), "tenant")
+        _train_and_store(mart, demand_features(_with_targets(dated), None), run_ts)
 
 
-def nowcast_demand(inputs: Inputs, mart: Mart, run_ts: datetime | None = None) -> DataFrame:
-    """Train on all sales; store and return a baseline for every past day that has earlier sales to go by."""
-    return _train_and_store(mart, demand_features(inputs.pos, inputs.prices), F.col("level").isNotNull(), run_ts)
+def nowcast_demand(
+    inputs: Inputs, mart: Mart, tenants: Collection[str] | None = None, run_ts: datetime | None = None
+) -> DataFrame:
+    """Store and return a baseline for the past days of ``tenants`` (default: all) that have none yet.
+
+    A delivered or stored forecast is never replaced. A series' first day has nothing to go by and stays without.
+    """
+    own = F.lit(True) if tenants is None else F.col("tenant").isin(list(tenants))
+    covered = inputs.forecasts.unionByName(mart.table(EXTERNAL_BASELINE).read()).where(own)
+    features = demand_features(inputs.pos.where(own).withColumn("wanted", F.lit(True)), inputs.prices.where(own))
+    return _train_and_store(mart, features.withColumn("wanted", F.col("level").isNotNull()), run_ts, covered)
 
 
 def _train_and_store(
-    mart: Mart, features: DataFrame, wanted: Column, run_ts: datetime | None, days: list[date] | None = None
+    mart: Mart, features: DataFrame, run_ts: datetime | None, covered: DataFrame | None = None
 ) -> DataFrame:
-    """Store a model trained on ``features``, and append what its stored copy predicts for the ``wanted`` rows."""
+    """Store a model of all ``features``, and append what its stored copy predicts for those wanted and not covered."""
     run_ts = run_ts or datetime.now(UTC)
-    model_id = f"demand-{run_ts:%Y%m%dT%H%M%S%f}"
+    model_id = f"demand-{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     model_path = f"{mart.root}/models/{model_id}"
     table = mart.table(EXTERNAL_BASELINE)
     with work_folder(mart.spark, "demand") as work:
         features = snapshot(features, "features", work)
-        shelf_was_stocked = (F.col("units") > 0) | ~(F.col("selling_level") >= OUTAGE_LEVEL).eqNullSafe(True)
-        fit_units(features.where(shelf_was_stocked), FEATURES).save(model_path)
-        stored_model = LinearRegressionModel.load(model_path)
-        baselines = predict_units(stored_model, features.where(wanted), FEATURES, "baseline_qty")
-        stamps = {"load_ts": F.lit(run_ts), "record_source": F.lit(EXTERNAL), "model_id": F.lit(model_id)}
+        fit_units(features, FEATURES, credence=F.col("on_full_shelf")).save(model_path)
+        wanted = features.where("wanted")
+        tenants, days = wanted.agg(F.collect_set("tenant"), F.collect_set("sales_dt")).first()
+        wanted = wanted if covered is None else new_rows_only(wanted, covered)
+        baselines = predict_units(LinearRegressionModel.load(model_path), wanted, FEATURES, "baseline_qty")
+        made_by = F.when(F.col("fell_back"), model_id + FALLBACK_SUFFIX).otherwise(model_id)
+        stamps = {"load_ts": F.lit(run_ts), "record_source": F.lit(EXTERNAL), "model_id": made_by}
         table.append(baselines.withColumns(stamps))
-    return table.read(days).where(F.col("model_id") == model_id).select(*KEY, "baseline_qty")
+    announce(mart, EXTERNAL_BASELINE, tenants, days)
+    return table.read(days).where(F.col("model_id").startswith(model_id)).select(*KEY, "baseline_qty")

@@ -9,8 +9,6 @@ from shelfgap.vocabulary import SERIES
 
 LONG_SPAN_DAYS = 84
 SHORT_SPAN_DAYS = 14
-# A day counts as at most this many times the series' typical selling day.
-SPIKE_FACTOR = 4
 LEVELS = ["level", "selling_level", "weekday_level", "recent_level"]
 
 
@@ -20,47 +18,44 @@ def timeline() -> WindowSpec:
 
 
 def with_units(sales: DataFrame) -> DataFrame:
-    """Add the ``day`` number and ``units``, the day's sales as evidence of demand.
-
-    A day of net returns is no evidence and gets null. A bulk purchase or a mistyped number is toned
-    down against the geometric mean of the selling days so far, which it can hardly move.
-    """
+    """Add the ``day`` number and ``units``, the day's sales as evidence of demand. Net returns are none: null."""
     sold = F.col("pos_qty").cast("double")
-    typical = F.exp(F.avg(F.log(F.when(sold > 0, sold))).over(timeline().rowsBetween(Window.unboundedPreceding, 0)))
-    units = F.when(sold >= 0, F.least(sold, SPIKE_FACTOR * (typical + 1)))
-    return sales.withColumn("day", F.unix_date("sales_dt")).withColumn("units", units)
+    return sales.withColumns({"day": F.unix_date("sales_dt"), "units": F.when(sold >= 0, sold)})
 
 
 def with_levels(days: DataFrame, **also: Span) -> DataFrame:
-    """Add four averages of earlier ``units``; all are null for a series without any.
+    """Add four levels of earlier ``units``, and the ``selling_share`` of days; all null for a series without any.
 
-    ``level`` covers twelve weeks, or the whole past after a longer pause. The other three leave out
-    days without sales, so that outages don't drag them down: ``selling_level`` over the same span,
-    ``weekday_level`` over its days of the same weekday, and ``recent_level`` over two weeks. The last
-    two rest on few days and are pulled towards ``selling_level``. The sums in ``also`` are added in
-    the same pass over :func:`timeline`.
+    Three levels are geometric means of the days with sales, which neither an outage nor a bulk purchase
+    moves much: ``selling_level`` over twelve weeks (or the whole past after a longer pause),
+    ``weekday_level`` over its days of the same weekday, and ``recent_level`` over two weeks. The last two
+    rest on few days and are pulled towards the first. ``level`` also allows for the days without sales.
+    The sums in ``also`` are added in the same pass over :func:`timeline`.
     """
     helpers = {
         "position": weekday_position("sales_dt"),
         "known": F.col("units").isNotNull().cast("int"),
         "selling": (F.col("units") > 0).cast("int"),
+        "logs": F.log1p("units"),
     }
     in_time = {
-        **{f"{name}_ever": Span(name, None, -1) for name in ("units", "known", "selling")},
-        **{f"{name}_long": Span(name, -LONG_SPAN_DAYS, -1) for name in ("units", "known", "selling")},
-        **{f"{name}_short": Span(name, -SHORT_SPAN_DAYS, -1) for name in ("units", "selling")},
+        **{f"{name}_ever": Span(name, None, -1) for name in ("logs", "known", "selling")},
+        **{f"{name}_long": Span(name, -LONG_SPAN_DAYS, -1) for name in ("logs", "known", "selling")},
+        **{f"{name}_short": Span(name, -SHORT_SPAN_DAYS, -1) for name in ("logs", "selling")},
     }
-    on_weekday = {f"{name}_weekday": Span(name, -LONG_SPAN_DAYS, -1) for name in ("units", "selling")}
+    on_weekday = {f"{name}_weekday": Span(name, -LONG_SPAN_DAYS, -1) for name in ("logs", "selling")}
     return (
         days.withColumns(helpers)
         .transform(with_span_totals, timeline(), in_time | also)
         .selectExpr(
             "*",
-            "coalesce(try_divide(units_long, known_long), try_divide(units_ever, known_ever)) AS level",
-            "coalesce(try_divide(units_long, selling_long), try_divide(units_ever, selling_ever), level) selling_level",
-            "(units_short + selling_level) / (selling_short + 1) AS recent_level",
+            "coalesce(try_divide(selling_long, known_long), try_divide(selling_ever, known_ever)) AS selling_share",
+            "coalesce(try_divide(logs_long, selling_long), try_divide(logs_ever, selling_ever), selling_share) mean_log",
+            "expm1(mean_log) AS selling_level",
+            "selling_share * selling_level AS level",
+            "expm1((logs_short + mean_log) / (selling_short + 1)) AS recent_level",
         )
         .transform(with_span_totals, Window.partitionBy(*SERIES).orderBy("position"), on_weekday)
-        .withColumn("weekday_level", F.expr("(units_weekday + selling_level) / (selling_weekday + 1)"))
-        .drop(*helpers, *in_time, *on_weekday)
+        .withColumn("weekday_level", F.expr("expm1((logs_weekday + mean_log) / (selling_weekday + 1))"))
+        .drop("mean_log", *helpers, *in_time, *on_weekday)
     )

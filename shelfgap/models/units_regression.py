@@ -4,42 +4,53 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.money import from_hundredths
-from shelfgap.models.features import SPIKE_FACTOR
+from shelfgap.functions.money import amount
 
-_LARGEST_HUNDREDTHS = 10**15 - 1
 _OVERDISPERSION = 0.1
+_TOLERANCE = 2e-3
 
 
 def _with_features(days: DataFrame, features: Sequence[str]) -> DataFrame:
     return days.withColumn("features", array_to_vector(F.array(*(F.coalesce(name, F.lit(0.0)) for name in features))))
 
 
-def fit_units(examples: DataFrame, features: Sequence[str]) -> LinearRegressionModel:
-    """Learn ``units`` from ``features`` that are themselves in units, in one pass over the ``examples``.
+def fit_units(
+    examples: DataFrame, features: Sequence[str], spread: float = 1.0, credence: Column | float = 1.0
+) -> LinearRegressionModel:
+    """Learn ``units`` from all stored ``examples``. The ``features`` are in units too; the first is a fair guess.
 
-    Each example is weighted by the inverse of the variance of a count as large as its largest feature.
-    That variance has a chance part and a part proportional to the count's square, and a label counts
-    only up to a multiple of that size. So no example, even with a garbage value, has an unbounded say.
+    Errors are measured in standard deviations of a count as large as the example's largest feature. The
+    loss is Cauchy's: an error's say falls off beyond ``spread`` of them, so outages, bulk purchases and
+    garbage values need not be taken out. It is minimised by reweighted least squares, one pass each.
+    Each example also counts in proportion to its ``credence``.
     """
+    labelled = _with_features(examples.where(F.col("units").isNotNull()), features)
     scale = F.greatest(F.lit(1.0), *(F.abs(name) for name in features))
-    labelled = _with_features(examples.where(F.col("units").isNotNull()), features).select(
-        "features",
-        F.least("units", SPIKE_FACTOR * (scale + 1)).alias("label"),
-        (1 / (scale + _OVERDISPERSION * scale * scale)).alias("weight"),
-    )
+    variance = scale + _OVERDISPERSION * scale * scale
     # Two all but weightless anchors keep the fit defined when the examples are few, constant or none.
-    anchors = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    anchors = anchors.select(array_to_vector(F.array_repeat("label", len(features))), "label", F.lit(1e-6))
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")
-    return regression.fit(labelled.union(anchors))
+    anchors = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("units"))
+    anchors = anchors.select(array_to_vector(F.array_repeat("units", len(features))), "units", F.lit(1e-6))
+    regression = LinearRegression(
+        labelCol="units", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
+    )
+    coefficients, moved = [1.0] + [0.0] * (len(features) - 1), float("inf")
+    while moved > _TOLERANCE:
+        error = F.col("units") - sum(F.coalesce(name, F.lit(0.0)) * factor for name, factor in zip(features, coefficients))
+        weight = (credence / (variance + (error / spread) ** 2)).alias("weight")
+        model = regression.fit(labelled.select("features", "units", weight).union(anchors))
+        previous, coefficients = coefficients, model.coefficients.toArray().tolist()
+        moved = max(abs(new - old) / max(1, abs(new)) for old, new in zip(previous, coefficients))
+    return model
 
 
 def predict_units(model: LinearRegressionModel, days: DataFrame, features: Sequence[str], output: str) -> DataFrame:
-    """Add the model's units as the two-place decimal ``output``, never null or negative."""
-    hundredths = F.least(F.floor(F.greatest("prediction", F.lit(0.0)) * 100 + 0.5), F.lit(_LARGEST_HUNDREDTHS))
-    predicted = model.transform(_with_features(days, features))
-    return predicted.withColumn(output, from_hundredths(hundredths)).drop("features", "prediction")
+    """Add the model's units as the two-place decimal ``output``, never negative.
+
+    Where they are too many for that type, the first feature stands in and ``fell_back`` is true.
+    """
+    units = amount(F.greatest("prediction", F.lit(0.0)))
+    results = {output: F.coalesce(units, amount(F.col(features[0]) * (1 - 1e-12))), "fell_back": units.isNull()}
+    return model.transform(_with_features(days, features)).withColumns(results).drop("features", "prediction")

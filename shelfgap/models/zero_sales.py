@@ -12,6 +12,9 @@ from shelfgap.models.features import SHORT_SPAN_DAYS, timeline
 from shelfgap.sources.frames import snapshot
 from shelfgap.vocabulary import KEY
 
+# Far more than a fit needs. One that reaches this is an error, not a result.
+_RUNAWAY_ITERATIONS = 10_000
+
 
 def _log_odds(zeros: Column, days: Column) -> Column:
     return F.log((zeros + 0.5) / (days - zeros + 1.5))
@@ -72,5 +75,8 @@ def zero_sale_risk(sales: DataFrame, train_until: date) -> DataFrame:
     training, later = prepared.where(F.col("sales_dt") <= train_until), prepared.where(F.col("sales_dt") > train_until)
     if training.isEmpty():
         return later.select(*KEY, "zero_sale", (1 / (1 + F.exp(-F.col("features")[0]))).alias("risk"))
-    model = LogisticRegression(featuresCol="vector", family="binomial", regParam=1e-4, maxIter=20).fit(training)
+    regression = LogisticRegression(featuresCol="vector", family="binomial", regParam=1e-4, maxIter=_RUNAWAY_ITERATIONS)
+    model = regression.fit(training)
+    if model.summary.totalIterations >= _RUNAWAY_ITERATIONS:
+        raise ArithmeticError("the zero-sale model did not converge")
     return model.transform(later).select(*KEY, "zero_sale", vector_to_array("probability")[1].alias("risk"))

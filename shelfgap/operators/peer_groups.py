@@ -1,7 +1,8 @@
 """Peer groups: the stores that are steadily middle or top sellers of an item.
 
 Every function takes one :class:`GroupingRule` for all tenants, or a DataFrame with the rule's fields
-as columns and one row per tenant. Tenants without a row there get no groups.
+as columns and one row per tenant. Tenants without a row there get no groups. Where ``as_of`` is None,
+that DataFrame also has each tenant's own date under this name.
 """
 
 from dataclasses import dataclass
@@ -45,6 +46,7 @@ class GroupingRule:
 
 DEFAULT_RULE = GroupingRule()
 Rules = GroupingRule | DataFrame
+AsOf = date | None
 
 
 def with_rule(rows: DataFrame, rules: Rules, *fields: str) -> DataFrame:
@@ -61,14 +63,15 @@ def within_weeks(versions: DataFrame, as_of: date, weeks: int) -> DataFrame:
 
 
 def grouping_input(
-    versions: DataFrame, measure: str, stores: DataFrame, items: DataFrame, as_of: date, rules: Rules = DEFAULT_RULE
+    versions: DataFrame, measure: str, stores: DataFrame, items: DataFrame, as_of: AsOf, rules: Rules = DEFAULT_RULE
 ) -> DataFrame:
     """The current, non-negative ``measure`` as ``qty``, for the rule's span and keys known to the hubs."""
     if isinstance(rules, GroupingRule):
         recent = within_weeks(versions, as_of, rules.weeks)
     else:
-        age = F.datediff(F.lit(as_of), "sales_dt")
-        recent = with_rule(versions, rules, "weeks").where((F.col("sales_dt") <= as_of) & (age / 7 < F.col("weeks")))
+        dated = rules if as_of is None else rules.withColumn("as_of", F.lit(as_of))
+        age = F.datediff("as_of", "sales_dt")
+        recent = with_rule(versions, dated, "weeks", "as_of").where((age >= 0) & (age / 7 < F.col("weeks")))
     current = current_rows(recent.select(*KEY, "load_ts", F.col(measure).alias("qty")))
     return known_to_hubs(current.where(F.col("qty") >= 0).select(*KEY, "qty"), stores, items)
 
@@ -106,7 +109,7 @@ def tier_membership(tiers: DataFrame, rules: Rules = DEFAULT_RULE) -> DataFrame:
 
 
 def peer_groups(
-    versions: DataFrame, measure: str, stores: DataFrame, items: DataFrame, as_of: date, rules: Rules = DEFAULT_RULE
+    versions: DataFrame, measure: str, stores: DataFrame, items: DataFrame, as_of: AsOf, rules: Rules = DEFAULT_RULE
 ) -> DataFrame:
     """The members of every peer group by ``measure``: forecast or actual units."""
     quantities = grouping_input(versions, measure, stores, items, as_of, rules)

@@ -74,6 +74,17 @@ def changed_rows_only(incoming: DataFrame, stored: DataFrame, key: Sequence[str]
     return incoming.join(newest, list(key), "left").where(~values.eqNullSafe(F.col("_stored"))).drop("_stored")
 
 
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The keys that were 'added', 'withdrawn' or 'changed', with their ``old_`` and ``new_`` values. Null equals null."""
+    before, after = F.col("old"), F.col("new")
+    both = old.select(*key, F.struct(*values).alias("old")).join(
+        new.select(*key, F.struct(*values).alias("new")), list(key), "full"
+    )
+    change = F.when(before.isNull(), "added").when(after.isNull(), "withdrawn").otherwise("changed")
+    pairs = (F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new"))
+    return both.where(~before.eqNullSafe(after)).select(*key, change.alias("change"), *pairs)
+
+
 def change_history(versions: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The versions that changed a value, numbered per key, each with the time it was superseded."""
     measures = [name for name in versions.columns if name not in (*key, "load_ts")]

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import widen
 from shelfgap.mart.tables import EXTERNAL_BASELINE, LOESS_BASELINE, LOST_SALES, LOW_EXPECTED_GROUPS, Mart
-from shelfgap.mart.watermarks import Batch, combined
+from shelfgap.mart.watermarks import Batch, combined, freeze, unprocessed
 from shelfgap.operators import availability, inventory
 from shelfgap.operators.lost_sales import shelf_days, with_lost_sales
-from shelfgap.plans.duties import Stage
+from shelfgap.operators.versions import stack
+from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.sources.inputs import Inputs
 from shelfgap.vocabulary import LOESS, SOURCE_DAY, source_named
 
@@ -34,11 +35,18 @@ def stored_baseline(inputs: Inputs, mart: Mart, source: str, days: Collection[da
     return inputs.forecasts.unionByName(mart.table(EXTERNAL_BASELINE).read(days))
 
 
+def _unbooked(inputs: Inputs, mart: Mart, sources: Collection[str]) -> DataFrame:
+    """The dates that are pending for the lost-sales stage."""
+    loads = stack(loads_for(inputs.load_log, source, Stage.LOST_SALES) for source in sources)
+    return combined(mart.spark, freeze(unprocessed(mart, loads)).values()).dates
+
+
 def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch]) -> DataFrame:
     """The shelf days of the dates in ``batches``, with what those stages need worked out.
 
     Only the pending dates and their look-back are read, and only the pending dates are returned. Lost
-    sales are the stored ones, plus those that the pending dates are about to add.
+    sales are the stored ones, plus those of the dates that the lost-sales stage has yet to store. An
+    availability stage that runs ahead of it therefore sees the same look-back as one that follows it.
     """
     pending = combined(mart.spark, batches.values())
     lookback = max(LOOKBACK[stage] for stage in batches)
@@ -50,10 +58,11 @@ def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch]) -> DataFram
     facts = (inputs.pos.where(needed), inputs.prices.where(needed), baselines)
 
     if valuing := [stage for stage in (Stage.LOST_SALES, Stage.AVAILABILITY) if stage in batches]:
-        due = combined(mart.spark, (batches[stage] for stage in valuing))
-        booked = mart.table(LOST_SALES).read(widen(due.days, -max(LOOKBACK[stage] for stage in valuing), 0))
+        valued_days = combined(mart.spark, (batches[stage] for stage in valuing)).days
+        booked = mart.table(LOST_SALES).read(widen(valued_days, -max(LOOKBACK[stage] for stage in valuing), 0))
         days = shelf_days(*facts, booked=booked.where(needed))
-        days = days.join(due.dates.withColumn("due", F.lit(True)), SOURCE_DAY, "left")
+        due = batches[Stage.LOST_SALES].dates if Stage.LOST_SALES in batches else _unbooked(inputs, mart, baselines)
+        days = days.join(due.withColumn("due", F.lit(True)), SOURCE_DAY, "left")
         days = with_lost_sales(days, F.col("due").isNotNull()).drop("due", "booked_amt")
     elif Stage.CLEANUP in batches:
         days = shelf_days(*facts)

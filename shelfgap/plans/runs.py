@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.money import TOTAL
 from shelfgap.mart.catalog import tenant_names
-from shelfgap.mart.tables import Layout, Mart
+from shelfgap.mart.tables import FORECAST_REQUESTS, LOW_EXPECTED_GROUPS, WATERMARKS, Layout, Mart
+from shelfgap.models.demand import answer_requests
+from shelfgap.operators.forecast_requests import forecast_horizon
 from shelfgap.operators.incremental import loads_after
 from shelfgap.plans.duties import Stage, Tenant, configured_loads, loads_for, read_tenants
 from shelfgap.plans.groups import LOW_EXPECTED, store_peer_groups
@@ -18,7 +20,7 @@ from shelfgap.plans.stages import Run, start_run
 from shelfgap.session import side_by_side
 from shelfgap.sources.frames import literal_rows
 from shelfgap.sources.inputs import Inputs
-from shelfgap.vocabulary import AVAILABILITY_TYPE, CLEANUP_TYPE, LOW_EXPECTED_TYPE, SOURCES
+from shelfgap.vocabulary import AVAILABILITY_TYPE, CLEANUP_TYPE, EXTERNAL, LOW_EXPECTED_TYPE, SOURCES
 
 ALERT_STAGES = {
     Stage.AVAILABILITY: AVAILABILITY_TYPE,
@@ -45,7 +47,7 @@ def run_backfill(
     """The initial load of ``tenants`` (default: all), with the sources that their configurations enable.
 
     The forecast comes first, because past dates have no baseline yet. Peer groups are formed as of
-    ``as_of``, by default the newest pending date. Loads up to ``since`` serve as history only.
+    ``as_of``, by default each tenant's own newest date. Loads up to ``since`` serve as history only.
     """
     _backfill(inputs, mart, read_tenants(inputs.tenant_configs, tenants), run_ts, as_of, since)
 
@@ -62,6 +64,26 @@ def run_daily(
         run.execute(Stage.FORECAST, Stage.FORECAST_REQUEST)
 
 
+def run_forecast_cycle(
+    inputs: Inputs, mart: Mart, run_ts: datetime | None = None, tenants: Collection[str] | None = None
+) -> None:
+    """For those ``tenants`` (default: all) that use an outside forecast and have new loads: request it and answer."""
+    configured = read_tenants(inputs.tenant_configs, tenants)
+    loads = configured_loads(inputs.load_log, configured).where(F.col("stage") == Stage.FORECAST_REQUEST.value)
+    with start_run(inputs, mart, loads.withColumn("stage", F.lit(Stage.OUTSIDE_FORECAST.value)), run_ts, configured) as run:
+        run.execute(Stage.OUTSIDE_FORECAST)
+
+
+def forecast_ad_hoc(
+    inputs: Inputs, mart: Mart, tenant: str, last_day: date, days: int, run_ts: datetime | None = None
+) -> None:
+    """Request and forecast the ``days`` up to ``last_day`` for one tenant. Its watermark stays where it is."""
+    day_before = literal_rows(mart.spark, [(tenant, last_day - timedelta(days))], "tenant string, sales_dt date")
+    request = forecast_horizon(day_before.select("tenant"), day_before, day_before, days)
+    mart.table(FORECAST_REQUESTS).overwrite(request)
+    answer_requests(inputs, mart, [tenant], run_ts)
+
+
 def onboard_tenants(
     inputs: Inputs, mart: Mart, tenant_list: DataFrame, run_ts: datetime | None = None, as_of: date | None = None
 ) -> DataFrame:
@@ -117,14 +139,23 @@ def _backfill(
 ) -> None:
     with _configured_run(inputs, mart, tenants, run_ts, since) as run:
         groundwork = [partial(run.execute, Stage.FORECAST, Stage.FORECAST_REQUEST)]
-        if batch := run.batches.get(Stage.LOW_EXPECTED):
-            grouped = [tenant for tenant in tenants if tenant.name in batch.tenants]
+        if grouped := _in_need_of_groups(run):
             form_groups = partial(store_peer_groups, inputs, mart, LOW_EXPECTED, keep_others=True)
-            groundwork.append(partial(form_groups, as_of or max(batch.days), grouped, run.run_ts))
+            groundwork.append(partial(form_groups, as_of, grouped, run.run_ts))
         side_by_side(mart.spark, groundwork)
         _raise_alerts(run)
 
 
+def _in_need_of_groups(run: Run) -> list[Tenant]:
+    """The tenants whose low-expected alerts are pending, or are still to come with their first load."""
+    served = [tenant for tenant in run.tenants if (Stage.LOW_EXPECTED, EXTERNAL) in tenant.duties]
+    pending = run.batches[Stage.LOW_EXPECTED].tenants if Stage.LOW_EXPECTED in run.batches else []
+    started = run.mart.current(WATERMARKS).where(F.col("stage") == Stage.LOW_EXPECTED.value).select("tenant")
+    provided = started.union(run.mart.current(LOW_EXPECTED_GROUPS).select("tenant")).distinct()
+    settled = {row.tenant for row in provided.collect()}.difference(pending)
+    return [tenant for tenant in served if tenant.name not in settled]
+
+
 def _raise_alerts(run: Run) -> None:
     run.execute(Stage.LOST_SALES)
     run.execute(*ALERT_STAGES)

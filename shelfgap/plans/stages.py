@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import from_day, widen
 from shelfgap.mart import tables, watermarks
+from shelfgap.mart.catalog import announce, refresh_inputs
 from shelfgap.mart.tables import Mart, TableSpec
 from shelfgap.mart.watermarks import Batch
+from shelfgap.models.demand import answer_requests
 from shelfgap.operators import availability, forecast, inventory, peer_alerts
 from shelfgap.operators.forecast_requests import IDLE_NUM_DAYS, forecast_horizon
 from shelfgap.operators.lost_sales import lost_sales_value
@@ -37,6 +39,9 @@ from shelfgap.vocabulary import EXTERNAL, SOURCE_DAY, SOURCE_KEY
 
 logger = logging.getLogger(__name__)
 
+# The stages whose latest batch the published views show.
+VIEWED_STAGES = (Stage.AVAILABILITY, Stage.CLEANUP)
+
 
 @dataclass
 class Run:
@@ -63,7 +68,15 @@ class Run:
             if advance:
                 watermarks.advance(self.mart, finished, self.run_ts)
 
-        side_by_side(self.mart.spark, [partial(execute_one, stage) for stage in stages if stage in self.batches])
+        due = [stage for stage in stages if stage in self.batches]
+        notes = [partial(self.note_dates, stage) for stage in due if advance and stage in VIEWED_STAGES]
+        side_by_side(self.mart.spark, [*(partial(execute_one, stage) for stage in due), *notes])
+
+    def note_dates(self, stage: Stage) -> None:
+        """Store the dates of the stage's batch, which the published rule and stock views then cover."""
+        if batch := self.batches.get(stage):
+            self.mart.table(tables.BATCH_DATES).overwrite(batch.dates.withColumn("stage", F.lit(stage.value)))
+            announce(self.mart, tables.BATCH_DATES, batch.tenants)
 
     def shelf_days(self, batch: Batch) -> DataFrame:
         """The assessed shelf days of ``batch``. If several stages need them, they are worked out once and stored."""
@@ -92,6 +105,7 @@ def run_over(
 
     ``run_ts`` (default: now) orders the versions of an alert, so it must rise from run to run.
     """
+    refresh_inputs(mart)
     with work_folder(mart.spark, "run") as work, partitioned_io(mart.spark):
         yield Run(inputs, mart, watermarks.freeze(loads), run_ts or datetime.now(UTC), work, tenants)
 
@@ -119,15 +133,23 @@ def _store_forecast(run: Run, batch: Batch) -> None:
     """Append the baselines of the days after the pending dates. A stored forecast is never rewritten."""
     table = run.mart.table(tables.LOESS_BASELINE)
     ahead = (1, forecast.HORIZON_DAYS)
-    stored = table.read(widen(batch.days, *ahead)).where(batch.scan_filter(*ahead))
-    sales = current_rows(run.inputs.pos.where(batch.scan_filter(*forecast.history_span())))
-    table.append(run.stamped(new_rows_only(forecast.loess_baseline(sales, batch.dates), stored)))
+    target_days = widen(batch.days, *ahead)
+    history = run.inputs.pos.where(batch.scan_filter(*forecast.history_span()))
+    if table.folders(target_days):
+        stored = table.read(target_days).where(batch.scan_filter(*ahead))
+        grid = forecast.forecast_grid(run.inputs.pos.where(batch.scan_filter()), batch.dates, stored)
+        baselines = forecast.loess_baseline_of(grid, history, partial(snapshot, purpose="targets", within=run.work))
+    else:
+        baselines = forecast.loess_baseline(current_rows(history), batch.dates)
+    table.append(run.stamped(baselines))
+    announce(run.mart, tables.LOESS_BASELINE, batch.tenants, target_days)
 
 
 def _store_lost_sales(run: Run, batch: Batch) -> None:
     """Append the lost sales of keys that aren't booked yet."""
     unbooked = run.shelf_days(batch).where(~F.col("booked"))
     run.mart.table(tables.LOST_SALES).append(run.stamped(lost_sales_value(unbooked)))
+    announce(run.mart, tables.LOST_SALES, batch.tenants, batch.days)
 
 
 def _store_changed_alerts(spec: TableSpec, detect: Callable[[DataFrame], DataFrame], run: Run, batch: Batch) -> None:
@@ -135,6 +157,7 @@ def _store_changed_alerts(spec: TableSpec, detect: Callable[[DataFrame], DataFra
     table = run.mart.table(spec)
     stored = table.read(batch.days).where(batch.scan_filter())
     table.append(run.stamped(changed_rows_only(detect(run.shelf_days(batch)), stored, SOURCE_KEY)))
+    announce(run.mart, spec, batch.tenants, batch.days)
 
 
 def _store_low_expected_alerts(run: Run, batch: Batch) -> None:
@@ -145,6 +168,7 @@ def _store_low_expected_alerts(run: Run, batch: Batch) -> None:
     run.mart.table(tables.LOW_EXPECTED_ALERTS).replace(
         run.stamped(peer_alerts.low_expected_alerts(outliers)), batch.dates.select(*SOURCE_DAY), batch.days
     )
+    announce(run.mart, tables.LOW_EXPECTED_ALERTS, batch.tenants, batch.days)
 
 
 def _store_completions(run: Run, batch: Batch) -> None:
@@ -168,6 +192,13 @@ def _store_forecast_requests(run: Run, batch: Batch) -> Batch:
     return request_forecasts(run.inputs, run.mart, named(batch.tenants).union(newcomers), batch)
 
 
+def _store_outside_forecast(run: Run, batch: Batch) -> Batch:
+    """Write the requests, and have the demand model answer them in place of the outside forecaster."""
+    requested = _store_forecast_requests(run, batch)
+    answer_requests(run.inputs, run.mart, requested.tenants, run.run_ts)
+    return requested
+
+
 # What each stage does. One that may leave part of its batch pending returns the part that it finished.
 _WORK: dict[Stage, Callable[[Run, Batch], Batch | None]] = {
     Stage.FORECAST: _store_forecast,
@@ -177,4 +208,5 @@ _WORK: dict[Stage, Callable[[Run, Batch], Batch | None]] = {
     Stage.LOW_EXPECTED: _store_low_expected_alerts,
     Stage.COMPLETION: _store_completions,
     Stage.FORECAST_REQUEST: _store_forecast_requests,
+    Stage.OUTSIDE_FORECAST: _store_outside_forecast,
 }

@@ -28,7 +28,7 @@ def merge_new_keys(table: Table, batch: DataFrame) -> None:
 
 def current_sales_table(spark: SparkSession, path: str) -> Table:
     """A table with one sales row per key, laid out so that one tenant's date can be replaced alone."""
-    return Table(spark, path, SCHEMAS["pos_daily"], TENANT_DAY, never_null="store_hk")
+    return Table(spark, path, SCHEMAS["pos_daily"], TENANT_DAY)
 
 
 def reload_dates(table: Table, versions: DataFrame, dates: DataFrame) -> None:

@@ -21,6 +21,15 @@ second_run AS (SELECT * FROM {sql.availability_alerts("drfe", "all_losses", date
 SELECT {KEY}, run, alert_message, on_hand_qty, lost_sales_amt, run = max(run) OVER (PARTITION BY {KEY}) AS is_current
 FROM (SELECT *, 1 AS run FROM first_run UNION ALL SELECT *, 2 FROM second_run)"""
 
+REPAIR_STALE_ALERTS = f"""
+SELECT {KEY}, CASE WHEN o.run IS NULL THEN 'added' WHEN n.source IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+       o.alert_message AS old_alert_message, n.alert_message AS new_alert_message,
+       o.on_hand_qty AS old_on_hand_qty, n.on_hand_qty AS new_on_hand_qty,
+       o.lost_sales_amt AS old_lost_sales_amt, n.lost_sales_amt AS new_lost_sales_amt
+FROM (SELECT * FROM ({OSA_ALERT_HISTORY}) WHERE is_current) o FULL JOIN {EXTERNAL_ALERTS} n USING ({KEY})
+WHERE o.alert_message IS DISTINCT FROM n.alert_message OR o.on_hand_qty IS DISTINCT FROM n.on_hand_qty
+   OR o.lost_sales_amt IS DISTINCT FROM n.lost_sales_amt"""
+
 _ANY_STOCK_RUNS = sql.completed_runs(VALUED, "pos_qty = 0 AND baseline_qty >= 1", 5)
 _STOCKED_RUNS = sql.completed_runs(VALUED, "pos_qty = 0 AND baseline_qty >= 1 AND on_hand_qty > 0", 5)
 

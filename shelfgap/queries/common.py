@@ -1,9 +1,11 @@
 """Defaults and building blocks of the ready-made queries."""
 
+import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.mart.catalog import MartCatalog, tenant_names
 from shelfgap.mart.tables import Layout, Mart
 from shelfgap.operators import availability, forecast
 from shelfgap.operators.incremental import pending_sales_dates
@@ -23,6 +25,19 @@ def scratch_mart(spark: SparkSession, layout: Layout = Layout.SHARED) -> Mart:
     return Mart.open(spark, scratch_folder(spark, "mart"), layout)
 
 
+def unused_name(stem: str) -> str:
+    """A catalog name that no earlier query has taken."""
+    return f"{stem}_{uuid.uuid4().hex[:12]}"
+
+
+def scratch_catalog(inputs: Inputs) -> tuple[MartCatalog, list[str]]:
+    """The catalog of an empty mart in which each listed tenant has its own folders, and those tenants."""
+    catalog = MartCatalog(scratch_mart(inputs.spark, Layout.TENANT_DAYS), unused_name("alerts"))
+    tenants = tenant_names(inputs.tenant_configs)
+    catalog.create(tenants)
+    return catalog, tenants
+
+
 def own_baseline(inputs: Inputs) -> DataFrame:
     """The built-in forecast, with every logged date pending."""
     return forecast.loess_baseline(current_rows(inputs.pos), pending_sales_dates(inputs.load_log))

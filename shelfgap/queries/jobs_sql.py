@@ -88,7 +88,7 @@ def _alerts(run: str) -> str:
     return f"({' UNION ALL '.join(parts)})"
 
 
-def _backfill(visible: str) -> str:
+def backfill(visible: str) -> str:
     """Named queries for an initial load over the ``visible`` rows; ``first_alerts`` is its result."""
     return f"""
         settings AS MATERIALIZED {_SETTINGS}, rules AS (SELECT * FROM settings WHERE valid),
@@ -100,7 +100,7 @@ def _backfill(visible: str) -> str:
         first_alerts AS {_alerts("first")}"""
 
 
-RUN_BACKFILL = f"WITH {_backfill('true')} SELECT * FROM first_alerts"
+RUN_BACKFILL = f"WITH {backfill('true')} SELECT * FROM first_alerts"
 
 
 def _topped_up_losses(source: str) -> str:
@@ -108,16 +108,31 @@ def _topped_up_losses(source: str) -> str:
                 UNION ALL SELECT * FROM {_losses("daily", source)} ANTI JOIN first_{source}_losses USING ({KEY}))"""
 
 
-RUN_DAILY = f"""
-WITH {_backfill(EARLY)}, {_seen_by("daily", "true", LATE)},
+# Named queries for an initial load and the daily run after it; ``daily_alerts`` is the result of both.
+TWO_RUNS = f"""
+{backfill(EARLY)}, {_seen_by("daily", "true", LATE)},
 daily_loess AS (SELECT * FROM first_loess),
 daily_loess_losses AS {_topped_up_losses("loess")},
 daily_drfe_losses AS {_topped_up_losses("drfe")},
-replaced AS (SELECT *, 'LowExpectedSales' AS alert_type FROM daily_low_expected_dates)
-SELECT * EXCLUDE (run)
-FROM (SELECT *, 1 AS run FROM first_alerts ANTI JOIN replaced USING (tenant, sales_dt, alert_type)
-      UNION ALL SELECT *, 2 FROM {_alerts("daily")})
-QUALIFY run = max(run) OVER (PARTITION BY {KEY}, source, alert_type)"""
+replaced AS (SELECT *, 'LowExpectedSales' AS alert_type FROM daily_low_expected_dates),
+daily_alerts AS (
+    SELECT * EXCLUDE (run)
+    FROM (SELECT *, 1 AS run FROM first_alerts ANTI JOIN replaced USING (tenant, sales_dt, alert_type)
+          UNION ALL SELECT *, 2 FROM {_alerts("daily")})
+    QUALIFY run = max(run) OVER (PARTITION BY {KEY}, source, alert_type))"""
+
+RUN_DAILY = f"WITH {TWO_RUNS} SELECT * FROM daily_alerts"
+
+# The alerts of configured runs in which every day with sales has its baseline and its lost sales.
+ALERTS_WITH_FULL_LOOKBACK = f"""
+WITH settings AS MATERIALIZED {_SETTINGS}, rules AS (SELECT * FROM settings WHERE valid),
+{_seen_by("any", "true", "true")},
+sold AS (SELECT DISTINCT tenant, sales_dt - unnest([0, 1]) AS sales_dt FROM pos_daily),
+any_loess AS MATERIALIZED {sql.own_baseline("any_sales", "sold")},
+members AS MATERIALIZED {sql.peer_groups("any_drfe", "baseline_qty", "rules")},
+any_loess_losses AS MATERIALIZED {sql.valued("any_loess", "any_sales", "any_prices", "sold")},
+any_drfe_losses AS MATERIALIZED {sql.valued("any_drfe", "any_sales", "any_prices", "sold")}
+SELECT * FROM {_alerts("any")}"""
 
 MULTI_TENANT_ALERTS = f"""
 SELECT tenant, source, alert_type,

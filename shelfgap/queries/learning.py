@@ -1,14 +1,17 @@
 """Results of the learned models."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.mart.tables import EXTERNAL_BASELINE, FORECAST_REQUESTS
 from shelfgap.models import demand, demand_factors, zero_sales
 from shelfgap.models import store_segments as segments
 from shelfgap.operators.versions import current_rows
-from shelfgap.queries.common import AS_OF, scratch_mart
+from shelfgap.plans.runs import run_forecast_cycle
+from shelfgap.queries.common import AS_OF, WATERMARK, scratch_mart
 from shelfgap.sources.inputs import Inputs
+from shelfgap.vocabulary import KEY
 
 # By default the last week or two are held out, so that predictions can be scored against them.
 _A_WEEK_BEFORE = AS_OF - timedelta(weeks=1)
@@ -20,8 +23,16 @@ def demand_model_forecast(spark: SparkSession, data_dir: str, last_sales_dt: dat
     return demand.forecast_demand(Inputs(spark, data_dir), scratch_mart(spark), last_sales_dt)
 
 
+def forecast_on_request(spark: SparkSession, data_dir: str, run_ts: datetime = WATERMARK) -> DataFrame:
+    """Run each tenant's outside-forecast cycle at ``run_ts``; return the stored forecasts with their request's last day."""
+    mart = scratch_mart(spark)
+    run_forecast_cycle(Inputs(spark, data_dir).as_loaded_by(run_ts), mart, run_ts)
+    answered = mart.current(EXTERNAL_BASELINE).join(mart.current(FORECAST_REQUESTS), "tenant")
+    return answered.select(*KEY, "last_day", "baseline_qty")
+
+
 def demand_model_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trained model's baselines for all past dates, as a new tenant needs them for its initial load."""
+    """A trained model's baselines for the past days that lack one, as a new tenant needs them for its initial load."""
     return demand.nowcast_demand(Inputs(spark, data_dir), scratch_mart(spark))
 
 

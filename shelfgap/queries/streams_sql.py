@@ -2,6 +2,9 @@
 
 from shelfgap.queries import common_sql as sql
 from shelfgap.queries.common_sql import FORECASTS, KEY, PRICES, SALES, SERIES
+from shelfgap.queries.jobs_sql import ALERTS_WITH_FULL_LOOKBACK
+
+RUN_DAILY_ON_ARRIVAL = ALERTS_WITH_FULL_LOOKBACK
 
 _LOSSES_OF_ALL_DATES = sql.valued(dates="(SELECT DISTINCT tenant, sales_dt FROM pos_daily)")
 

@@ -1,20 +1,22 @@
 """Partitioned tables of plain files: pruned reads, appends and partition replacement."""
 
+import re
 import secrets
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from shelfgap.functions.dates import on_days
-from shelfgap.session import default_settings
+from shelfgap.session import default_settings, side_by_side
 from shelfgap.sources import folders
-from shelfgap.sources.frames import literal_rows, snapshot
+from shelfgap.sources.frames import distinct_days, literal_rows, snapshot
 
 # A layout level that isn't a declared column: the first day of the month of ``sales_dt``.
 SALES_MONTH = "sales_month"
@@ -24,6 +26,15 @@ _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 # An append commits every finished task in its attempt's folder. With the default of 0 for all appends,
 # that would include the tasks of an earlier process that was killed, and so double their rows.
 _ATTEMPT = "mapreduce.job.application.attempt.id"
+# The characters that Spark writes as %XX in a partition folder's name, and its name for an empty value.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(values: Mapping[str, object]) -> str:
+    """The path, within its table, of the partition whose layout columns have these values."""
+    escaped = (_ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values.values())
+    return "/".join(f"{name}={text or _EMPTY_VALUE_FOLDER}" for name, text in zip(values, escaped))
 
 
 def partitioned_io(spark: SparkSession) -> AbstractContextManager:
@@ -47,15 +58,13 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager:
 class Table:
     """A table with declared ``columns``, stored under ``path`` in one folder level per ``layout`` column.
 
-    Only overwrites of different partitions may run at the same time. ``never_null`` names a data
-    column that every real row fills; :meth:`replace` needs it.
+    Only overwrites of different partitions may run at the same time.
     """
 
     spark: SparkSession
     path: str
     columns: str
     layout: Sequence[str]
-    never_null: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -79,6 +88,17 @@ class Table:
         wanted = {(day.replace(day=1) if SALES_MONTH in self.layout else day).isoformat() for day in days}
         return [folder for folder in stored if folder.rpartition("=")[2] in wanted]
 
+    def partition_folders(self, days: Collection[date] | None = None) -> list[str]:
+        """Like :meth:`folders`, down to the layout's last level."""
+        wanted, below = set(self.folders(days)), len(self.layout) - (self._date_level or 1)
+        stored = folders.matching(self.spark, "/".join([self.path, *(f"{name}=*" for name in self.layout)]))
+        return [folder for folder in stored if folder.rsplit("/", below)[0] in wanted]
+
+    def tenants(self) -> list[str]:
+        """The tenants that have a folder, in a table that is laid out by tenant first."""
+        names = (folder.rpartition("=")[2] for folder in folders.matching(self.spark, f"{self.path}/tenant=*"))
+        return ["" if name == _EMPTY_VALUE_FOLDER else unquote(name) for name in names]
+
     def days(self) -> list[date]:
         """The dates that have a folder, oldest first."""
         return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders()})
@@ -88,16 +108,17 @@ class Table:
 
         The files of other dates' folders aren't even listed. A coarser layout is filtered on ``sales_dt``.
         """
-        stored = self.folders(days)
+        rows = self.read_folders(self.folders(days))
+        coarser = SALES_MONTH in self.layout or not self._date_level
+        return rows.where(on_days(days)) if days is not None and coarser else rows
+
+    def read_folders(self, stored: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not stored:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.format(self.format).schema(self.schema).options(basePath=self.path, **self.options)
         with partitioned_io(self.spark):
-            rows = reader.load(stored)
-        if days is not None and (SALES_MONTH in self.layout or not self._date_level):
-            rows = rows.where(on_days(days))
-        if self.never_null:
-            rows = rows.where(F.col(self.never_null).isNotNull())
+            rows = reader.load(list(stored))
         # A folder name can't tell empty text from null, and layout columns are never null.
         return rows.fillna("", list(self.layout)).select(*self.schema.names)
 
@@ -116,26 +137,49 @@ class Table:
         """Make ``rows`` the whole content of the partitions in ``scope``, or of the table if there is none.
 
         ``scope`` has some of the layout's columns; ``days`` lists its dates, so that no others are read.
-        Spark replaces only partitions that it writes to, so one that must become empty is sent a single
-        all-null placeholder, which :meth:`read` hides. Filling and emptying are thus the same commit.
+        Spark replaces only partitions that it has rows for. Once those are committed, each partition that
+        must become empty is overwritten without rows, so that it is empty for any reader.
         """
-        if not self.never_null:
-            raise ValueError(f"{self.path} has no never-null column to tell placeholders by")
         if not self.folders(days):
             self.append(rows)
             return
-        outdated = self.read(days) if scope is None else self.read(days).join(scope, scope.columns, "left_semi")
+        outdated = self._partitions(self.read(days))
+        if scope is not None:
+            outdated = outdated.join(scope, scope.columns, "left_semi").select(*self.layout)
         with folders.work_folder(self.spark, "replacement") as work:
             complete = snapshot(self._conform(rows), "rows", work)
-            emptied = outdated.select(*self.layout).distinct().subtract(complete.select(*self.layout).distinct())
-            self._write(complete.unionByName(emptied, allowMissingColumns=True), "overwrite")
+            emptied = outdated.subtract(self._partitions(complete)).collect()
+            self._write(complete, "overwrite")
+        side_by_side(self.spark, [partial(self._empty, partition.asDict()) for partition in emptied])
+
+    def correct(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Give ``keys`` just their ``rows``, if any. Only the partitions of those keys are rewritten.
+
+        ``keys`` has ``sales_dt`` and the layout's other columns, and must not be computed from this table.
+        """
+        if days := distinct_days(keys):
+            scope = self._partitions(keys)
+            neighbours = self._with_layout(self.read(days)).join(scope, scope.columns, "left_semi")
+            kept = neighbours.join(keys, keys.columns, "left_anti")
+            corrected = rows.join(keys, keys.columns, "left_semi")
+            self.replace(self._conform(kept).unionByName(self._conform(corrected)), scope, days)
+
+    def _empty(self, partition: Mapping[str, object]) -> None:
+        no_rows = literal_rows(self.spark, [], self.schema).drop(*self.layout)
+        writer = no_rows.write.format(self.format).options(**_NO_SIDE_FILES, **self.options)
+        writer.mode("overwrite").save(f"{self.path}/{partition_folder(partition)}")
+
+    def _with_layout(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SALES_MONTH, F.trunc("sales_dt", "month")) if SALES_MONTH in self.layout else rows
+
+    def _partitions(self, rows: DataFrame) -> DataFrame:
+        return self._with_layout(rows).select(*self.layout).distinct()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        if SALES_MONTH in self.layout:
-            rows = rows.withColumn(SALES_MONTH, F.trunc("sales_dt", "month"))
+        rows = self._with_layout(rows)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", *self.layout).write.format(self.format).partitionBy(*self.layout)
         options = {"partitionOverwriteMode": "dynamic", _ATTEMPT: secrets.randbelow(2**31), **_NO_SIDE_FILES}

@@ -29,6 +29,8 @@ def published_views(inputs: Inputs, mart: Mart, as_of: date) -> dict[str, DataFr
         "availability_voids": availability.availability_voids(valued),
         "slow_sales": availability.slow_sales(valued, inputs.load_log),
         "weekly_avg_units": stock.select(*SOURCE_KEY, "on_hand_qty", "unit_price", "days", "weekly_avg_qty"),
+        "calendar_last_year": reporting.calendar_last_year(inputs.spark, inputs.folder),
+        "sliding_52_weeks": reporting.sliding_52_weeks(inputs.spark, inputs.folder),
         "ty_ly_sales": reporting.ty_ly_sales(inputs.spark, inputs.folder, as_of),
         "intervention_feed": field_work.intervention_feed(inputs.spark, inputs.folder),
     }

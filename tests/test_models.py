@@ -9,9 +9,10 @@ import pytest
 from shelfgap.mart.tables import EXTERNAL_BASELINE, INTERVENTION_EFFECTS, Mart
 from shelfgap.models import demand, store_segments, zero_sales
 from shelfgap.models.intervention_effects import store_intervention_effects
+from shelfgap.models.units_regression import fit_units, predict_units
 from shelfgap.operators.interventions import sales_and_baseline
 from shelfgap.queries import field_work, field_work_sql, learning
-from shelfgap.queries.common_sql import KEY, SALES, SERIES, own_baseline
+from shelfgap.queries.common_sql import EARLY, KEY, SALES, SERIES, current, own_baseline
 from shelfgap.sources.inputs import KEY_COLUMNS
 from tests.shelves import ABSENT, merged, shelf
 from tests.support import day, deliver, frame, load, rows_of, run_sql
@@ -49,17 +50,40 @@ def test_demand_forecast_ignores_later_sales_and_copes_with_odd_series(spark, tm
     assert run_ts == load(20) and Path(mart.root, "models", model_id).is_dir()
 
 
-def test_nowcast_covers_the_history_and_beats_the_built_in_trend(spark, recent_dir):
+def test_nowcast_covers_the_days_without_a_forecast_and_beats_the_built_in_trend(spark, recent_dir):
     sql = f"""
-        SELECT count(result.baseline_qty) / count(*) AS coverage,
+        SELECT count(result.baseline_qty) / count(*) FILTER (delivered IS NULL) AS coverage,
+               count(result.baseline_qty) FILTER (delivered) AS replaced,
                median(abs(result.baseline_qty - pos_qty)) FILTER (trend.baseline_qty IS NOT NULL) AS model,
                median(abs(trend.baseline_qty - pos_qty)) AS trend
-        FROM {SALES} LEFT JOIN result USING ({KEY}) LEFT JOIN {own_baseline()} trend USING ({KEY})"""
+        FROM {SALES} LEFT JOIN result USING ({KEY}) LEFT JOIN {own_baseline()} trend USING ({KEY})
+        LEFT JOIN (SELECT DISTINCT {KEY}, true AS delivered FROM external_forecasts) USING ({KEY})"""
     found = scores(sql, recent_dir, learning.demand_model_nowcast(spark, recent_dir))
-    assert found["coverage"] > 0.98
+    assert found["coverage"] > 0.98 and found["replaced"] == 0
     assert found["model"] < found["trend"]
 
 
+def test_requested_forecasts_beat_last_weeks_sales_as_known_then(spark, sample_dir):
+    sql = f"""
+        WITH naive AS (SELECT {SERIES}, dayofweek(sales_dt) AS weekday, arg_max(pos_qty, sales_dt) AS guess
+                       FROM {current("pos_daily", EARLY)} WHERE pos_qty IS NOT NULL GROUP BY ALL)
+        SELECT sum(abs(baseline_qty - pos_qty)) / sum(abs(coalesce(guess, 0) - pos_qty)) AS relative_error,
+               bool_and(strptime(last_day, '%Y%m%d')::DATE - sales_dt BETWEEN 0 AND 6) AS as_requested
+        FROM (SELECT *, dayofweek(sales_dt) AS weekday FROM result)
+        LEFT JOIN {SALES} USING ({KEY}) LEFT JOIN naive USING ({SERIES}, weekday)"""
+    found = scores(sql, sample_dir, learning.forecast_on_request(spark, sample_dir))
+    assert found["as_requested"] and found["relative_error"] < 0.9
+
+
+def test_garbage_labels_neither_have_to_be_removed_nor_bend_the_fit(spark):
+    rows = [(float(level), 2.0 * level) for level in range(1, 60)] + [(5.0, 1e12), (40.0, 0.0)]
+    examples = frame(spark, "level double, units double", rows)
+    model = fit_units(examples, ["level"])
+    assert model.coefficients[0] == pytest.approx(2, abs=0.02)
+    predicted = predict_units(model, frame(spark, "level double", [(9e12,)]), ["level"], "qty")
+    assert rows_of(predicted, "qty", "fell_back") == [(pytest.approx(9e12), True)]
+
+
 def test_zero_sale_risk_beats_the_overall_share(spark, full_dir):
     sql = f"""
         WITH examples AS (SELECT *, CAST(pos_qty = 0 AS INTEGER) AS label FROM {SALES} WHERE pos_qty IS NOT NULL)
@@ -133,7 +157,8 @@ def test_a_planted_effect_is_found_and_a_general_boom_is_not_credited(spark, tmp
 def test_effects_cover_every_window_day_and_fit_the_days_before_the_visit(spark, recent_dir):
     sql = f"""
         SELECT count(*) AS days, count(result.diff_day) AS estimated, count(windows.diff_day) AS wanted,
-               sum(effect_qty) FILTER (ordinary) / sum(result.pos_qty) FILTER (ordinary) AS bias_before
+               sum(effect_qty) FILTER (ordinary AND NOT treated)
+               / sum(result.pos_qty) FILTER (ordinary AND NOT treated) AS bias_before
         FROM result FULL JOIN (SELECT *, diff_day < 0 AND intervention_id > 0 AS ordinary
                                FROM ({field_work_sql.INTERVENTION_SALES_WINDOWS})) windows
         USING (tenant, intervention_id, sales_dt)"""

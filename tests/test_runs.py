@@ -7,11 +7,14 @@ import pytest
 
 from shelfgap import cli
 from shelfgap.mart import tables
-from shelfgap.mart.tables import Mart
+from shelfgap.mart.tables import Layout, Mart
 from shelfgap.plans.duties import Stage, loads_for, read_tenants
-from shelfgap.plans.runs import run_backfill, run_stages
+from shelfgap.plans.groups import refresh_peer_groups
+from shelfgap.plans.repair import repair_stale_alerts
+from shelfgap.plans.runs import run_backfill, run_daily, run_stages
 from shelfgap.plans.stages import start_run
 from shelfgap.sources.tables import Table
+from shelfgap.vocabulary import PHANTOM_MESSAGE
 from tests.shelves import ABSENT, merged, shelf
 from tests.support import day, deliver, frame, load, rows_of, stored_files
 
@@ -146,6 +149,83 @@ def test_tenants_that_cannot_run_are_reported(spark, caplog):
     assert sorted(record.args[0] for record in caplog.records) == ["garbled", "odd", "unknown"]
 
 
+def test_a_setting_with_too_many_digits_is_reported_and_never_rounded(spark, caplog):
+    config = json.dumps({"groupParameters": {"membership_multipler": "0.00000000001"}})
+    (tenant,) = read_tenants(frame(spark, "tenant_configs", [("t", None, config, None, None, None)]))
+    assert tenant.rule is None and "multiplier has too many digits" in caplog.text
+
+
+@pytest.mark.parametrize("stage", [Stage.AVAILABILITY, Stage.CLEANUP])
+def test_a_stage_on_its_own_stores_the_same_in_two_runs_as_in_one(spark, tmp_path, mart, stage):
+    inputs = deliver(spark, tmp_path / "in", **shelf("s", [0] * 5))
+    for days in ([0, 1, 2, 3], [4]):
+        deliver(spark, tmp_path / "in", load_log=logged(*days))
+        run_stages(inputs, mart, "drfe", stage)
+    at_once = Mart.open(spark, str(tmp_path / "at-once"))
+    run_stages(inputs, at_once, "drfe", stage)
+    assert rows_of(mart.alerts()) == rows_of(at_once.alerts())
+    assert stage is Stage.CLEANUP or rows_of(mart.alerts([day(4)]), "alert_message") == [(PHANTOM_MESSAGE,)]
+
+
+def peer_tables(*tenants: str) -> dict[str, list]:
+    """Tenant t's six stores over three days, of which s4 has a forecast far below those of its peers."""
+    rule = {"week_number": "1", "percentile_low": "0.1", "percentile_high": "0.1", "group_filter_percentile": "0"}
+    config = json.dumps({"StatusDRFE": "ON", "groupParameters": rule})
+    stores = {f"s{qty}": qty for qty in (3, 4, 10, 11, 12, 13)}
+    return merged(*(shelf(store, [qty] * 3, baseline=qty) for store, qty in stores.items())) | {
+        "store_hub": list(stores.items()),
+        "item_hub": [("item", "1")],
+        "tenant_configs": [(name, name, config, True, None, None) for name in ("t", *tenants)],
+    }
+
+
+def test_groups_ignore_other_tenants_dates_and_dates_in_the_future(spark, tmp_path, mart):
+    others = [("leads", day(30), load(30), None), ("lags", day(-30), load(0), None), ("t", day(90_000), load(2), None)]
+    inputs = deliver(spark, tmp_path / "in", **peer_tables("leads", "lags"), load_log=logged(0, 1, 2) + others)
+    run_backfill(inputs, mart)
+    assert rows_of(mart.current(tables.LOW_EXPECTED_ALERTS), "store_hk") == [("s4",)] * 3
+    assert refresh_peer_groups(inputs, mart).count() == 2 * 5
+
+
+def test_a_late_starter_is_grouped_by_baselines_stored_in_the_mart(spark, tmp_path, mart):
+    rows = peer_tables()
+    mart.table(tables.EXTERNAL_BASELINE).append(frame(spark, "external_forecasts", rows.pop("external_forecasts")))
+    run_backfill(deliver(spark, tmp_path / "in", **rows), mart)
+    run_daily(deliver(spark, tmp_path / "in", load_log=logged(0, 1, 2)), mart)
+    assert rows_of(mart.current(tables.LOW_EXPECTED_ALERTS), "store_hk") == [("s4",)] * 3
+
+
+def test_the_demand_model_serves_one_tenant_and_replaces_no_delivered_forecast(spark, tmp_path, mart):
+    facts = merged(shelf("s", [9, 11, 10], baseline=[50, 50, ABSENT]), shelf("s", [9] * 3, baseline=ABSENT, tenant="u"))
+    configs = [(name, None, '{"StatusDRFE": "ON"}', None, None, None) for name in "tu"]
+    deliver(spark, tmp_path / "in", **facts, load_log=[*logged(2), ("u", day(2), load(2), None)], tenant_configs=configs)
+    command = ["model-demand", "--input", str(tmp_path / "in"), "--mart", mart.root, "--tenant", "t"]
+    for options in (["--past"], [], [], ["--last-day", str(day(21)), "--days", "2"]):
+        cli.main([*command, *options])
+    stored = rows_of(mart.table(tables.EXTERNAL_BASELINE).read(), "tenant", "sales_dt")
+    assert stored == [("t", day(on)) for on in (*range(2, 10), 20, 21)]
+    assert watermarks(mart) == [("outside_forecast", "drfe", load(2))]
+
+
+@pytest.mark.parametrize("layout", [Layout.SHARED, Layout.TENANT_MONTHS])
+def test_a_repair_adds_changes_and_withdraws_alerts_once(spark, tmp_path, layout):
+    mart, facts = Mart.open(spark, str(tmp_path / "mart"), layout), shelf("s", [0, 2, 1, 2, 2] + [2] * 35 + [1])
+    inputs = deliver(spark, tmp_path / "in", **facts, load_log=logged(0, 2, 4, 40))
+    run_stages(inputs, mart, "drfe", Stage.LOST_SALES, Stage.AVAILABILITY)
+    untouched = {entry for entry in stored_files(tmp_path / "mart") if "=2024-02" in str(entry[0])}
+    deliver(spark, tmp_path / "in", **shelf("s", [2, 2, 0, 2, 1], late=50))
+    corrections = repair_stale_alerts(inputs, mart, "drfe")
+    assert rows_of(corrections, "sales_dt", "change", "old_lost_sales_amt", "new_lost_sales_amt") == [
+        (day(0), "withdrawn", 6, None),
+        (day(2), "changed", 3, 6),
+        (day(4), "added", None, 3),
+    ]
+    assert rows_of(mart.alerts(), "sales_dt", "lost_sales_amt") == [(day(2), 6), (day(4), 3), (day(40), 3)]
+    repaired = stored_files(tmp_path / "mart")
+    assert repair_stale_alerts(inputs, mart, "drfe").isEmpty()
+    assert untouched and untouched < repaired == stored_files(tmp_path / "mart")
+
+
 def test_queries_are_listed_and_run_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "pending_sales_dates" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Partitioned tables, exchange files, the catalog and table upkeep."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -37,6 +38,7 @@ def test_reloading_replaces_and_empties_only_the_given_dates(spark, tmp_path):
             ("b", day(0), 1),
         ]
     assert others <= stored_files(tmp_path)
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path):
@@ -144,8 +146,6 @@ def test_mistakes_in_setting_up_a_mart_are_refused(spark, tmp_path):
         tenant_names(frame(spark, "list_entry string", [(None,)]))
     with pytest.raises(ValueError, match="Y or N"):
         catalog.create(["t"], "yes")
-    with pytest.raises(ValueError, match="needs the layout"):
-        catalog.create(["t"])
     with pytest.raises(ValueError, match="already has the layout 'shared'"):
         Mart.open(spark, str(tmp_path), Layout.TENANT_DAYS)
 
@@ -194,3 +194,13 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     with default_settings(spark, {chosen: "3", open_setting: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == ("8", "5")
     assert (spark.conf.get(chosen), spark.conf.get(open_setting, None)) == ("8", None)
+
+
+def test_a_default_setting_outlasts_the_first_of_two_overlapping_blocks(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(default_settings(spark, {name: "5"}))
+        first.close()
+        assert spark.conf.get(name, None) == "5"
+    assert spark.conf.get(name, None) is None

@@ -1,9 +1,9 @@
 """Streams must end in the batch result, however their rows are ordered, split or repeated, and across stops."""
 
 import random
-from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,9 +11,11 @@ from shelfgap.mart import tables
 from shelfgap.mart.tables import Mart
 from shelfgap.queries import streams_sql
 from shelfgap.sources.tables import Table
-from shelfgap.streaming.alerts import AlertsOnArrival
+from shelfgap.streaming import state
+from shelfgap.streaming.alerts import AlertsOnArrival, DailyOnArrival
 from shelfgap.streaming.forecasts import CurrentForecasts
 from shelfgap.streaming.sales import LoadMonitor, LostSales, OpenOutages, WeeklySales
+from shelfgap.vocabulary import VOID_MESSAGE
 from tests.shelves import ABSENT, merged, shelf
 from tests.support import assert_matches_sql, day, deliver, frame, load, rows_of, stored_files
 
@@ -59,20 +61,35 @@ def test_outages_grow_from_carried_runs_and_change_with_late_rows(spark, tmp_pat
         assert rows_of(job.result(), "store_hk", "zero_days") == expected
 
 
-def test_a_stop_in_mid_overwrite_loses_no_earlier_rows(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("job", [job for job, _ in JOBS.values()], ids=JOBS)
+def test_a_one_row_batch_rewrites_nothing_and_adds_a_row_per_table(spark, tmp_path, job):
+    home, news = tmp_path / "home", shelf("long outage", [0], first=24, late=40)[job.follows]
+    running = job(deliver(spark, tmp_path / "in", **FACTS), str(home))
+    running.apply(frame(spark, job.follows, FACTS[job.follows]), 0)
+    before = stored_files(home)
+    running.apply(frame(spark, job.follows, news), 1)
+    added = [file for file, _ in stored_files(home) - before]
+    assert before < stored_files(home) and all("tenant=t" in file.parts for file in added)
+    assert sum(pq.read_metadata(file).num_rows for file in added) == len(list(home.iterdir()))
+
+
+def test_a_stop_in_mid_compaction_loses_no_earlier_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(state, "CROWDED_APPENDS", 3)
     deliver(spark, tmp_path / "in", **shelf("early", [1]))
     job = CurrentForecasts(deliver(spark, tmp_path / "in", **shelf("early", [1], late=1)), str(tmp_path / "home"))
     job.catch_up(files_per_batch=1)
     deliver(spark, tmp_path / "in", **shelf("late", [1]))
 
     def lose_old_rows_and_stop(table, rows):
-        replace(table, never_null="store_hk").replace(rows.limit(0))
+        table.replace(rows.limit(0))
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up failure"):
         patched.setattr(Table, "overwrite", lose_old_rows_and_stop)
         job.catch_up()
     assert rows_of(job.catch_up(), "store_hk") == [("early",), ("late",)]
+    assert job.forecasts.table.read().count() == 2
 
 
 def test_loads_may_be_announced_out_of_order_and_again(spark, tmp_path):
@@ -89,3 +106,18 @@ def test_loads_may_be_announced_out_of_order_and_again(spark, tmp_path):
     before = stored_files(tmp_path / "mart")
     announce(24, 8)
     assert stored_files(tmp_path / "mart") == before
+
+
+def test_an_arrival_runs_the_tenants_configured_job(spark, tmp_path):
+    mart = Mart.open(spark, str(tmp_path / "mart"))
+    configs = [("t", None, '{"StatusLOESS": "ON", "StatusDRFE": "OFF"}', None, None, None)]
+    facts = merged(*(shelf("s", [4] * 28 + [0, 0], tenant=tenant) for tenant in ("t", "unconfigured")))
+    log = [(tenant, day(29), load(29), None) for tenant in ("t", "unconfigured")]
+    inputs = deliver(spark, tmp_path / "in", **facts, tenant_configs=configs)
+    for _ in range(2):
+        deliver(spark, tmp_path / "in", load_log=log)
+        alerts = DailyOnArrival(inputs, mart).catch_up()
+        assert rows_of(alerts, "tenant", "source", "alert_message") == [("t", "loess", m) for m in ("", VOID_MESSAGE)]
+        assert rows_of(mart.table(tables.LOST_SALES).read(), "source") == [("loess",)] * 5
+    assert mart.table(tables.LOESS_BASELINE).days()[-1] == day(36)
+    assert rows_of(mart.current(tables.COMPLETIONS), "tenant") == [("t",)]
