@@ -109,8 +109,9 @@ class MartCatalog:
                 if spec in _ANALYZED:
                     analyze_columns(spark, name, ["store_hk", "item_hk"])
 
+        written = dict(self._storage(tenant, spec) for tenant in tenants)
         with partitioned_io(spark):
-            side_by_side(spark, [partial(update, *one) for one in dict(self._storage(t, spec) for t in tenants).items()])
+            side_by_side(spark, [partial(update, name, table) for name, table in written.items()])
 
     def inventory(self, tenants: Sequence[str]) -> DataFrame:
         """Each tenant's result tables with their layout, and the rows found through the table and its view."""
@@ -157,8 +158,8 @@ class MartCatalog:
 
     def _drop(self, name: str) -> None:
         spark, (namespace, entry) = self.mart.spark, name.split(".")
-        kind = "VIEW" if spark.sql(f"SHOW VIEWS IN {namespace} LIKE '{entry}'").where("NOT isTemporary").head() else "TABLE"
-        spark.sql(f"DROP {kind} IF EXISTS {name}")
+        is_view = spark.sql(f"SHOW VIEWS IN {namespace} LIKE '{entry}'").where("NOT isTemporary").head()
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {name}")
 
     def _create_table(self, name: str, table: Table, recreate: bool = False) -> None:
         if recreate:

@@ -86,8 +86,8 @@ def answer_requests(inputs: Inputs, mart: Mart, tenants: Collection[str], run_ts
     requests = mart.current(FORECAST_REQUESTS).where(F.col("tenant").isin(list(tenants)) & (days > 0))
     if spans := requests.select("tenant", F.date_sub(last_day, days - 1), last_day).dropna().collect():
         own_sales = inputs.pos.where(F.col("tenant").isin([span.tenant for span in spans]))
-        dated = own_sales.join(literal_rows(mart.spark, spans, "tenant string, first_day date, last_day date"), "tenant")
-        _train_and_store(mart, demand_features(_with_targets(dated), None), run_ts)
+        requested = literal_rows(mart.spark, spans, "tenant string, first_day date, last_day date")
+        _train_and_store(mart, demand_features(_with_targets(own_sales.join(requested, "tenant")), None), run_ts)
 
 
 def nowcast_demand(

@@ -50,7 +50,8 @@ def with_levels(days: DataFrame, **also: Span) -> DataFrame:
         .selectExpr(
             "*",
             "coalesce(try_divide(selling_long, known_long), try_divide(selling_ever, known_ever)) AS selling_share",
-            "coalesce(try_divide(logs_long, selling_long), try_divide(logs_ever, selling_ever), selling_share) mean_log",
+            "coalesce(try_divide(logs_long, selling_long), try_divide(logs_ever, selling_ever), selling_share)"
+            " AS mean_log",
             "expm1(mean_log) AS selling_level",
             "selling_share * selling_level AS level",
             "expm1((logs_short + mean_log) / (selling_short + 1)) AS recent_level",

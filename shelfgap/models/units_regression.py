@@ -38,8 +38,8 @@ def fit_units(
     )
     coefficients, moved = [1.0] + [0.0] * (len(features) - 1), float("inf")
     while moved > _TOLERANCE:
-        error = F.col("units") - sum(F.coalesce(name, F.lit(0.0)) * factor for name, factor in zip(features, coefficients))
-        weight = (credence / (variance + (error / spread) ** 2)).alias("weight")
+        guess = sum(F.coalesce(name, F.lit(0.0)) * factor for name, factor in zip(features, coefficients))
+        weight = (credence / (variance + ((F.col("units") - guess) / spread) ** 2)).alias("weight")
         model = regression.fit(labelled.select("features", "units", weight).union(anchors))
         previous, coefficients = coefficients, model.coefficients.toArray().tolist()
         moved = max(abs(new - old) / max(1, abs(new)) for old, new in zip(previous, coefficients))

@@ -75,7 +75,10 @@ def changed_rows_only(incoming: DataFrame, stored: DataFrame, key: Sequence[str]
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The keys that were 'added', 'withdrawn' or 'changed', with their ``old_`` and ``new_`` values. Null equals null."""
+    """The keys that were 'added', 'withdrawn' or 'changed', with their ``old_`` and ``new_`` values.
+
+    Null equals null.
+    """
     before, after = F.col("old"), F.col("new")
     both = old.select(*key, F.struct(*values).alias("old")).join(
         new.select(*key, F.struct(*values).alias("new")), list(key), "full"

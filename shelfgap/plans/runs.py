@@ -70,7 +70,8 @@ def run_forecast_cycle(
     """For those ``tenants`` (default: all) that use an outside forecast and have new loads: request it and answer."""
     configured = read_tenants(inputs.tenant_configs, tenants)
     loads = configured_loads(inputs.load_log, configured).where(F.col("stage") == Stage.FORECAST_REQUEST.value)
-    with start_run(inputs, mart, loads.withColumn("stage", F.lit(Stage.OUTSIDE_FORECAST.value)), run_ts, configured) as run:
+    loads = loads.withColumn("stage", F.lit(Stage.OUTSIDE_FORECAST.value))
+    with start_run(inputs, mart, loads, run_ts, configured) as run:
         run.execute(Stage.OUTSIDE_FORECAST)
 
 

@@ -12,7 +12,8 @@ def _tables_after(number: int, run: str, baseline: str, alerts: str) -> str:
         for source in ("loess", "drfe")
     )
     return f"""
-        SELECT {number} AS run, 'loess_baseline' AS table_name, tenant, 'loess' AS source, sales_dt, baseline_qty AS measure
+        SELECT {number} AS run, 'loess_baseline' AS table_name, tenant, 'loess' AS source, sales_dt,
+               baseline_qty AS measure
         FROM {baseline} UNION ALL {" UNION ALL ".join(losses)}
         UNION ALL
         SELECT {number}, CASE alert_type WHEN 'OnShelfAvailability' THEN 'osa_alerts'
@@ -24,7 +25,8 @@ def _tables_after(number: int, run: str, baseline: str, alerts: str) -> str:
 LIVE_MART_CATALOG = f"""
 WITH {jobs_sql.TWO_RUNS},
 later_loess AS (SELECT * FROM first_loess UNION ALL
-                SELECT * FROM {sql.own_baseline("daily_sales", "daily_loess_dates")} ANTI JOIN first_loess USING ({KEY}))
+                SELECT * FROM {sql.own_baseline("daily_sales", "daily_loess_dates")}
+                ANTI JOIN first_loess USING ({KEY}))
 SELECT run, tenant, table_name, source, sales_dt, count(*) AS current_rows, sum(measure) AS total
 FROM ({_tables_after(1, "first", "first_loess", "first_alerts")}
       UNION ALL {_tables_after(2, "daily", "later_loess", "daily_alerts")})
@@ -64,11 +66,13 @@ FROM ({_view_rows("loess")} UNION ALL {_view_rows("drfe")}) SEMI JOIN {LISTED_TE
 PUBLISH_REPORT_VIEWS = f"""
 WITH weeks AS (
     SELECT *, week - 364 AS week_ly, (row_number() OVER (PARTITION BY delivery ORDER BY week))::INTEGER AS week_seq
-    FROM (SELECT DISTINCT unnest([1, 2]) AS delivery, unnest([{sql.saturday("day")}, date_trunc('week', day)::DATE]) AS week
+    FROM (SELECT DISTINCT unnest([1, 2]) AS delivery,
+                 unnest([{sql.saturday("day")}, date_trunc('week', day)::DATE]) AS week
           FROM (SELECT {AS_OF} - unnest(range(7, 365))::INTEGER AS day))),
 sales AS (
     SELECT delivery, tenant, week, count(DISTINCT (store_hk, item_hk)) AS report_rows,
-           sum(pos_amt) FILTER (sales_dt >= week) AS ty_pos_sales, sum(pos_amt) FILTER (sales_dt < week) AS ly_pos_sales,
+           sum(pos_amt) FILTER (sales_dt >= week) AS ty_pos_sales,
+           sum(pos_amt) FILTER (sales_dt < week) AS ly_pos_sales,
            sum(on_hand_qty) FILTER (sales_dt >= week AND dayname(sales_dt) = 'Friday') AS ty_on_hand_qty,
            sum(on_hand_qty) FILTER (sales_dt < week AND dayname(sales_dt) = 'Friday') AS ly_on_hand_qty
     FROM {SALES} JOIN store_hub USING (store_hk) JOIN item_hub USING (item_hk)

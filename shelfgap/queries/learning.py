@@ -24,7 +24,7 @@ def demand_model_forecast(spark: SparkSession, data_dir: str, last_sales_dt: dat
 
 
 def forecast_on_request(spark: SparkSession, data_dir: str, run_ts: datetime = WATERMARK) -> DataFrame:
-    """Run each tenant's outside-forecast cycle at ``run_ts``; return the stored forecasts with their request's last day."""
+    """Run each tenant's outside-forecast cycle at ``run_ts``, and return the forecasts that it stored."""
     mart = scratch_mart(spark)
     run_forecast_cycle(Inputs(spark, data_dir).as_loaded_by(run_ts), mart, run_ts)
     answered = mart.current(EXTERNAL_BASELINE).join(mart.current(FORECAST_REQUESTS), "tenant")

@@ -11,16 +11,16 @@ DATES = "tenant string, sales_dt date"
 
 
 def test_a_week_meets_the_same_week_a_year_earlier(spark):
-    rows = merged(
-        shelf("both", [1] * 7, stock=[9] * 6 + [4]), shelf("both", [2], first=-364), shelf("gone", [3, None], first=-364)
-    )
+    last_year = [shelf("both", [2], first=-364), shelf("gone", [3, None], first=-364)]
+    rows = merged(shelf("both", [1] * 7, stock=[9] * 6 + [4]), *last_year)
     stores, items = frame(spark, "store_hub", [("both", 1), ("gone", 2)]), frame(spark, "item_hub", [("item", "07")])
     report = sales_reports.ty_ly_sales(frame(spark, "pos_daily", rows["pos_daily"]), stores, items, day(7))
     assert rows_of(report) == [
         ("t", 20240106, 1, "07", 14, 7, 4, 4, 2, None),
         ("t", 20240106, 2, "07", None, None, None, 6, 3, None),
     ]
-    assert [kind for _, kind in report.dtypes[1:7]] == "int bigint string decimal(25,2) decimal(25,2) decimal(15,2)".split()
+    measures = ["decimal(25,2)", "decimal(25,2)", "decimal(15,2)"]
+    assert [kind for _, kind in report.dtypes] == ["string", "int", "bigint", "string", *measures, *measures]
 
 
 def test_report_weeks_end_before_the_current_one_on_any_first_weekday(spark):
@@ -56,7 +56,8 @@ def test_an_answer_becomes_the_intervention_of_its_best_rule(spark):
 def test_visits_count_once_at_every_level_above_them(spark):
     chains = frame(spark, "retail_chains", [(1, None, None), (2, 1, None), (3, 2, None)])
     responses = [(1, 10, 3, 0), (2, 10, 3, 0), (3, 11, 2, 0), (4, 12, 1, 1)]
-    visits = frame(spark, "store_visits", [(n, visit, 1, 5, chain, 1, None, gone, 0) for n, visit, chain, gone in responses])
+    rows = [(number, visit, 1, 5, chain, 1, None, gone, 0) for number, visit, chain, gone in responses]
+    visits = frame(spark, "store_visits", rows)
     rollup = hierarchy.chain_visit_rollup(chains, hierarchy.chain_ancestors(chains, lambda paths: paths), visits)
     assert rows_of(rollup) == [(1, 1, 0, 2, 1), (2, 1, 1, 2, 1), (3, 1, 2, 1, 1)]
 
@@ -71,5 +72,5 @@ def test_the_grid_lists_the_days_of_the_horizon_that_lack_a_forecast(spark):
 def test_a_request_is_idle_if_the_batch_only_restates_old_days(spark):
     pending = frame(spark, DATES, [("new", date(2020, 2, 28)), ("restated", date(2020, 2, 27))])
     pos = frame(spark, DATES, [(tenant, date(2020, 2, 28)) for tenant in ("new", "restated")])
-    requests = forecast_horizon(pending.select("tenant"), pending, pos)
-    assert rows_of(requests, "tenant", "last_day", "num_days") == [("new", "20200306", "7"), ("restated", "00010101", "0")]
+    requests = forecast_horizon(pending.select("tenant"), pending, pos).select("tenant", "last_day", "num_days")
+    assert rows_of(requests) == [("new", "20200306", "7"), ("restated", "00010101", "0")]

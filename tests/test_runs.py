@@ -198,7 +198,8 @@ def test_a_late_starter_is_grouped_by_baselines_stored_in_the_mart(spark, tmp_pa
 def test_the_demand_model_serves_one_tenant_and_replaces_no_delivered_forecast(spark, tmp_path, mart):
     facts = merged(shelf("s", [9, 11, 10], baseline=[50, 50, ABSENT]), shelf("s", [9] * 3, baseline=ABSENT, tenant="u"))
     configs = [(name, None, '{"StatusDRFE": "ON"}', None, None, None) for name in "tu"]
-    deliver(spark, tmp_path / "in", **facts, load_log=[*logged(2), ("u", day(2), load(2), None)], tenant_configs=configs)
+    log = [*logged(2), ("u", day(2), load(2), None)]
+    deliver(spark, tmp_path / "in", **facts, load_log=log, tenant_configs=configs)
     command = ["model-demand", "--input", str(tmp_path / "in"), "--mart", mart.root, "--tenant", "t"]
     for options in (["--past"], [], [], ["--last-day", str(day(21)), "--days", "2"]):
         cli.main([*command, *options])
