@@ -94,7 +94,8 @@ def fit(graph: Graph, labels: np.ndarray, n_labels: int, passes: int = 80, penal
     field, truth = Field(keys, *weights), np.eye(n_labels, dtype=np.float32)[:, labels]
     columns = field.columns(graph.features)
     for done in range(passes):
-        for part, momentum, energy, gradient in zip(weights, momenta, energies, _gradient(field, graph, columns, truth)):
+        gradients = _gradient(field, graph, columns, truth)
+        for part, momentum, energy, gradient in zip(weights, momenta, energies, gradients):
             gradient = gradient + penalty * part
             # A short memory lets the steps recover from the huge gradients of the first passes.
             momentum += 0.3 * (gradient - momentum)

@@ -53,7 +53,8 @@ def train_domain_classifier(
         seen = F.sum(F.when(F.col("label") == domain, F.col("count")).otherwise(0))
         return F.log(seen / words.get(domain, 1) + _SMOOTHING / WORD_BUCKETS)
 
-    evidence = counts.groupBy("bucket").agg(F.array(*map(log_likelihood, known)).cast("array<double>").alias("evidence"))
+    by_domain = F.array(*map(log_likelihood, known)).cast("array<double>")
+    evidence = counts.groupBy("bucket").agg(by_domain.alias("evidence"))
     return DomainClassifier(known, [log(documents[domain]) for domain in known], evidence)
 
 
@@ -74,7 +75,8 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
         .groupBy("doc_id")
         .agg(F.count("bucket").alias("n_tokens"), F.array(*scores).cast("array<double>").alias("scores"))
         .selectExpr("doc_id", "n_tokens", "transform(scores, s -> exp(s - array_max(scores))) AS odds")
-        .selectExpr("doc_id", "n_tokens", "transform(odds, o -> o / aggregate(odds, 0D, (a, b) -> a + b)) AS posteriors")
+        .withColumn("posteriors", F.expr("transform(odds, o -> o / aggregate(odds, 0D, (a, b) -> a + b))"))
+        .drop("odds")
     )
 
 

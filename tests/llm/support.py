@@ -22,7 +22,8 @@ SYLLABLES = {
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Sentences in an invented language."""
     rng = random.Random(seed)
-    coined = ("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) + "." * (rng.random() < 0.1) for _ in range(words))
+    stems = ("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    coined = (stem + "." * (rng.random() < 0.1) for stem in stems)
     return ". ".join(sentence[:1].upper() + sentence[1:] for sentence in " ".join(coined).split(". "))
 
 

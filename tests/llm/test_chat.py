@@ -13,6 +13,10 @@ from tests.llm.support import with_clashing_columns
 TEMPLATE = chat.ChatTemplate()
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def conversations(spark, rows):
     return with_clashing_columns(literal_rows(spark, rows, "conv_id bigint, turn bigint, role string, text string"))
 
@@ -34,17 +38,18 @@ def test_hostile_odd_and_long_conversations_read_back(spark):
     rng = random.Random(0)
     fragments = [*TEMPLATE.controls, "&", "#", "&#60;", "&#38;", "<", "|im_end|>", "[", "\n", "é", "\\E", ""]
     roles = ["user", "assistant", "assistant", None, "<|im_sep|>"]
+    numbers = [None, *range(-3, 60)]
     rows = [
-        (key, rng.choice([None, *range(-3, 60)]), rng.choice(roles), "".join(rng.choices(fragments, k=rng.randint(0, 6))))
+        (key, rng.choice(numbers), rng.choice(roles), "".join(rng.choices(fragments, k=rng.randint(0, 6))))
         for key in [None, 1, 2, 2, 3] * 60
     ]
     rows += [*rows[:9], (4, 0, "user", None), (5, 0, "assistant", "long " * 200_000)]
     expected = {}
     for key in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows if conv == key)
+        turns = sorted((n is None, n or 0, role or "", text or "") for conv, n, role, text in rows if conv == key)
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
-        expected[key] = (len(turns), sha256(transcript.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        expected[key] = (len(turns), digest(transcript), len(loss), digest(loss))
     found = chat.round_trip_digests(conversations(spark, rows), turns_per_part=16).collect()
     assert len(found) == len(expected) and {row[0]: row[1:5] for row in found} == expected
 

@@ -23,7 +23,8 @@ def test_context_decides_an_ambiguous_text_but_not_a_clear_one(spark, profiles):
         html = f"<html lang='{declared}'><script>{prose(0, 90)}</script><p>{text}&nbsp;</p></html>"
         return key, f"https://user@{host}:8080/a.b?c", html
 
-    known = {"a.shop.example": "de", "b.shop.example": "fr", "news.example": "en", "m.site.test": "de", "x.invalid": "fr"}
+    known = {"a.shop.example": "de", "b.shop.example": "fr", "news.example": "en"}
+    known |= {"m.site.test": "de", "x.invalid": "fr"}
     rows = [page(None, host, prose(key, 50, lang), lang) for host, lang in known.items() for key in range(40)]
     rows += [page(None, "other.test", prose(key, 50), "en") for key in range(80)]
     rows += [page(1, "a.shop.example", SHARED), page(2, "b.shop.example", SHARED), page(3, "new.site.test", SHARED)]
@@ -36,8 +37,8 @@ def test_context_decides_an_ambiguous_text_but_not_a_clear_one(spark, profiles):
 
 
 def test_odd_documents_are_rejected_or_corrected(spark, profiles):
-    rejected = [(1, None, "en"), (2, "", "en"), (3, "12 34 !!", "en"), (4, "это совсем другой язык " * 5, "en")]
-    kept = [(5, prose(1, 50_000, "fr"), "en"), (6, prose(2, 30), None), (6, prose(2, 30), None), (None, prose(3, 30), "en")]
+    rejected = [(key, text, "en") for key, text in enumerate([None, "", "12 34 !!", "это другой язык " * 7])]
+    kept = [(5, prose(1, 50_000, "fr"), "en"), *[(6, prose(2, 30), None)] * 2, (None, prose(3, 30), "en")]
     docs = documents(spark, rejected + kept)
     result = language_id.keep_identified(docs, profiles)
     assert result.columns == docs.columns
@@ -52,7 +53,8 @@ def test_empty_tables(spark, profiles):
 
 def test_held_out_documents_are_identified_without_their_declaration(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
-    unseen = language_id.document_evidence(docs.where("doc_id % 2 = 0"), F.col("lang")).withColumn("declared", F.lit(""))
+    unseen = language_id.document_evidence(docs.where("doc_id % 2 = 0"), F.col("lang"))
+    unseen = unseen.withColumn("declared", F.lit(""))
     verdicts = language_id.identify_languages(unseen, language_id.train_profiles(docs.where("doc_id % 2 = 1")))
     assert verdicts.selectExpr("avg(int(kept AND key = language))").first()[0] > 0.98
 

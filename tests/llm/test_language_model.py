@@ -22,7 +22,8 @@ def test_gradients_equal_finite_differences(network):
     gradient, numeric = np.zeros_like(network.parameters), []
     before = network.window(*window, gradient)[0].sum()
     for nudge in 1e-6 * np.eye(len(gradient)):
-        numeric.append((before - gru.Network(network.shape, network.parameters + nudge).window(*window)[0].sum()) / 1e-6)
+        nudged = gru.Network(network.shape, network.parameters + nudge)
+        numeric.append((before - nudged.window(*window)[0].sum()) / 1e-6)
     assert gradient == pytest.approx(numeric, abs=1e-4)
 
 
@@ -34,13 +35,15 @@ def test_the_factored_softmax_sums_to_one(network):
 def test_windows_and_lanes_do_not_change_a_document_score(network):
     rng = np.random.default_rng(3)
     texts = [np.append(rng.integers(1, 20, length), gru.END) for length in (0, 40, 3, 17, 0, 25, 9)]
-    alone = [network.window(np.roll(text, 1)[:, None], text[:, None], network.initial_state(1))[0].sum() for text in texts]
+    fresh = network.initial_state(1)
+    alone = [network.window(np.roll(text, 1)[:, None], text[:, None], fresh)[0].sum() for text in texts]
     assert gru.log_likelihoods(network, np.concatenate(texts), lanes=3, steps=4) == pytest.approx(alone)
 
 
 def test_word_order_is_learnt(spark):
     model = language_model.train_language_model(documents(spark, [(key, "a b c d " * 200) for key in range(80)]), SMALL)
-    right, wrong = language_model.score_documents(documents(spark, enumerate(["a b c d " * 9, "d c b a " * 9])), model).sort("doc_id").collect()
+    both_orders = documents(spark, enumerate(["a b c d " * 9, "d c b a " * 9]))
+    right, wrong = language_model.score_documents(both_orders, model).sort("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score) and right.score > right.base_score > wrong.score
 
 
@@ -49,7 +52,7 @@ def test_odd_rows_and_words_beyond_the_broadcast_lexicon(spark):
     rows = [(1, None), (2, ""), (3, "Rare É"), (3, "Rare É"), (None, long)]
     model = language_model.train_language_model(documents(spark, rows), SMALL)
     scored = language_model.score_documents(documents(spark, [*rows, (4, "rare é")]), model).sort("doc_id").collect()
-    assert [row[:3] for row in scored] == [(None, 20_001, 20_001), (1, 1, 1), (2, 1, 1), (3, 3, 3), (3, 3, 3), (4, 3, 2)]
+    assert [row[:3] for row in scored] == [(None, 20_001, 20_001), (1, 1, 1), (2, 1, 1), *[(3, 3, 3)] * 2, (4, 3, 2)]
     outcomes = 20_009 + len(set(long.lower().split())) + 3 + 1
     assert scored[-1].base_score == pytest.approx(np.log10(3 * 1 * 6 / outcomes**3))
     assert all(-np.inf < row.score < 0 for row in scored)

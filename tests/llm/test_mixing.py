@@ -7,6 +7,8 @@ from shelfgap.llm import mixing, queries
 from shelfgap.sources.frames import literal_rows
 from tests.llm.support import SYLLABLES, documents, prose
 
+LABELLED = "text string, domain string"
+
 
 def fitted(spark, tokens: np.ndarray, posteriors: np.ndarray, weights, **options) -> np.ndarray:
     rows = zip(range(len(tokens)), tokens.tolist(), posteriors.tolist())
@@ -29,12 +31,13 @@ def test_targets_out_of_reach_stop_at_the_bound_and_absent_domains_pass_their_we
 
 def test_odd_rows(spark):
     labelled = [(prose(key, 80, lang), lang) for lang in SYLLABLES for key in range(20)] + [(None, "en"), ("x", None)]
-    classifier = mixing.train_domain_classifier(literal_rows(spark, labelled, "text string, domain string"), ["en", "de", "xx"])
+    classifier = mixing.train_domain_classifier(literal_rows(spark, labelled, LABELLED), ["en", "de", "xx"])
     rows = [(key, prose(100 + key, 100, "en" if key % 4 else "de")) for key in range(200)]
     docs = documents(spark, [*rows, rows[1], (200, None), (201, ""), (None, "nobody"), (202, prose(1, 20_000))])
     plan = mixing.mixing_plan(docs, classifier, {"en": 1, "de": 1, "xx": 1})
     found = {row.doc_id: row for row in plan.collect()}
-    assert sorted(found) == list(range(203)) and [found[key].n_tokens for key in (1, 200, 201, 202)] == [100, 0, 0, 20_000]
+    assert sorted(found) == list(range(203))
+    assert [found[key].n_tokens for key in (1, 200, 201, 202)] == [100, 0, 0, 20_000]
     assert found[0].posteriors["de"] > 0.99 and found[200].posteriors == {"en": 0.5, "de": 0.5}
     assert (found[0].rate, found[1].rate) == pytest.approx((4, 4 / 7), rel=0.01)
     mixed = mixing.apply_plan(docs.distinct(), plan)
@@ -43,12 +46,12 @@ def test_odd_rows(spark):
 
 
 def test_without_examples_every_document_is_taken_once(spark):
-    classifier = mixing.train_domain_classifier(literal_rows(spark, [], "text string, domain string"), ["en"])
+    classifier = mixing.train_domain_classifier(literal_rows(spark, [], LABELLED), ["en"])
     assert mixing.mixing_plan(documents(spark, [(1, "a b")]), classifier, {"en": 1}).collect() == [(1, 2, {}, 1.0, 1)]
 
 
 def test_report_meets_the_domain_weights(spark, sample_dir):
     plan = queries.mixing_rates(spark, sample_dir).collect()
-    total = sum(row.n_tokens for row in plan)
-    shares = {name: sum(r.rate * r.n_tokens * r.posteriors[name] for r in plan) / total for name in queries.DOMAIN_WEIGHTS}
-    assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=2e-4)
+    total, weights = sum(row.n_tokens for row in plan), queries.DOMAIN_WEIGHTS
+    shares = {name: sum(r.rate * r.n_tokens * r.posteriors[name] for r in plan) / total for name in weights}
+    assert shares == pytest.approx(weights, abs=2e-4)

@@ -33,12 +33,12 @@ def plain_matches(text: str) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and luhn(found)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     }
-    spans = [(kind, *m.span()) for kind, (form, passes) in rules.items() for m in re.finditer(form, text) if passes(m[0])]
+    spans = [(kind, *m.span()) for kind, (form, ok) in rules.items() for m in re.finditer(form, text) if ok(m[0])]
     return sorted(spans, key=lambda span: span[1])
 
 
 @settings(deadline=None, database=None, max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@.-+( é10", "256", "0255.", "1.2.", "x.org", "4111 1111 1111 1111", "+1 555 010"])))
+@given(st.lists(st.sampled_from([*"a@.-+( é10", "256", "0255.", "1.2.", "x.org", "4111 111111111111", "+1 555 010"])))
 def test_patterns_match_their_plain_definition(pieces):
     assert pattern_spans("".join(pieces)) == plain_matches("".join(pieces))
 
@@ -77,7 +77,8 @@ def test_skip_edges_raise_held_out_recall(tagger):
     wanted = {(n, *span) for n, spans in enumerate(truth) for span in spans if texts[n][span.end] != "@"}
 
     def precision_and_recall(field: crf.Field) -> tuple[float, float]:
-        found = {(n, *s) for n, spans in enumerate(pii.tag_texts(list(texts), field)) for s in spans if s.kind in pii.LABELS}
+        results = enumerate(pii.tag_texts(list(texts), field))
+        found = {(n, *span) for n, spans in results for span in spans if span.kind in pii.LABELS}
         return len(found & wanted) / len(found), len(found & wanted) / len(wanted)
 
     chain_only = replace(tagger, edge_weights=tagger.edge_weights * np.float32([1, 1, 0, 0])[:, None, None])

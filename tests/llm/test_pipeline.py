@@ -25,7 +25,8 @@ def test_stages_in_turn(spark, sample_dir):
     assert sorted(distinct.doc_id[distinct.doc_id < 0]) == [-5, -4] and distinct.text.is_unique
     assert sorted(redacted.doc_id) == sorted(distinct.doc_id) and not redacted.text.str.contains("@").any()
     assert (redacted.n_chars == redacted.text.str.len()).all()
-    assert set(mixed.doc_id) < set(redacted.doc_id) and mixed.n_chars.sum() == pytest.approx(redacted.n_chars.sum(), rel=0.1)
+    assert set(mixed.doc_id) < set(redacted.doc_id)
+    assert mixed.n_chars.sum() == pytest.approx(redacted.n_chars.sum(), rel=0.1)
     assert sorted(encoded.doc_id) == sorted(mixed.doc_id) and (encoded.n_tokens > 0).all()
 
 

@@ -32,7 +32,7 @@ def test_calibration_recovers_the_true_scale():
 
 
 def test_odd_rows_without_usable_labels(spark):
-    rows = [(1, None), (2, ""), (3, "é# b\n \né# b\n \né# b "), (4, "x " * 9), (4, "x " * 9), (None, prose(1, 60_000))]
+    rows = [(1, None), (2, ""), (3, "é# b\n \né# b\n \né# b "), *[(4, "x " * 9)] * 2, (None, prose(1, 60_000))]
     docs = documents(spark, rows)
     model = quality.train_quality_model(docs, literal_rows(spark, [(1, 0), (3, None), (None, 1), (4, 1)], LABELS))
     *short, long = quality.assess_quality(docs, model).collect()
@@ -49,4 +49,5 @@ def test_odd_rows_without_usable_labels(spark):
 
 def test_the_training_sample_keeps_both_bounds(spark):
     rows = spark.range(500).selectExpr("lpad(id % 100, 10, '0') AS text", "1 AS label")
-    assert [training_sample(rows, *bounds).count() for bounds in [(7, 1000), (50, 95), (999, 9999), (5, 9)]] == [7, 9, 100, 0]
+    for bounds, size in {(7, 1000): 7, (50, 95): 9, (999, 9999): 100, (5, 9): 0}.items():
+        assert training_sample(rows, *bounds).count() == size

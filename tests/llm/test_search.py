@@ -22,7 +22,8 @@ def random_vectors(seed: int, count: int, terms: int, lowest: int) -> dict[int,
 def brute_force(asked: dict, indexed: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in sorted(asked.items()):
-        scores = [(-sum(w * v.get(t, 0) for t, w in query.items()), key) for key, v in indexed.items() if key != query_id]
+        scores = [(-sum(w * v.get(t, 0) for t, w in query.items()), key) for key, v in indexed.items()]
+        scores = [entry for entry in scores if entry[1] != query_id]
         found += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -30,9 +31,8 @@ def brute_force(asked: dict, indexed: dict, k: int) -> list[tuple]:
 @pytest.mark.parametrize(("terms", "lowest"), [(4, -4), (30, -4), (30, 1), (5000, -4)])
 def test_a_shard_of_several_segments_is_searched_exactly(terms, lowest):
     vectors = random_vectors(terms, 2500, terms, lowest)
-    lists = pa.list_(pa.int64())
     columns = [list(vectors), [list(v) for v in vectors.values()], [list(v.values()) for v in vectors.values()]]
-    table = pa.table(columns, pa.schema({"id": pa.int64(), "terms": lists, "weights": lists}).names)
+    table = pa.table(columns, ["id", "terms", "weights"])
     found = search.search_shard(table, table.slice(0, 40), 7, skip_own=True)
     expected = brute_force({key: vectors[key] for key in range(40)}, vectors, 7)
     assert list(zip(*found.values())) == [(query, key, score) for query, _, key, score in expected]
@@ -47,7 +47,8 @@ def test_shards_and_query_blocks_merge_with_ties_copies_and_nulls(spark):
 
 
 def test_unusable_embeddings_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(0, [0.5, -0.0001]), (1, [1.0]), (2, []), (3, None), (4, [None, 1.0]), (5, [np.nan]), (6, [np.inf]), (7, [1e30])]
+    rows = [(0, [0.5, -0.0001]), (1, [1.0]), (2, []), (3, None)]
+    rows += [(4, [None, 1.0]), (5, [np.nan]), (6, [np.inf]), (7, [1e30])]
     vectors = search.quantized(literal_rows(spark, rows, "vec_id bigint, embedding array<float>"))
     assert sorted(search.top_k(vectors.where("id = 0"), vectors).collect()) == [(0, 1, 1, 512 * 1024), (0, 2, 2, 0)]
     assert search.top_k(vectors, vectors.limit(0)).isEmpty() and search.top_k(vectors.limit(0), vectors).isEmpty()

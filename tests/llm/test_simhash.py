@@ -27,7 +27,8 @@ def brute_force(prints: dict[int, int], distance: int) -> dict[int, int]:
         reached = [first] * (first not in component)
         while reached:
             component[node := reached.pop()] = first
-            reached += [k for k, p in prints.items() if k not in component and (p ^ prints[node]).bit_count() <= distance]
+            unvisited = prints.keys() - component.keys()
+            reached += [key for key in unvisited if (prints[key] ^ prints[node]).bit_count() <= distance]
     return component
 
 
