@@ -1,14 +1,19 @@
 """The corpus tables, and the DataFrame steps that several operators share."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.session import default_settings
+from shelfgap.sources.folders import work_folder
 from shelfgap.sources.frames import snapshot
 
 SALTS = 1024
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,14 +48,21 @@ def salt(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("smallint")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, and free the shuffle files that made them."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
     }
     with default_settings(rows.sparkSession, settings):
-        return snapshot(rows, purpose)
+        return snapshot(rows, purpose, within)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A :func:`materialize` whose tables are removed again once the block has succeeded."""
+    with work_folder(spark, purpose) as work:
+        yield partial(materialize, within=work)
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:

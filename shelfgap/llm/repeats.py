@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from shelfgap.llm.arrays import offsets_of, run_starts, spread
 from shelfgap.llm.batches import BLOCK_BYTES, map_batches, map_text_blocks, text_blocks
-from shelfgap.llm.corpus import doc_id, materialize, one_per_id
+from shelfgap.llm.corpus import Store, doc_id, interim_tables, materialize, one_per_id
 from shelfgap.llm.suffix_array import cut_segments, repeat_members
 
 MIN_LENGTH = 100
@@ -88,7 +88,7 @@ def _collapsed(found: Iterable[tuple[int, bytes, int, int]], window: int) -> Ite
         }
 
 
-def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, window: int, gram: int, store: Store) -> DataFrame:
     """The segments whose label occurs more than once, with the places at which they stand."""
 
     def occurrences(batches):
@@ -102,7 +102,7 @@ def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
             for owner, start, windows, label in shared.tolist():
                 yield label, raw[owner][start : start + windows + window - 1], docs[owner], start
 
-    marked = texts.join(materialize(_lone_segments(texts, window, gram), "lone-segments"), "doc_id", "left")
+    marked = texts.join(store(_lone_segments(texts, window, gram), "lone-segments"), "doc_id", "left")
     return map_batches(marked, lambda batches: _collapsed(occurrences(batches), window), _SEGMENTS)
 
 
@@ -120,17 +120,17 @@ def _relabelled(segments: DataFrame, window: int, gram: int) -> DataFrame:
     return map_batches(segments, lambda batches: _collapsed(occurrences(batches), window), _SEGMENTS)
 
 
-def _sharded_segments(texts: DataFrame, window: int, shard_suffixes: int) -> DataFrame:
+def _sharded_segments(texts: DataFrame, window: int, shard_suffixes: int, store: Store) -> DataFrame:
     """Shared segments, labelled so that the different ones of a label have at most ``shard_suffixes`` windows."""
     gram, *longer = _gram_lengths(window)
-    settled, segments = [], materialize(_shared_segments(texts, window, gram), "segments")
+    settled, segments = [], store(_shared_segments(texts, window, gram, store), "segments")
     for gram in longer:
         sizes = segments.select("label", "key", "windows").distinct().groupBy("label").agg(F.sum("windows").alias("n"))
-        crowded = materialize(sizes.where(F.col("n") > shard_suffixes).select("label"), "crowded-labels")
+        crowded = store(sizes.where(F.col("n") > shard_suffixes).select("label"), "crowded-labels")
         if crowded.isEmpty():
             break
         settled.append(segments.join(crowded, "label", "left_anti"))
-        segments = materialize(_relabelled(segments.join(crowded, "label", "left_semi"), window, gram), "segments")
+        segments = store(_relabelled(segments.join(crowded, "label", "left_semi"), window, gram), "segments")
     return reduce(DataFrame.unionByName, settled, segments)
 
 
@@ -147,9 +147,9 @@ def _whole_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
-def _repeat_pieces(texts: DataFrame, window: int, shard_suffixes: int, nested: bool) -> DataFrame:
+def _repeat_pieces(texts: DataFrame, window: int, shard_suffixes: int, store: Store, nested: bool) -> DataFrame:
     """Occurrences of the repeats that are maximal within their shard."""
-    segments = _sharded_segments(texts, window, shard_suffixes)
+    segments = _sharded_segments(texts, window, shard_suffixes, store)
     first = F.struct(F.col("doc_ids")[0].alias("doc_id"), F.col("starts")[0].alias("start"))
     distinct = segments.groupBy("label", "key", "text").agg(
         F.sum(F.size("starts")).alias("copies"), F.min(first).alias("first")
@@ -160,7 +160,7 @@ def _repeat_pieces(texts: DataFrame, window: int, shard_suffixes: int, nested: b
         lambda batches: (repeat_members(block, window, nested) for block in _whole_labels(batches)),
         ", ".join([*(f"{name} bigint" for name in _MEMBER), "offset int", "key binary"]),
     )
-    members = materialize(members, "repeat-members")
+    members = store(members, "repeat-members")
     places = segments.select("key", "doc_ids", "starts")
     copied = places.join(members.drop("doc_id", "start"), "key").select(
         *_MEMBER[:4], "offset", F.inline(F.arrays_zip("doc_ids", "starts"))
@@ -178,7 +178,9 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_suffixes:
     occurs elsewhere, may end at that stretch, which is a group of its own. Odd input is treated as in
     :func:`remove_repeats`. Periodic text has quadratically many occurrences; that function avoids them.
     """
-    pieces = materialize(_repeat_pieces(_as_bytes(docs), min_length, shard_suffixes, nested=True), "repeat-pieces")
+    with interim_tables(docs.sparkSession, "repeats") as store:
+        pieces = _repeat_pieces(_as_bytes(docs), min_length, shard_suffixes, store, nested=True)
+        pieces = materialize(pieces, "repeat-pieces")
     piece, shift = _MEMBER[:4], F.col("start") - F.col("first_start")
     shapes = pieces.groupBy(*piece).agg(F.bit_xor(F.xxhash64("doc_id", shift)).alias("shape"))
     family = ["first_doc_id", "n_occurrences", "shape"]
@@ -221,9 +223,10 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_suffixes
     columns are ignored.
     """
     texts = _as_bytes(docs)
-    pieces = _repeat_pieces(texts, min_length, shard_suffixes, nested=False)
-    later = pieces.where("doc_id != first_doc_id OR start != first_start")
-    packed = later.select("doc_id", (F.shiftleft("start", 32) + F.col("start") + F.col("length")).alias("span"))
-    spans = materialize(packed.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans")
+    with interim_tables(docs.sparkSession, "repeats") as store:
+        pieces = _repeat_pieces(texts, min_length, shard_suffixes, store, nested=False)
+        later = pieces.where("doc_id != first_doc_id OR start != first_start")
+        packed = later.select("doc_id", (F.shiftleft("start", 32) + F.col("start") + F.col("length")).alias("span"))
+        spans = materialize(packed.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
     return map_text_blocks(texts.join(spans, "doc_id", "left"), _cut_out, schema)
