@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.llm import bpe, language_id, mixing, pii, simhash
-from shelfgap.llm.corpus import materialize, read_table
+from shelfgap.llm.corpus import interim_tables, materialize, read_table
 from shelfgap.llm.queries import DOMAIN_WEIGHTS, domain_classifier, vocabulary_path
 
 
@@ -46,8 +46,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written as Parquet and read back."""
+    """Apply all stages to the ``documents`` table. Each result is written as Parquet; only the last one stays."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *preparing, (last_name, last_stage) = STAGES
+    with interim_tables(spark, "pipeline") as store:
+        for name, stage in preparing:
+            docs = store(stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
