@@ -6,12 +6,15 @@ while the state goes on into the next one. Symbol 0 ends a document and, as inpu
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import prod
 
 import numpy as np
 
 END = 0
+# So many rows' scores fit the processor's cache, and up to this score exponentials are safe in single precision.
+_SOFTMAX_ROWS = 384
+_SAFE_SCORE = 75
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,7 @@ class Shape:
 
     def views(self, parameters: np.ndarray) -> list[np.ndarray]:
         """The flat vector as its five matrices. All but the first and third end in a bias column."""
-        edges = np.cumsum([0, *map(prod, self.matrices)])
+        edges = accumulate(map(prod, self.matrices), initial=0)
         return [parameters[a:b].reshape(size) for (a, b), size in zip(pairwise(edges), self.matrices)]
 
     @property
@@ -40,19 +43,33 @@ class Shape:
         ]
 
 
-def _softmax_layer(weights: np.ndarray, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None):
-    """Log-probabilities of ``targets``. Given ``gradient``, fills it and also returns that of ``states``."""
-    scores = weights @ states.T
-    scores -= scores.max(axis=0)
-    picked = targets * len(targets) + np.arange(len(targets))
-    chosen = scores.take(picked)
-    totals = np.exp(scores, out=scores).sum(axis=0)
-    if gradient is None:
-        return chosen - np.log(totals), None
-    scores /= totals
-    scores.reshape(-1)[picked] -= 1
-    np.matmul(scores, states, out=gradient)
-    return chosen - np.log(totals), scores.T @ weights
+def _softmax_layer(
+    weights: np.ndarray, states: np.ndarray, targets: np.ndarray, blocks: np.ndarray, gradient: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of ``targets``. Given ``gradient``, adds to it and also returns that of ``states``.
+
+    Each block ``(a, b, low, high)`` has rows a to b of ``states`` choose among outputs low to high.
+    """
+    sizes = blocks[:, 1] - blocks[:, 0]
+    corners = blocks[:, 2] * sizes + blocks[:, 0]
+    picked = targets * sizes.repeat(sizes) + np.arange(len(targets)) - corners.repeat(sizes)
+    chosen, totals = np.empty((2, len(targets)), states.dtype)
+    to_states, ones = np.empty_like(states), np.ones(len(weights), states.dtype)
+    # States lie between -1 and 1, which bounds every score.
+    may_overflow = (np.abs(weights) @ np.ones_like(weights[0])).max() > _SAFE_SCORE
+    for a, b, low, high in blocks.tolist():
+        outputs, rows, places = weights[low:high], states[a:b], picked[a:b]
+        scores = outputs.dot(rows.T)
+        if may_overflow:
+            scores = np.maximum(scores - scores.max(axis=0), -_SAFE_SCORE)
+        totals[a:b] = total = ones[low:high].dot(np.exp(scores, out=scores))
+        chosen[a:b] = hit = scores.take(places)
+        if gradient is not None:
+            scores.put(places, hit - total)
+            scores /= total
+            gradient[low:high] += scores.dot(rows)
+            scores.T.dot(outputs, out=to_states[a:b])
+    return np.log(chosen) - np.log(totals), to_states
 
 
 class Network:
@@ -95,63 +112,119 @@ class Network:
         order = np.argsort(self._class_of[targets], kind="stable")
         states, targets = states.take(order, axis=0), targets[order].astype(np.intp)
         classes = self._class_of[targets].astype(np.intp)
-        log_p, to_states = _softmax_layer(class_outputs, states, classes, class_gradient)
-        edges = np.searchsorted(classes, np.arange(len(self.shape.class_bounds))).tolist()
-        for (low, high), (a, b) in zip(pairwise(self.shape.class_bounds), pairwise(edges)):
-            if a < b and high - low > 1:
-                part = symbol_gradient[low:high] if gradients else None
-                within, to_rows = _softmax_layer(symbol_outputs[low:high], states[a:b], targets[a:b] - low, part)
-                log_p[a:b] += within
-                if gradients:
-                    to_states[a:b] += to_rows
+
+        edges = np.append(np.arange(0, len(order), _SOFTMAX_ROWS), len(order))
+        blocks = np.array([(a, b, 0, len(class_outputs)) for a, b in pairwise(edges)])
+        log_class, to_states = _softmax_layer(class_outputs, states, classes, blocks, class_gradient)
+        edges, bounds = np.searchsorted(classes, np.arange(len(class_outputs) + 1)), self.shape.class_bounds
+        blocks = np.column_stack([edges[:-1], edges[1:], bounds[:-1], bounds[1:]])[np.diff(edges) > 0]
+        log_symbol, also_to_states = _softmax_layer(symbol_outputs, states, targets, blocks, symbol_gradient)
+
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return log_p[back], to_states.take(back, axis=0) if gradients else None
+        if gradients:
+            to_states += also_to_states
+        return (log_class + log_symbol)[back], to_states.take(back, axis=0) if gradients else None
+
+    def _joint_gates(self) -> np.ndarray:
+        """One matrix from previous state and input to four sums: update, reset, recalled and fed.
+
+        The first two are halved, since the logistic function of x is (1 + tanh(x / 2)) / 2.
+        """
+        (_, fed, recalled, *_), size = self.shape.views(self.parameters), self.shape.hidden
+        joint = np.zeros((4 * size, size + fed.shape[1]), fed.dtype)
+        joint[: 2 * size] = 0.5 * np.hstack([recalled[: 2 * size], fed[: 2 * size]])
+        joint[2 * size : 3 * size, :size], joint[3 * size :, size:] = recalled[2 * size :], fed[2 * size :]
+        return joint
 
     def window(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, gradient: np.ndarray | None = None):
         """The natural log-probabilities of ``targets`` (steps by lanes), and the state after the last step.
 
         A zeroed ``gradient`` vector, if given, receives the gradient of minus their sum.
         """
-        embeddings, input_gates, recurrent_gates = self.shape.views(self.parameters)[:3]
+        embeddings, joint = self.shape.views(self.parameters)[0], self._joint_gates()
         gradients = [] if gradient is None else self.shape.views(gradient)
-        (steps, lanes), size, dtype = inputs.shape, self.shape.hidden, self.parameters.dtype
-        embedded = np.ones((steps, lanes, self.shape.embedding + 1), dtype)
-        embedded[..., :-1] = embeddings.take(inputs, axis=0)
-        continues = (inputs != END).astype(dtype)
-        states, trace = np.ones((steps, lanes, size + 1), dtype), []
-        for step in range(steps):
-            previous = state * continues[step]
-            fed, recalled = input_gates @ embedded[step].T, recurrent_gates @ previous
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (fed[: 2 * size] + recalled[: 2 * size]))
-            candidate = np.tanh(fed[2 * size :] + gates[size:] * recalled[2 * size :])
-            state = candidate + gates[:size] * (previous - candidate)
-            states[step, :, :-1] = state.T
+        (steps, lanes), size = inputs.shape, self.shape.hidden
+        inputs = np.ascontiguousarray(inputs, np.intp)
+        states, trace = np.ones((steps, lanes, size + 1), joint.dtype), []
+        for symbols, new_states in zip(inputs, states):
+            (starting,) = (symbols == END).nonzero()
+            known = np.empty((joint.shape[1], lanes), joint.dtype)
+            known[:size], known[size:-1], known[-1] = state, embeddings.take(symbols, axis=0).T, 1
+            for lane in starting:
+                known[:size, lane] = 0
+            sums = (joint @ known).reshape(4, size, lanes)
+            gates, (update, reset, recalled, candidate) = sums[:2], sums
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            recalled *= reset
+            candidate += recalled
+            kept = known[:size] - np.tanh(candidate, out=candidate)
+            kept *= update
+            state = candidate + kept
+            new_states[:, :-1] = state.T
             if gradients:
-                trace.append((previous, gates, recalled[2 * size :], candidate))
+                trace.append((starting, known, sums, kept))
         log_p, to_states = self._predict(states.reshape(-1, size + 1), targets.reshape(-1), gradients)
         if gradients:
-            self._backpropagate(inputs, embedded, trace, to_states.reshape(states.shape), gradients)
+            self._backpropagate(inputs, joint, trace, to_states.reshape(states.shape), gradients)
         return log_p.reshape(steps, lanes), state
 
-    def _backpropagate(self, inputs, embedded, trace, to_states, gradients) -> None:
-        _, input_gates, recurrent_gates = self.shape.views(self.parameters)[:3]
+    def _backpropagate(self, inputs, joint, trace, to_states, gradients) -> None:
+        """Go back through a window's steps. Each step's four values are overwritten by their gradients."""
         size, carried = self.shape.hidden, 0
-        to_embedded = np.empty((self.shape.embedding, *inputs.shape), self.parameters.dtype)
-        for step, (previous, gates, recalled, candidate) in reversed([*enumerate(trace)]):
-            to_state = np.ascontiguousarray(to_states[step, :, :-1].T) + carried
-            through_update = to_state * gates[:size]
-            to_candidate = (to_state - through_update) * (1 - candidate * candidate)
-            to_sums = np.concatenate([to_state * (previous - candidate), to_candidate * recalled, to_candidate])
-            to_sums[: 2 * size] *= gates * (1 - gates)
-            gradients[1] += to_sums @ embedded[step]
-            to_embedded[:, step] = input_gates[:, :-1].T @ to_sums
-            to_sums[2 * size :] *= gates[size:]
-            gradients[2] += to_sums @ previous.T
-            carried = (through_update + recurrent_gates.T @ to_sums) * (inputs[step] != END).astype(to_sums.dtype)
-        symbols = inputs.reshape(-1).astype(np.intp)
+        joint[: 2 * size] *= 2
+        backward, to_joint = joint[:, :-1].T.copy(), np.zeros_like(joint)
+        to_embedded = np.empty((self.shape.embedding, *inputs.shape), joint.dtype)
+        for step, (starting, known, sums, kept) in reversed([*enumerate(trace)]):
+            gates, (update, reset, recalled, candidate) = sums[:2], sums
+            to_state = to_states[step, :, :-1].T.copy()
+            to_state += carried
+            carried, closed = to_state * update, 1 - gates
+            to_state *= closed[0]
+            np.multiply(to_state, kept, out=update)
+            candidate *= candidate
+            np.subtract(1, candidate, out=candidate)
+            candidate *= to_state
+            closed[1] *= recalled
+            np.multiply(candidate, reset, out=recalled)
+            np.multiply(candidate, closed[1], out=reset)
+            to_sums = sums.reshape(len(joint), -1)
+            to_joint += to_sums @ known.T
+            to_known = backward @ to_sums
+            carried += to_known[:size]
+            to_embedded[:, step] = to_known[size:]
+            for lane in starting:
+                carried[:, lane] = 0
+        gradients[1][:] = np.delete(to_joint[:, size:], slice(2 * size, 3 * size), axis=0)
+        gradients[2][:] = to_joint[: 3 * size, :size]
         for column, values in enumerate(to_embedded):
-            gradients[0][:, column] = np.bincount(symbols, values.reshape(-1), len(gradients[0]))
+            gradients[0][:, column] = np.bincount(inputs.reshape(-1), values.reshape(-1), len(gradients[0]))
+
+
+class _Adam:
+    """Adam with decays of 0.9 and 0.99 (Kingma and Ba, 2015), kept as decayed sums and updated in place."""
+
+    def __init__(self, parameters: np.ndarray, learning_rate: float):
+        self._parameters, self._learning_rate, self._steps = parameters, learning_rate, 0
+        self._sum, self._squares = np.zeros_like(parameters), np.zeros_like(parameters)
+
+    def step(self, gradient: np.ndarray, tokens: int) -> None:
+        """Descend along ``gradient``, a sum over about ``tokens`` tokens, which is used up as scratch space."""
+        self._steps += 1
+        gradient *= 1 / tokens
+        # The tiny offset keeps the sums of unused symbols from decaying into slow subnormal numbers.
+        gradient += 1e-15
+        self._sum *= 0.9
+        self._sum += gradient
+        self._squares *= 0.99
+        self._squares += np.square(gradient, out=gradient)
+        move = np.sqrt(self._squares, out=gradient)
+        move += 1e-5
+        np.divide(self._sum, move, out=move)
+        move *= self._learning_rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self._parameters -= move
 
 
 def train(network: Network, streams: Iterable[np.ndarray], lanes: int, steps: int, learning_rate: float) -> int:
@@ -159,8 +232,7 @@ def train(network: Network, streams: Iterable[np.ndarray], lanes: int, steps: in
 
     Each stream is folded into at most ``lanes`` equal lanes, the last of which wraps around to its start.
     """
-    mean, square = np.zeros_like(network.parameters), np.zeros_like(network.parameters)
-    updates = seen = 0
+    optimizer, seen = _Adam(network.parameters, learning_rate), 0
     for stream in streams:
         seen += len(stream)
         width = min(lanes, int((len(stream) / steps) ** 0.5) + 1)
@@ -170,13 +242,7 @@ def train(network: Network, streams: Iterable[np.ndarray], lanes: int, steps: in
         for start in range(0, len(inputs), steps):
             gradient = np.zeros_like(network.parameters)
             _, state = network.window(inputs[start : start + steps], targets[start : start + steps], state, gradient)
-            # The tiny offset keeps the moments of unused symbols from decaying into slow subnormal numbers.
-            gradient = np.clip(gradient / (width * steps), -1, 1) + 1e-15
-            updates += 1
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            rate = learning_rate * (1 - 0.99**updates) ** 0.5 / (1 - 0.9**updates)
-            network.parameters -= rate * mean / (np.sqrt(square) + 1e-6)
+            optimizer.step(gradient, width * steps)
     return seen
 
 
@@ -202,7 +268,7 @@ def log_likelihoods(network: Network, stream: np.ndarray, lanes: int, steps: int
 
     inputs, targets = grid[:, :-1].T, grid[:, 1:].T
     log_p, state = np.empty(targets.shape, np.float32, order="F"), network.initial_state(len(grid))
-    steps = steps * lanes // len(grid)
+    steps = 2 * steps * lanes // len(grid)
     for start in range(0, len(inputs), steps):
         window = slice(start, start + steps)
         log_p[window], state = network.window(inputs[window], targets[window], state)

@@ -5,7 +5,7 @@ by their first bytes. A word's share of its group comes from exact corpus counts
 unknown word per group. Every text thus has a proper probability, however large the vocabulary grows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import log, log10
 
@@ -23,8 +23,8 @@ from shelfgap.llm.arrays import offsets_of, scramble, split_words, utf8_bytes
 from shelfgap.llm.batches import map_batches, text_blocks
 from shelfgap.llm.corpus import doc_id, materialize, whole_text
 
-_TEXT_AT_ONCE = 4 << 20
-_TOKENS_AT_ONCE = 3_000_000
+_TEXT_AT_ONCE = 10 << 20
+_TOKENS_AT_ONCE = 6_000_000
 _GROUP_PREFIX_BYTES = 3
 _AVERAGED_SLICES = 256
 
@@ -82,7 +82,7 @@ def _groups(words: pa.Array, n_groups: int) -> np.ndarray:
 
 def _count_words(texts: DataFrame, n_groups: int) -> DataFrame:
     def count(batches):
-        for block in text_blocks(batches, 2 * _TEXT_AT_ONCE):
+        for block in text_blocks(batches, _TEXT_AT_ONCE):
             words, counts = pc.value_counts(split_words(pc.ascii_lower(block["text"]))[0]).flatten()
             yield {"word": words, "word_group": _groups(words, n_groups), "count": counts}
 
@@ -118,6 +118,20 @@ class _Tokens:
         self.stream[np.arange(len(words)) + self.owner] = symbols
 
 
+def _token_groups(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, describe: Callable | None = None) -> Iterator:
+    """Streams long enough to keep all lanes busy, each with what ``describe`` says about its blocks of texts."""
+    streams, descriptions = [], []
+    for block in text_blocks(batches, _TEXT_AT_ONCE):
+        tokens = _Tokens(block["text"], lexicon)
+        streams.append(tokens.stream)
+        descriptions.append(describe and describe(block, tokens, lexicon))
+        if sum(map(len, streams)) >= _TOKENS_AT_ONCE:
+            yield np.concatenate(streams), descriptions
+            streams, descriptions = [], []
+    if streams:
+        yield np.concatenate(streams), descriptions
+
+
 def _train_phase(
     texts: DataFrame, start: gru.Network, lexicon: Broadcast, settings: Settings, learning_rate: float
 ) -> gru.Network:
@@ -125,7 +139,7 @@ def _train_phase(
 
     def train(batches):
         network = gru.Network(start.shape, start.parameters.copy())
-        streams = (_Tokens(block["text"], lexicon.value).stream for block in text_blocks(batches, _TEXT_AT_ONCE))
+        streams = (stream for stream, _ in _token_groups(batches, lexicon.value))
         if tokens := gru.train(network, streams, settings.lanes, settings.steps, learning_rate):
             slices = np.array_split(network.parameters, min(_AVERAGED_SLICES, len(network.parameters)))
             yield {"slice": range(len(slices)), "tokens": [float(tokens)] * len(slices), "values": slices}
@@ -179,20 +193,6 @@ def _count_terms(block: pa.RecordBatch, tokens: _Tokens, lexicon: Lexicon) -> pa
     )
 
 
-def _long_streams(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Enough documents at a time to keep all lanes busy beside a very long one."""
-    terms, streams = [], []
-    for block in text_blocks(batches, _TEXT_AT_ONCE):
-        tokens = _Tokens(block["text"], lexicon)
-        terms.append(_count_terms(block, tokens, lexicon))
-        streams.append(tokens.stream)
-        if sum(map(len, streams)) >= _TOKENS_AT_ONCE:
-            yield pa.concat_batches(terms), np.concatenate(streams)
-            terms, streams = [], []
-    if terms:
-        yield pa.concat_batches(terms), np.concatenate(streams)
-
-
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The base-10 log-probability of each whole text under the network and under plain word counts.
 
@@ -203,7 +203,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     network, lexicon, settings = model.network, model.lexicon, model.settings
 
     def score(batches):
-        for terms, stream in _long_streams(batches, lexicon.value):
+        for stream, parts in _token_groups(batches, lexicon.value, _count_terms):
+            terms = pa.concat_batches(parts)
             log_symbols = gru.log_likelihoods(network, stream, settings.lanes, settings.steps) / log(10)
             yield {name: terms[name] for name in terms.schema.names} | {"log_symbols": log_symbols}
 
@@ -213,8 +214,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     scored = map_batches(docs.select(doc_id(), whole_text()), score, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
-    # Frequent words were looked up in the tasks, so no hot word reaches this join.
-    rare = scored.select("row", F.explode("rare_words").alias("word")).join(model.word_counts, "word")
+    # Frequent words were looked up in the tasks, so no hot word reaches this join. It scatters a document's
+    # words over all tasks, where adding them up before the shuffle would save nothing.
+    rare = scored.select("row", F.explode("rare_words").alias("word"))
+    rare = rare.join(model.word_counts.hint("shuffle_hash"), "word").select("row", "count").repartition("row")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
 
     n_tokens = F.col("n_tokens")
