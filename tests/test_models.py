@@ -165,3 +165,11 @@ def test_effects_cover_every_window_day_and_fit_the_days_before_the_visit(spark,
     found = scores(sql, recent_dir, field_work.intervention_effect_model(spark, recent_dir))
     assert found["days"] == found["estimated"] == found["wanted"]
     assert abs(found["bias_before"]) < 0.1
+
+
+def test_held_out_untreated_days_show_no_effect(spark, sample_dir):
+    sql = """SELECT sum(effect_qty) FILTER (NOT treated) / sum(pos_qty) FILTER (NOT treated) AS placebo,
+                    sum(effect_qty) FILTER (diff_day >= 0) / sum(pos_qty) FILTER (diff_day >= 0) AS effect
+             FROM result"""
+    found = scores(sql, sample_dir, field_work.intervention_effect_model(spark, sample_dir))
+    assert abs(found["placebo"]) < 0.02 and found["effect"] > 0.05
