@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# On a mounted disk, Hadoop would write a checksum file beside every data file. Other stores ignore these options.
+NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def _locate(spark: SparkSession, path: str):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfgap.sources.folders import scratch_folder
+from shelfgap.sources.folders import NO_SIDE_FILES, scratch_folder
 
 
 def snapshot(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def snapshot(rows: DataFrame, purpose: str, within: str | None = None) -> DataFr
     """
     spark = rows.sparkSession
     path = f"{within}/{purpose}-{uuid.uuid4().hex}" if within else scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**NO_SIDE_FILES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -21,8 +21,6 @@ from shelfgap.sources.frames import distinct_days, literal_rows, snapshot
 # A layout level that isn't a declared column: the first day of the month of ``sales_dt``.
 SALES_MONTH = "sales_month"
 
-# On a mounted disk, Hadoop would write a checksum file beside every data file. Other stores ignore this.
-_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 # An append commits every finished task in its attempt's folder. With the default of 0 for all appends,
 # that would include the tasks of an earlier process that was killed, and so double their rows.
 _ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -166,7 +164,7 @@ class Table:
 
     def _empty(self, partition: Mapping[str, object]) -> None:
         no_rows = literal_rows(self.spark, [], self.schema).drop(*self.layout)
-        writer = no_rows.write.format(self.format).options(**_NO_SIDE_FILES, **self.options)
+        writer = no_rows.write.format(self.format).options(**folders.NO_SIDE_FILES, **self.options)
         writer.mode("overwrite").save(f"{self.path}/{partition_folder(partition)}")
 
     def _with_layout(self, rows: DataFrame) -> DataFrame:
@@ -182,6 +180,6 @@ class Table:
         rows = self._with_layout(rows)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", *self.layout).write.format(self.format).partitionBy(*self.layout)
-        options = {"partitionOverwriteMode": "dynamic", _ATTEMPT: secrets.randbelow(2**31), **_NO_SIDE_FILES}
+        options = {"partitionOverwriteMode": "dynamic", _ATTEMPT: secrets.randbelow(2**31), **folders.NO_SIDE_FILES}
         with partitioned_io(rows.sparkSession):
             writer.options(**options, **self.options).mode(mode).save(self.path)
