@@ -11,6 +11,8 @@ from shelfgap.functions.money import amount
 
 _OVERDISPERSION = 0.1
 _TOLERANCE = 2e-3
+# Far more than a fit needs. One that reaches this is an error, not a result.
+_RUNAWAY_PASSES = 1000
 
 
 def _with_features(days: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -36,14 +38,15 @@ def fit_units(
     regression = LinearRegression(
         labelCol="units", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
     )
-    coefficients, moved = [1.0] + [0.0] * (len(features) - 1), float("inf")
-    while moved > _TOLERANCE:
+    coefficients = [1.0] + [0.0] * (len(features) - 1)
+    for _ in range(_RUNAWAY_PASSES):
         guess = sum(F.coalesce(name, F.lit(0.0)) * factor for name, factor in zip(features, coefficients))
         weight = (credence / (variance + ((F.col("units") - guess) / spread) ** 2)).alias("weight")
         model = regression.fit(labelled.select("features", "units", weight).union(anchors))
         previous, coefficients = coefficients, model.coefficients.toArray().tolist()
-        moved = max(abs(new - old) / max(1, abs(new)) for old, new in zip(previous, coefficients))
-    return model
+        if all(abs(new - old) <= _TOLERANCE * max(1, abs(new)) for old, new in zip(previous, coefficients)):
+            return model
+    raise ArithmeticError("the units regression did not converge")
 
 
 def predict_units(model: LinearRegressionModel, days: DataFrame, features: Sequence[str], output: str) -> DataFrame:

@@ -88,9 +88,13 @@ class Table:
 
     def partition_folders(self, days: Collection[date] | None = None) -> list[str]:
         """Like :meth:`folders`, down to the layout's last level."""
-        wanted, below = set(self.folders(days)), len(self.layout) - (self._date_level or 1)
-        stored = folders.matching(self.spark, "/".join([self.path, *(f"{name}=*" for name in self.layout)]))
-        return [folder for folder in stored if folder.rsplit("/", below)[0] in wanted]
+        wanted, depth = self.folders(days), self._date_level or 1
+        if not wanted or depth == len(self.layout):
+            return wanted
+        levels = [f"{name}=*" for name in self.layout]
+        if self._date_level:
+            levels[depth - 1] = "{" + ",".join({folder.rpartition("/")[2] for folder in wanted}) + "}"
+        return folders.matching(self.spark, "/".join([self.path, *levels]))
 
     def tenants(self) -> list[str]:
         """The tenants that have a folder, in a table that is laid out by tenant first."""
