@@ -151,10 +151,10 @@ def _repeat_pieces(texts: DataFrame, window: int, shard_suffixes: int, store: St
     """Occurrences of the repeats that are maximal within their shard."""
     segments = _sharded_segments(texts, window, shard_suffixes, store)
     first = F.struct(F.col("doc_ids")[0].alias("doc_id"), F.col("starts")[0].alias("start"))
-    distinct = segments.groupBy("label", "key", "text").agg(
+    distinct = segments.groupBy("label", "text").agg(
         F.sum(F.size("starts")).alias("copies"), F.min(first).alias("first")
     )
-    shards = distinct.select("label", "key", "text", "copies", "first.*").repartition("label")
+    shards = distinct.select("label", "text", "copies", "first.*").repartition("label")
     members = map_batches(
         shards.sortWithinPartitions("label"),
         lambda batches: (repeat_members(block, window, nested) for block in _whole_labels(batches)),

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_128_digest
 
 from shelfgap.llm.arrays import gram_hashes, offsets_of, run_starts, spread, utf8_bytes
 
@@ -124,11 +125,11 @@ def maximal_intervals(shared: list[int], before: list[int]) -> Iterator[tuple[in
 
 
 def repeat_members(block: pa.RecordBatch, window: int, nested: bool) -> dict:
-    """The members of the maximal repeats among distinct segments ``key, text, copies, doc_id, start``.
+    """The members of the maximal repeats among distinct segments ``text, copies, doc_id, start``.
 
-    A member is a place in a segment's first copy; it carries the segment's ``key`` if it also stands for the
-    other copies. With ``nested``, every repeat lists all its members. Without, a place is listed only by the
-    longest repeat in which it isn't the earliest, which covers the same later bytes in linear space.
+    A member is a place in a segment's first copy; it has the segment's hash as its ``key`` if it also stands
+    for the other copies. With ``nested``, every repeat lists all its members. Without, a place is listed only
+    by the longest repeat in which it isn't the earliest, which covers the same later bytes in linear space.
     """
     copies, docs, starts = (block[name].to_numpy() for name in ("copies", "doc_id", "start"))
     segment, offset, before, shared = enhanced_suffix_array(block["text"], copies, window)
@@ -156,6 +157,7 @@ def repeat_members(block: pa.RecordBatch, window: int, nested: bool) -> dict:
         members, repeat = members[~later_copies[members]], repeat[~later_copies[members]]
     for_all_copies = copies[segment[members]] > 1 if nested else later_copies[members]
     occurrences = offsets_of(np.where(later_copies, 0, copies[segment]))
+    keys = pa.array(map(xxh3_128_digest, block["text"].to_pylist()), pa.binary())
     return {
         "first_doc_id": doc[earliest][repeat],
         "first_start": start[earliest][repeat],
@@ -164,5 +166,5 @@ def repeat_members(block: pa.RecordBatch, window: int, nested: bool) -> dict:
         "doc_id": doc[members],
         "start": start[members],
         "offset": offset[members],
-        "key": block["key"].take(pa.array(segment[members], mask=~for_all_copies)),
+        "key": keys.take(pa.array(segment[members], mask=~for_all_copies)),
     }
