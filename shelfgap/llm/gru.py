@@ -6,15 +6,16 @@ while the state goes on into the next one. Symbol 0 ends a document and, as inpu
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
-from math import prod
+from itertools import accumulate, cycle, pairwise
+from math import e, log2, prod
 
 import numpy as np
 
 END = 0
-# So many rows' scores fit the processor's cache, and up to this score exponentials are safe in single precision.
-_SOFTMAX_ROWS = 384
-_SAFE_SCORE = 75
+# So many tokens' scores fit the processor's cache, and up to this score powers of two are safe in single precision.
+_SOFTMAX_TOKENS = 384
+_SAFE_SCORE = 110
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -43,32 +44,47 @@ class Shape:
         ]
 
 
+def _aligned(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """An empty array that begins on a cache line, which vector instructions work on markedly faster."""
+    spare = np.empty(prod(shape) + _CACHE_LINE, dtype)
+    start = -spare.ctypes.data % _CACHE_LINE // spare.itemsize
+    return spare[start : start + prod(shape)].reshape(shape)
+
+
+def _whole_lines(lanes: int) -> int:
+    """``lanes`` rounded so that each row of a state fills whole cache lines, unless there are only a few."""
+    per_line = _CACHE_LINE // 4
+    return lanes if lanes < per_line else round(lanes / per_line) * per_line
+
+
 def _softmax_layer(
     weights: np.ndarray, states: np.ndarray, targets: np.ndarray, blocks: np.ndarray, gradient: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Log-probabilities of ``targets``. Given ``gradient``, adds to it and also returns that of ``states``.
 
-    Each block ``(a, b, low, high)`` has rows a to b of ``states`` choose among outputs low to high.
+    Each block ``(a, b, low, high)`` has columns a to b of ``states`` choose among outputs low to high.
     """
     sizes = blocks[:, 1] - blocks[:, 0]
     corners = blocks[:, 2] * sizes + blocks[:, 0]
     picked = targets * sizes.repeat(sizes) + np.arange(len(targets)) - corners.repeat(sizes)
     chosen, totals = np.empty((2, len(targets)), states.dtype)
-    to_states, ones = np.empty_like(states), np.ones(len(weights), states.dtype)
+    to_states, ones = _aligned(states.dtype, *states.shape), np.ones(len(weights), states.dtype)
+    room, in_bits = _aligned(states.dtype, (sizes * (blocks[:, 3] - blocks[:, 2])).max()), weights * log2(e)
     # States lie between -1 and 1, which bounds every score.
-    may_overflow = (np.abs(weights) @ np.ones_like(weights[0])).max() > _SAFE_SCORE
+    may_overflow = (np.abs(in_bits) @ np.ones_like(weights[0])).max() > _SAFE_SCORE
     for a, b, low, high in blocks.tolist():
-        outputs, rows, places = weights[low:high], states[a:b], picked[a:b]
-        scores = outputs.dot(rows.T)
+        columns, places, total = states[:, a:b], picked[a:b], totals[a:b]
+        scores = np.matmul(in_bits[low:high], columns, out=room[: (high - low) * (b - a)].reshape(-1, b - a))
         if may_overflow:
-            scores = np.maximum(scores - scores.max(axis=0), -_SAFE_SCORE)
-        totals[a:b] = total = ones[low:high].dot(np.exp(scores, out=scores))
-        chosen[a:b] = hit = scores.take(places)
+            np.maximum(scores - scores.max(axis=0), -_SAFE_SCORE, out=scores)
+        ones[low:high].dot(np.exp2(scores, out=scores), out=total)
+        chosen[a:b] = hit = room[places]
         if gradient is not None:
-            scores.put(places, hit - total)
-            scores /= total
-            gradient[low:high] += scores.dot(rows)
-            scores.T.dot(outputs, out=to_states[a:b])
+            room[places] = hit - total
+            gradient[low:high] += scores.dot((columns / total).T)
+            np.matmul(weights[low:high].T, scores, out=to_states[:, a:b])
+    if gradient is not None:
+        to_states /= totals
     return np.log(chosen) - np.log(totals), to_states
 
 
@@ -106,14 +122,15 @@ class Network:
         return np.zeros((self.shape.hidden, lanes), self.parameters.dtype)
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradients: list):
-        """log P(class) + log P(symbol | class) per row of ``states``, and the loss gradient of those rows."""
+        """log P(class) + log P(symbol | class) per column of ``states``, and the loss gradient of those."""
         class_outputs, symbol_outputs = self.shape.views(self.parameters)[3:]
         class_gradient, symbol_gradient = gradients[3:] or (None, None)
         order = np.argsort(self._class_of[targets], kind="stable")
-        states, targets = states.take(order, axis=0), targets[order].astype(np.intp)
+        states = states.take(order, axis=1, out=_aligned(states.dtype, *states.shape), mode="wrap")
+        targets = targets[order].astype(np.intp)
         classes = self._class_of[targets].astype(np.intp)
 
-        edges = np.append(np.arange(0, len(order), _SOFTMAX_ROWS), len(order))
+        edges = np.append(np.arange(0, len(order), _SOFTMAX_TOKENS), len(order))
         blocks = np.array([(a, b, 0, len(class_outputs)) for a, b in pairwise(edges)])
         log_class, to_states = _softmax_layer(class_outputs, states, classes, blocks, class_gradient)
         edges, bounds = np.searchsorted(classes, np.arange(len(class_outputs) + 1)), self.shape.class_bounds
@@ -124,7 +141,8 @@ class Network:
         back[order] = np.arange(len(order))
         if gradients:
             to_states += also_to_states
-        return (log_class + log_symbol)[back], to_states.take(back, axis=0) if gradients else None
+            to_states = to_states.take(back, axis=1, out=states, mode="wrap")
+        return (log_class + log_symbol)[back], to_states
 
     def _joint_gates(self) -> np.ndarray:
         """One matrix from previous state and input to four sums: update, reset, recalled and fed.
@@ -140,62 +158,58 @@ class Network:
     def window(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, gradient: np.ndarray | None = None):
         """The natural log-probabilities of ``targets`` (steps by lanes), and the state after the last step.
 
-        A zeroed ``gradient`` vector, if given, receives the gradient of minus their sum.
+        A zeroed ``gradient`` vector, if given, receives the gradient of minus their sum. Each step computes,
+        in place, candidate = tanh(fed + reset * recalled) and state = candidate + update * (state - candidate).
         """
         embeddings, joint = self.shape.views(self.parameters)[0], self._joint_gates()
         gradients = [] if gradient is None else self.shape.views(gradient)
         (steps, lanes), size = inputs.shape, self.shape.hidden
         inputs = np.ascontiguousarray(inputs, np.intp)
-        states, trace = np.ones((steps, lanes, size + 1), joint.dtype), []
-        for symbols, new_states in zip(inputs, states):
-            (starting,) = (symbols == END).nonzero()
-            known = np.empty((joint.shape[1], lanes), joint.dtype)
+        # Steps are only remembered for going back through them; otherwise all of them use the same arrays.
+        trace = [_aligned(joint.dtype, steps if gradients else 1, rows, lanes) for rows in (*joint.shape, size)]
+        states = _aligned(joint.dtype, size + 1, steps, lanes)
+        previous, state = state, _aligned(joint.dtype, size, lanes)
+        state[:], states[-1] = previous, 1
+        for step, (symbols, (sums, known, kept)) in enumerate(zip(inputs, cycle(zip(*trace)))):
+            for lane in (symbols == END).nonzero()[0]:
+                state[:, lane] = 0
             known[:size], known[size:-1], known[-1] = state, embeddings.take(symbols, axis=0).T, 1
-            for lane in starting:
-                known[:size, lane] = 0
-            sums = (joint @ known).reshape(4, size, lanes)
-            gates, (update, reset, recalled, candidate) = sums[:2], sums
-            np.tanh(gates, out=gates)
+            update, reset, recalled, candidate = np.matmul(joint, known, out=sums).reshape(4, size, lanes)
+            gates = np.tanh(sums[: 2 * size], out=sums[: 2 * size])
             gates += 1
             gates *= 0.5
             recalled *= reset
             candidate += recalled
-            kept = known[:size] - np.tanh(candidate, out=candidate)
-            kept *= update
-            state = candidate + kept
-            new_states[:, :-1] = state.T
-            if gradients:
-                trace.append((starting, known, sums, kept))
-        log_p, to_states = self._predict(states.reshape(-1, size + 1), targets.reshape(-1), gradients)
+            state -= np.tanh(candidate, out=candidate)
+            states[:-1, step] = np.add(candidate, np.multiply(state, update, out=kept), out=state)
+        log_p, to_states = self._predict(states.reshape(size + 1, -1), targets.reshape(-1), gradients)
         if gradients:
             self._backpropagate(inputs, joint, trace, to_states.reshape(states.shape), gradients)
         return log_p.reshape(steps, lanes), state
 
     def _backpropagate(self, inputs, joint, trace, to_states, gradients) -> None:
         """Go back through a window's steps. Each step's four values are overwritten by their gradients."""
-        size, carried = self.shape.hidden, 0
+        size, lanes = self.shape.hidden, inputs.shape[1]
         joint[: 2 * size] *= 2
         backward, to_joint = joint[:, :-1].T.copy(), np.zeros_like(joint)
-        to_embedded = np.empty((self.shape.embedding, *inputs.shape), joint.dtype)
-        for step, (starting, known, sums, kept) in reversed([*enumerate(trace)]):
-            gates, (update, reset, recalled, candidate) = sums[:2], sums
-            to_state = to_states[step, :, :-1].T.copy()
-            to_state += carried
-            carried, closed = to_state * update, 1 - gates
-            to_state *= closed[0]
+        to_embedded = np.empty((self.shape.embedding, *inputs.shape))
+        to_known = _aligned(joint.dtype, len(backward), lanes)
+        carried, to_state, spare = _aligned(joint.dtype, 3, size, lanes)
+        carried[:] = 0
+        for step, (sums, known, kept) in reversed([*enumerate(zip(*trace))]):
+            update, reset, recalled, candidate = sums.reshape(4, size, lanes)
+            np.add(to_states[:-1, step], carried, out=to_state)
+            to_state -= np.multiply(to_state, update, out=carried)
             np.multiply(to_state, kept, out=update)
-            candidate *= candidate
-            np.subtract(1, candidate, out=candidate)
+            np.subtract(1, np.square(candidate, out=candidate), out=candidate)
             candidate *= to_state
-            closed[1] *= recalled
-            np.multiply(candidate, reset, out=recalled)
-            np.multiply(candidate, closed[1], out=reset)
-            to_sums = sums.reshape(len(joint), -1)
-            to_joint += to_sums @ known.T
-            to_known = backward @ to_sums
-            carried += to_known[:size]
+            np.subtract(candidate, np.multiply(candidate, reset, out=spare), out=reset)
+            reset *= recalled
+            recalled[:] = spare
+            to_joint += sums @ known.T
+            carried += np.matmul(backward, sums, out=to_known)[:size]
             to_embedded[:, step] = to_known[size:]
-            for lane in starting:
+            for lane in (inputs[step] == END).nonzero()[0]:
                 carried[:, lane] = 0
         gradients[1][:] = np.delete(to_joint[:, size:], slice(2 * size, 3 * size), axis=0)
         gradients[2][:] = to_joint[: 3 * size, :size]
@@ -235,7 +249,7 @@ def train(network: Network, streams: Iterable[np.ndarray], lanes: int, steps: in
     optimizer, seen = _Adam(network.parameters, learning_rate), 0
     for stream in streams:
         seen += len(stream)
-        width = min(lanes, int((len(stream) / steps) ** 0.5) + 1)
+        width = min(lanes, _whole_lines(int((len(stream) / steps) ** 0.5) + 1))
         folded = (width, -(-len(stream) // width))
         inputs, targets = np.resize(np.roll(stream, 1), folded).T, np.resize(stream, folded).T
         state = network.initial_state(width)
@@ -248,7 +262,7 @@ def train(network: Network, streams: Iterable[np.ndarray], lanes: int, steps: in
 
 def _deal_into_lanes(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     """A lane and a first step for each document: longest first, each into the shortest lane."""
-    filled = np.zeros(min(lanes, -(-lengths.sum() // lengths.max())), np.int64)
+    filled = np.zeros(min(lanes, _whole_lines(-(-lengths.sum() // lengths.max()))), np.int64)
     lane, first = np.empty_like(lengths), np.empty_like(lengths)
     for document in np.argsort(-lengths, kind="stable").tolist():
         lane[document] = shortest = filled.argmin()

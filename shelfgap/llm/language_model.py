@@ -86,10 +86,20 @@ def _count_words(texts: DataFrame, n_groups: int) -> DataFrame:
             words, counts = pc.value_counts(split_words(pc.ascii_lower(block["text"]))[0]).flatten()
             yield {"word": words, "word_group": _groups(words, n_groups), "count": counts}
 
-    partial = map_batches(texts, count, "word string, word_group int, count bigint")
+    # Blocks are counted before the shuffle already, and counting them up again there would save little.
+    partial = map_batches(texts, count, "word string, word_group int, count bigint").repartition("word")
     return partial.groupBy("word", "word_group").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """The ``size`` most frequent words. A histogram first rules out the long tail, so that it isn't sorted."""
+    floor = above = 0
+    for power, words in sorted(counts.groupBy(F.floor(F.log2("count"))).agg(F.count("*")).collect(), reverse=True):
+        if above < size:
+            floor, above = (1 << power) - 1, above + words
+    return counts.where(F.col("count") >= floor).orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _build_lexicon(frequent: pa.Table, group_totals: list, documents: int, settings: Settings) -> Lexicon:
     counts, groups = frequent["count"].to_numpy(), frequent["word_group"].to_numpy()
     own = min(settings.network_words, len(counts))
@@ -161,9 +171,9 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     texts = docs.select(doc_id(), whole_text())
     counts = materialize(_count_words(texts.select("text"), settings.word_groups), "word-counts")
     totals = counts.groupBy("word_group").agg(F.sum("count"), F.count("*")).collect()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(max(settings.broadcast_words, settings.network_words))
+    frequent = _most_frequent(counts, max(settings.broadcast_words, settings.network_words))
     documents = texts.count()
-    lexicon = _build_lexicon(frequent.toArrow(), totals, documents, settings)
+    lexicon = _build_lexicon(frequent, totals, documents, settings)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     network = gru.Network.from_frequencies(lexicon.symbol_masses, settings.embedding, settings.hidden)

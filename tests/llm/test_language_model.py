@@ -27,7 +27,9 @@ def test_gradients_equal_finite_differences(network):
     assert gradient == pytest.approx(numeric, abs=1e-4)
 
 
-def test_the_factored_softmax_sums_to_one(network):
+@pytest.mark.parametrize("scale", [1, 300], ids=["usual weights", "weights that could overflow"])
+def test_the_factored_softmax_sums_to_one(network, scale):
+    network.parameters *= scale
     log_p, _ = network.window(np.full((1, 20), 3), np.arange(20)[None], network.initial_state(20))
     assert np.exp(log_p).sum() == pytest.approx(1)
 
