@@ -1,7 +1,9 @@
 """Running numpy code on Arrow batches of a bounded size."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,16 +28,28 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(8 << 20))
 
 
+@lru_cache(maxsize=1)
+def _kept_for(step: str) -> list:
+    """What this worker keeps between the tasks of one step. It is let go as soon as the worker serves another."""
+    return []
+
+
 def map_batches(
-    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
+    rows: DataFrame, transform: Callable[..., Iterable[dict]], schema: str, setup: Callable | None = None
 ) -> DataFrame:
-    """Stream each partition through ``transform``, which yields the columns of ``schema`` by name."""
+    """Stream each partition's batches through ``transform``, which yields the columns of ``schema`` by name.
+
+    With ``setup``, its result is a second argument, which a worker makes once for all its tasks.
+    """
     prepare_workers(rows.sparkSession)
     declared = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(declared)
+    arrow_schema, step = to_arrow_schema(declared), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in transform(batches):
+        kept = _kept_for(step)
+        if setup and not kept:
+            kept.append(setup())
+        for columns in transform(batches, *kept):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, declared)

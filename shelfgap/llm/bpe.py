@@ -6,7 +6,6 @@ import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -167,15 +166,9 @@ class Codec:
         return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
 
-@lru_cache(maxsize=1)
-def _worker_codec(vocabulary_json: str) -> Codec:
-    """One codec per Python worker, so that its word cache outlives a task."""
-    return Codec(vocabulary_json)
-
-
 def _with_codec(rows: DataFrame, vocabulary_path: str, transform: Callable, schema: str) -> DataFrame:
     vocabulary = rows.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_text(encoding="utf-8"))
-    return map_batches(rows, lambda batches: transform(_worker_codec(vocabulary.value), batches), schema)
+    return map_batches(rows, transform, schema, setup=lambda: Codec(vocabulary.value))
 
 
 def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -185,7 +178,7 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     and other columns are ignored. Only the submitting process reads the vocabulary file.
     """
 
-    def transform(codec: Codec, batches):
+    def transform(batches, codec: Codec):
         for block in text_blocks(batches):
             token_ids = codec.encode(block["text"])
             yield {"doc_id": block["doc_id"], "n_tokens": token_ids.value_lengths(), "token_ids": token_ids}
@@ -197,7 +190,7 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id, text`` for each row of ``doc_id, token_ids``. A null list gives an empty text."""
 
-    def transform(codec: Codec, batches):
+    def transform(batches, codec: Codec):
         for batch in batches:
             yield {"doc_id": batch["doc_id"], "text": codec.decode(batch["token_ids"])}
 
@@ -216,7 +209,7 @@ def round_trip_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     hashed as little-endian 32-bit integers and the decoded text as UTF-8.
     """
 
-    def transform(codec: Codec, batches):
+    def transform(batches, codec: Codec):
         for block in text_blocks(batches):
             token_ids = codec.encode(block["text"])
             yield {
