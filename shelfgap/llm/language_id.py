@@ -197,7 +197,8 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, **criteria) ->
     Only the rejected and corrected ones are joined back, so the texts stay in place while those are few.
     """
     key = F.struct("doc_id", "lang", F.xxhash64("text", "source").alias("content"))
-    verdicts = identify_languages(document_evidence(docs, key), profiles, **criteria)
+    # Stored, because a filter pushed into the fusion would compute it several times over.
+    verdicts = materialize(identify_languages(document_evidence(docs, key), profiles, **criteria), "languages")
     changes = verdicts.where("NOT (kept AND language <=> key.lang)").drop("confidence").dropDuplicates(["key"])
     name = unused_name(docs, "change")
     changes, change = materialize(changes, "language-changes").select(F.struct("*").alias(name)), F.col(name)
