@@ -47,4 +47,5 @@ def assert_agrees_with_sql(result: DataFrame, sql: str, folder: str) -> None:
         expected = sorted(stated.fetchall())
     actual = result.select(*dict(types))
     assert actual.dtypes == types
-    assert expected and sorted(map(tuple, actual.collect())) == [pytest.approx(row, rel=1e-9) for row in expected]
+    wanted = [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in expected]
+    assert wanted and sorted(map(tuple, actual.collect())) == wanted
