@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.llm.corpus import materialize
@@ -43,6 +43,10 @@ class ChatTemplate:
             text = F.replace(text, F.lit(control), F.lit(f"&#{ord(control[0])};{control[1:]}"))
         return text
 
+    def header(self, role: Column) -> Column:
+        """What stands before the first text of a message."""
+        return F.concat(F.lit(self.opening), self.escape(role), F.lit(self.heading))
+
     def unescape(self, text: Column) -> Column:
         """The inverse of :meth:`escape`."""
         for character in [*dict.fromkeys(control[0] for control in self.controls), "&"]:
@@ -52,7 +56,7 @@ class ChatTemplate:
 
 def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
     """The part of its conversation that a row's ``turn`` falls in. Unnumbered rows come last."""
-    return F.coalesce(F.expr(f"CAST(turn AS bigint) div {turns_per_part:d}"), F.lit(_LAST_PART))
+    return F.coalesce(F.expr(f"CAST(turn AS bigint) div {turns_per_part:d}"), F.lit(_LAST_PART)).alias("part")
 
 
 def _merge_turn(messages: Column, turn: Column) -> Column:
@@ -64,15 +68,15 @@ def _merge_turn(messages: Column, turn: Column) -> Column:
     return F.when(last["role"] == turn["role"], merged).otherwise(F.array_append(messages, fresh))
 
 
-def _pieces(message: Column, template: ChatTemplate) -> Column:
-    """Each escaped text of a message with the markers before and after it."""
-    header = F.concat(F.lit(template.opening), template.escape(message["role"]), F.lit(template.heading))
+def _pieces(message: Column, template: ChatTemplate, opens: Column, closes: Column) -> Column:
+    """Each escaped text of a message with its markers. The message may open or close in another part."""
+    header, last = template.header(message["role"]), F.size(message["texts"]) - 1
     return F.transform(
         message["texts"],
         lambda text, place: F.struct(
-            F.when(place == 0, header).otherwise(template.joint).alias("before"),
+            F.when(opens & (place == 0), header).otherwise(template.joint).alias("before"),
             template.escape(text).alias("body"),
-            F.when(place == F.size(message["texts"]) - 1, template.closing).otherwise("").alias("after"),
+            F.when(closes & (place == last), template.closing).otherwise("").alias("after"),
             message["role"].isin(*template.trained_roles).alias("trained"),
         ),
     )
@@ -87,35 +91,58 @@ def _advance(mask: Column, piece: Column) -> Column:
     return F.struct((end + F.length(piece["after"])).alias("at"), spans.alias("spans"))
 
 
+def _seams(rows: DataFrame) -> DataFrame:
+    """The parts that begin inside a message, with its ``resumed_role``, or end inside one, as ``unfinished``."""
+    turn = F.struct("row.turn", "row.role")
+    ends = rows.groupBy("conv_id", "part").agg(F.min(turn)["role"].alias("first"), F.max(turn)["role"].alias("last"))
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    return ends.select(
+        "conv_id",
+        "part",
+        F.when(F.lag("last").over(in_order) == F.col("first"), F.col("first")).alias("resumed_role"),
+        (F.lead("first").over(in_order) == F.col("last")).alias("unfinished"),
+    ).where("resumed_role IS NOT NULL OR unfinished")
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Turn rows ``conv_id, turn, role, text`` into ``conv_id, part, text, loss_spans``, with one shuffle.
+    """Turn rows ``conv_id, turn, role, text`` into ``conv_id, part, text, loss_spans, resumed_role``.
 
-    ``loss_spans`` are the code point ranges (from 0, end exclusive) of the trained roles' texts. A very long
-    conversation comes in parts of ``turns_per_part`` turn numbers, which are formatted apart and can be
-    concatenated in order, so that no task holds all of it.
+    ``loss_spans`` are the code point ranges (from 0, end exclusive) of the trained roles' texts. Texts are
+    shuffled once. A very long conversation comes in parts of ``turns_per_part`` turn numbers, so that no task
+    holds all of it; concatenated in order, they give the same text whatever their size. A part that begins
+    inside a merged message names that message's role as ``resumed_role``.
 
     A null role or text is empty, and rows without a turn number come last. Rows that tie on the number are
     ordered by role and text, and repeated rows are all kept. Null ids form one conversation. Other columns
     are ignored.
     """
+
+    def pieces(message: Column, place: Column) -> Column:
+        opens = (place > 0) | F.col("resumed_role").isNull()
+        closes = (place < F.size("messages") - 1) | ~F.col("unfinished").eqNullSafe(True)
+        return _pieces(message, template, opens, closes)
+
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", part_of_turn(turns_per_part), F.struct("turn", role, text).alias("row"))
+    seam = [F.max(name).alias(name) for name in ("resumed_role", "unfinished")]
     no_messages = F.array().cast("array<struct<role: string, texts: array<string>>>")
     no_mask = F.struct(F.lit(0), F.array()).cast("struct<at: int, spans: array<struct<start: int, end: int>>>")
     written = F.transform("pieces", lambda piece: F.concat(piece["before"], piece["body"], piece["after"]))
     return (
-        turns.select("conv_id", part_of_turn(turns_per_part).alias("part"), F.struct("turn", role, text).alias("row"))
+        rows.unionByName(_seams(rows), allowMissingColumns=True)
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("row")).alias("turns"))
+        .agg(F.sort_array(F.collect_list("row")).alias("turns"), *seam)
         .withColumn("messages", F.aggregate("turns", no_messages, _merge_turn))
-        .withColumn("pieces", F.flatten(F.transform("messages", lambda message: _pieces(message, template))))
+        .withColumn("pieces", F.flatten(F.transform("messages", pieces)))
         .select(
             "conv_id",
             "part",
             F.array_join(written, "").alias("text"),
             F.aggregate("pieces", no_mask, _advance, lambda mask: mask["spans"]).alias("loss_spans"),
+            "resumed_role",
         )
     )
 
@@ -124,12 +151,18 @@ def _split_at(text: Column, marker: str) -> Column:
     return F.split(text, rf"\Q{marker}\E")
 
 
-def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The original turns of a formatted ``text`` as structs of ``role`` and ``text``; merged ones come apart."""
+def parse_turns(text: Column, template: ChatTemplate = ChatTemplate(), resumed_role: Column | None = None) -> Column:
+    """The original turns of a formatted ``text`` as structs of ``role`` and ``text``; merged ones come apart.
+
+    If the text begins inside a message, that message's turns have ``resumed_role``, by default null.
+    """
 
     def turns_of(fields: Column) -> Column:
-        role = template.unescape(F.substr(fields[0], F.lit(len(template.opening) + 1))).alias("role")
-        bodies = _split_at(fields[1], template.joint)
+        headed = F.size(fields) > 1
+        named = template.unescape(F.substr(fields[0], F.lit(len(template.opening) + 1)))
+        role = F.when(headed, named).otherwise(resumed_role).alias("role")
+        joined = F.when(headed, F.get(fields, 1)).otherwise(F.substr(fields[0], F.lit(len(template.joint) + 1)))
+        bodies = _split_at(joined, template.joint)
         return F.transform(bodies, lambda body: F.struct(role, template.unescape(body).alias("text")))
 
     messages = F.array_remove(_split_at(text, template.closing), "")
@@ -157,7 +190,7 @@ def round_trip_digests(
 
     def read_back(rows: DataFrame) -> DataFrame:
         formatted = format_conversations(rows, template, turns_per_part)
-        return formatted.withColumn("turns", parse_turns(F.col("text"), template)).select(
+        return formatted.withColumn("turns", parse_turns(F.col("text"), template, F.col("resumed_role"))).select(
             "conv_id",
             "part",
             F.size("turns").cast("bigint").alias("n_turns"),

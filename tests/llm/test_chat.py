@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,25 @@ def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
     assert sum(size for (size,) in sizes) == 5000 and max(sizes) == (chat.TURNS_PER_PART,)
 
 
+def test_the_size_of_the_parts_changes_neither_text_nor_mask(spark):
+    rng = random.Random(1)
+    numbers = [*range(-5, 40), 1000, 5000, 5000, 2**40, None]
+    rows = [(key, n, rng.choice(["user", "assistant"]), f"<{n}>") for key in (None, 1, 2) for n in numbers]
+
+    def joined(turns_per_part: int) -> dict:
+        whole, parts = {}, chat.format_conversations(conversations(spark, rows), TEMPLATE, turns_per_part)
+        for row in parts.sort("part").collect():
+            text, spans = whole.get(row.conv_id, ("", []))
+            whole[row.conv_id] = text + row.text, spans + [(len(text) + a, len(text) + b) for a, b in row.loss_spans]
+        return whole
+
+    whole = joined(2**50)
+    assert joined(1) == joined(7) == whole
+    for text, _ in whole.values():
+        roles = [message.split(TEMPLATE.heading)[0] for message in text.split(TEMPLATE.opening)]
+        assert all(earlier != later for earlier, later in pairwise(roles))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert chat.round_trip_digests(conversations(spark, [])).isEmpty()
 
