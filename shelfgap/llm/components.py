@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.corpus import materialize
+from shelfgap.llm.corpus import Store, materialize, with_least
 
 
 def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -16,19 +16,18 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             root[:] = above
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
-    above = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    """Move every link from its lower end to the lowest neighbour of that end."""
+    ends = links.selectExpr("stack(2, root, node, node, NULL) AS (centre, node)", "root")
+    moved = with_least(ends, "centre", "root", spread_by=F.coalesce("node", "root"))
+    return moved.where(F.col("node").isNotNull()).select("node", F.col("least").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_lowest_neighbours(links), "node")
-    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    """Link every node and its lower neighbours to the lowest of them."""
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    joined = with_least(links, "node", "root", spread_by="root")
+    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -38,13 +37,14 @@ def _only_stars(links: DataFrame) -> bool:
     return roles.where("roles > 1").isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """For links ``node, root`` with ``node > root``: each node with the smallest node that it can reach.
 
     The smallest node of a component has no row. Large and small star steps alternate (Kiveris et al.,
-    2014), so even a long chain takes few passes, and each pass is stored before the next begins.
+    2014), so even a long chain takes few passes, and each step is stored before the next begins. Their
+    joins are salted, because the centre of a large star is an end of all its links.
     """
-    links = materialize(links.distinct(), "links")
+    links = store(links.distinct(), "links")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = store(_small_star(store(_large_star(links), "links")), "links")
     return links

@@ -48,6 +48,16 @@ def salt(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("smallint")
 
 
+def with_least(rows: DataFrame, key: str, value: Column | str, spread_by: Column | str) -> DataFrame:
+    """Add ``least``, the smallest ``value`` among the rows with the same non-null ``key``.
+
+    Unlike a window, this leaves no key to one task: its rows are salted by ``spread_by``.
+    """
+    salted = rows.withColumn("salt", salt(spread_by))
+    minima = salted.groupBy(key).agg(F.min(value).alias("least"), F.collect_set("salt").alias("salts"))
+    return salted.join(minima.select(key, "least", F.explode("salts").alias("salt")), [key, "salt"]).drop("salt")
+
+
 def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, and free the shuffle files that made them."""
     settings = {

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.llm.batches import map_batches
 from shelfgap.llm.components import unite
-from shelfgap.llm.corpus import materialize
+from shelfgap.llm.corpus import Store, materialize
 
 PAGE_SIZE = 1 << 15
 _PAGE_FANOUT_BITS = 3
@@ -69,10 +69,10 @@ def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Itera
             pending.append((level - 1, np.concatenate([i, i, i + 1, i + 1]), np.concatenate([j, j + 1, j, j + 1])))
 
 
-def _pages(entries: DataFrame, page_size: int) -> tuple[DataFrame, int]:
+def _pages(entries: DataFrame, page_size: int, store: Store) -> tuple[DataFrame, int]:
     """Consecutive runs of ``page_size`` entries in Gray order, however they cluster, and their number."""
     ordered = with_gray_rank(entries).repartitionByRange("rank").sortWithinPartitions("rank")
-    ordered = materialize(ordered.withColumn("row", F.monotonically_increasing_id()), "gray-order")
+    ordered = store(ordered.withColumn("row", F.monotonically_increasing_id()), "gray-order")
     part = F.shiftright("row", _ROW_NUMBER_BITS)
     sizes = dict(ordered.groupBy(part).count().collect())
     before = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
@@ -81,10 +81,10 @@ def _pages(entries: DataFrame, page_size: int) -> tuple[DataFrame, int]:
     pages = ordered.groupBy(F.floor(place / page_size).alias("node")).agg(
         F.bit_and("fingerprint").alias("in_all"),
         F.bit_or("fingerprint").alias("in_any"),
-        F.sort_array(F.collect_list(F.struct("rank", "fingerprint", "id"))).alias("entries"),
+        F.sort_array(F.collect_list(F.struct("rank", "fingerprint"))).alias("entries"),
     )
-    pages = pages.selectExpr("node", "in_all", "in_any", "entries.fingerprint AS fingerprints", "entries.id AS ids")
-    return materialize(pages, "gray-pages"), -(-before[-1] // page_size)
+    pages = pages.selectExpr("node", "in_all", "in_any", "entries.fingerprint AS fingerprints")
+    return store(pages, "gray-pages"), -(-before[-1] // page_size)
 
 
 def _on_both_sides(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -110,27 +110,29 @@ def _viable_page_pairs(pages: DataFrame, n_pages: int, max_distance: int) -> Dat
     return pairs
 
 
-def spanning_links(entries: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Links ``node > root`` that connect exactly the ids which chains of close fingerprints connect.
+def spanning_links(
+    entries: DataFrame, max_distance: int, page_size: int = PAGE_SIZE, store: Store = materialize
+) -> DataFrame:
+    """Links ``node > root`` that connect exactly the fingerprints which chains of close ones connect.
 
-    ``entries`` has one ``id`` per distinct ``fingerprint``. Each pair of pages reduces its matches to one
-    link per id, so a dense cluster never turns into all of its pairs.
+    ``entries`` has each ``fingerprint`` once. Each pair of pages reduces its matches to one link per
+    fingerprint, so a dense cluster never turns into all of its pairs.
     """
 
     def link(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                ids_a, ids_b = (batch[f"ids_{side}"][row].values.to_numpy() for side in "ab")
-                left, right = (batch[f"fingerprints_{side}"][row].values.to_numpy().view(np.uint64) for side in "ab")
-                ids, member = np.unique(np.concatenate([ids_a, ids_b]), return_inverse=True)
-                root = np.arange(len(ids))
+                sides = [batch[f"fingerprints_{side}"][row].values.to_numpy() for side in "ab"]
+                nodes, member = np.unique(np.concatenate(sides), return_inverse=True)
+                left, right = (side.view(np.uint64) for side in sides)
+                root = np.arange(len(nodes))
                 same_page = batch["node_a"][row] == batch["node_b"][row]
                 for a, b in close_pairs(left, left if same_page else right, max_distance):
                     unite(root, member[a], member[len(left) + b])
-                linked = root != np.arange(len(ids))
-                yield {"node": ids[linked], "root": ids[root[linked]]}
+                linked = root != np.arange(len(nodes))
+                yield {"node": nodes[linked], "root": nodes[root[linked]]}
 
-    pages, n_pages = _pages(entries, page_size)
-    pairs = materialize(_viable_page_pairs(pages, n_pages, max_distance), "page-pairs")
-    contents = pages.select("node", "fingerprints", "ids").hint("merge")
+    pages, n_pages = _pages(entries.select("fingerprint"), page_size, store)
+    pairs = store(_viable_page_pairs(pages, n_pages, max_distance), "page-pairs")
+    contents = pages.select("node", "fingerprints").hint("merge")
     return map_batches(_on_both_sides(pairs, contents), link, "node bigint, root bigint")

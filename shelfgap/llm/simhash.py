@@ -4,13 +4,13 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from shelfgap.llm.batches import map_text_blocks
 from shelfgap.llm.components import connected_components
-from shelfgap.llm.corpus import doc_id, materialize, salt
+from shelfgap.llm.corpus import Store, doc_id, interim_tables, materialize, salt, unused_name, with_least
 from shelfgap.llm.gray_index import PAGE_SIZE, spanning_links
 
 SHINGLE_WORDS = 3
@@ -34,14 +34,28 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` for each row of ``docs``."""
+    """``doc_id, fingerprint`` for each row of ``docs``, and a ``text_hash`` that tells rows of one id apart."""
 
     def compute(block: pa.RecordBatch) -> dict:
         values = [fingerprint(text, shingle_words) for text in block["text"].to_pylist()]
-        return {"doc_id": block["doc_id"], "fingerprint": values}
+        return {"doc_id": block["doc_id"], "fingerprint": values, "text_hash": block["text_hash"]}
 
-    rows = docs.select(doc_id(), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    return map_text_blocks(rows, compute, "doc_id bigint, fingerprint bigint")
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
+    rows = docs.select(doc_id(), F.xxhash64("text").alias("text_hash"), text)
+    return map_text_blocks(rows, compute, "doc_id bigint, fingerprint bigint, text_hash bigint")
+
+
+def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, page_size: int, store: Store) -> DataFrame:
+    """The :func:`fingerprints` of the rows that have an id, with the ``least`` id and text hash of their group."""
+    prints = store(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words), "fingerprints")
+    prints = prints.withColumn("salt", salt("doc_id"))
+    distinct = store(prints.groupBy("fingerprint").agg(F.collect_set("salt").alias("salts")), "distinct-fingerprints")
+    roots = connected_components(spanning_links(distinct, max_distance, page_size, store), store)
+    groups = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.explode("salts").alias("salt"), F.coalesce("root", "fingerprint").alias("root")
+    )
+    members = store(prints.join(groups, ["fingerprint", "salt"]).drop("salt"), "group-members")
+    return with_least(members, "root", F.struct("doc_id", "text_hash"), spread_by="doc_id")
 
 
 def near_duplicate_groups(
@@ -50,24 +64,38 @@ def near_duplicate_groups(
     """``doc_id, fingerprint, component_id``: the smallest id reached by steps of ``max_distance`` bits or fewer.
 
     Texts are read once, whole, and never shuffled. Copies collapse to one index entry and get their group
-    back through a salted join. Null and wordless texts have fingerprint zero and so form one group. Rows
-    without an id are left out, rows that repeat an id each get a result, and other columns are ignored.
+    back through salted joins. Null and wordless texts have fingerprint zero and so form one group. Rows
+    without an id are left out, and other columns are ignored. Rows that repeat an id each get a result, by
+    their own text: a shared id links nothing.
     """
-    prints = materialize(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words), "fingerprints")
-    prints = prints.withColumn("salt", salt("doc_id"))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.collect_set("salt").alias("salts"))
-    distinct = materialize(distinct, "distinct-fingerprints")
-    roots = connected_components(spanning_links(distinct.select("fingerprint", "id"), max_distance, page_size))
-    groups = distinct.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "fingerprint", F.explode("salts").alias("salt"), F.coalesce("root", "id").alias("component_id")
-    )
-    return prints.join(groups, ["fingerprint", "salt"]).select("doc_id", "fingerprint", "component_id")
+    with interim_tables(docs.sparkSession, "simhash") as store:
+        members = _with_leaders(docs, shingle_words, max_distance, page_size, store)
+        return materialize(members.selectExpr("doc_id", "fingerprint", "least.doc_id AS component_id"), "near-copies")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group, that of its smallest id, with all the columns of ``docs``."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One row of each group of :func:`near_duplicate_groups`, that of its smallest id, with all its columns.
+
+    Rows of a group that share this id are decided by a hash of their text, then by their other columns, so a
+    retried task keeps the same one. Only the contested rows are joined back, so the texts stay in place
+    while those are few.
+    """
+    row = F.struct("doc_id", "text_hash")
+    with interim_tables(docs.sparkSession, "simhash") as store:
+        members = _with_leaders(docs, shingle_words, max_distance, PAGE_SIZE, store)
+        counted = members.groupBy(row.alias("row"), (row == F.col("least")).alias("leads")).count()
+        contested = materialize(counted.where("NOT leads OR count > 1"), "contested-rows")
+
+    name, own = unused_name(docs, "row"), F.struct(doc_id(), F.xxhash64("text").alias("text_hash"))
+
+    def against(rows: DataFrame, how: str) -> DataFrame:
+        listed = rows.select(F.col("row").alias(name))
+        return docs.where(F.col("doc_id").isNotNull()).join(listed, own == F.col(name), how)
+
+    kept, repeated = against(contested, "left_anti"), contested.where("leads")
+    if repeated.isEmpty():
+        return kept
+    place = F.row_number().over(Window.partitionBy(own).orderBy(F.to_json(F.struct("*"))))
+    return kept.union(against(repeated, "left_semi").withColumn(name, place).where(F.col(name) == 1).drop(name))

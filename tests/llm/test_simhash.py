@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from shelfgap.llm import gray_index, queries, simhash
 from shelfgap.llm.components import connected_components
@@ -55,12 +56,32 @@ def test_pruning_loses_no_pair(distance):
 
 
 def test_an_index_of_many_pages_links_all_close_fingerprints(spark):
-    prints = dict(enumerate(clustered_fingerprints(600)))
-    rows = [(key, value - (value >> 63 << 64)) for key, value in prints.items()]
-    links = gray_index.spanning_links(literal_rows(spark, rows, "id bigint, fingerprint bigint"), 2, page_size=8)
+    prints = {value - (value >> 63 << 64): value for value in clustered_fingerprints(600)}
+    links = gray_index.spanning_links(literal_rows(spark, zip(prints), "fingerprint bigint"), 2, page_size=8)
     assert {key: key for key in prints} | dict(connected_components(links).collect()) == brute_force(prints, 2)
 
 
+def test_stars_around_a_low_and_a_high_centre_become_one_component(spark):
+    low = spark.range(2, 3000).selectExpr("id AS node", "1L AS root")
+    high = spark.range(2999, 6000).selectExpr("6000L AS node", "id AS root")
+    assert dict(connected_components(low.union(high)).collect()) == dict.fromkeys(range(2, 6001), 1)
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    long, copied, first, second = prose(1, 9000), prose(2, 50), prose(3, 50), prose(4, 50)
+    near = next(
+        text
+        for text in (f"{long} {prose(5, words)}" for words in range(1, 50))
+        if (plain_fingerprint(text) ^ plain_fingerprint(long)).bit_count() in (1, 2)
+    )
+    rows = [(1, long), (2, near), (2, first), (3, copied), (4, copied), (4, second, "fr"), (4, second, "de")]
+    docs = documents(spark, rows).withColumn("a.map", F.create_map("doc_id", "lang"))
+    groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert sorted(groups.collect()) == [(1, 1), (2, 1), (2, 2), (3, 3), (4, 3), (4, 4), (4, 4)]
+    kept = simhash.drop_near_duplicates(docs).select("doc_id", "text", "lang")
+    assert sorted(kept.collect()) == [(1, long, None), (2, first, None), (3, copied, None), (4, second, "de")]
+
+
 def test_odd_rows_and_a_hot_group(spark):
     long = prose(1, 70_000)
     texts = {0: None, 1: "", 2: " \n", 3: "One", 4: "ONE", 5: "É two", 6: "é\ttwo", 7: long, 8: long + " more"}
