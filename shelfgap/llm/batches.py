@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfgap.llm.arrays import run_starts
+
 BLOCK_BYTES = 1 << 18
 _ROW_OVERHEAD = 64
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -64,6 +66,19 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
             yield batch.slice(start, end - start)
 
 
+def whole_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts sorted by ``label``, cut only where the label changes."""
+    held = []
+    for block in text_blocks(batches):
+        last = run_starts(block["label"].to_numpy())[-1]
+        if last or (held and held[-1]["label"][-1] != block["label"][0]):
+            yield pa.concat_batches([*held, block.slice(0, last)])
+            held = []
+        held.append(block.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_text_blocks(rows: DataFrame, transform: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``transform`` to each block of texts on its own."""
     return map_batches(rows, lambda batches: map(transform, text_blocks(batches)), schema)

@@ -9,23 +9,26 @@ suffixes mostly share a label too and travel together as a *segment*:
 3. A label with too many different segments is split by the minimizer of a longer gram, in the end by
    the whole window. Every shard is then of bounded size, whatever the corpus repeats.
 4. Each shard's suffix array is scanned for maximal repeats, which are spread back over the copies.
+
+Shards see a long repeat in overlapping pieces, which is all that removing it takes. To list whole repeats,
+:mod:`shelfgap.llm.maximal_repeats` follows them beyond their shards.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfgap.llm.arrays import offsets_of, run_starts, spread
-from shelfgap.llm.batches import BLOCK_BYTES, map_batches, map_text_blocks, text_blocks
+from shelfgap.llm.arrays import offsets_of, spread
+from shelfgap.llm.batches import map_batches, map_text_blocks, text_blocks, whole_labels
 from shelfgap.llm.corpus import Store, doc_id, interim_tables, materialize, one_per_id
-from shelfgap.llm.suffix_array import cut_segments, repeat_members
+from shelfgap.llm.suffix_array import cut_segments, opening_suffixes, repeat_members
 
 MIN_LENGTH = 100
 SHARD_SUFFIXES = 1 << 19
@@ -40,7 +43,8 @@ def _gram_lengths(window: int) -> list[int]:
     return sorted({max(1, window * eighths // 8) for eighths in (2, 5, 7, 8)})
 
 
-def _as_bytes(docs: DataFrame) -> DataFrame:
+def as_bytes(docs: DataFrame) -> DataFrame:
+    """One ``text`` per ``doc_id``, as UTF-8 bytes. Null is empty."""
     return one_per_id(docs.select(doc_id(), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")))
 
 
@@ -134,62 +138,43 @@ def _sharded_segments(texts: DataFrame, window: int, shard_suffixes: int, store:
     return reduce(DataFrame.unionByName, settled, segments)
 
 
-def _whole_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of rows sorted by label, cut only where the label changes."""
-    held = []
-    for block in text_blocks(batches, BLOCK_BYTES):
-        last = run_starts(block["label"].to_numpy())[-1]
-        if last or (held and held[-1]["label"][-1] != block["label"][0]):
-            yield pa.concat_batches([*held, block.slice(0, last)])
-            held = []
-        held.append(block.slice(last))
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _repeat_pieces(texts: DataFrame, window: int, shard_suffixes: int, store: Store, nested: bool) -> DataFrame:
-    """Occurrences of the repeats that are maximal within their shard."""
-    segments = _sharded_segments(texts, window, shard_suffixes, store)
+def _map_shards(segments: DataFrame, scan: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """Apply ``scan`` to blocks of whole shards: distinct ``text``, its ``copies``, and the first one's place."""
     first = F.struct(F.col("doc_ids")[0].alias("doc_id"), F.col("starts")[0].alias("start"))
     distinct = segments.groupBy("label", "text").agg(
         F.sum(F.size("starts")).alias("copies"), F.min(first).alias("first")
     )
     shards = distinct.select("label", "text", "copies", "first.*").repartition("label")
-    members = map_batches(
-        shards.sortWithinPartitions("label"),
-        lambda batches: (repeat_members(block, window, nested) for block in _whole_labels(batches)),
-        ", ".join([*(f"{name} bigint" for name in _MEMBER), "offset int", "key binary"]),
-    )
-    members = store(members, "repeat-members")
-    places = segments.select("key", "doc_ids", "starts")
-    copied = places.join(members.drop("doc_id", "start"), "key").select(
-        *_MEMBER[:4], "offset", F.inline(F.arrays_zip("doc_ids", "starts"))
-    )
-    copied = copied.selectExpr(*_MEMBER[:4], "doc_ids AS doc_id", "starts + offset AS start")
+    return map_batches(shards.sortWithinPartitions("label"), lambda batches: map(scan, whole_labels(batches)), schema)
+
+
+def _in_all_copies(segments: DataFrame, places: DataFrame) -> DataFrame:
+    """Replace a segment's ``key`` and an ``offset`` in it by the ``doc_id, start`` that this is in each copy."""
+    others = places.drop("key", "offset").columns
+    copies = segments.select("key", "doc_ids", "starts").join(places, "key")
+    copies = copies.select(*others, "offset", F.inline(F.arrays_zip("doc_ids", "starts")))
+    return copies.selectExpr(*others, "doc_ids AS doc_id", "starts + offset AS start")
+
+
+def _repeat_pieces(texts: DataFrame, window: int, shard_suffixes: int, store: Store) -> DataFrame:
+    """Occurrences of the repeats that are maximal within their shard."""
+    segments = _sharded_segments(texts, window, shard_suffixes, store)
+    schema = ", ".join([*(f"{name} bigint" for name in _MEMBER), "offset int", "key binary"])
+    members = store(_map_shards(segments, lambda block: repeat_members(block, window), schema), "repeat-members")
+    copied = _in_all_copies(segments, members.drop("doc_id", "start"))
     return members.where(F.col("key").isNull()).select(*_MEMBER).unionByName(copied)
 
 
-def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_suffixes: int = SHARD_SUFFIXES) -> DataFrame:
-    """Every occurrence ``doc_id, start`` of the repeats of ``min_length`` bytes or more.
+def possible_beginnings(texts: DataFrame, window: int, shard_suffixes: int, store: Store) -> DataFrame:
+    """Every ``doc_id, start`` of the repeated windows that may have more than one left extension."""
 
-    A group is named by its earliest occurrence and length, ``first_doc_id, first_start, length``, and has
-    ``n_occurrences`` rows. Shards see a long repeat in overlapping pieces; those with the same occurrences
-    are joined again. A group therefore ends where its occurrences differ or, if a stretch of it also
-    occurs elsewhere, may end at that stretch, which is a group of its own. Odd input is treated as in
-    :func:`remove_repeats`. Periodic text has quadratically many occurrences; that function avoids them.
-    """
-    with interim_tables(docs.sparkSession, "repeats") as store:
-        pieces = _repeat_pieces(_as_bytes(docs), min_length, shard_suffixes, store, nested=True)
-        pieces = materialize(pieces, "repeat-pieces")
-    piece, shift = _MEMBER[:4], F.col("start") - F.col("first_start")
-    shapes = pieces.groupBy(*piece).agg(F.bit_xor(F.xxhash64("doc_id", shift)).alias("shape"))
-    family = ["first_doc_id", "n_occurrences", "shape"]
-    in_order, end = Window.partitionBy(*family).orderBy("first_start"), F.col("first_start") + F.col("length")
-    apart = F.coalesce(F.col("first_start") > F.lag(end).over(in_order), F.lit(True))
-    chains = shapes.withColumn("opens", apart).withColumn("chain", F.count_if("opens").over(in_order))
-    whole = F.max(end).over(Window.partitionBy(*family, "chain")) - F.col("first_start")
-    heads = chains.withColumn("whole", whole).where("opens").select(*piece, "whole")
-    return pieces.join(heads, piece).withColumn("length", F.col("whole")).select(*_MEMBER)
+    def openings(block: pa.RecordBatch) -> dict:
+        segment, offset, _ = opening_suffixes(block["text"], block["copies"].to_numpy(), window)
+        keys = pa.array(map(xxh3_128_digest, block["text"].to_pylist()), pa.binary())
+        return {"key": keys.take(segment), "offset": offset}
+
+    segments = _sharded_segments(texts, window, shard_suffixes, store)
+    return _in_all_copies(segments, store(_map_shards(segments, openings, "key binary, offset int"), "openings"))
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -222,9 +207,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_suffixes
     without an id are left out; rows with the same id are one document, the greatest of their texts. Other
     columns are ignored.
     """
-    texts = _as_bytes(docs)
+    texts = as_bytes(docs)
     with interim_tables(docs.sparkSession, "repeats") as store:
-        pieces = _repeat_pieces(texts, min_length, shard_suffixes, store, nested=False)
+        pieces = _repeat_pieces(texts, min_length, shard_suffixes, store)
         later = pieces.where("doc_id != first_doc_id OR start != first_start")
         packed = later.select("doc_id", (F.shiftleft("start", 32) + F.col("start") + F.col("length")).alias("span"))
         spans = materialize(packed.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans")

@@ -70,17 +70,16 @@ class EnhancedSuffixArray(NamedTuple):
     shared: list[int]
 
 
-def _shared_prefix(a: bytes, b: bytes) -> int:
+def shared_prefix(a: bytes, b: bytes) -> int:
+    """The number of leading bytes on which ``a`` and ``b`` agree."""
     size = min(len(a), len(b))
     return size - ((int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])).bit_length() + 7) // 8
 
 
-def enhanced_suffix_array(segments: pa.Array, copies: np.ndarray, window: int) -> EnhancedSuffixArray:
-    """Sort the suffixes of distinct segments at which a maximal repeat of ``window`` bytes or more can begin.
+def opening_suffixes(segments: pa.Array, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segment, offset and byte before of each suffix that can begin a maximal repeat of ``window`` bytes or more.
 
-    A suffix is left out if its first window occurs once, or always after the same byte. A segment with
-    several copies has its whole text listed twice, the second time for all later copies. Shared prefixes
-    shorter than ``window`` are given as zero.
+    A suffix can't if its first window occurs once, or always after the same byte.
     """
     data, offsets = utf8_bytes(segments)
     segment, offset = spread(np.diff(offsets) - window + 1)
@@ -93,15 +92,24 @@ def enhanced_suffix_array(segments: pa.Array, copies: np.ndarray, window: int) -
     lowest, highest = np.minimum.reduceat(before[order], groups), np.maximum.reduceat(before[order], groups)
     opens = ((lowest != highest) | (highest == DIVERSE)) & (np.add.reduceat(copies[segment[order]], groups) > 1)
     chosen = order[np.repeat(opens, np.diff(groups, append=len(order)))]
-    chosen = np.repeat(chosen, 1 + ((offset[chosen] == 0) & (copies[segment[chosen]] > 1)))
+    return segment[chosen], offset[chosen], before[chosen]
+
 
-    raw = data.tobytes()
-    suffixes = [raw[a:b] for a, b in zip(place[chosen].tolist(), offsets[segment[chosen] + 1].tolist())]
+def enhanced_suffix_array(segments: pa.Array, copies: np.ndarray, window: int) -> EnhancedSuffixArray:
+    """Sort the :func:`opening_suffixes` of distinct segments.
+
+    A segment with several copies has its whole text listed twice, the second time for all later copies.
+    Shared prefixes shorter than ``window`` are given as zero.
+    """
+    segment, offset, before = opening_suffixes(segments, copies, window)
+    listed = np.repeat(np.arange(len(segment)), 1 + ((offset == 0) & (copies[segment] > 1)))
+    texts = segments.to_pylist()
+    suffixes = [texts[number][skip:] for number, skip in zip(segment[listed].tolist(), offset[listed].tolist())]
     ranking = sorted(range(len(suffixes)), key=suffixes.__getitem__)
     neighbours = pairwise(map(suffixes.__getitem__, ranking))
-    shared = [_shared_prefix(a, b) if a[:window] == b[:window] else 0 for a, b in neighbours]
-    chosen = chosen[ranking]
-    return EnhancedSuffixArray(segment[chosen], offset[chosen], before[chosen].tolist(), [*shared, 0])
+    shared = [shared_prefix(a, b) if a[:window] == b[:window] else 0 for a, b in neighbours]
+    listed = listed[ranking]
+    return EnhancedSuffixArray(segment[listed], offset[listed], before[listed].tolist(), [*shared, 0])
 
 
 def maximal_intervals(shared: list[int], before: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -124,12 +132,12 @@ def maximal_intervals(shared: list[int], before: list[int]) -> Iterator[tuple[in
             stack[-1][2] = DIVERSE
 
 
-def repeat_members(block: pa.RecordBatch, window: int, nested: bool) -> dict:
+def repeat_members(block: pa.RecordBatch, window: int) -> dict:
     """The members of the maximal repeats among distinct segments ``text, copies, doc_id, start``.
 
     A member is a place in a segment's first copy; it has the segment's hash as its ``key`` if it also stands
-    for the other copies. With ``nested``, every repeat lists all its members. Without, a place is listed only
-    by the longest repeat in which it isn't the earliest, which covers the same later bytes in linear space.
+    for the other copies. A place is listed only by the longest repeat in which it isn't the earliest, which
+    covers the later bytes of all repeats in linear space.
     """
     copies, docs, starts = (block[name].to_numpy() for name in ("copies", "doc_id", "start"))
     segment, offset, before, shared = enhanced_suffix_array(block["text"], copies, window)
@@ -147,15 +155,11 @@ def repeat_members(block: pa.RecordBatch, window: int, nested: bool) -> dict:
         earliest = min(inside, key=age.__getitem__)
         unlisted.append(earliest)
         inside.remove(earliest)
-        listed = range(first, end) if nested else inside
-        members.extend(listed)
-        repeats.append((length, first, end, earliest, len(listed)))
+        members.extend(inside)
+        repeats.append((length, first, end, earliest, len(inside)))
 
     length, first, end, earliest, sizes = np.array(repeats, np.int64).reshape(-1, 5).T
     members, repeat = np.array(members, np.int64), np.repeat(np.arange(len(repeats)), sizes)
-    if nested:
-        members, repeat = members[~later_copies[members]], repeat[~later_copies[members]]
-    for_all_copies = copies[segment[members]] > 1 if nested else later_copies[members]
     occurrences = offsets_of(np.where(later_copies, 0, copies[segment]))
     keys = pa.array(map(xxh3_128_digest, block["text"].to_pylist()), pa.binary())
     return {
@@ -166,5 +170,5 @@ def repeat_members(block: pa.RecordBatch, window: int, nested: bool) -> dict:
         "doc_id": doc[members],
         "start": start[members],
         "offset": offset[members],
-        "key": keys.take(pa.array(segment[members], mask=~for_all_copies)),
+        "key": keys.take(pa.array(segment[members], mask=~later_copies[members])),
     }

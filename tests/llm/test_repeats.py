@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfgap.llm import queries, repeats
+from shelfgap.llm import maximal_repeats, queries, repeats
 from shelfgap.llm.suffix_array import DIVERSE, maximal_intervals
 from tests.llm.support import documents, prose
 
@@ -29,6 +29,26 @@ def brute_force(texts: dict[int, str | None], length: int) -> dict[int, tuple[by
     return results
 
 
+def brute_force_groups(texts: dict[int, str | None], length: int) -> list[tuple]:
+    """The occurrences of every maximal repeat, found by extending each repeated window byte by byte."""
+    data, windows, rows = {key: (text or "").encode() for key, text in texts.items()}, defaultdict(list), []
+    for key in sorted(data):
+        for start in range(len(data[key]) - length + 1):
+            windows[data[key][start : start + length]].append((key, start))
+    pending = [(length, places) for places in windows.values()]
+    while pending:
+        size, places = pending.pop()
+        if len({data[key][start - 1] if start else (key,) for key, start in places}) < 2:
+            continue
+        extended = defaultdict(list)
+        for key, start in places:
+            extended[data[key][start + size : start + size + 1] or key].append((key, start))
+        if len(extended) > 1:
+            rows += [(*places[0], size, len(places), *place) for place in places]
+        pending += [(size + 1, same) for same in extended.values()]
+    return sorted(rows)
+
+
 def removed(docs, *parameters) -> dict[int, tuple[bytes, int]]:
     rows = repeats.remove_repeats(docs, *parameters).collect()
     assert len(rows) == len({row.doc_id for row in rows})
@@ -73,11 +93,27 @@ def test_crowded_labels_are_split_without_changing_the_result(spark, shard_suffi
 def test_a_group_has_its_whole_length_and_every_occurrence(spark):
     passage = prose(5, 300)
     texts = {1: f"1{passage}1", 2: f"{'2' * 30}{passage}2 3{passage}3", 3: prose(6, 100)}
-    groups = sorted(repeats.repeat_groups(documents(spark, texts.items())).collect())
+    groups = sorted(maximal_repeats.repeat_groups(documents(spark, texts.items())).collect())
     assert groups == [(1, 1, len(passage), 3, *place) for place in [(1, 1), (2, 30), (2, len(passage) + 33)]]
 
 
+def test_nested_overlapping_and_periodic_repeats_are_listed_whole(spark):
+    passage, rng = prose(5, 200, "fr"), random.Random(2)
+    texts = {1: f"<{passage}>", 2: f"({passage})", 3: passage[300:500], 4: passage[:700] + "!", 5: "?" + passage[900:]}
+    texts |= {6: passage, 7: passage, 8: None, 9: "", 10: "a" * 60, 11: "ab " * 120, -1: passage[310:330] * 2}
+    texts |= {key: "".join(rng.choices("ab", [3, 1], k=rng.randint(0, 90))) for key in range(20, 80)}
+    docs = documents(spark, [*texts.items(), (6, passage), (None, passage)])
+    assert sorted(maximal_repeats.repeat_groups(docs, 16).collect()) == brute_force_groups(texts, 16)
+
+
+def test_a_passage_with_many_continuations_is_split_without_changing_its_groups(spark):
+    texts = {key: f"{key} {prose(1, 5)} {prose(key, 10)}" for key in range(200)}
+    groups = maximal_repeats.repeat_groups(documents(spark, texts.items()), 16, shard_suffixes=200, family_bytes=6000)
+    assert sorted(groups.collect()) == brute_force_groups(texts, 16)
+
+
 def test_an_empty_table_gives_no_rows(spark):
+    assert maximal_repeats.repeat_groups(documents(spark, [])).isEmpty()
     assert removed(documents(spark, [])) == {}
 
 
