@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfgap.llm.corpus import materialize
 
 TURNS_PER_PART = 512
-_LAST_PART = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -54,11 +53,6 @@ class ChatTemplate:
         return text
 
 
-def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part of its conversation that a row's ``turn`` falls in. Unnumbered rows come last."""
-    return F.coalesce(F.expr(f"CAST(turn AS bigint) div {turns_per_part:d}"), F.lit(_LAST_PART)).alias("part")
-
-
 def _merge_turn(messages: Column, turn: Column) -> Column:
     """Add a turn to the last message if that has its role, else as a new message."""
     last = F.try_element_at(messages, F.lit(-1))
@@ -91,28 +85,56 @@ def _advance(mask: Column, piece: Column) -> Column:
     return F.struct((end + F.length(piece["after"])).alias("at"), spans.alias("spans"))
 
 
-def _seams(rows: DataFrame) -> DataFrame:
-    """The parts that begin inside a message, with its ``resumed_role``, or end inside one, as ``unfinished``."""
-    turn = F.struct("row.turn", "row.role")
-    ends = rows.groupBy("conv_id", "part").agg(F.min(turn)["role"].alias("first"), F.max(turn)["role"].alias("last"))
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    return ends.select(
-        "conv_id",
-        "part",
+def _sorted_turns(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.repartition(*key).groupBy(*key).agg(F.sort_array(F.collect_list("row")).alias("turns"))
+
+
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Sort long conversations across the cluster and cut them by position, however their turns are numbered.
+
+    A part that begins inside a message has its ``resumed_role``; one that ends inside a message is ``unfinished``.
+    """
+    # Where a row was read keeps the copies of a single turn from meeting in one task.
+    spread = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange("conv_id", "row", "origin")
+    run = F.expr(f"monotonically_increasing_id() div {turns_per_part:d}")
+    runs = _sorted_turns(spread.sortWithinPartitions("conv_id", "row").withColumn("run", run), "conv_id", "run")
+    ends = {"first": F.element_at("turns", 1)["role"], "last": F.element_at("turns", -1)["role"]}
+    runs = materialize(runs.select(F.struct("conv_id", "run").alias("key"), "turns").withColumns(ends), "chat-parts")
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.run")
+    seams = runs.select(
+        "key",
+        (F.row_number().over(in_order) - 1).alias("part"),
         F.when(F.lag("last").over(in_order) == F.col("first"), F.col("first")).alias("resumed_role"),
-        (F.lead("first").over(in_order) == F.col("last")).alias("unfinished"),
-    ).where("resumed_role IS NOT NULL OR unfinished")
+        F.lead("first").over(in_order).eqNullSafe(F.col("last")).alias("unfinished"),
+    )
+    return runs.join(seams, "key").select("key.conv_id", "turns", "part", "resumed_role", "unfinished")
+
+
+def _collected_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each conversation as sorted arrays of at most ``turns_per_part`` turns."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("row"))
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = materialize(sizes.where(F.col("count") > turns_per_part).select("long_id"), "long-conversations")
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    whole = _sorted_turns(rows.join(long_ones, is_long, "left_anti"), "conv_id").selectExpr(
+        "*", "0 AS part", "CAST(NULL AS string) AS resumed_role", "false AS unfinished", "false AS in_parts"
+    )
+    if long_ones.isEmpty():
+        return whole
+    parts = _cut_into_parts(rows.join(long_ones, is_long, "left_semi"), turns_per_part)
+    return whole.unionByName(parts.withColumn("in_parts", F.lit(True)))
 
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Turn rows ``conv_id, turn, role, text`` into ``conv_id, part, text, loss_spans, resumed_role``.
+    """Turn rows ``conv_id, turn, role, text`` into ``conv_id, part, text, loss_spans, in_parts, resumed_role``.
 
-    ``loss_spans`` are the code point ranges (from 0, end exclusive) of the trained roles' texts. Texts are
-    shuffled once. A very long conversation comes in parts of ``turns_per_part`` turn numbers, so that no task
-    holds all of it; concatenated in order, they give the same text whatever their size. A part that begins
-    inside a merged message names that message's role as ``resumed_role``.
+    ``loss_spans`` are the code point ranges (from 0, end exclusive) of the trained roles' texts. A conversation
+    of more than ``turns_per_part`` rows comes ``in_parts``, numbered from 0, so that no task holds all of it.
+    Concatenated in order, they give the same text wherever it was cut. A part that begins inside a merged
+    message names that message's role as ``resumed_role``.
 
     A null role or text is empty, and rows without a turn number come last. Rows that tie on the number are
     ordered by role and text, and repeated rows are all kept. Null ids form one conversation. Other columns
@@ -121,20 +143,14 @@ def format_conversations(
 
     def pieces(message: Column, place: Column) -> Column:
         opens = (place > 0) | F.col("resumed_role").isNull()
-        closes = (place < F.size("messages") - 1) | ~F.col("unfinished").eqNullSafe(True)
+        closes = (place < F.size("messages") - 1) | ~F.col("unfinished")
         return _pieces(message, template, opens, closes)
 
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", part_of_turn(turns_per_part), F.struct("turn", role, text).alias("row"))
-    seam = [F.max(name).alias(name) for name in ("resumed_role", "unfinished")]
     no_messages = F.array().cast("array<struct<role: string, texts: array<string>>>")
     no_mask = F.struct(F.lit(0), F.array()).cast("struct<at: int, spans: array<struct<start: int, end: int>>>")
     written = F.transform("pieces", lambda piece: F.concat(piece["before"], piece["body"], piece["after"]))
     return (
-        rows.unionByName(_seams(rows), allowMissingColumns=True)
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("row")).alias("turns"), *seam)
+        _collected_turns(turns, turns_per_part)
         .withColumn("messages", F.aggregate("turns", no_messages, _merge_turn))
         .withColumn("pieces", F.flatten(F.transform("messages", pieces)))
         .select(
@@ -142,6 +158,7 @@ def format_conversations(
             "part",
             F.array_join(written, "").alias("text"),
             F.aggregate("pieces", no_mask, _advance, lambda mask: mask["spans"]).alias("loss_spans"),
+            "in_parts",
             "resumed_role",
         )
     )
@@ -188,27 +205,22 @@ def round_trip_digests(
     def lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def read_back(rows: DataFrame) -> DataFrame:
-        formatted = format_conversations(rows, template, turns_per_part)
-        return formatted.withColumn("turns", parse_turns(F.col("text"), template, F.col("resumed_role"))).select(
-            "conv_id",
-            "part",
-            F.size("turns").cast("bigint").alias("n_turns"),
-            F.array_join(F.transform("turns", lines), "").alias("transcript"),
-            loss_text(F.col("text"), F.col("loss_spans"), template).alias("loss"),
-            F.length("text").cast("bigint").alias("formatted_chars"),
-        )
-
     def in_order(name: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
 
-    part = part_of_turn(turns_per_part)
-    extents = turns.groupBy(F.col("conv_id").alias("long_id")).agg((F.min(part) < F.max(part)).alias("is_long"))
-    long_ones = materialize(extents.where("is_long").select("long_id"), "long-conversations")
-    turns, is_long = turns.select("conv_id", "turn", "role", "text"), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    formatted = format_conversations(turns, template, turns_per_part)
+    read_back = formatted.withColumn("turns", parse_turns(F.col("text"), template, F.col("resumed_role"))).select(
+        "conv_id",
+        "part",
+        "in_parts",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.array_join(F.transform("turns", lines), "").alias("transcript"),
+        loss_text(F.col("text"), F.col("loss_spans"), template).alias("loss"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )
     sums = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
-    whole = read_back(turns.join(long_ones, is_long, "left_anti")).drop("part")
-    gathered = read_back(turns.join(long_ones, is_long, "left_semi")).groupBy("conv_id")
+    whole = read_back.where("NOT in_parts").drop("part", "in_parts")
+    gathered = read_back.where("in_parts").groupBy("conv_id")
     return whole.unionByName(gathered.agg(in_order("transcript"), in_order("loss"), *sums)).select(
         "conv_id",
         "n_turns",

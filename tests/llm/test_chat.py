@@ -55,8 +55,9 @@ def test_hostile_odd_and_long_conversations_read_back(spark):
     assert len(found) == len(expected) and {row[0]: row[1:5] for row in found} == expected
 
 
-def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
-    turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'x' AS text")
+@pytest.mark.parametrize("number", ["id", "id * 1000", "0", "CAST(NULL AS int)"])
+def test_a_long_conversation_is_formatted_in_bounded_parts(spark, number):
+    turns = spark.range(5000).selectExpr("1 AS conv_id", f"{number} AS turn", "'user' AS role", "'x' AS text")
     sizes = chat.format_conversations(turns).select(F.size(chat.parse_turns(F.col("text")))).collect()
     assert sum(size for (size,) in sizes) == 5000 and max(sizes) == (chat.TURNS_PER_PART,)
 
