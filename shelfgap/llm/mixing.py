@@ -151,8 +151,22 @@ def mixing_plan(
     return rated.select("doc_id", "n_tokens", by_domain.alias("posteriors"), "rate", copies.alias("copies"))
 
 
+def domain_totals(plan: DataFrame) -> DataFrame:
+    """Per ``domain`` of a plan, its tokens: ``available`` in the corpus, ``expected`` by the rates, and ``drawn``.
+
+    This shows how far a mix falls short of a target that the highest rate can't reach.
+    """
+    shares = plan.select("n_tokens", "rate", "copies", F.explode("posteriors").alias("domain", "posterior"))
+    tokens = F.col("n_tokens") * F.col("posterior")
+    return shares.groupBy("domain").agg(
+        F.sum(tokens).alias("available"),
+        F.sum(tokens * F.col("rate")).alias("expected"),
+        F.sum(tokens * F.col("copies")).alias("drawn"),
+    )
+
+
 def apply_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as many times as ``plan`` says."""
+    """The rows of ``docs`` with all their columns, each as many times as ``plan`` says for its id."""
     copies = unused_name(docs, "copies")
     taken = docs.join(plan.where("copies > 0").select("doc_id", F.col("copies").alias(copies)), "doc_id")
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)

@@ -40,6 +40,9 @@ def test_odd_rows(spark):
     assert [found[key].n_tokens for key in (1, 200, 201, 202)] == [100, 0, 0, 20_000]
     assert found[0].posteriors["de"] > 0.99 and found[200].posteriors == {"en": 0.5, "de": 0.5}
     assert (found[0].rate, found[1].rate) == pytest.approx((4, 4 / 7), rel=0.01)
+    totals = {row.domain: row[1:] for row in mixing.domain_totals(plan).collect()}
+    assert totals["de"] == pytest.approx((5000, 20_000, 20_000), rel=0.01)
+    assert totals["en"][:2] == pytest.approx((35_000, 20_000), rel=0.01)
     mixed = mixing.apply_plan(docs.distinct(), plan)
     assert mixed.columns == docs.columns and mixed.count() == sum(row.copies for row in found.values())
     assert mixing.mixing_plan(docs.limit(0), classifier, {"en": 1}).isEmpty()
