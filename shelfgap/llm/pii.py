@@ -17,7 +17,7 @@ from shelfgap.llm import arrays, crf
 from shelfgap.llm.batches import map_text_blocks, prepare_workers, text_blocks
 from shelfgap.llm.corpus import doc_id, training_sample, whole_text
 from shelfgap.llm.pii_examples import GIVEN_NAMES, invented_examples
-from shelfgap.llm.pii_patterns import Span, pattern_spans
+from shelfgap.llm.pii_patterns import Span, pattern_spans, run_on_spans
 
 LABELS = (None, "person", "secret")
 STEM_LENGTH = 5
@@ -153,7 +153,7 @@ def train_tagger(docs: DataFrame, max_rows: int = 300, max_bytes: int = 1 << 20,
 
 
 def tag_texts(texts: list[str], tagger: crf.Field) -> list[list[Span]]:
-    """Each text's pattern matches and the tagger's further spans, by start."""
+    """Each text's pattern matches, the tagger's further spans and its run-on numbers, by start."""
     tokens = _TokenGraph(texts)
     labels = crf.marginals(tagger, tokens.graph).argmax(axis=0)
     added = [[] for _ in texts]
@@ -164,7 +164,10 @@ def tag_texts(texts: list[str], tagger: crf.Field) -> list[list[Span]]:
         if spans and spans[-1].kind == kind and start - spans[-1].end == 1:
             start = spans.pop().start
         spans.append(Span(kind, start, end))
-    return [sorted(matches + more, key=lambda span: span.start) for matches, more in zip(tokens.matches, added)]
+    return [
+        sorted(matches + more + run_on_spans(text, matches), key=lambda span: span.start)
+        for text, matches, more in zip(texts, tokens.matches, added)
+    ]
 
 
 def find_personal_data(docs: DataFrame, tagger: crf.Field) -> DataFrame:

@@ -36,6 +36,9 @@ _RULES = {
     "phone": (_DIGIT, re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 10 <= len(_digits(match)) <= 15),
 }
 PATTERN_KINDS = tuple(_RULES)
+# The usual ways to write a card (unbroken, or in fours) and a phone number, which show where one ends among digits.
+_USUAL_CARD = re.compile(r"[0-9](?<![0-9]{2})(?:[0-9]{13,18}|[0-9]{3}([ -])[0-9]{4}(?:\1[0-9]{4}){2})(?![0-9])")
+_USUAL_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}(?![0-9])")
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -49,3 +52,17 @@ def pattern_spans(text: str) -> list[Span]:
         if passes(match)
     ]
     return sorted(spans, key=lambda span: span.start)
+
+
+def run_on_spans(text: str, matches: list[Span]) -> list[Span]:
+    """The card and phone numbers that ``matches`` lack because more digits adjoin them, as kind ``number``.
+
+    A card with its expiry date behind it, or a phone number with a postcode, is one overlong match that fails.
+    """
+    if not _DIGIT.search(text):
+        return []
+    covered = bytearray(len(text))
+    for _, start, end in matches:
+        covered[start:end] = b"\1" * (end - start)
+    found = [*filter(_is_card, _USUAL_CARD.finditer(text)), *_USUAL_PHONE.finditer(text)]
+    return [Span("number", *match.span()) for match in found if not all(covered[slice(*match.span())])]

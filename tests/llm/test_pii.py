@@ -102,6 +102,18 @@ def test_redaction_of_odd_rows(spark, tagger):
     assert pii.find_personal_data(docs.limit(0), pii.train_tagger(docs.limit(0), examples=50)).isEmpty()
 
 
+def test_numbers_that_run_into_other_digits_are_redacted_too(spark, tagger):
+    texts = {
+        "by 4111 1111 1111 1111 12 2031 ok": "by [NUMBER] 12 2031 ok",
+        "by 4111111111111111 5555555555554444 ok": "by [NUMBER] [NUMBER] ok",
+        "on +1 (555) 010-0199 90210 ok": "on [NUMBER] 90210 ok",
+        "on +1 (555) 010-0199 4111111111111111 ok": "on [NUMBER] [NUMBER] ok",
+        "on +1 (555) 010-0199 or 4111111111111111": "on [PHONE] or [CARD]",
+    }
+    texts |= {text: text for text in ("lot 4111111111111112 12 2031", "in 1 2 3 5 8 13 21 34 55 89 144 233 377")}
+    assert [row.text for row in pii.redact(documents(spark, enumerate(texts)), tagger).collect()] == [*texts.values()]
+
+
 def test_report_keeps_all_matches_and_leaves_plain_prose_alone(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
     rows = queries.personal_data(spark, sample_dir).collect()
