@@ -1,6 +1,7 @@
 """Exact top-k search by inner product over inverted indexes, with MaxScore pruning (Turtle and Flood, 1995)."""
 
 from bisect import bisect_right
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -17,19 +18,18 @@ from shelfgap.llm.corpus import materialize, one_per_id
 SHARD_POSTINGS = 1 << 20
 BLOCK_QUERY_TERMS = 1 << 18
 _FIRST_SEGMENT, _SEGMENT_GROWTH = 256, 8
+_BIGINT = np.iinfo(np.int64)
 
 
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id, embedding`` as ``id, vector``: each dimension is a term of weight floor(scale * x).
 
-    A vector is left out if it is null, has a null or non-finite component, or is so large that a 64-bit
-    score could overflow.
+    A vector is left out if it is null or has a null or non-finite component. A weight beyond 64 bits becomes
+    the nearest one that fits.
     """
-    weights = F.transform("embedding", lambda x: x.cast("double") * scale)
-    rows = embeddings.select(F.col("vec_id").alias("id"), weights.alias("scaled"))
-    usable = rows.where(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x) < 9.2e18)
-    entries = F.transform("scaled", lambda x, dimension: F.struct(dimension, F.floor(x)))
-    return usable.select("id", F.map_from_entries(entries).alias("vector"))
+    usable = embeddings.where(F.forall("embedding", lambda x: F.abs(x.cast("double")) < np.inf))
+    entries = F.transform("embedding", lambda x, dimension: F.struct(dimension, F.floor(x.cast("double") * scale)))
+    return usable.select(F.col("vec_id").alias("id"), F.map_from_entries(entries).alias("vector"))
 
 
 class _Segment:
@@ -44,12 +44,24 @@ class _Segment:
         self.rows = pc.list_parent_indices(rows["terms"]).to_numpy()[order]
         self.weights = rows["weights"].flatten().to_numpy()[order]
         self.lowest, self.highest = np.minimum.reduceat(self.weights, starts), np.maximum.reduceat(self.weights, starts)
+        self.magnitude = np.maximum(self.highest, -self.lowest.astype(float))
+
+    @cached_property
+    def _unbounded_weights(self) -> np.ndarray:
+        return self.weights.astype(object)
 
     def scoring_above(self, threshold, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of all rows that score more than ``threshold`` for a query."""
         place = np.searchsorted(self.terms, terms)
         indexed = np.searchsorted(self.terms, terms, "right") > place
         place, weights = place[indexed], weights[indexed]
+        if weights.dtype.kind == "f" or np.fabs(weights) @ self.magnitude[place] < _BIGINT.max / 2:
+            return self._traverse(threshold, place, weights, self.weights)
+        ids, scores = self._traverse(threshold, place, weights.astype(object), self._unbounded_weights)
+        return ids, np.clip(scores, _BIGINT.min, _BIGINT.max).astype(np.int64)
+
+    def _traverse(self, threshold, place: np.ndarray, weights: np.ndarray, stored: np.ndarray):
+        """MaxScore over the posting lists at ``place``, computed in the number type of their ``stored`` weights."""
         # A row that lacks a term gets zero from it, so no bound is negative.
         bounds = np.maximum(0, np.maximum(weights * self.highest[place], weights * self.lowest[place]))
         weakest_first = np.argsort(bounds)
@@ -59,9 +71,9 @@ class _Segment:
 
         # The weakest terms are non-essential as long as all of them together can't beat the threshold.
         non_essential = max(0, bisect_right(reach, threshold) - 1)
-        scores = np.zeros(len(self.ids), self.weights.dtype)
+        scores = np.zeros(len(self.ids), stored.dtype)
         for postings, weight in zip(lists[non_essential:], weights[non_essential:]):
-            scores[self.rows[postings]] += weight * self.weights[postings]
+            scores[self.rows[postings]] += weight * stored[postings]
         rows = np.flatnonzero(scores > threshold - reach[non_essential])
         scores = scores[rows]
         for term in reversed(range(non_essential)):
@@ -69,7 +81,7 @@ class _Segment:
                 break
             listed = self.rows[lists[term]]
             probe = np.minimum(np.searchsorted(listed, rows), len(listed) - 1)
-            scores += weights[term] * self.weights[lists[term]][probe] * (listed[probe] == rows)
+            scores += weights[term] * stored[lists[term]][probe] * (listed[probe] == rows)
             competitive = scores > threshold - reach[term]
             rows, scores = rows[competitive], scores[competitive]
         return self.ids[rows], scores
@@ -94,7 +106,7 @@ def search_shard(shard: pa.Table, queries: pa.Table, k: int, skip_own: bool) ->
             ids, scores = segment.scoring_above(threshold, terms, weights)
             allowed = (ids != query_id) | (not skip_own)
             ids, scores = np.append(best_ids, ids[allowed]), np.append(best_scores, scores[allowed])
-            top = np.lexsort((ids, -scores))[:k]
+            top = np.lexsort((~ids, scores))[::-1][:k]
             best_ids, best_scores = ids[top], scores[top]
         found["query_id"] += [query_id] * len(best_ids)
         found["id"] += best_ids.tolist()
@@ -122,8 +134,9 @@ def top_k(
     """``query_id, rank, id, score``: the ``k`` candidates with the highest inner product, ties to the smaller id.
 
     Both inputs have ``id`` and ``vector``, a map from integer terms to finite weights of either sign; integer
-    weights give exact scores. Candidates are hashed into shards and queries into blocks, both of bounded
-    size, and each block searches each shard. Equal vectors therefore make no hot spot.
+    weights give exact scores, and one beyond 64 bits counts as the nearest that fits. Candidates are hashed
+    into shards and queries into blocks, both of bounded size, and each block searches each shard. Equal
+    vectors therefore make no hot spot.
 
     A missing term or null weight is zero, and a candidate without a common term scores zero. Rows with a null
     id or vector take no part, and of rows with the same id the greatest counts. With ``skip_own``, a query

@@ -22,8 +22,8 @@ def random_vectors(seed: int, count: int, terms: int, lowest: int) -> dict[int,
 def brute_force(asked: dict, indexed: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in sorted(asked.items()):
-        scores = [(-sum(w * v.get(t, 0) for t, w in query.items()), key) for key, v in indexed.items()]
-        scores = [entry for entry in scores if entry[1] != query_id]
+        exact = {key: sum(w * v.get(t, 0) for t, w in query.items()) for key, v in indexed.items()}
+        scores = [(-max(-(2**63), min(score, 2**63 - 1)), key) for key, score in exact.items() if key != query_id]
         found += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -48,11 +48,28 @@ def test_shards_and_query_blocks_merge_with_ties_copies_and_nulls(spark):
 
 def test_unusable_embeddings_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [0.5, -0.0001]), (1, [1.0]), (2, []), (3, None)]
-    rows += [(4, [None, 1.0]), (5, [np.nan]), (6, [np.inf]), (7, [1e30])]
+    rows += [(4, [None, 1.0]), (5, [np.nan]), (6, [np.inf]), (7, [1.0, -np.inf])]
     vectors = search.quantized(literal_rows(spark, rows, "vec_id bigint, embedding array<float>"))
     assert sorted(search.top_k(vectors.where("id = 0"), vectors).collect()) == [(0, 1, 1, 512 * 1024), (0, 2, 2, 0)]
     assert search.top_k(vectors, vectors.limit(0)).isEmpty() and search.top_k(vectors.limit(0), vectors).isEmpty()
 
 
+def test_huge_finite_embeddings_take_part(spark):
+    rows = [(0, [0.5, 0.5]), (1, [2.0**30, 0.0]), (2, [1e30, 0.0]), (3, [-1e30, 0.0]), (4, [2.0**50, -(2.0**50)])]
+    vectors = search.quantized(literal_rows(spark, rows, "vec_id bigint, embedding array<float>"))
+    found = search.top_k(vectors.where("id = 0"), vectors).sort("rank").select("id", "score").collect()
+    assert found == [(2, 2**63 - 1), (1, 2**49), (4, 0), (3, -(2**63))]
+
+
+def test_products_beyond_64_bits_neither_wrap_around_nor_mislead_the_pruning():
+    small = random_vectors(2, 700, 6, -4)
+    vectors = {key: {term: w << key % 7 * 10 for term, w in vector.items()} for key, vector in small.items()}
+    columns = [list(vectors), [list(v) for v in vectors.values()], [list(v.values()) for v in vectors.values()]]
+    table = pa.table(columns, ["id", "terms", "weights"])
+    found = search.search_shard(table, table.slice(0, 28), 60, skip_own=True)
+    expected = brute_force({key: vectors[key] for key in range(28)}, vectors, 60)
+    assert list(zip(*found.values())) == [(query, key, score) for query, _, key, score in expected]
+
+
 def test_report_agrees_with_sql(spark, sample_dir):
     assert_agrees_with_sql(queries.nearest_embeddings(spark, sample_dir), queries_sql.NEAREST_EMBEDDINGS, sample_dir)
