@@ -13,6 +13,7 @@ from shelfgap.sources.folders import work_folder
 from shelfgap.sources.frames import snapshot
 
 SALTS = 1024
+MAX_LABELS = 256
 Store = Callable[[DataFrame, str], DataFrame]
 
 
@@ -93,17 +94,45 @@ def with_some_labels(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return docs.join(F.broadcast(chosen), "doc_id")
 
 
+def _with_draws(labelled: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows that a sample may take, each with a ``draw`` that its content fixes."""
+    usable = F.col("label").isNotNull() & F.octet_length("text").between(1, max_bytes)
+    return labelled.select(whole_text(), "label").where(usable).withColumn("draw", F.xxhash64("text", "label"))
+
+
+def _lowest_draws(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    sizes = rows.select("draw", F.octet_length("text").alias("size"))
+    first = sizes.distinct().orderBy("draw").limit(max_rows).collect()
+    totals = accumulate(row.size for row in first)
+    chosen = [row.draw for row, total in zip(first, totals) if total <= max_bytes]
+    return rows.where(F.col("draw") <= chosen[-1]).distinct() if chosen else rows.limit(0)
+
+
 def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A fixed pseudo-random choice of distinct ``(text, label)`` rows within both bounds, texts whole.
 
     Rows without text or label are left out. Column ``draw`` gives the rows a repeatable order.
     """
-    rows = labelled.select(whole_text(), "label").where(F.col("label").isNotNull())
-    rows = rows.withColumn("draw", F.xxhash64("text", "label"))
-    sizes = rows.select("draw", F.octet_length("text").alias("size")).where(F.col("size").between(1, max_bytes))
-    first = sizes.distinct().orderBy("draw").limit(max_rows).collect()
-    totals = accumulate(row.size for row in first)
-    chosen = [row.draw for row, total in zip(first, totals) if total <= max_bytes]
-    if not chosen:
-        return rows.limit(0)
-    return rows.where((F.col("draw") <= chosen[-1]) & F.octet_length("text").between(1, max_bytes)).distinct()
+    return _lowest_draws(_with_draws(labelled, max_bytes), max_rows, max_bytes)
+
+
+def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, max_labels: int = MAX_LABELS) -> DataFrame:
+    """A :func:`training_sample` of a whole corpus, in which its ``max_labels`` commonest labels take turns.
+
+    A rare label is thus sampled as well in a large corpus as in a small one. Each ``draw`` is the row's expected
+    place among those of its label, so the scan itself drops all but about twice the rows needed. It is repeated
+    with a higher bar only if most of those turn out to be empty or copies.
+    """
+    sizes = labelled.select("label").dropna().groupBy("label").count().orderBy(F.desc("count"), "label")
+    sizes = materialize(sizes.limit(max_labels), "label-sizes")
+    counts = sorted(count for _, count in sizes.collect())
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    rows = _with_draws(labelled, max_bytes).join(F.broadcast(sizes), "label").withColumn("draw", place).drop("count")
+    # What the rarer labels can't fill is shared among the others.
+    rarer = accumulate(counts, initial=0)
+    bar = max(((2 * max_rows - taken) / left for taken, left in zip(rarer, range(len(counts), 0, -1))), default=0)
+    while True:
+        candidates = materialize(rows.where(F.col("draw") <= bar).distinct(), "sample-candidates")
+        if bar >= max(counts, default=0) or candidates.count() >= max_rows:
+            return _lowest_draws(candidates, max_rows, max_bytes)
+        bar *= 8

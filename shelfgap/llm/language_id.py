@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.llm import arrays
 from shelfgap.llm.batches import map_text_blocks, text_blocks
-from shelfgap.llm.corpus import materialize, salt, training_sample, unused_name, whole_text
+from shelfgap.llm.corpus import MAX_LABELS, balanced_sample, materialize, salt, unused_name, whole_text
 
 UNDETERMINED = "und"
 GRAM = 3
@@ -49,10 +49,17 @@ def _primary_tag(language: Column) -> Column:
     return F.regexp_extract(F.lower(language), "[a-z]+", 0)
 
 
-def train_profiles(docs: DataFrame, max_rows: int = 4000, max_bytes: int = 16 << 20) -> LanguageProfiles:
-    """Learn from rows with ``text`` and ``lang``: at most ``max_rows`` of them, of ``max_bytes`` in all."""
+def train_profiles(
+    docs: DataFrame, max_rows: int = 4000, max_bytes: int = 16 << 20, max_languages: int = MAX_LABELS
+) -> LanguageProfiles:
+    """Learn from rows with ``text`` and ``lang``: at most ``max_rows`` of them, of ``max_bytes`` in all.
+
+    The ``max_languages`` commonest languages share these rows evenly, however rare some of them are. Each
+    profile takes half a megabyte.
+    """
     labelled = docs.select("text", _primary_tag(F.col("lang")).alias("label"))
-    sample = training_sample(labelled.where(~F.col("label").isin("", UNDETERMINED)), max_rows, max_bytes).toArrow()
+    labelled = labelled.where(~F.col("label").isin("", UNDETERMINED))
+    sample = balanced_sample(labelled, max_rows, max_bytes, max_languages).toArrow()
     languages = sorted(set(sample["label"].to_pylist()))
     counts = np.zeros((len(languages), 1 << BUCKET_BITS), np.float32)
     for block in text_blocks(sample.to_batches()):

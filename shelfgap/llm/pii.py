@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.llm import arrays, crf
 from shelfgap.llm.batches import map_text_blocks, prepare_workers, text_blocks
-from shelfgap.llm.corpus import doc_id, training_sample, whole_text
+from shelfgap.llm.corpus import balanced_sample, doc_id, whole_text
 from shelfgap.llm.pii_examples import GIVEN_NAMES, invented_examples
 from shelfgap.llm.pii_patterns import Span, pattern_spans, run_on_spans
 
@@ -148,7 +148,7 @@ def train_tagger(docs: DataFrame, max_rows: int = 300, max_bytes: int = 1 << 20,
 
     The sample has at most ``max_rows`` texts of ``max_bytes`` in all, and may be empty.
     """
-    sample = training_sample(docs.select("text", F.lit(0).alias("label")), max_rows, max_bytes)
+    sample = balanced_sample(docs.select("text", F.lit(0).alias("label")), max_rows, max_bytes)
     return fit_tagger(invented_examples(sample.toArrow().sort_by("draw")["text"].to_pylist(), examples))
 
 
