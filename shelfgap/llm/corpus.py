@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,16 +123,17 @@ def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, max_labe
     place among those of its label, so the scan itself drops all but about twice the rows needed. It is repeated
     with a higher bar only if most of those turn out to be empty or copies.
     """
-    sizes = labelled.select("label").dropna().groupBy("label").count().orderBy(F.desc("count"), "label")
-    sizes = materialize(sizes.limit(max_labels), "label-sizes")
-    counts = sorted(count for _, count in sizes.collect())
-    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
-    rows = _with_draws(labelled, max_bytes).join(F.broadcast(sizes), "label").withColumn("draw", place).drop("count")
+    sizes = labelled.select("label").dropna().groupBy("label").count().sort(F.desc("count"), "label").take(max_labels)
+    rows, counts = _with_draws(labelled, max_bytes), sorted(count for _, count in sizes)
+    if not sizes:
+        return rows.limit(0)
+    label_size = F.try_element_at(F.create_map(*map(F.lit, chain(*sizes))), "label")
+    rows = rows.withColumn("draw", (F.col("draw") / 2.0**64 + 0.5) * label_size)
     # What the rarer labels can't fill is shared among the others.
     rarer = accumulate(counts, initial=0)
-    bar = max(((2 * max_rows - taken) / left for taken, left in zip(rarer, range(len(counts), 0, -1))), default=0)
+    bar = max((2 * max_rows - taken) / left for taken, left in zip(rarer, range(len(counts), 0, -1)))
     while True:
         candidates = materialize(rows.where(F.col("draw") <= bar).distinct(), "sample-candidates")
-        if bar >= max(counts, default=0) or candidates.count() >= max_rows:
+        if bar >= counts[-1] or candidates.count() >= max_rows:
             return _lowest_draws(candidates, max_rows, max_bytes)
         bar *= 8
