@@ -5,6 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.sources.partitioning import SPAN_DAYS, day_span
+
+
+def _filter_days(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join, for which ``other`` shrinks to one row per span with a bit for each of its dates."""
+    undated = [name for name in key if name != "sales_dt"]
+    bit = F.expr(f"shiftleft(1L, pmod(unix_date(sales_dt), {SPAN_DAYS}))")
+    spans = other.groupBy(*undated, day_span("sales_dt").alias("_span")).agg(F.bit_or(bit).alias("_dates"))
+    # Joining on the first day instead of the grouped column leaves Spark free to split a hot partition.
+    theirs = (F.col(name).alias(f"_other_{name}") for name in undated)
+    spans = spans.select(*theirs, (F.col("_span") * SPAN_DAYS).alias("_first_day"), "_dates")
+    same = [F.col(name) == F.col(f"_other_{name}") for name in undated]
+    same += [day_span("sales_dt") * SPAN_DAYS == F.col("_first_day"), F.col("_dates").bitwiseAND(bit) != 0]
+    return rows.join(spans, same, how).select(*key, *(name for name in rows.columns if name not in key))
+
+
+def join_days(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(other, key, how)``, with neighbouring sales dates shuffled together so that their keys compress.
+
+    Tasks are chosen by a span of days in place of ``sales_dt``, and the date itself is compared within the span.
+    """
+    if "sales_dt" not in key:
+        return rows.join(other, list(key), how)
+    if how.endswith(("semi", "anti")):
+        return _filter_days(rows, other, key, how)
+    theirs = {name: f"_other_{name}" for name in key}
+    same = [F.col(name) == F.col(theirs[name]) for name in key if name != "sales_dt"]
+    same += [day_span("sales_dt") == day_span(theirs["sales_dt"]), F.datediff("sales_dt", theirs["sales_dt"]) == 0]
+    joined = rows.join(other.withColumnsRenamed(theirs), same, how)
+    if how.startswith(("full", "outer", "right")):
+        joined = joined.withColumns({name: F.coalesce(name, theirs[name]) for name in key})
+    return joined.select(*key, *(name for name in joined.columns if name not in (*key, *theirs.values())))
+
 
 def skew_safe_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, key, how)``, planned so that a hot key is never left to one task.
@@ -15,6 +48,7 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how:
     of the key as well, and dropping it afterwards, rules out both cases. Keys of different types are
     hashed in the type that holds both.
     """
-    left, right = rows.select(*key), lookup.select(*key)
+    undated = [name for name in key if name != "sales_dt"] or key
+    left, right = rows.select(*undated), lookup.select(*undated)
     hashed = {"_key_hash": F.xxhash64(*(F.col(c.name).cast(c.dataType) for c in left.union(right).schema))}
-    return rows.withColumns(hashed).join(lookup.withColumns(hashed), [*key, *hashed], how).drop(*hashed)
+    return join_days(rows.withColumns(hashed), lookup.withColumns(hashed), [*key, *hashed], how).drop(*hashed)

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.operators.joins import skew_safe_join
+from shelfgap.operators.joins import join_days, skew_safe_join
+from shelfgap.sources.partitioning import by_series, in_series_order
 from shelfgap.vocabulary import KEY
 
 
@@ -19,14 +20,24 @@ def _newest_values(versions: DataFrame, key: Sequence[str], loaded: str) -> list
     return [F.max_by(name, loaded).alias(name) for name in versions.columns if name not in (*key, "load_ts")]
 
 
+def _is_daily(key: Sequence[str]) -> bool:
+    return set(KEY) <= set(key)
+
+
+def _gathered(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    return by_series(versions) if _is_daily(key) else versions
+
+
 def current_rows(versions: DataFrame, *also: Column, key: Sequence[str] = KEY) -> DataFrame:
     """The row with the newest ``load_ts`` of each key, nulls included, and any aggregates in ``also``.
 
-    Rows equal in key and load time must be copies. Versions collapse before the shuffle, so a key
-    that was delivered a billion times costs no more than any other.
+    Rows equal in key and load time must be copies. Most days of a series have one version, so collapsing
+    them before the shuffle would only spill. They are shuffled by series, which later windows reuse, and
+    a task holds one row per key however often it was delivered.
     """
     newest = [] if "load_ts" in key else [F.max("load_ts").alias("load_ts")]
     aggregates = [*newest, *_newest_values(versions, key, "load_ts"), *also]
+    versions = _gathered(versions, key)
     return versions.groupBy(*key).agg(*aggregates) if aggregates else versions.distinct()
 
 
@@ -45,7 +56,7 @@ def align_current(
     stacked = stack(versions.withColumnRenamed("load_ts", f"{name}_ts") for name, versions in tables.items())
     if among is not None:
         stacked = skew_safe_join(stacked, among, among.columns, "left_semi")
-    return stacked.groupBy(*key).agg(*aggregates)
+    return _gathered(stacked, key).groupBy(*key).agg(*aggregates)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
@@ -56,12 +67,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
 
 def latest_version(versions: DataFrame, key: Sequence[str], *tie_breakers: Column) -> DataFrame:
     """The newest row of each key, for tables in which one load may give a key several different rows."""
+    if _is_daily(key):
+        versions = by_series(in_series_order(versions))
     return first_per_key(versions, key, F.desc("load_ts"), *tie_breakers)
 
 
 def new_rows_only(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The incoming rows whose key isn't stored yet, so that the first write of a key wins."""
-    return incoming.join(stored, list(key), "left_anti")
+    return join_days(incoming, stored, key, "left_anti")
 
 
 def changed_rows_only(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -71,7 +84,7 @@ def changed_rows_only(incoming: DataFrame, stored: DataFrame, key: Sequence[str]
     """
     values = F.struct(*(name for name in incoming.columns if name not in (*key, "load_ts")))
     newest = latest_version(stored, key).select(*key, values.alias("_stored"))
-    return incoming.join(newest, list(key), "left").where(~values.eqNullSafe(F.col("_stored"))).drop("_stored")
+    return join_days(incoming, newest, key, "left").where(~values.eqNullSafe(F.col("_stored"))).drop("_stored")
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -80,8 +93,8 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequ
     Null equals null.
     """
     before, after = F.col("old"), F.col("new")
-    both = old.select(*key, F.struct(*values).alias("old")).join(
-        new.select(*key, F.struct(*values).alias("new")), list(key), "full"
+    both = join_days(
+        old.select(*key, F.struct(*values).alias("old")), new.select(*key, F.struct(*values).alias("new")), key, "full"
     )
     change = F.when(before.isNull(), "added").when(after.isNull(), "withdrawn").otherwise("changed")
     pairs = (F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new"))

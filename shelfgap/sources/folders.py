@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -47,6 +47,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
 
 
+def estimated_bytes(spark: SparkSession, files: Sequence[str], looks: int = 24) -> int:
+    """About how large ``files`` are together, going by up to ``looks`` of them. They are given as URIs."""
+    picked = sorted(files)[:: -(-len(files) // looks)]
+    places = (_locate(spark, spark._jvm.java.net.URI(file)) for file in picked)
+    sizes = [file_system.getFileStatus(located).getLen() for file_system, located in places]
+    return sum(sizes) * len(files) // len(sizes)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the session's checkpoint folder, which every executor can reach."""
     shared = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -71,3 +71,9 @@ def full_dir(sample_dir, tmp_path_factory) -> str:
 def recent_dir(sample_dir, tmp_path_factory) -> str:
     """The last twelve weeks of ``full_dir``, for jobs that write a folder per day."""
     return _with_odd_rows(sample_dir, tmp_path_factory.mktemp("recent"), date(2024, 4, 6))
+
+
+@pytest.fixture(scope="session")
+def fortnight_dir(sample_dir, tmp_path_factory) -> str:
+    """The last two weeks of ``full_dir``, for looking at the plans of whole jobs."""
+    return _with_odd_rows(sample_dir, tmp_path_factory.mktemp("fortnight"), date(2024, 6, 15))

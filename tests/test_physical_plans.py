@@ -78,13 +78,13 @@ def test_a_hot_item_is_split_wherever_its_lookup_is_too_large_to_broadcast(spark
 
 def test_availability_takes_two_shuffles_and_combines_versions_before_the_first(spark, sample_dir, plan_of):
     plan = plan_of(availability_alerts(Inputs(spark, sample_dir)))
-    assert fact_shuffles(plan) == 2
+    assert fact_shuffles(plan) == 1
     assert "partial_max_by" in plan and "SortAggregate" not in plan
     assert "pos_amt" not in plan and "model_id" not in plan
 
 
 def test_the_forecast_takes_two_shuffles_for_any_number_of_dates(spark, sample_dir, plan_of):
-    assert fact_shuffles(plan_of(forecasting.weighted_linear_fit(spark, sample_dir))) == 2
+    assert fact_shuffles(plan_of(forecasting.weighted_linear_fit(spark, sample_dir))) == 1
 
 
 def test_a_daily_run_reads_only_its_days_and_sorts_them_once(spark, sample_dir, plan_of, tmp_path):
@@ -94,7 +94,7 @@ def test_a_daily_run_reads_only_its_days_and_sorts_them_once(spark, sample_dir,
     plan = plan_of(assess(inputs, Mart.open(spark, str(tmp_path)), batches))
     pushed = re.findall("PushedFilters: .*", plan)
     assert len(pushed) == 3 and all("GreaterThanOrEqual(sales_dt" in scan and "In(tenant" in scan for scan in pushed)
-    assert (fact_shuffles(plan), len(re.findall(r"\) Sort\n", plan))) == (2, 1)
+    assert (fact_shuffles(plan), len(re.findall(r"\) Sort\n", plan))) == (1, 1)
 
 
 @pytest.mark.parametrize("query", [reporting.ty_ly_sales, peers.grouping_input, forecasting.robust_loess_baseline])
