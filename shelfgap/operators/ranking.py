@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgap.sources.partitioning import by_spans
+
 # A sketch of this accuracy misses the wanted rank by at most one part in 10,000.
 SKETCH_ACCURACY = 10_000
 
@@ -53,10 +55,11 @@ def top_with_count(
     first ``k`` rows and its size, so no task sorts a whole group.
     """
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    in_slice = Window.partitionBy(*group, "slice").orderBy(*order)
-    in_group = Window.partitionBy(*group).orderBy(*order)
+    in_slice = Window.partitionBy(*group, "span", "slice").orderBy(*order)
+    in_group = Window.partitionBy(*group, "span").orderBy(*order)
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(member), F.lit(slices)))
     finalists = (
-        rows.withColumn("slice", F.pmod(F.xxhash64(member), F.lit(slices)))
+        by_spans(sliced, [*group, "slice"])
         .withColumns(
             {
                 "slice_place": F.row_number().over(in_slice),
@@ -67,12 +70,13 @@ def top_with_count(
     )
     size_once = F.when(F.col("slice_place") == 1, F.col("slice_size"))
     return (
-        finalists.withColumns(
+        by_spans(finalists, group)
+        .withColumns(
             {
                 "place": F.row_number().over(in_group),
                 "group_size": F.sum(size_once).over(in_group.rowsBetween(*everything)),
             }
         )
         .where(F.col("place") <= k)
-        .drop("slice", "slice_place", "slice_size")
+        .drop("span", "slice", "slice_place", "slice_size")
     )

@@ -19,6 +19,7 @@ from tests.support import day, frame, load, rows_of
 BY_SINGLE_DAY = re.compile(r"hashpartitioning\([^()]*store_hk#\d+, item_hk#\d+, sales_dt#\d+, (?:\w+#\d+L?, )?\d+\)")
 QUERIES = [
     "alert_source_agreement",
+    "excess_stock_ranking",
 ]
 
 
