@@ -1,5 +1,7 @@
 """The tables of the alert mart, and where they lie."""
 
+import re
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -8,12 +10,16 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.functions.dates import on_days
 from shelfgap.operators.versions import latest_version, stack
 from shelfgap.sources import folders
 from shelfgap.sources.exchange import CSV_DIALECT, JSON_DIALECT
 from shelfgap.sources.inputs import KEY_COLUMNS
 from shelfgap.sources.tables import SALES_MONTH, Table
-from shelfgap.vocabulary import KEY, SERIES, SOURCE_KEY
+from shelfgap.vocabulary import KEY, SERIES, SOURCE_DAY, SOURCE_KEY
+
+# Spark names a file part-<task>-<id of the write>.<extensions>. Any other file counts as a write of its own.
+_TASK_OF_WRITE = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,8 @@ class TableSpec:
     """Whether partitions are overwritten. Tenants then never share files, so that none rewrites another's."""
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    once_per_run: bool = False
+    """Whether a run stores a key once at most. A date that only one run wrote to then has no older versions."""
 
 
 _RESULT = f"{KEY_COLUMNS}, source string, load_ts timestamp"
@@ -61,9 +69,14 @@ EXTERNAL_BASELINE = TableSpec(
     versioned=True,
 )
 LOST_SALES = TableSpec("lost_sales", f"{_RESULT}, lost_sales_amt decimal(15,2)", _BY_DATE_AND_SOURCE, SOURCE_KEY)
-OSA_ALERTS = TableSpec("osa_alerts", _ALERT, _BY_DATE_AND_SOURCE, SOURCE_KEY, versioned=True)
+OSA_ALERTS = TableSpec("osa_alerts", _ALERT, _BY_DATE_AND_SOURCE, SOURCE_KEY, versioned=True, once_per_run=True)
 CLEANUP_ALERTS = TableSpec(
-    "cleanup_alerts", f"{_ALERT}, weeks_cover decimal(15,2)", _BY_DATE_AND_SOURCE, SOURCE_KEY, versioned=True
+    "cleanup_alerts",
+    f"{_ALERT}, weeks_cover decimal(15,2)",
+    _BY_DATE_AND_SOURCE,
+    SOURCE_KEY,
+    versioned=True,
+    once_per_run=True,
 )
 LOW_EXPECTED_ALERTS = TableSpec(
     "low_expected_alerts",
@@ -142,6 +155,19 @@ RESULT_TABLES = (
 ALERT_COLUMNS = [*SOURCE_KEY, "alert_type", "alert_message", "on_hand_qty", "lost_sales_amt", "weeks_cover"]
 
 
+def _revised_days(stored: DataFrame) -> set[date]:
+    """The dates whose ``stored`` rows stem from several runs of a tenant and source, or several writes to a folder."""
+    writes = {_TASK_OF_WRITE.sub(r"/\1", file) for file in stored.inputFiles()}
+    per_folder = Counter(write.rpartition("/")[0] for write in writes)
+    rewritten = {level for folder, count in per_folder.items() if count > 1 for level in folder.split("/")}
+    runs = stored.groupBy(*SOURCE_DAY).agg((F.min("load_ts") < F.max("load_ts")).alias("several"))
+    return {
+        day
+        for day, several in runs.select("sales_dt", "several").distinct().collect()
+        if several or rewritten & {f"sales_dt={day}", f"{SALES_MONTH}={day.replace(day=1)}"}
+    }
+
+
 class Layout(StrEnum):
     """How a mart's append-only tables are cut into folders. In all of them, one job writes for all tenants."""
 
@@ -182,7 +208,11 @@ class Mart:
     def current(self, spec: TableSpec, days: Collection[date] | None = None) -> DataFrame:
         """The newest stored version of each key, without its run time."""
         rows = self.table(spec).read(days)
-        if spec.versioned:
+        if spec.once_per_run:
+            if revised := _revised_days(rows):
+                newest = latest_version(rows.where(on_days(revised)), spec.key)
+                rows = rows.where(~on_days(revised)).unionByName(newest)
+        elif spec.versioned:
             rows = latest_version(rows, spec.key, *([F.desc(spec.larger_wins)] if spec.larger_wins else []))
         return rows.drop("load_ts")
 

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from shelfgap.functions.dates import on_days
+from shelfgap.operators.joins import join_days
 from shelfgap.session import default_settings, side_by_side
 from shelfgap.sources import folders
 from shelfgap.sources.frames import distinct_days, literal_rows, snapshot
+from shelfgap.sources.partitioning import day_span
+from shelfgap.vocabulary import SERIES
 
 # A layout level that isn't a declared column: the first day of the month of ``sales_dt``.
 SALES_MONTH = "sales_month"
@@ -27,6 +30,8 @@ _ATTEMPT = "mapreduce.job.application.attempt.id"
 # The characters that Spark writes as %XX in a partition folder's name, and its name for an empty value.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# One task writes this many consecutive dates, so that a series' rows stay together in the shuffle.
+_DATES_PER_TASK = 8
 
 
 def partition_folder(values: Mapping[str, object]) -> str:
@@ -40,12 +45,15 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager:
 
     Left alone, Spark lists each folder in a task of its own, hands a small write to one task however
     many files that task must then open, and starts a task for every few dozen small files it reads.
+    It also sizes tasks by compressed bytes, which for daily rows gives them more than they can sort in memory.
     """
     return default_settings(
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40m",
+            "spark.sql.files.maxPartitionBytes": "32m",
             "spark.sql.files.openCostInBytes": "1m",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         },
@@ -124,16 +132,19 @@ class Table:
         # A folder name can't tell empty text from null, and layout columns are never null.
         return rows.fillna("", list(self.layout)).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, matching columns by name."""
-        self._write(self._conform(rows), "append")
+    def append(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Add ``rows``, matching columns by name.
 
-    def overwrite(self, rows: DataFrame) -> None:
+        Rows that come ``grouped`` by partition, as from a table of the same dates, are written without a shuffle.
+        """
+        self._write(self._conform(rows), "append", grouped)
+
+    def overwrite(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the partitions in which ``rows`` fall, and leave all others untouched.
 
         The old files stay until all new ones are written, so a failed job changes nothing.
         """
-        self._write(self._conform(rows), "overwrite")
+        self._write(self._conform(rows), "overwrite", grouped)
 
     def replace(self, rows: DataFrame, scope: DataFrame | None = None, days: Collection[date] | None = None) -> None:
         """Make ``rows`` the whole content of the partitions in ``scope``, or of the table if there is none.
@@ -162,8 +173,8 @@ class Table:
         if days := distinct_days(keys):
             scope = self._partitions(keys)
             neighbours = self._with_layout(self.read(days)).join(scope, scope.columns, "left_semi")
-            kept = neighbours.join(keys, keys.columns, "left_anti")
-            corrected = rows.join(keys, keys.columns, "left_semi")
+            kept = join_days(neighbours, keys, keys.columns, "left_anti")
+            corrected = join_days(rows, keys, keys.columns, "left_semi")
             self.replace(self._conform(kept).unionByName(self._conform(corrected)), scope, days)
 
     def _empty(self, partition: Mapping[str, object]) -> None:
@@ -180,10 +191,22 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out so that a small partition gets one file, and a large one is split over many tasks."""
+        if "sales_dt" not in self.layout:
+            return rows.hint("rebalance", *self.layout)
+        levels = ["_span" if name == "sales_dt" else name for name in self.layout]
+        return rows.withColumn("_span", day_span("sales_dt", _DATES_PER_TASK)).hint("rebalance", *levels).drop("_span")
+
+    def _write(self, rows: DataFrame, mode: str, grouped: bool = False) -> None:
         rows = self._with_layout(rows)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", *self.layout).write.format(self.format).partitionBy(*self.layout)
+        if not grouped:
+            rows = self._rebalanced(rows)
+        # Hash keys are most of a file. Sorting brings their repeats together, and zstd halves the rest.
+        series = [name for name in SERIES if name in rows.columns and name not in self.layout]
+        writer = rows.sortWithinPartitions(*self.layout, *series).write.format(self.format).partitionBy(*self.layout)
         options = {"partitionOverwriteMode": "dynamic", _ATTEMPT: secrets.randbelow(2**31), **folders.NO_SIDE_FILES}
+        if self.format == "parquet":
+            options["compression"] = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
         with partitioned_io(rows.sparkSession):
-            writer.options(**options, **self.options).mode(mode).save(self.path)
+            writer.options(**options).options(**self.options).mode(mode).save(self.path)

@@ -20,6 +20,7 @@ BY_SINGLE_DAY = re.compile(r"hashpartitioning\([^()]*store_hk#\d+, item_hk#\d+,
 QUERIES = [
     "alert_source_agreement",
     "excess_stock_ranking",
+    "inventory_cleanup_alerts",
 ]
 
 
@@ -65,3 +66,16 @@ def alerts(spark, *versions):
         ("t", "s", "i", day(on), "drfe", load(run), "type", message, None, None) for on, run, message in versions
     ]
     return frame(spark, tables.OSA_ALERTS.columns, rows)
+
+
+@pytest.mark.parametrize("layout", list(tables.Layout))
+def test_alerts_are_shuffled_only_if_they_can_have_older_versions(spark, tmp_path, plans, layout):
+    mart = tables.Mart.open(spark, str(tmp_path), layout)
+    table = mart.table(tables.OSA_ALERTS)
+    table.append(alerts(spark, (0, 0, "once"), (40, 0, "old"), (80, 0, "repeated")))
+    plans()
+    mart.current(tables.OSA_ALERTS).explain()
+    assert "Exchange" not in plans()
+    table.append(alerts(spark, (40, 1, "new"), (80, 0, "repeated"), (120, 0, "old"), (120, 1, "copied")))
+    current = rows_of(mart.current(tables.OSA_ALERTS), "sales_dt", "alert_message")
+    assert sorted(current) == [(day(0), "once"), (day(40), "new"), (day(80), "repeated"), (day(120), "copied")]
