@@ -1,7 +1,7 @@
 """Jobs that follow the stream of sales rows."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from shelfgap.sources.inputs import VERSION_COLUMNS, Inputs
 from shelfgap.streaming.state import WEEK, StreamJob, by_week
 from shelfgap.vocabulary import KEY, SERIES
 
+# Picking out the facts of a larger batch would take a shuffle of its own, and so cost more than it saves.
+_SMALL_BATCH_ROWS = 1_000_000
+
 
 @contextmanager
 def _stored(rows: DataFrame) -> Iterator[DataFrame]:
@@ -36,7 +39,7 @@ class LostSales(StreamJob):
         self.amounts = self.log("lost_sales", f"{VERSION_COLUMNS}, lost_sales_amt decimal(15,2)", KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tenants, days = batch.agg(F.collect_set("tenant"), F.collect_set("sales_dt")).first()
+        tenants, days, size = batch.agg(F.collect_set("tenant"), F.collect_set("sales_dt"), F.count("*")).first()
         in_batch = F.col("tenant").isin(tenants) & on_days(days)
         facts = {
             "sold": batch.select(*KEY, "load_ts", "pos_qty", F.col("load_ts").alias("arrived")),
@@ -44,7 +47,7 @@ class LostSales(StreamJob):
             "forecast": self.inputs.forecasts.where(in_batch).select(*KEY, "load_ts", "baseline_qty"),
         }
         loss = shortfall_value(F.col("baseline_qty"), F.col("pos_qty"), F.col("unit_price"))
-        with _stored(batch.select(*KEY)) as keys:
+        with _stored(batch.select(*KEY)) if size <= _SMALL_BATCH_ROWS else nullcontext() as keys:
             matched = align_current(facts, among=keys).where("sold AND priced AND forecast")
             amounts = matched.select(*KEY, F.col("arrived").alias("load_ts"), loss.alias("lost_sales_amt"))
             self.amounts.append(by_week(amounts), batch_id)

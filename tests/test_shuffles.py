@@ -21,6 +21,7 @@ QUERIES = [
     "alert_source_agreement",
     "excess_stock_ranking",
     "inventory_cleanup_alerts",
+    "stream_lost_sales",
 ]
 
 
