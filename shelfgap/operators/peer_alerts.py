@@ -12,6 +12,7 @@ from shelfgap.operators.lost_sales import shelf_timeline
 from shelfgap.operators.peer_groups import DEFAULT_RULE, ITEM, MEMBER, MIDDLE, PEER_GROUP, TOP, Rules, with_rule
 from shelfgap.operators.ranking import histogram, percentiles
 from shelfgap.operators.versions import first_per_key
+from shelfgap.sources.partitioning import by_series, by_spans
 from shelfgap.vocabulary import (
     KEY,
     LOW_EXPECTED_MESSAGE,
@@ -133,14 +134,17 @@ def judge_alerts_by_peers(
     item_days = (
         days.select(*SOURCE_KEY, *_sell_through_terms())
         .join(memberships, SERIES, "left")
-        .groupBy(*_ITEM_DAY)
+        .transform(by_spans, _ITEM_DAY)
+        .groupBy(*_ITEM_DAY, "span")
         .agg(F.array(*(totals(F.lit(tier)) for tier in (MIDDLE, TOP, ALL_STORES))).alias("totals"))
+        .drop("span")
     )
     stores, sold, expected = (
         F.col(f"all_{name}") - F.when(counts_in(F.col("tier")), F.col(name)).otherwise(0) for name in terms
     )
     compared = (
         skew_safe_join(_alert_days(assessed).join(memberships, SERIES, "left"), item_days, _ITEM_DAY)
+        .transform(by_series)
         .select("*", F.inline("totals"))
         .withColumn("sales_dt", F.col("alert_dt"))
         .groupBy(*SOURCE_KEY, "availability_message", "availability_amt", "home", "tier")

@@ -23,6 +23,7 @@ QUERIES = [
     "inventory_cleanup_alerts",
     "stream_lost_sales",
     "osa_alert_history",
+    "invalid_alert_detection",
 ]
 
 
