@@ -24,6 +24,7 @@ QUERIES = [
     "stream_lost_sales",
     "osa_alert_history",
     "invalid_alert_detection",
+    "loess_osa_alerts",
 ]
 
 
