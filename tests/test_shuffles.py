@@ -25,6 +25,7 @@ QUERIES = [
     "osa_alert_history",
     "invalid_alert_detection",
     "loess_osa_alerts",
+    "run_daily",
 ]
 
 
