@@ -41,7 +41,9 @@ def _retirement_marker(mart: Mart, tenant: str) -> str:
 def _copy_missing(mart: Mart, spec: TableSpec, tenants: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Add the old rows that an earlier attempt hasn't, and return all the old rows."""
     old = single_source_table(mart, spec).read().where(F.col("tenant").isin(tenants)).withColumn("source", F.lit(LOESS))
-    mart.table(spec).append(new_rows_only(old, mart.table(spec).read(), key))
+    table = mart.table(spec)
+    # With nothing stored to compare with, the rows still come date by date from the old files.
+    table.append(new_rows_only(old, table.read(), key), grouped="sales_dt" in table.layout and not table.folders())
     return old
 
 

@@ -84,3 +84,13 @@ def test_alerts_are_shuffled_only_if_they_can_have_older_versions(spark, tmp_pat
     table.append(alerts(spark, (40, 1, "new"), (80, 0, "repeated"), (120, 0, "old"), (120, 1, "copied")))
     current = rows_of(mart.current(tables.OSA_ALERTS), "sales_dt", "alert_message")
     assert sorted(current) == [(day(0), "once"), (day(40), "new"), (day(80), "repeated"), (day(120), "copied")]
+
+
+def test_an_upgrade_copies_its_dates_without_a_shuffle(spark, tmp_path, plans):
+    mart = tables.Mart.open(spark, str(tmp_path))
+    upgrade.single_source_table(mart, tables.OSA_ALERTS).append(alerts(spark, (0, 0, "first"), (1, 0, "second")))
+    plans()
+    upgrade.upgrade_tenants(MartCatalog(mart, unused_name("alerts")), ["t"], frame(spark, "load_log", []))
+    copy = next(plan for plan in plans().split("== Physical Plan ==") if re.search("FileScan.*alert_message#", plan))
+    assert "Exchange" not in copy
+    assert rows_of(mart.current(tables.OSA_ALERTS), "alert_message") == [("first",), ("second",)]
