@@ -28,6 +28,7 @@ QUERIES = [
     "run_daily",
     "live_mart_catalog",
     "publish_alert_views",
+    "alert_visit_followup",
 ]
 
 
@@ -96,3 +97,18 @@ def test_an_upgrade_copies_its_dates_without_a_shuffle(spark, tmp_path, plans):
     copy = next(plan for plan in plans().split("== Physical Plan ==") if re.search("FileScan.*alert_message#", plan))
     assert "Exchange" not in copy
     assert rows_of(mart.current(tables.OSA_ALERTS), "alert_message") == [("first",), ("second",)]
+
+
+def test_the_days_that_visits_serve_are_never_broadcast(spark, plans):
+    raised = alerts(spark, *((on, 0, "void") for on in range(60)))
+    calls = [(on, on, 1, 1, 1, 7, day(on), 0, 0) for on in (3, 4, 50)]
+    followed = interventions.alert_visit_followup(
+        raised,
+        raised.select("tenant", "sales_dt"),
+        frame(spark, "tenant string, chain_id bigint", [("t", 1)]),
+        frame(spark, "store_hub", [("s", 7)]),
+        frame(spark, "store_visits", calls),
+    )
+    followed.explain()
+    assert not re.search("BroadcastHashJoin.*LeftOuter", plans())
+    assert [row.visit_id for row in followed.orderBy("sales_dt").collect()] == [3] * 3 + [4] + [50] * 46 + [None] * 10
