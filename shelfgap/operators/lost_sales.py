@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgap.functions.money import amount, shortfall_value
-from shelfgap.operators.joins import skew_safe_join
 from shelfgap.operators.versions import align_current, stack
-from shelfgap.vocabulary import KEY, SERIES, SOURCE_KEY, SOURCE_SERIES
+from shelfgap.sources.partitioning import by_series
+from shelfgap.vocabulary import KEY, SERIES, SERIES_ORDER, SOURCE_KEY
 
 
 def shelf_days(
@@ -54,7 +54,7 @@ def shelf_days(
 
 def shelf_timeline() -> WindowSpec:
     """The shelf days of one series and source in date order. Windows that share it share one sort."""
-    return Window.partitionBy(*SOURCE_SERIES).orderBy("day")
+    return Window.partitionBy(*SERIES_ORDER, "source").orderBy("day")
 
 
 def with_lost_sales(days: DataFrame, due: Column | None = None) -> DataFrame:
@@ -104,8 +104,7 @@ def unpriced_lost_sales(days: DataFrame) -> DataFrame:
 def restatement_impact(pos: DataFrame, prices: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The keys whose loss at the first moment it could be valued differs from their loss today.
 
-    One aggregation finds the few keys that got a version after that moment. Only their versions are
-    then looked at again, so no key's versions are ever gathered in one place.
+    The versions are shuffled once. Only those of the few keys that got one after that moment are valued.
     """
     measures = {"baseline_qty": forecasts, "pos_qty": pos, "unit_price": prices}
     versions = stack(
@@ -114,22 +113,22 @@ def restatement_impact(pos: DataFrame, prices: DataFrame, forecasts: DataFrame)
     )
     loaded = [F.when(F.col("measure") == tag, F.col("load_ts")) for tag in range(len(measures))]
     newest_loss = shortfall_value(*(F.max_by("value", load_ts) for load_ts in loaded))
-    first_loads = [F.min(load_ts) for load_ts in loaded]
+    of_key = Window.partitionBy(*SERIES_ORDER, "sales_dt")
+    first_loads = [F.min(load_ts).over(of_key) for load_ts in loaded]
     in_all_tables = first_loads[0].isNotNull() & first_loads[1].isNotNull() & first_loads[2].isNotNull()
-    restated = (
-        versions.groupBy(*KEY)
-        .agg(
-            F.when(in_all_tables, F.greatest(*first_loads)).alias("valued_ts"),
-            F.max("load_ts").alias("newest_ts"),
-            newest_loss.alias("current_amt"),
+    known_then = [F.when(load_ts <= F.col("valued_ts"), load_ts) for load_ts in loaded]
+    first_loss = shortfall_value(*(F.max_by("value", load_ts) for load_ts in known_then))
+    return (
+        by_series(versions)
+        .withColumns(
+            {
+                "valued_ts": F.when(in_all_tables, F.greatest(*first_loads)),
+                "newest_ts": F.max("load_ts").over(of_key),
+            }
         )
         .where(F.col("newest_ts") > F.col("valued_ts"))
-    )
-    return (
-        skew_safe_join(versions, restated, KEY)
-        .where(F.col("load_ts") <= F.col("valued_ts"))
-        .groupBy(*KEY, "valued_ts", "current_amt")
-        .agg(newest_loss.alias("first_amt"))
+        .groupBy(*KEY, "valued_ts")
+        .agg(first_loss.alias("first_amt"), newest_loss.alias("current_amt"))
         .where(~F.col("first_amt").eqNullSafe(F.col("current_amt")))
         .select(*SERIES, "sales_dt", "valued_ts", "first_amt", "current_amt")
     )

@@ -4,6 +4,8 @@
 SERIES = ["tenant", "store_hk", "item_hk"]
 KEY = [*SERIES, "sales_dt"]
 TENANT_DAY = ["tenant", "sales_dt"]
+# A series' columns in the order that sorts fastest: the one with the most values first.
+SERIES_ORDER = ["store_hk", "item_hk", "tenant"]
 
 # Results carry the forecast they derive from: the built-in trend or the outside forecaster's.
 LOESS = "loess"

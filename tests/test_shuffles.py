@@ -29,6 +29,7 @@ QUERIES = [
     "live_mart_catalog",
     "publish_alert_views",
     "alert_visit_followup",
+    "restatement_impact",
 ]
 
 
