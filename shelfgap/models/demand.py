@@ -33,10 +33,17 @@ _OUTAGE_SCALE = 4
 FALLBACK_SUFFIX = "-level"
 
 
-def demand_features(pos: DataFrame, prices: DataFrame | None) -> DataFrame:
-    """The ``units`` and :data:`FEATURES` of every key in ``pos``, and the chance that it was ``on_full_shelf``."""
+def demand_features(pos: DataFrame, prices: DataFrame | None, forecasts: DataFrame | None = None) -> DataFrame:
+    """The ``units`` and :data:`FEATURES` of every key in ``pos``, and the chance that it was ``on_full_shelf``.
+
+    A key that has a row in ``forecasts`` is not ``wanted``. Finding that out here spares the features a shuffle.
+    """
     tables = {"has_sales": pos} if prices is None else {"has_sales": pos, "has_price": prices}
+    if forecasts is not None:
+        tables["has_forecast"] = forecasts.select(*KEY, F.lit(0).alias("load_ts"))
     days = with_units(align_current(tables).where("has_sales"))
+    if forecasts is not None:
+        days = days.withColumn("wanted", F.col("wanted") & ~F.col("has_forecast"))
     price = F.log(F.lit(None) if prices is None else F.col("unit_price"))
     priced = days.withColumns({"log_price": price, "priced": price.isNotNull().cast("int")})
     past_prices = {f"past_{name}": Span(name, -LONG_SPAN_DAYS, -1) for name in ("log_price", "priced")}
@@ -98,9 +105,10 @@ def nowcast_demand(
     A delivered or stored forecast is never replaced. A series' first day has nothing to go by and stays without.
     """
     own = F.lit(True) if tenants is None else F.col("tenant").isin(list(tenants))
-    covered = inputs.forecasts.unionByName(mart.table(EXTERNAL_BASELINE).read()).where(own)
-    features = demand_features(inputs.pos.where(own).withColumn("wanted", F.lit(True)), inputs.prices.where(own))
-    return _train_and_store(mart, features.withColumn("wanted", F.col("level").isNotNull()), run_ts, covered)
+    sales = inputs.pos.where(own).withColumn("wanted", F.lit(True))
+    features = demand_features(sales, inputs.prices.where(own), inputs.forecasts.where(own))
+    features = features.withColumn("wanted", F.col("wanted") & F.col("level").isNotNull())
+    return _train_and_store(mart, features, run_ts, mart.table(EXTERNAL_BASELINE).read().where(own))
 
 
 def _train_and_store(

@@ -30,6 +30,7 @@ QUERIES = [
     "publish_alert_views",
     "alert_visit_followup",
     "restatement_impact",
+    "demand_model_nowcast",
 ]
 
 
