@@ -32,7 +32,7 @@ def migrate_layout(old: Table, new: Table, *checksums: Column, source: str = LOE
     """
     old_rows = old.read()
     write = new.overwrite if new.folders() else new.append
-    write(old_rows.withColumn("source", F.lit(source)))
+    write(old_rows.withColumn("source", F.lit(source)), grouped=set(new.layout) <= {*old.layout, "source"})
     sides = {"old": old_rows.withColumn("source", F.lit(None).cast("string")), "new": new.read()}
     reconciliation = snapshot(reconcile_row_counts(sides, SOURCE_DAY, *checksums), "reconciliation")
     totals = dict.fromkeys(sides, 0) | dict(reconciliation.groupBy("table_name").sum("total_rows").collect())

@@ -114,3 +114,13 @@ def test_the_days_that_visits_serve_are_never_broadcast(spark, plans):
     followed.explain()
     assert not re.search("BroadcastHashJoin.*LeftOuter", plans())
     assert [row.visit_id for row in followed.orderBy("sales_dt").collect()] == [3] * 3 + [4] + [50] * 46 + [None] * 10
+
+
+def test_a_migration_copies_its_dates_without_a_shuffle(spark, tmp_path, plans):
+    old = Table(spark, f"{tmp_path}/old", KEY_COLUMNS, ["sales_dt"])
+    new = Table(spark, f"{tmp_path}/new", f"{KEY_COLUMNS}, source string", ["sales_dt", "source"])
+    old.append(frame(spark, KEY_COLUMNS, [("t", store, "i", day(on)) for store in "ab" for on in range(3)]))
+    plans()
+    migration.migrate_layout(old, new)
+    assert "REBALANCE" not in plans()
+    assert (new.read().count(), len(new.read().inputFiles())) == (6, 3)
