@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.dates import utc_date
 from shelfgap.operators.hubs import with_numbers
 from shelfgap.operators.versions import stack
+from shelfgap.sources.partitioning import by_series
 from shelfgap.vocabulary import KEY, SERIES, TENANT_DAY
 
 DROP_REASONS = ["no_price", "no_forecast", "no_hub"]
@@ -29,11 +30,13 @@ def audit_findings(
 
     This is far smaller than the feed, yet enough for both :func:`audit_summary` and :func:`dropped_keys`.
     """
-    versions = pos.groupBy(*KEY, "load_ts", "pos_qty", "on_hand_qty").agg(F.count("*").alias("copies"))
+    sold = pos.select(*KEY, "load_ts", "pos_qty", "on_hand_qty", F.lit(1).alias("copies"))
     priced = prices.select(*KEY, F.lit(True).alias("priced"))
     forecast = forecasts.select(*KEY, F.lit(True).alias("forecast"))
     keys = (
-        stack([versions, priced, forecast])
+        by_series(stack([sold, priced, forecast]))
+        .groupBy(*KEY, "load_ts", "pos_qty", "on_hand_qty")
+        .agg(F.sum("copies").alias("copies"), F.max("priced").alias("priced"), F.max("forecast").alias("forecast"))
         .groupBy(*KEY)
         .agg(
             F.sum("copies").alias("copies"),

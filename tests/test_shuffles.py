@@ -31,6 +31,7 @@ QUERIES = [
     "alert_visit_followup",
     "restatement_impact",
     "demand_model_nowcast",
+    "sales_input_audit",
 ]
 
 
