@@ -20,6 +20,7 @@ BY_SINGLE_DAY = re.compile(r"hashpartitioning\([^()]*store_hk#\d+, item_hk#\d+,
 QUERIES = [
     "alert_source_agreement",
     "excess_stock_ranking",
+    "intervention_effect_model",
     "inventory_cleanup_alerts",
     "stream_lost_sales",
     "osa_alert_history",
