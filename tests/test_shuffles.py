@@ -29,6 +29,7 @@ QUERIES = [
     "multi_tenant_alerts",
     "repair_stale_alerts",
     "resume_after_stop",
+    "run_backfill",
     "run_daily",
     "live_mart_catalog",
     "publish_alert_views",
