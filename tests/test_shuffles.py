@@ -37,6 +37,7 @@ QUERIES = [
     "alert_visit_followup",
     "restatement_impact",
     "stream_alerts_on_arrival",
+    "intervention_sales_windows",
     "demand_model_nowcast",
     "sales_input_audit",
 ]
