@@ -38,6 +38,7 @@ QUERIES = [
     "restatement_impact",
     "stream_alerts_on_arrival",
     "intervention_sales_windows",
+    "osa_alerts",
     "demand_model_nowcast",
     "sales_input_audit",
 ]
