@@ -39,6 +39,7 @@ QUERIES = [
     "stream_alerts_on_arrival",
     "intervention_sales_windows",
     "osa_alerts",
+    "intervention_uplift",
     "demand_model_nowcast",
     "sales_input_audit",
 ]
