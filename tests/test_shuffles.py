@@ -41,6 +41,7 @@ QUERIES = [
     "osa_alerts",
     "intervention_uplift",
     "demand_model_nowcast",
+    "lost_sales_value",
     "sales_input_audit",
 ]
 
