@@ -14,6 +14,7 @@ from shelfgap.functions.money import amount
 from shelfgap.operators.incremental import expand_date_window
 from shelfgap.operators.lost_sales import shelf_timeline
 from shelfgap.operators.versions import first_per_key, stack
+from shelfgap.sources.partitioning import by_series
 from shelfgap.vocabulary import (
     AVAILABILITY_TYPE,
     PHANTOM_MESSAGE,
@@ -140,7 +141,7 @@ def slow_sales(days: DataFrame, dates: DataFrame, span: int = SLOW_SALES_DAYS) -
 
 def prioritize_alerts(*candidates: DataFrame) -> DataFrame:
     """Merge the findings of separate rules: per key, the most urgent wins and keeps its own amount."""
-    return first_per_key(stack(candidates), SOURCE_KEY, "priority")
+    return first_per_key(by_series(stack(candidates)), SOURCE_KEY, "priority")
 
 
 def outage_episodes(days: DataFrame, rule: ZeroSalesRule = OUTAGE) -> DataFrame:

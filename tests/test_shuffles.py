@@ -42,6 +42,7 @@ QUERIES = [
     "intervention_uplift",
     "demand_model_nowcast",
     "lost_sales_value",
+    "prioritize_alerts",
     "sales_input_audit",
 ]
 
