@@ -43,6 +43,7 @@ QUERIES = [
     "demand_model_nowcast",
     "lost_sales_value",
     "prioritize_alerts",
+    "store_alert_worklist",
     "sales_input_audit",
 ]
 
