@@ -44,6 +44,7 @@ QUERIES = [
     "lost_sales_value",
     "prioritize_alerts",
     "store_alert_worklist",
+    "weekly_avg_units",
     "sales_input_audit",
 ]
 
