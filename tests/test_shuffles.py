@@ -45,6 +45,7 @@ QUERIES = [
     "prioritize_alerts",
     "store_alert_worklist",
     "weekly_avg_units",
+    "approx_alert_reach",
     "sales_input_audit",
 ]
 
