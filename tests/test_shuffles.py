@@ -46,6 +46,7 @@ QUERIES = [
     "store_alert_worklist",
     "weekly_avg_units",
     "approx_alert_reach",
+    "slow_sales",
     "sales_input_audit",
 ]
 
