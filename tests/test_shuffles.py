@@ -47,6 +47,7 @@ QUERIES = [
     "weekly_avg_units",
     "approx_alert_reach",
     "slow_sales",
+    "lost_sales_rollup",
     "sales_input_audit",
 ]
 
