@@ -48,6 +48,7 @@ QUERIES = [
     "approx_alert_reach",
     "slow_sales",
     "lost_sales_rollup",
+    "forecast_accuracy",
     "sales_input_audit",
 ]
 
