@@ -50,6 +50,7 @@ QUERIES = [
     "lost_sales_rollup",
     "forecast_accuracy",
     "sales_input_audit",
+    "outage_episodes",
 ]
 
 
