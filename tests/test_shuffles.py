@@ -51,6 +51,7 @@ QUERIES = [
     "forecast_accuracy",
     "sales_input_audit",
     "outage_episodes",
+    "phantom_threshold_sweep",
 ]
 
 
