@@ -52,6 +52,7 @@ QUERIES = [
     "sales_input_audit",
     "outage_episodes",
     "phantom_threshold_sweep",
+    "phantom_inventory_any_stock",
 ]
 
 
