@@ -53,6 +53,7 @@ QUERIES = [
     "outage_episodes",
     "phantom_threshold_sweep",
     "phantom_inventory_any_stock",
+    "phantom_inventory",
 ]
 
 
