@@ -54,6 +54,7 @@ QUERIES = [
     "phantom_threshold_sweep",
     "phantom_inventory_any_stock",
     "phantom_inventory",
+    "demand_model_forecast",
 ]
 
 
