@@ -55,6 +55,7 @@ QUERIES = [
     "phantom_inventory_any_stock",
     "phantom_inventory",
     "demand_model_forecast",
+    "unpriced_lost_sales",
 ]
 
 
