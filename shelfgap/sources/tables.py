@@ -46,6 +46,7 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager:
     Left alone, Spark lists each folder in a task of its own, hands a small write to one task however
     many files that task must then open, and starts a task for every few dozen small files it reads.
     It also sizes tasks by compressed bytes, which for daily rows gives them more than they can sort in memory.
+    And it keeps the shuffle files of finished writes until the garbage collector happens to find them.
     """
     return default_settings(
         spark,
@@ -53,6 +54,7 @@ def partitioned_io(spark: SparkSession) -> AbstractContextManager:
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40m",
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
             "spark.sql.files.maxPartitionBytes": "32m",
             "spark.sql.files.openCostInBytes": "1m",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
