@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgap.operators.joins import join_days, skew_safe_join
 from shelfgap.sources.partitioning import by_series, in_series_order
-from shelfgap.vocabulary import KEY
+from shelfgap.vocabulary import KEY, SERIES_ORDER
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +29,16 @@ def _gathered(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return by_series(versions) if _is_daily(key) else versions
 
 
+def _gathered_with(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` and the ``stored`` ones after one shuffle. As in a join, a key with a null ``_matches`` no other."""
+    both = _gathered(stack([rows, in_series_order(stored) if _is_daily(key) else stored]), key)
+    return both.withColumn("_matches", reduce(and_, (F.col(name).isNotNull() for name in key)))
+
+
+def _per_key(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*(dict.fromkeys([*SERIES_ORDER, *key]) if _is_daily(key) else key))
+
+
 def current_rows(versions: DataFrame, *also: Column, key: Sequence[str] = KEY) -> DataFrame:
     """The row with the newest ``load_ts`` of each key, nulls included, and any aggregates in ``also``.
 
@@ -90,11 +101,20 @@ def changed_rows_only(incoming: DataFrame, stored: DataFrame, key: Sequence[str]
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The keys that were 'added', 'withdrawn' or 'changed', with their ``old_`` and ``new_`` values.
 
-    Null equals null.
+    Null equals null. Daily rows meet series by series, and only the keys that don't agree are paired up.
     """
-    before, after = F.col("old"), F.col("new")
-    both = join_days(
-        old.select(*key, F.struct(*values).alias("old")), new.select(*key, F.struct(*values).alias("new")), key, "full"
+    before, after, held = F.col("old"), F.col("new"), F.coalesce("old", "new")
+    of_key = _per_key(key)
+    on_both_sides = F.col("_matches") & (F.count(before).over(of_key) > 0) & (F.count(after).over(of_key) > 0)
+    sides = (rows.select(*key, F.struct(*values).alias(side)) for side, rows in (("new", new), ("old", old)))
+    both = (
+        _gathered_with(*sides, key)
+        .withColumn("_agrees", on_both_sides & (F.min(held).over(of_key) == F.max(held).over(of_key)))
+        .where(~F.col("_agrees"))
+        .groupBy(*key, (F.col("_matches") | before.isNull()).alias("_pairing"))
+        .agg(F.collect_list(before).alias("old"), F.collect_list(after).alias("new"))
+        .withColumn("old", F.explode_outer(before))
+        .withColumn("new", F.explode_outer(after))
     )
     change = F.when(before.isNull(), "added").when(after.isNull(), "withdrawn").otherwise("changed")
     pairs = (F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new"))

@@ -18,6 +18,7 @@ from shelfgap.plans.assessment import stored_baseline
 from shelfgap.sources.folders import work_folder
 from shelfgap.sources.frames import distinct_days, snapshot
 from shelfgap.sources.inputs import Inputs
+from shelfgap.sources.tables import partitioned_io
 from shelfgap.vocabulary import SOURCE_KEY, TENANT_DAY, source_named
 
 
@@ -31,7 +32,7 @@ def repair_stale_alerts(inputs: Inputs, mart: Mart, source: str, run_ts: datetim
     facts = shelf_days(inputs.pos, inputs.prices, {source: stored_baseline(inputs, mart, source)})
     assessed = availability.with_availability(with_lost_sales(facts.join(inputs.load_log, TENANT_DAY, "left_semi")))
     of_source = F.col("source") == source
-    with work_folder(mart.spark, "repair") as work:
+    with work_folder(mart.spark, "repair") as work, partitioned_io(mart.spark):
         assessed = snapshot(assessed, "shelf-days", work)
         for spec, right, values in (
             (LOST_SALES, lost_sales_value(assessed), ["lost_sales_amt"]),

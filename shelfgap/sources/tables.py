@@ -176,7 +176,7 @@ class Table:
             scope = self._partitions(keys)
             neighbours = self._with_layout(self.read(days)).join(scope, scope.columns, "left_semi")
             kept = join_days(neighbours, keys, keys.columns, "left_anti")
-            corrected = join_days(rows, keys, keys.columns, "left_semi")
+            corrected = join_days(rows.where(on_days(days)), keys, keys.columns, "left_semi")
             self.replace(self._conform(kept).unionByName(self._conform(corrected)), scope, days)
 
     def _empty(self, partition: Mapping[str, object]) -> None:

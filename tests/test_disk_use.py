@@ -1,13 +1,16 @@
 """Jobs keep little on disk, and no more for each row as their tables grow."""
 
+import re
 import time
 from pathlib import Path
 
 import pytest
 
 from shelfgap.mart import tables
-from shelfgap.vocabulary import EXTERNAL
-from tests.support import day, deliver, load
+from shelfgap.operators import versions
+from shelfgap.sources.inputs import KEY_COLUMNS
+from shelfgap.vocabulary import EXTERNAL, KEY
+from tests.support import day, deliver, frame, load, rows_of
 
 STORES, ITEMS, DAYS = 12, 3, 4
 
@@ -48,3 +51,34 @@ def test_a_finished_write_frees_its_shuffle_files(spark, inputs, mart):
     while shuffle_files(spark) - earlier and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files(spark) - earlier
+
+
+def shuffles_of(result, capsys) -> list[str]:
+    """The columns and number of tasks of each shuffle in the plan of ``result``."""
+    capsys.readouterr()
+    result.explain()
+    return re.findall(r"Exchange hashpartitioning\((.*)\), [A-Z_]+", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+
+
+def store_values(spark, *rows):
+    """Rows of one item and day, each given as its store, load and value."""
+    versioned = [("t", store, "i", day(0), load(at), value) for store, at, value in rows]
+    return frame(spark, f"{KEY_COLUMNS}, load_ts timestamp, value int", versioned)
+
+
+def test_differences_take_one_shuffle_and_pair_keys_as_a_join_does(spark, capsys):
+    alike = [("same", 0, 1), ("same", 0, 1), ("null", 0, None), (None, 0, 1), ("twice", 0, 1)]
+    old = store_values(spark, *alike, ("gone", 0, None), ("emptied", 0, 1), ("twice", 0, 2))
+    new = store_values(spark, *alike, ("fresh", 0, 1), ("emptied", 0, None), ("twice", 0, 3))
+    found = versions.differences(old, new, KEY, ["value"])
+    assert shuffles_of(found, capsys) == ["tenant, store_hk, item_hk, 8"]
+    assert rows_of(found, "store_hk", "change", "old_value", "new_value") == [
+        (None, "added", None, 1),
+        (None, "withdrawn", 1, None),
+        ("emptied", "changed", 1, None),
+        ("fresh", "added", None, 1),
+        ("gone", "withdrawn", None, None),
+        ("twice", "changed", 1, 3),
+        ("twice", "changed", 2, 1),
+        ("twice", "changed", 2, 3),
+    ]
