@@ -8,6 +8,7 @@ import pytest
 
 from shelfgap.mart import tables
 from shelfgap.operators import versions
+from shelfgap.session import default_settings
 from shelfgap.sources.inputs import KEY_COLUMNS
 from shelfgap.vocabulary import EXTERNAL, KEY
 from tests.support import day, deliver, frame, load, rows_of
@@ -54,9 +55,10 @@ def test_a_finished_write_frees_its_shuffle_files(spark, inputs, mart):
 
 
 def shuffles_of(result, capsys) -> list[str]:
-    """The columns and number of tasks of each shuffle in the plan of ``result``."""
+    """The columns and number of tasks of each shuffle that ``result`` takes once nothing can be broadcast."""
     capsys.readouterr()
-    result.explain()
+    with default_settings(result.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result.explain()
     return re.findall(r"Exchange hashpartitioning\((.*)\), [A-Z_]+", re.sub(r"#\d+L?", "", capsys.readouterr().out))
 
 
@@ -82,3 +84,12 @@ def test_differences_take_one_shuffle_and_pair_keys_as_a_join_does(spark, capsys
         ("twice", "changed", 2, 1),
         ("twice", "changed", 2, 3),
     ]
+
+
+def test_stored_versions_are_shuffled_once_to_find_the_changes(spark, capsys):
+    stored = store_values(spark, ("back", 0, 1), ("back", 1, 2), ("same", 0, 2), ("same", 1, None), (None, 0, 1))
+    incoming = store_values(spark, ("back", 2, 1), ("same", 2, None), (None, 2, 1), ("new", 2, None), ("new", 2, None))
+    changed = versions.changed_rows_only(incoming, stored, KEY)
+    assert shuffles_of(changed, capsys) == ["tenant, store_hk, item_hk, 8"]
+    assert changed.dtypes == incoming.dtypes
+    assert rows_of(changed, "store_hk", "value") == [(None, 1), ("back", 1), ("new", None), ("new", None)]
