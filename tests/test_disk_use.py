@@ -5,10 +5,14 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfgap.mart import tables
 from shelfgap.operators import versions
+from shelfgap.plans.duties import Stage
+from shelfgap.plans.runs import run_stages
 from shelfgap.session import default_settings
+from shelfgap.sources import partitioning
 from shelfgap.sources.inputs import KEY_COLUMNS
 from shelfgap.vocabulary import EXTERNAL, KEY
 from tests.support import day, deliver, frame, load, rows_of
@@ -93,3 +97,25 @@ def test_stored_versions_are_shuffled_once_to_find_the_changes(spark, capsys):
     assert shuffles_of(changed, capsys) == ["tenant, store_hk, item_hk, 8"]
     assert changed.dtypes == incoming.dtypes
     assert rows_of(changed, "store_hk", "value") == [(None, 1), ("back", 1), ("new", None), ("new", None)]
+
+
+def files_per(table, *group: str) -> set[int]:
+    """Over how many files the rows of each ``group`` are spread."""
+    files = table.read().withColumn("file", F.input_file_name()).groupBy(*group).agg(F.count_distinct("file"))
+    return {row[-1] for row in files.collect()}
+
+
+@pytest.mark.parametrize("layout", [tables.Layout.SHARED, tables.Layout.TENANT_DAYS])
+def test_large_dates_are_divided_by_store(spark, tmp_path, inputs, monkeypatch, layout):
+    monkeypatch.setattr(partitioning, "_ROWS_PER_WRITER", 16)
+    mart = tables.Mart.open(spark, str(tmp_path / "mart"), layout)
+    run_stages(inputs, mart, EXTERNAL, Stage.LOST_SALES, Stage.CLEANUP)
+    for table in map(mart.table, (tables.LOST_SALES, tables.CLEANUP_ALERTS)):
+        assert table.read().count() == STORES * ITEMS * DAYS
+        assert min(files_per(table, "sales_dt")) > 1 and files_per(table, "sales_dt", "store_hk") == {1}
+
+
+def test_rows_that_were_not_expected_are_stored_too(inputs, mart):
+    table = mart.table(tables.EXTERNAL_BASELINE)
+    table.append(inputs.forecasts, expected={("t", day(0), EXTERNAL): 1, ("other", day(90), EXTERNAL): 3_000_000})
+    assert rows_of(table.read()) == rows_of(inputs.forecasts)
