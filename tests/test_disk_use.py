@@ -14,7 +14,7 @@ from shelfgap.plans.runs import run_stages
 from shelfgap.session import default_settings
 from shelfgap.sources import partitioning
 from shelfgap.sources.inputs import KEY_COLUMNS
-from shelfgap.vocabulary import EXTERNAL, KEY
+from shelfgap.vocabulary import EXTERNAL, KEY, LOESS
 from tests.support import day, deliver, frame, load, rows_of
 
 STORES, ITEMS, DAYS = 12, 3, 4
@@ -119,3 +119,11 @@ def test_rows_that_were_not_expected_are_stored_too(inputs, mart):
     table = mart.table(tables.EXTERNAL_BASELINE)
     table.append(inputs.forecasts, expected={("t", day(0), EXTERNAL): 1, ("other", day(90), EXTERNAL): 3_000_000})
     assert rows_of(table.read()) == rows_of(inputs.forecasts)
+
+
+def test_large_forecast_dates_are_divided_by_store(inputs, mart, monkeypatch):
+    monkeypatch.setattr(partitioning, "_ROWS_PER_WRITER", 16)
+    run_stages(inputs, mart, LOESS, Stage.FORECAST)
+    table = mart.table(tables.LOESS_BASELINE)
+    assert table.read().count() == STORES * ITEMS * DAYS
+    assert min(files_per(table, "sales_dt")) > 1 and files_per(table, "sales_dt", "store_hk") == {1}
