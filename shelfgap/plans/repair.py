@@ -33,7 +33,7 @@ def repair_stale_alerts(inputs: Inputs, mart: Mart, source: str, run_ts: datetim
     assessed = availability.with_availability(with_lost_sales(facts.join(inputs.load_log, TENANT_DAY, "left_semi")))
     of_source = F.col("source") == source
     with work_folder(mart.spark, "repair") as work, partitioned_io(mart.spark):
-        assessed = snapshot(assessed, "shelf-days", work)
+        assessed = snapshot(assessed.drop("pos_qty", "baseline_qty", "unit_price"), "shelf-days", work, bulky=True)
         for spec, right, values in (
             (LOST_SALES, lost_sales_value(assessed), ["lost_sales_amt"]),
             (OSA_ALERTS, availability.osa_alerts(assessed), ["alert_message", "on_hand_qty", "lost_sales_amt"]),

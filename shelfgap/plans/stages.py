@@ -43,6 +43,8 @@ logger = logging.getLogger(__name__)
 
 # The stages whose latest batch the published views show.
 VIEWED_STAGES = (Stage.AVAILABILITY, Stage.CLEANUP)
+# The columns of shelf days that no stage reads once they are assessed.
+_USED_UP = ("pos_qty", "days")
 
 
 @dataclass
@@ -89,7 +91,8 @@ class Run:
             return assess(self.inputs, self.mart, sharing)
         with self._assessing:
             if self._assessed is None:
-                self._assessed = snapshot(assess(self.inputs, self.mart, sharing), "shelf-days", self.work)
+                assessed = assess(self.inputs, self.mart, sharing).drop(*_USED_UP)
+                self._assessed = snapshot(assessed, "shelf-days", self.work, bulky=True)
         return self._assessed.join(batch.dates, SOURCE_DAY, "left_semi")
 
     def volumes(self, batch: Batch) -> Volumes:

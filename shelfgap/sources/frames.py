@@ -12,16 +12,16 @@ from pyspark.sql.types import StructType
 from shelfgap.sources.folders import NO_SIDE_FILES, scratch_folder
 
 
-def snapshot(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
+def snapshot(rows: DataFrame, purpose: str, within: str | None = None, bulky: bool = False) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     The result no longer changes with its inputs, survives the loss of any executor, and has a
     measured size by which Spark decides whether it may be broadcast. It goes to the checkpoint
-    folder unless ``within`` names another.
+    folder unless ``within`` names another. A ``bulky`` one, which is never broadcast, is compressed harder.
     """
     spark = rows.sparkSession
     path = f"{within}/{purpose}-{uuid.uuid4().hex}" if within else scratch_folder(spark, purpose)
-    rows.write.options(**NO_SIDE_FILES).parquet(path)
+    rows.write.options(**NO_SIDE_FILES).parquet(path, compression="zstd" if bulky else None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

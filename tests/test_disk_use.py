@@ -4,13 +4,15 @@ import re
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfgap.mart import tables
 from shelfgap.operators import versions
-from shelfgap.plans.duties import Stage
+from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.plans.runs import run_stages
+from shelfgap.plans.stages import start_run
 from shelfgap.session import default_settings
 from shelfgap.sources import partitioning
 from shelfgap.sources.inputs import KEY_COLUMNS
@@ -127,3 +129,12 @@ def test_large_forecast_dates_are_divided_by_store(inputs, mart, monkeypatch):
     table = mart.table(tables.LOESS_BASELINE)
     assert table.read().count() == STORES * ITEMS * DAYS
     assert min(files_per(table, "sales_dt")) > 1 and files_per(table, "sales_dt", "store_hk") == {1}
+
+
+def test_shared_shelf_days_are_stored_compactly(inputs, mart):
+    loads = loads_for(inputs.load_log, EXTERNAL, Stage.LOST_SALES, Stage.AVAILABILITY, Stage.CLEANUP)
+    with start_run(inputs, mart, loads) as run:
+        assert run.shelf_days(run.batches[Stage.CLEANUP]).count() == STORES * ITEMS * DAYS
+        largest = max(map(pq.read_metadata, Path(run.work).rglob("part-*")), key=lambda file: file.num_rows)
+    assert largest.row_group(0).column(0).compression == "ZSTD"
+    assert not {"pos_qty", "days"} & set(largest.schema.names)
