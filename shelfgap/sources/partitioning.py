@@ -21,6 +21,7 @@ Volumes = Mapping[tuple[str, date, str], int]
 SPAN_DAYS = 16
 # Stored facts take about fifty times their size in a task's memory.
 _STORED_BYTES_PER_TASK = 2 * 2**20
+_MOST_STORED_BYTES_PER_TASK = 8 * 2**20
 _DEFAULT_PARTITIONS = 200
 _ROWS_PER_WRITER = 1_000_000
 # Opening a file takes time however few rows it gets.
@@ -87,8 +88,9 @@ def in_series_order(rows: DataFrame) -> DataFrame:
 
 
 def _task_count(rows: DataFrame) -> int:
-    """Enough tasks for the files behind ``rows``, up to the session's shuffle partitions or Spark's default.
+    """Enough tasks for the files behind ``rows``, so that none spills however large those are.
 
+    Past the session's shuffle partitions or Spark's default, tasks are first filled up before more are added.
     Adaptive execution would merge partitions by their compressed size, into more rows than a task can hold.
     """
     spark = rows.sparkSession
@@ -98,6 +100,6 @@ def _task_count(rows: DataFrame) -> int:
     )
     if not (files := rows.inputFiles()):
         return configured
-    needed = estimated_bytes(spark, files) // _STORED_BYTES_PER_TASK
+    stored = estimated_bytes(spark, files)
     fewest, most = min(configured, spark.sparkContext.defaultParallelism), max(configured, _DEFAULT_PARTITIONS)
-    return max(fewest, min(needed, most))
+    return max(fewest, min(stored // _STORED_BYTES_PER_TASK, most), stored // _MOST_STORED_BYTES_PER_TASK)

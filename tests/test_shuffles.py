@@ -12,6 +12,7 @@ from shelfgap.mart.catalog import MartCatalog
 from shelfgap.operators import interventions, joins
 from shelfgap.plans import upgrade
 from shelfgap.queries.common import unused_name
+from shelfgap.sources import partitioning
 from shelfgap.sources.inputs import KEY_COLUMNS
 from shelfgap.sources.tables import Table
 from tests.support import day, frame, load, rows_of
@@ -149,3 +150,26 @@ def test_a_migration_copies_its_dates_without_a_shuffle(spark, tmp_path, plans):
     migration.migrate_layout(old, new)
     assert "REBALANCE" not in plans()
     assert (new.read().count(), len(new.read().inputFiles())) == (6, 3)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "intervention_sales_windows",
+    ],
+)
+def test_ten_times_the_facts_get_ten_times_the_tasks(spark, fortnight_dir, monkeypatch, name):
+    task_count, growth = partitioning._task_count, []
+
+    def also_as_if_large(rows):
+        counts = []
+        for gigabytes in (4, 40):
+            with monkeypatch.context() as patched:
+                patched.setattr(partitioning, "estimated_bytes", lambda *_, size=gigabytes * 2**30: size)
+                counts.append(task_count(rows))
+        growth.append(counts[1] / counts[0])
+        return task_count(rows)
+
+    monkeypatch.setattr(partitioning, "_task_count", also_as_if_large)
+    ready_made_queries()[name](spark, fortnight_dir)
+    assert set(growth) == {10}
