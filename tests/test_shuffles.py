@@ -156,6 +156,7 @@ def test_a_migration_copies_its_dates_without_a_shuffle(spark, tmp_path, plans):
     "name",
     [
         "intervention_sales_windows",
+        "osa_alerts",
     ],
 )
 def test_ten_times_the_facts_get_ten_times_the_tasks(spark, fortnight_dir, monkeypatch, name):
