@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.dates import week_start
 from shelfgap.functions.money import TOTAL, ratio, total_or_zero
 from shelfgap.operators.availability import message_of, priority_of
-from shelfgap.operators.hubs import with_numbers
+from shelfgap.operators.hubs import with_numbers, with_numbers_by_series
 from shelfgap.operators.ranking import top_with_count
 from shelfgap.vocabulary import KEY, SERIES, SOURCES
 
@@ -55,10 +55,16 @@ def lost_sales_rollup(days: DataFrame) -> DataFrame:
     )
 
 
-def store_alert_worklist(alerts: DataFrame, stores: DataFrame, items: DataFrame, places: int = 3) -> DataFrame:
-    """The most pressing availability alerts per store and day: by kind first, then by amount."""
-    group = ["tenant", "store_nbr", "sales_dt"]
-    numbered = with_numbers(alerts, stores, items).select(
+def store_alert_worklist(
+    alerts: DataFrame, stores: DataFrame, items: DataFrame, places: int = 3, series: DataFrame | None = None
+) -> DataFrame:
+    """The most pressing availability alerts per store and day: by kind first, then by amount.
+
+    A table that has all their ``series``, such as the sales, spares the alerts a shuffle for each hub.
+    """
+    group, hubs = ["tenant", "store_nbr", "sales_dt"], (stores, items)
+    known = with_numbers(alerts, *hubs) if series is None else with_numbers_by_series(alerts, series, *hubs)
+    numbered = known.select(
         *group, "item_nbr", "alert_message", "lost_sales_amt", priority_of(F.col("alert_message")).alias("priority")
     )
     order = [F.asc("priority"), F.desc_nulls_last("lost_sales_amt"), F.asc("item_nbr")]

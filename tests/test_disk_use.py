@@ -13,6 +13,7 @@ from shelfgap.operators import versions
 from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.plans.runs import run_stages
 from shelfgap.plans.stages import start_run
+from shelfgap.queries.availability import store_alert_worklist
 from shelfgap.session import default_settings
 from shelfgap.sources import partitioning
 from shelfgap.sources.inputs import KEY_COLUMNS
@@ -138,3 +139,10 @@ def test_shared_shelf_days_are_stored_compactly(inputs, mart):
         largest = max(map(pq.read_metadata, Path(run.work).rglob("part-*")), key=lambda file: file.num_rows)
     assert largest.row_group(0).column(0).compression == "ZSTD"
     assert not {"pos_qty", "days"} & set(largest.schema.names)
+
+
+def test_alerts_get_their_store_and_item_numbers_without_being_shuffled(spark, inputs, capsys):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store_alert_worklist(spark, inputs.folder).explain("formatted")
+    by_hub = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning.*_key_hash", capsys.readouterr().out)
+    assert len(by_hub) == 4 and not any("sales_dt" in columns for columns in by_hub)
