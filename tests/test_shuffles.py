@@ -160,6 +160,7 @@ def test_a_migration_copies_its_dates_without_a_shuffle(spark, tmp_path, plans):
         "intervention_uplift",
         "lost_sales_value",
         "store_alert_worklist",
+        "weekly_avg_units",
     ],
 )
 def test_ten_times_the_facts_get_ten_times_the_tasks(spark, fortnight_dir, monkeypatch, name):
