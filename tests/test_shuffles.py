@@ -162,6 +162,7 @@ def test_a_migration_copies_its_dates_without_a_shuffle(spark, tmp_path, plans):
         "store_alert_worklist",
         "weekly_avg_units",
         "approx_alert_reach",
+        "slow_sales",
     ],
 )
 def test_ten_times_the_facts_get_ten_times_the_tasks(spark, fortnight_dir, monkeypatch, name):
