@@ -165,6 +165,7 @@ def test_a_migration_copies_its_dates_without_a_shuffle(spark, tmp_path, plans):
         "slow_sales",
         "lost_sales_rollup",
         "forecast_accuracy",
+        "outage_episodes",
     ],
 )
 def test_ten_times_the_facts_get_ten_times_the_tasks(spark, fortnight_dir, monkeypatch, name):
