@@ -120,7 +120,7 @@ def _train_and_store(
     model_path = f"{mart.root}/models/{model_id}"
     table = mart.table(EXTERNAL_BASELINE)
     with work_folder(mart.spark, "demand") as work:
-        features = snapshot(features, "features", work)
+        features = snapshot(features, "features", work, bulky=True)
         fit_units(features, FEATURES, credence=F.col("on_full_shelf")).save(model_path)
         wanted = features.where("wanted")
         tenants, days = wanted.agg(F.collect_set("tenant"), F.collect_set("sales_dt")).first()
