@@ -120,7 +120,7 @@ def test_large_dates_are_divided_by_store(spark, tmp_path, inputs, monkeypatch,
 
 def test_rows_that_were_not_expected_are_stored_too(inputs, mart):
     table = mart.table(tables.EXTERNAL_BASELINE)
-    table.append(inputs.forecasts, expected={("t", day(0), EXTERNAL): 1, ("other", day(90), EXTERNAL): 3_000_000})
+    table.expecting({("t", day(0), EXTERNAL): 1, ("other", day(90), EXTERNAL): 3_000_000}).append(inputs.forecasts)
     assert rows_of(table.read()) == rows_of(inputs.forecasts)
 
 
