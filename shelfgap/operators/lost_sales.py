@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.money import amount, shortfall_value
 from shelfgap.operators.versions import align_current, stack
-from shelfgap.sources.partitioning import by_series
-from shelfgap.vocabulary import KEY, SERIES, SERIES_ORDER, SOURCE_KEY
+from shelfgap.sources.partitioning import SeriesCodes, by_series
+from shelfgap.vocabulary import KEY, SERIES, SERIES_CODE, SERIES_ORDER, SOURCE_KEY
 
 
 def shelf_days(
@@ -17,6 +17,7 @@ def shelf_days(
     baselines: Mapping[str, DataFrame],
     booked: DataFrame | None = None,
     series: DataFrame | None = None,
+    codes: SeriesCodes | None = None,
 ) -> DataFrame:
     """The current facts of each key, once per forecast source, after a single shuffle.
 
@@ -24,6 +25,7 @@ def shelf_days(
     ``day`` is the date as a number for range frames. A baseline without ``load_ts`` must have one row
     per key. Stored lost sales, if given as ``booked``, add the columns ``booked`` and ``booked_amt``.
     Given ``series``, all others are dropped before the shuffle. Without sales or prices, their columns are absent.
+    With the ``codes`` of all these tables' series, the shuffle is by ``series_code``, which keeps it small.
     """
     tables = {} if pos is None else {"has_sales": pos.select(*KEY, "load_ts", "pos_qty", "on_hand_qty")}
     if prices is not None:
@@ -43,8 +45,9 @@ def shelf_days(
         F.struct(F.lit(source).alias("source"), *(F.col(f"{source}_{name}").alias(name) for name in own_columns))
         for source in baselines
     ]
-    return align_current(tables, among=None if series is None else series.select(*SERIES)).select(
+    return align_current(tables, among=None if series is None else series.select(*SERIES), codes=codes).select(
         *KEY,
+        SERIES_CODE if codes else F.xxhash64(*SERIES).alias(SERIES_CODE),
         F.unix_date("sales_dt").alias("day"),
         *(["has_sales", "pos_qty", "on_hand_qty"] if pos is not None else []),
         *(["has_price", "unit_price"] if prices is not None else []),
@@ -54,7 +57,7 @@ def shelf_days(
 
 def shelf_timeline() -> WindowSpec:
     """The shelf days of one series and source in date order. Windows that share it share one sort."""
-    return Window.partitionBy(*SERIES_ORDER, "source").orderBy("day")
+    return Window.partitionBy(SERIES_CODE, *SERIES_ORDER, "source").orderBy("day")
 
 
 def with_lost_sales(days: DataFrame, due: Column | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgap.operators.joins import join_days, skew_safe_join
-from shelfgap.sources.partitioning import by_series, in_series_order
+from shelfgap.sources.partitioning import SeriesCodes, by_series, in_series_order
 from shelfgap.vocabulary import KEY, SERIES_ORDER
 
 
@@ -53,13 +53,17 @@ def current_rows(versions: DataFrame, *also: Column, key: Sequence[str] = KEY) -
 
 
 def align_current(
-    tables: Mapping[str, DataFrame], key: Sequence[str] = KEY, among: DataFrame | None = None
+    tables: Mapping[str, DataFrame],
+    key: Sequence[str] = KEY,
+    among: DataFrame | None = None,
+    codes: SeriesCodes | None = None,
 ) -> DataFrame:
     """The current rows of several versioned tables side by side, one row per key that any of them has.
 
     Each table's name becomes a boolean column that says whether it has the key. This is a full outer
     join of their :func:`current_rows`, done as a single aggregation: one shuffle and no sort. If
-    only a few keys matter, pass their key columns, or some of those, as ``among``.
+    only a few keys matter, pass their key columns, or some of those, as ``among``. Given the
+    ``codes`` of all their series, rows are shuffled without their names, and gain a ``series_code``.
     """
     aggregates = []
     for name, versions in tables.items():
@@ -67,6 +71,8 @@ def align_current(
     stacked = stack(versions.withColumnRenamed("load_ts", f"{name}_ts") for name, versions in tables.items())
     if among is not None:
         stacked = skew_safe_join(stacked, among, among.columns, "left_semi")
+    if codes:
+        return codes.aggregate(stacked, key, aggregates)
     return _gathered(stacked, key).groupBy(*key).agg(*aggregates)
 
 

@@ -14,8 +14,8 @@ from shelfgap.operators.lost_sales import shelf_days, with_lost_sales
 from shelfgap.operators.versions import stack
 from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.sources.inputs import Inputs
-from shelfgap.sources.partitioning import in_series_order
-from shelfgap.vocabulary import LOESS, SOURCE_DAY, source_named
+from shelfgap.sources.partitioning import in_series_order, series_codes
+from shelfgap.vocabulary import LOESS, SERIES_CODE, SOURCE_DAY, source_named
 
 # The stages that work on shelf days, and how many days before a pending date each must see.
 LOOKBACK = {
@@ -42,12 +42,13 @@ def _unbooked(inputs: Inputs, mart: Mart, sources: Collection[str]) -> DataFrame
     return combined(mart.spark, freeze(unprocessed(mart, loads)).values()).dates
 
 
-def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch]) -> DataFrame:
+def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch], work: str | None = None) -> DataFrame:
     """The shelf days of the dates in ``batches``, with what those stages need worked out.
 
     Only the pending dates and their look-back are read, and only the pending dates are returned. Lost
     sales are the stored ones, plus those of the dates that the lost-sales stage has yet to store. An
     availability stage that runs ahead of it therefore sees the same look-back as one that follows it.
+    The series of large tables are listed first, in the folder ``work`` or else in scratch space.
     """
     pending = combined(mart.spark, batches.values())
     lookback = max(LOOKBACK[stage] for stage in batches)
@@ -56,22 +57,24 @@ def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch]) -> DataFram
         source: stored_baseline(inputs, mart, source, widen(pending.days, -lookback, 0)).where(needed)
         for source in sorted({backlog.source for backlog in pending.backlogs})
     }
-    facts = (inputs.pos.where(needed), inputs.prices.where(needed), baselines)
+    pos, prices = inputs.pos.where(needed), inputs.prices.where(needed)
 
     if valuing := [stage for stage in (Stage.LOST_SALES, Stage.AVAILABILITY) if stage in batches]:
         valued_days = combined(mart.spark, (batches[stage] for stage in valuing)).days
         booked = mart.table(LOST_SALES).read(widen(valued_days, -max(LOOKBACK[stage] for stage in valuing), 0))
-        days = shelf_days(*facts, booked=in_series_order(booked.where(needed)))
+        booked = booked.where(needed)
+        codes = series_codes(pos, prices, *baselines.values(), booked, within=work)
+        days = shelf_days(pos, prices, baselines, booked=booked if codes else in_series_order(booked), codes=codes)
         due = batches[Stage.LOST_SALES].dates if Stage.LOST_SALES in batches else _unbooked(inputs, mart, baselines)
         days = days.join(due.withColumn("due", F.lit(True)), SOURCE_DAY, "left")
         days = with_lost_sales(days, F.col("due").isNotNull()).drop("due", "booked_amt")
     elif Stage.CLEANUP in batches:
-        days = shelf_days(*facts)
+        days = shelf_days(pos, prices, baselines, codes=series_codes(pos, prices, *baselines.values(), within=work))
     else:
-        days = shelf_days(*facts, series=mart.current(LOW_EXPECTED_GROUPS))
+        days = shelf_days(pos, prices, baselines, series=mart.current(LOW_EXPECTED_GROUPS))
 
     if Stage.AVAILABILITY in batches:
         days = availability.with_availability(days)
     if Stage.CLEANUP in batches:
         days = inventory.with_weekly_demand(days)
-    return days.join(pending.dates, SOURCE_DAY, "left_semi").drop("day")
+    return days.join(pending.dates, SOURCE_DAY, "left_semi").drop("day", SERIES_CODE)

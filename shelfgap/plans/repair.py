@@ -18,8 +18,9 @@ from shelfgap.plans.assessment import stored_baseline
 from shelfgap.sources.folders import work_folder
 from shelfgap.sources.frames import distinct_days, snapshot
 from shelfgap.sources.inputs import Inputs
+from shelfgap.sources.partitioning import series_codes
 from shelfgap.sources.tables import partitioned_io
-from shelfgap.vocabulary import SOURCE_KEY, TENANT_DAY, source_named
+from shelfgap.vocabulary import SERIES_CODE, SOURCE_KEY, TENANT_DAY, source_named
 
 
 def repair_stale_alerts(inputs: Inputs, mart: Mart, source: str, run_ts: datetime | None = None) -> DataFrame:
@@ -29,11 +30,14 @@ def repair_stale_alerts(inputs: Inputs, mart: Mart, source: str, run_ts: datetim
     recorded first, so that a stopped repair loses none of them, and are returned.
     """
     source, stamp = source_named(source), F.lit(run_ts or datetime.now(UTC))
-    facts = shelf_days(inputs.pos, inputs.prices, {source: stored_baseline(inputs, mart, source)})
-    assessed = availability.with_availability(with_lost_sales(facts.join(inputs.load_log, TENANT_DAY, "left_semi")))
+    pos, prices, baseline = inputs.pos, inputs.prices, stored_baseline(inputs, mart, source)
+    logged = inputs.load_log
     of_source = F.col("source") == source
     with work_folder(mart.spark, "repair") as work, partitioned_io(mart.spark):
-        assessed = snapshot(assessed.drop("pos_qty", "baseline_qty", "unit_price"), "shelf-days", work, bulky=True)
+        facts = shelf_days(pos, prices, {source: baseline}, codes=series_codes(pos, prices, baseline, within=work))
+        valued = with_lost_sales(facts.join(logged, TENANT_DAY, "left_semi"))
+        assessed = availability.with_availability(valued).drop(SERIES_CODE, "pos_qty", "baseline_qty", "unit_price")
+        assessed = snapshot(assessed, "shelf-days", work, bulky=True)
         for spec, right, values in (
             (LOST_SALES, lost_sales_value(assessed), ["lost_sales_amt"]),
             (OSA_ALERTS, availability.osa_alerts(assessed), ["alert_message", "on_hand_qty", "lost_sales_amt"]),

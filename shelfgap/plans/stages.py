@@ -88,10 +88,10 @@ class Run:
         """The assessed shelf days of ``batch``. If several stages need them, they are worked out once and stored."""
         sharing = {stage: self.batches[stage] for stage in LOOKBACK if stage in self.batches}
         if len(sharing) == 1:
-            return assess(self.inputs, self.mart, sharing)
+            return assess(self.inputs, self.mart, sharing, self.work)
         with self._assessing:
             if self._assessed is None:
-                assessed = assess(self.inputs, self.mart, sharing).drop(*_USED_UP)
+                assessed = assess(self.inputs, self.mart, sharing, self.work).drop(*_USED_UP)
                 self._assessed = snapshot(assessed, "shelf-days", self.work, bulky=True)
         return self._assessed.join(batch.dates, SOURCE_DAY, "left_semi")
 

@@ -2,18 +2,21 @@
 
 Most of a daily row is the text of its keys. Shuffle files are compressed in small blocks, so that text costs
 next to nothing while a series' days travel together, and its full length once they are dealt out by date.
+A file of a large table holds only a day or two of each series, so such rows travel under :class:`SeriesCodes`.
 """
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.sources.folders import estimated_bytes
-from shelfgap.sources.frames import literal_rows
-from shelfgap.vocabulary import SERIES
+from shelfgap.sources.frames import literal_rows, snapshot
+from shelfgap.vocabulary import SERIES, SERIES_CODE
 
 # About how many rows each tenant, sales date and source has.
 Volumes = Mapping[tuple[str, date, str], int]
@@ -26,6 +29,8 @@ _DEFAULT_PARTITIONS = 200
 _ROWS_PER_WRITER = 1_000_000
 # Opening a file takes time however few rows it gets.
 _SPANS_PER_WRITER = 2
+# Smaller tables are shuffled sooner than their series are listed.
+_FEWEST_BYTES_TO_CODE = 32 * 2**20
 
 
 def day_span(day: Column | str, days: int = SPAN_DAYS) -> Column:
@@ -38,6 +43,53 @@ def by_series(rows: DataFrame) -> DataFrame:
     return rows.repartition(_task_count(rows), *SERIES)
 
 
+@dataclass(frozen=True)
+class SeriesCodes:
+    """The ``names`` of all series of some tables, and a ``code`` that gives each of them a number of its own."""
+
+    names: DataFrame
+    code: Column
+
+    def aggregate(self, rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+        """``rows.groupBy(key).agg(aggregates)`` and ``series_code``, for rows whose series are all among the names.
+
+        Only the code is shuffled with each row; a series' name is sent to the same task once. The merge
+        that puts it back leaves the series' days side by side, so that they compress in any later shuffle.
+        """
+        tasks, within_series = _task_count(rows), [name for name in key if name not in SERIES]
+        coded = rows.withColumn(SERIES_CODE, self.code).drop(*SERIES).repartition(tasks, SERIES_CODE)
+        groups = coded.groupBy(SERIES_CODE, *within_series).agg(*aggregates)
+        names = self.names.withColumn(SERIES_CODE, self.code).repartition(tasks, SERIES_CODE)
+        return groups.join(names.hint("merge"), SERIES_CODE).select(*dict.fromkeys([*key, *groups.columns]))
+
+
+def series_codes(*tables: DataFrame, within: str | None = None) -> SeriesCodes | None:
+    """Codes for the series of ``tables``, whose key columns are read now. The names are stored as a snapshot.
+
+    A code is a short hash of the name, or a long one for the few series whose short ones are equal, so no
+    row needs a lookup. Returns None, and rows keep their names, if the tables are small or long hashes clash.
+    """
+    keys = reduce(DataFrame.union, (table.select(*SERIES) for table in tables))
+    spark, files = keys.sparkSession, keys.inputFiles()
+    if not files or estimated_bytes(spark, files) < _FEWEST_BYTES_TO_CODE:
+        return None
+    # Every reading task sends each name that it meets, so there are no more of them than cores.
+    names = snapshot(keys.coalesce(spark.sparkContext.defaultParallelism).distinct(), "series", within, bulky=True)
+    short, long = _hashes(names.count())
+    sharing = names.groupBy(short.alias("short")).agg(F.count("*").alias("series")).where("series > 1")
+    is_shared = short.isin([row.short for row in sharing.collect()])
+    if not names.where(is_shared).groupBy(long).count().where("count > 1").isEmpty():
+        return None
+    return SeriesCodes(names, F.when(is_shared, long).otherwise(short))
+
+
+def _hashes(series: int) -> tuple[Column, Column]:
+    """A short hash that at most about 2,000 pairs of so many ``series`` share, and a long one of the other sign."""
+    bits = min(max(32, 2 * series.bit_length() - 12), 63)
+    hashed = F.xxhash64(*SERIES)
+    return hashed.bitwiseAND(2**bits - 1), hashed.bitwiseOR(-(2**63))
+
+
 def by_spans(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """``rows`` with each ``group`` in one task, along with the same group on the other sales dates of its ``span``.
 

@@ -6,6 +6,8 @@ KEY = [*SERIES, "sales_dt"]
 TENANT_DAY = ["tenant", "sales_dt"]
 # A series' columns in the order that sorts fastest: the one with the most values first.
 SERIES_ORDER = ["store_hk", "item_hk", "tenant"]
+# The number by which a series was dealt out to its task. Groups and windows that include it need no further shuffle.
+SERIES_CODE = "series_code"
 
 # Results carry the forecast they derive from: the built-in trend or the outside forecaster's.
 LOESS = "loess"
