@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfgap.cli import ready_made_queries
+from shelfgap.operators.interventions import sales_and_baseline
 from shelfgap.operators.versions import align_current
 from shelfgap.sources import partitioning
+from shelfgap.sources.inputs import KEY_COLUMNS
 from shelfgap.vocabulary import EXTERNAL, SERIES_CODE
-from tests.support import day, deliver, load, rows_of
+from tests.support import day, deliver, frame, load, rows_of
 
 DAYS = 30
 
@@ -91,3 +93,16 @@ def test_names_with_nulls_are_restored_or_else_never_coded(spark, tmp_path, as_i
     # A hash skips nulls, so it can't tell this series from the first.
     prices = deliver(spark, tmp_path, unit_prices=[("t", "x", None, day(0), load(0), 2)]).prices
     assert partitioning.series_codes(prices) is None
+
+
+def test_uplift_shuffles_its_facts_without_names(shuffled_by, recent_dir):
+    assert_facts_travel_unnamed(shuffled_by("intervention_uplift", recent_dir))
+
+
+def test_wanted_days_find_only_their_own_sales(spark, inputs, as_if_large):
+    as_if_large()
+    wanted = frame(spark, KEY_COLUMNS, [("t", store, "i0", day(3)) for store in ("s1", "s1", "unknown", None)])
+    facts = (inputs.pos, inputs.forecasts, wanted)
+    sales = sales_and_baseline(*facts, codes=partitioning.series_codes(*facts))
+    assert sales.columns == sales_and_baseline(*facts).columns
+    assert rows_of(sales, "store_hk", "sales_dt", "pos_qty", "baseline_qty") == [("s1", day(3), 4, 2)]
