@@ -8,8 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfgap.cli import ready_made_queries
+from shelfgap.mart.tables import LOST_SALES, Mart
 from shelfgap.operators.interventions import sales_and_baseline
 from shelfgap.operators.versions import align_current
+from shelfgap.plans.duties import Stage
+from shelfgap.plans.runs import run_stages
 from shelfgap.sources import partitioning
 from shelfgap.sources.inputs import KEY_COLUMNS
 from shelfgap.vocabulary import EXTERNAL, SERIES_CODE
@@ -106,3 +109,24 @@ def test_wanted_days_find_only_their_own_sales(spark, inputs, as_if_large):
     sales = sales_and_baseline(*facts, codes=partitioning.series_codes(*facts))
     assert sales.columns == sales_and_baseline(*facts).columns
     assert rows_of(sales, "store_hk", "sales_dt", "pos_qty", "baseline_qty") == [("s1", day(3), 4, 2)]
+
+
+def test_lost_sales_shuffle_their_facts_without_names(shuffled_by):
+    assert_facts_travel_unnamed(shuffled_by("lost_sales_value"))
+
+
+def test_a_booked_loss_is_recognized_under_its_code(spark, tmp_path, as_if_large):
+    as_if_large()
+    mart = Mart.open(spark, str(tmp_path / "mart"))
+    for run, stores in enumerate((["early"], ["early", "late"])):
+        keys = [("t", store, "i", day(0), load(run)) for store in stores]
+        inputs = deliver(
+            spark,
+            tmp_path / "inputs",
+            pos_daily=[(*key, run, 2, 5) for key in keys],
+            unit_prices=[(*key, 2) for key in keys],
+            external_forecasts=[(*key, EXTERNAL, 3, None) for key in keys],
+            load_log=[("t", day(0), load(run), None)],
+        )
+        run_stages(inputs, mart, EXTERNAL, Stage.LOST_SALES)
+    assert rows_of(mart.table(LOST_SALES).read(), "store_hk", "lost_sales_amt") == [("early", 6), ("late", 4)]
