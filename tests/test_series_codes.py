@@ -74,6 +74,11 @@ def assert_facts_travel_unnamed(shuffles: list[str]) -> None:
     assert not re.search("tenant|store_hk|item_hk", facts)
 
 
+def assert_no_day_travels_named(shuffles: list[str]) -> None:
+    assert_facts_travel_unnamed(shuffles)
+    assert not [columns for columns in shuffles if "store_hk#" in columns and re.search(r"(dt|day)#", columns)]
+
+
 def test_availability_alerts_shuffle_their_facts_without_names(shuffled_by):
     assert_facts_travel_unnamed(shuffled_by("osa_alerts"))
 
@@ -130,3 +135,7 @@ def test_a_booked_loss_is_recognized_under_its_code(spark, tmp_path, as_if_large
         )
         run_stages(inputs, mart, EXTERNAL, Stage.LOST_SALES)
     assert rows_of(mart.table(LOST_SALES).read(), "store_hk", "lost_sales_amt") == [("early", 6), ("late", 4)]
+
+
+def test_weekly_averages_shuffle_no_day_with_its_name(shuffled_by):
+    assert_no_day_travels_named(shuffled_by("weekly_avg_units"))
