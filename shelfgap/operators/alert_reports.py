@@ -8,6 +8,7 @@ from shelfgap.functions.money import TOTAL, ratio, total_or_zero
 from shelfgap.operators.availability import message_of, priority_of
 from shelfgap.operators.hubs import with_numbers, with_numbers_by_series
 from shelfgap.operators.ranking import top_with_count
+from shelfgap.sources.partitioning import by_series
 from shelfgap.vocabulary import KEY, SERIES, SOURCES
 
 # 2^12 registers give a standard error of about 1.6%.
@@ -77,7 +78,7 @@ def alert_source_agreement(alerts: DataFrame) -> DataFrame:
     """How often each pair of messages occurs when both sources' ``alerts`` are laid side by side."""
     # As numbers, messages can be aggregated without a sort.
     measures = {"priority": priority_of(F.col("alert_message")), "amt": F.col("lost_sales_amt")}
-    per_key = alerts.groupBy(*KEY).agg(
+    per_key = by_series(alerts).groupBy(*KEY).agg(
         *(
             F.max(F.when(F.col("source") == source, value)).alias(f"{source}_{name}")
             for source in SOURCES

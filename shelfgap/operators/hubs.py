@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfgap.operators.joins import skew_safe_join
+from shelfgap.sources.partitioning import by_series
 from shelfgap.vocabulary import SERIES
 
 
@@ -14,10 +15,10 @@ def with_numbers(rows: DataFrame, stores: DataFrame, items: DataFrame, how: str
 def with_numbers_by_series(days: DataFrame, series: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:
     """:func:`with_numbers` for the ``days`` of ``series``, looked up once per series.
 
-    Days that are already dealt out by series stay where they are, however large the hubs.
+    The days are dealt out by series at most once, however large the hubs.
     """
     numbers = with_numbers(series.select(*SERIES).distinct(), stores, items)
-    return days.join(numbers.hint("shuffle_hash"), SERIES)
+    return by_series(days).join(numbers.hint("shuffle_hash"), SERIES)
 
 
 def known_to_hubs(rows: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:

@@ -139,3 +139,11 @@ def test_a_booked_loss_is_recognized_under_its_code(spark, tmp_path, as_if_large
 
 def test_weekly_averages_shuffle_no_day_with_its_name(shuffled_by):
     assert_no_day_travels_named(shuffled_by("weekly_avg_units"))
+
+
+def test_alert_reach_shuffles_no_day_with_its_name(shuffled_by):
+    assert_no_day_travels_named(shuffled_by("approx_alert_reach"))
+
+
+def test_both_sources_alerts_are_compared_from_unnamed_facts(shuffled_by):
+    assert_facts_travel_unnamed(shuffled_by("alert_source_agreement"))
