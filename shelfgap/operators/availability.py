@@ -18,6 +18,7 @@ from shelfgap.sources.partitioning import by_series
 from shelfgap.vocabulary import (
     AVAILABILITY_TYPE,
     PHANTOM_MESSAGE,
+    SERIES_CODE,
     SLOW_MESSAGE,
     SOURCE_KEY,
     SOURCE_SERIES,
@@ -130,7 +131,7 @@ def slow_sales(days: DataFrame, dates: DataFrame, span: int = SLOW_SALES_DAYS) -
     """Any loss over the ``span`` days ending on one of ``dates``. That day itself needs no facts."""
     return _as_candidates(
         expand_date_window(days.where(F.col("lost_sales_amt") != 0), 0, span - 1)
-        .groupBy(*SOURCE_SERIES, F.col("dt").alias("sales_dt"))
+        .groupBy(SERIES_CODE, *SOURCE_SERIES, F.col("dt").alias("sales_dt"))
         .agg(F.sum("lost_sales_amt").alias("loss"))
         .where(F.col("loss") > 0)
         .join(dates, TENANT_DAY, "left_semi")

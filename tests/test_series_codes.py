@@ -147,3 +147,7 @@ def test_alert_reach_shuffles_no_day_with_its_name(shuffled_by):
 
 def test_both_sources_alerts_are_compared_from_unnamed_facts(shuffled_by):
     assert_facts_travel_unnamed(shuffled_by("alert_source_agreement"))
+
+
+def test_slow_sales_are_added_up_where_their_days_are(shuffled_by):
+    assert_no_day_travels_named(shuffled_by("slow_sales"))
