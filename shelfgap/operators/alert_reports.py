@@ -9,7 +9,7 @@ from shelfgap.operators.availability import message_of, priority_of
 from shelfgap.operators.hubs import with_numbers, with_numbers_by_series
 from shelfgap.operators.ranking import top_with_count
 from shelfgap.sources.partitioning import by_series
-from shelfgap.vocabulary import KEY, SERIES, SOURCES
+from shelfgap.vocabulary import KEY, SERIES, SERIES_CODE, SOURCES
 
 # 2^12 registers give a standard error of about 1.6%.
 _SKETCH_BITS = 12
@@ -24,7 +24,7 @@ def lost_sales_rollup(days: DataFrame) -> DataFrame:
     expected = (F.col("baseline_qty") >= 1) & F.col("pos_qty").isNotNull()
     series_weeks = (
         days.where("valued")
-        .groupBy(*SERIES, week_start("sales_dt").alias("week_start"))
+        .groupBy(SERIES_CODE, *SERIES, week_start("sales_dt").alias("week_start"))
         .agg(
             F.sum("lost_sales_amt").alias("lost_sales_amt"),
             F.count_if(expected).alias("expected_days"),

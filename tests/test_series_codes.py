@@ -151,3 +151,9 @@ def test_both_sources_alerts_are_compared_from_unnamed_facts(shuffled_by):
 
 def test_slow_sales_are_added_up_where_their_days_are(shuffled_by):
     assert_no_day_travels_named(shuffled_by("slow_sales"))
+
+
+def test_the_rollup_adds_up_weeks_where_their_days_are(shuffled_by):
+    shuffles = shuffled_by("lost_sales_rollup")
+    assert_no_day_travels_named(shuffles)
+    assert sum("store_hk#" in columns and "sum#" in columns for columns in shuffles) == 1
