@@ -11,7 +11,7 @@ from shelfgap.functions.money import from_hundredths, to_hundredths
 from shelfgap.operators.incremental import days_around
 from shelfgap.operators.joins import skew_safe_join
 from shelfgap.operators.versions import current_rows, new_rows_only, stack
-from shelfgap.vocabulary import KEY, LOESS, SERIES, TENANT_DAY, source_named
+from shelfgap.vocabulary import KEY, LOESS, SERIES, SERIES_CODE, TENANT_DAY, source_named
 
 HORIZON_DAYS = 7
 HISTORY_WEEKS = 12
@@ -68,7 +68,7 @@ def weekday_histories(
     whose newest point it is: normally just the day one week later. One shuffle and one sort serve
     all target dates, and no row is copied once per week that it takes part in.
     """
-    whole_series = _by_weekday().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_series = _by_weekday(sales).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = sales.join(pending.select(*TENANT_DAY, F.lit(True).alias("pending")), TENANT_DAY, "left")
     seen = F.max("pending").over(whole_series).alias("seen_on_pending_date")
     points = _with_recent_points(marked, seen, weeks=weeks)
@@ -76,17 +76,18 @@ def weekday_histories(
     return _histories_of(target_days, points.where("seen_on_pending_date"), weeks)
 
 
-def _by_weekday() -> WindowSpec:
-    return Window.partitionBy(*SERIES).orderBy("position")
+def _by_weekday(sales: DataFrame) -> WindowSpec:
+    code = [SERIES_CODE] if SERIES_CODE in sales.columns else []
+    return Window.partitionBy(*code, *SERIES).orderBy("position")
 
 
 def _with_recent_points(sales: DataFrame, *also: Column, weeks: int) -> DataFrame:
-    recent = _by_weekday().rangeBetween(-7 * (weeks - 1), 0)
+    recent = _by_weekday(sales).rangeBetween(-7 * (weeks - 1), 0)
     return sales.withColumns({"position": weekday_position("sales_dt"), "units": units_sold()}).select(
         *KEY,
         F.collect_list("units").over(recent).alias("history"),
         F.collect_list("sales_dt").over(recent).alias("history_dates"),
-        (F.lead("position").over(_by_weekday()) - F.col("position")).alias("days_to_next"),
+        (F.lead("position").over(_by_weekday(sales)) - F.col("position")).alias("days_to_next"),
         *also,
     )
 

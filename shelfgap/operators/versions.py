@@ -39,15 +39,19 @@ def _per_key(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*(dict.fromkeys([*SERIES_ORDER, *key]) if _is_daily(key) else key))
 
 
-def current_rows(versions: DataFrame, *also: Column, key: Sequence[str] = KEY) -> DataFrame:
+def current_rows(
+    versions: DataFrame, *also: Column, key: Sequence[str] = KEY, codes: SeriesCodes | None = None
+) -> DataFrame:
     """The row with the newest ``load_ts`` of each key, nulls included, and any aggregates in ``also``.
 
     Rows equal in key and load time must be copies. Most days of a series have one version, so collapsing
     them before the shuffle would only spill. They are shuffled by series, which later windows reuse, and
-    a task holds one row per key however often it was delivered.
+    a task holds one row per key however often it was delivered. For ``codes``, see :func:`align_current`.
     """
     newest = [] if "load_ts" in key else [F.max("load_ts").alias("load_ts")]
     aggregates = [*newest, *_newest_values(versions, key, "load_ts"), *also]
+    if codes and aggregates:
+        return codes.aggregate(versions, key, aggregates)
     versions = _gathered(versions, key)
     return versions.groupBy(*key).agg(*aggregates) if aggregates else versions.distinct()
 

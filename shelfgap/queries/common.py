@@ -13,7 +13,7 @@ from shelfgap.operators.lost_sales import shelf_days, with_lost_sales
 from shelfgap.operators.versions import current_rows
 from shelfgap.sources.folders import scratch_folder
 from shelfgap.sources.inputs import Inputs
-from shelfgap.sources.partitioning import series_codes
+from shelfgap.sources.partitioning import SeriesCodes, series_codes
 from shelfgap.vocabulary import EXTERNAL, LOESS, TENANT_DAY, source_named
 
 # The default reporting date, and the default instant up to which loads count as already processed.
@@ -39,8 +39,8 @@ def scratch_catalog(inputs: Inputs) -> tuple[MartCatalog, list[str]]:
     return catalog, tenants
 
 
-def _trend(pos: DataFrame, load_log: DataFrame) -> DataFrame:
-    return forecast.loess_baseline(current_rows(pos), pending_sales_dates(load_log))
+def _trend(pos: DataFrame, load_log: DataFrame, codes: SeriesCodes | None = None) -> DataFrame:
+    return forecast.loess_baseline(current_rows(pos, codes=codes), pending_sales_dates(load_log))
 
 
 def own_baseline(inputs: Inputs) -> DataFrame:
@@ -48,13 +48,13 @@ def own_baseline(inputs: Inputs) -> DataFrame:
     return _trend(inputs.pos, inputs.load_log)
 
 
-def all_days(inputs: Inputs, *sources: str) -> DataFrame:
+def all_days(inputs: Inputs, *sources: str, priced: bool = True) -> DataFrame:
     """The shelf days of the named sources (default: the outside forecaster's), logged or not."""
     chosen = [source_named(source) for source in sources or [EXTERNAL]]
-    pos, prices = inputs.pos, inputs.prices
+    pos, prices = inputs.pos, inputs.prices if priced else None
     delivered = {EXTERNAL: inputs.forecasts} if EXTERNAL in chosen else {}
-    codes = series_codes(pos, prices, *delivered.values())
-    baselines = {source: _trend(pos, inputs.load_log) if source == LOESS else delivered[source] for source in chosen}
+    codes = series_codes(pos, *([prices] if priced else []), *delivered.values())
+    baselines = {name: _trend(pos, inputs.load_log, codes) if name == LOESS else delivered[name] for name in chosen}
     return shelf_days(pos, prices, baselines, codes=codes)
 
 

@@ -9,12 +9,11 @@ from shelfgap.mart import tables, watermarks
 from shelfgap.operators import alert_reports, forecast
 from shelfgap.operators.forecast_replay import replay_daily_forecasts
 from shelfgap.operators.incremental import loads_after, pending_sales_dates
-from shelfgap.operators.lost_sales import shelf_days
 from shelfgap.operators.versions import current_rows
 from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.plans.runs import run_stages
 from shelfgap.plans.stages import request_forecasts
-from shelfgap.queries.common import AS_OF, WATERMARK, own_baseline, scratch_mart
+from shelfgap.queries.common import AS_OF, WATERMARK, all_days, own_baseline, scratch_mart
 from shelfgap.sources.frames import distinct_days, snapshot
 from shelfgap.sources.inputs import Inputs
 from shelfgap.vocabulary import EXTERNAL, LOESS, SOURCES
@@ -79,9 +78,7 @@ def select_baseline(spark: SparkSession, data_dir: str, sources: tuple[str, ...]
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly error and bias of both forecast sources, to decide which one a tenant should switch on."""
-    inputs = Inputs(spark, data_dir)
-    baselines = {LOESS: own_baseline(inputs), EXTERNAL: inputs.forecasts}
-    return alert_reports.forecast_accuracy(shelf_days(inputs.pos, None, baselines))
+    return alert_reports.forecast_accuracy(all_days(Inputs(spark, data_dir), *SOURCES, priced=False))
 
 
 def forecast_horizon(spark: SparkSession, data_dir: str, watermark: datetime = WATERMARK) -> DataFrame:

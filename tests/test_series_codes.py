@@ -157,3 +157,7 @@ def test_the_rollup_adds_up_weeks_where_their_days_are(shuffled_by):
     shuffles = shuffled_by("lost_sales_rollup")
     assert_no_day_travels_named(shuffles)
     assert sum("store_hk#" in columns and "sum#" in columns for columns in shuffles) == 1
+
+
+def test_both_forecasts_are_scored_without_shuffling_named_days(shuffled_by):
+    assert_no_day_travels_named(shuffled_by("forecast_accuracy"))
