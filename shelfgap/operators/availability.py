@@ -151,7 +151,7 @@ def outage_episodes(days: DataFrame, rule: ZeroSalesRule = OUTAGE) -> DataFrame:
         days.where(rule.day_qualifies())
         # Within a run, the date and the row number rise in step.
         .withColumn("episode", F.col("day") - F.row_number().over(shelf_timeline()))
-        .groupBy(*SOURCE_SERIES, "episode")
+        .groupBy(SERIES_CODE, *SOURCE_SERIES, "episode")
         .agg(
             F.min("sales_dt").alias("start_dt"),
             F.max("sales_dt").alias("end_dt"),
@@ -161,7 +161,7 @@ def outage_episodes(days: DataFrame, rule: ZeroSalesRule = OUTAGE) -> DataFrame:
             F.sum("lost_sales_amt").alias("lost_sales_amt"),
         )
         .where(F.col("days") >= rule.days)
-        .drop("episode")
+        .drop(SERIES_CODE, "episode")
     )
 
 

@@ -63,6 +63,7 @@ def shuffled_by(spark, inputs, as_if_large, capsys, monkeypatch):
             monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
         coded = query(spark, folder)
         coded.explain("formatted")
+        assert SERIES_CODE not in coded.columns
         assert coded.dtypes == named.dtypes and rows_of(coded) == rows_of(named) != []
         return re.findall(r"\) Exchange\nInput \[\d+]: (.*)", capsys.readouterr().out)
 
@@ -161,3 +162,9 @@ def test_the_rollup_adds_up_weeks_where_their_days_are(shuffled_by):
 
 def test_both_forecasts_are_scored_without_shuffling_named_days(shuffled_by):
     assert_no_day_travels_named(shuffled_by("forecast_accuracy"))
+
+
+def test_outages_are_added_up_where_their_days_are(shuffled_by):
+    shuffles = shuffled_by("outage_episodes")
+    assert_no_day_travels_named(shuffles)
+    assert not any("episode#" in columns for columns in shuffles)
