@@ -173,7 +173,7 @@ def phantom_threshold_sweep(
     Each day's run is measured once per floor. Days are then counted by the length of their run, and
     only those counts are repeated for the settings that they satisfy.
     """
-    in_order = Window.partitionBy(*SOURCE_SERIES, "min_baseline").orderBy("day")
+    in_order = Window.partitionBy(SERIES_CODE, *SOURCE_SERIES, "min_baseline").orderBy("day")
     continues_run = F.lag("day").over(in_order).eqNullSafe(F.col("day") - 1)
     run_start = F.max(F.when(~continues_run, F.col("day"))).over(in_order)
     by_run_length = (

@@ -168,3 +168,7 @@ def test_outages_are_added_up_where_their_days_are(shuffled_by):
     shuffles = shuffled_by("outage_episodes")
     assert_no_day_travels_named(shuffles)
     assert not any("episode#" in columns for columns in shuffles)
+
+
+def test_the_sweep_measures_runs_where_their_days_are(shuffled_by):
+    assert_no_day_travels_named(shuffled_by("phantom_threshold_sweep"))
