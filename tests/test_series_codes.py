@@ -176,3 +176,7 @@ def test_the_sweep_measures_runs_where_their_days_are(shuffled_by):
 
 def test_phantoms_of_any_stock_shuffle_no_day_with_its_name(shuffled_by):
     assert_no_day_travels_named(shuffled_by("phantom_inventory_any_stock"))
+
+
+def test_phantoms_shuffle_no_day_with_its_name(shuffled_by):
+    assert_no_day_travels_named(shuffled_by("phantom_inventory"))
