@@ -180,3 +180,7 @@ def test_phantoms_of_any_stock_shuffle_no_day_with_its_name(shuffled_by):
 
 def test_phantoms_shuffle_no_day_with_its_name(shuffled_by):
     assert_no_day_travels_named(shuffled_by("phantom_inventory"))
+
+
+def test_last_prices_are_found_without_shuffling_named_days(shuffled_by):
+    assert_no_day_travels_named(shuffled_by("unpriced_lost_sales"))
