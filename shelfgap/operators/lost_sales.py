@@ -1,14 +1,15 @@
 """Shelf days, on which every alert rule works, and the value of the sales they lost."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfgap.functions.dates import on_days
 from shelfgap.functions.money import amount, shortfall_value
 from shelfgap.operators.versions import align_current, stack
 from shelfgap.sources.partitioning import SeriesCodes, by_series
-from shelfgap.vocabulary import KEY, SERIES, SERIES_CODE, SERIES_ORDER, SOURCE_KEY
+from shelfgap.vocabulary import KEY, SERIES, SERIES_CODE, SERIES_ORDER, SOURCE_KEY, TENANT_DAY
 
 
 def shelf_days(
@@ -55,6 +56,22 @@ def shelf_days(
     )
 
 
+def _covered_by(baselines: Iterable[DataFrame]) -> tuple[Column, Column]:
+    """Literal filters for the tenants and for the dates that have ``baselines``, which are read now. Nulls pass both.
+
+    This is control data: at most a calendar of days per tenant, however many stores and items it has.
+    """
+    covered = stack(baseline.select(*TENANT_DAY) for baseline in baselines).distinct().collect()
+    tenants, days = ({row[name] for row in covered} - {None} for name in TENANT_DAY)
+    return F.col("tenant").isin(sorted(tenants)) | F.isnull("tenant"), on_days(days) | F.isnull("sales_dt")
+
+
+def facts_to_value(pos: DataFrame, prices: DataFrame, baselines: Iterable[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """``pos`` and ``prices`` without the tenants and dates that have no baseline at all, and so no valued day."""
+    of_tenants, on_dates = _covered_by(baselines)
+    return pos.where(of_tenants & on_dates), prices.where(of_tenants & on_dates)
+
+
 def shelf_timeline() -> WindowSpec:
     """The shelf days of one series and source in date order. Windows that share it share one sort."""
     return Window.partitionBy(SERIES_CODE, *SERIES_ORDER, "source").orderBy("day")

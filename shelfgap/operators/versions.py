@@ -1,5 +1,6 @@
 """Working with append-only tables, in which each key can have many versions."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -21,6 +22,18 @@ def _newest_values(versions: DataFrame, key: Sequence[str], loaded: str) -> list
     return [F.max_by(name, loaded).alias(name) for name in versions.columns if name not in (*key, "load_ts")]
 
 
+def _value_columns(tables: Iterable[DataFrame], key: Sequence[str], shared: bool) -> list[dict[str, str]]:
+    """For each table, the column in which each of its values is stacked: its own, or a ``shared`` one of its type."""
+    numbers, placed = {}, []
+    for versions in tables:
+        taken, columns = Counter(), {}
+        for name, kind in versions.drop(*key, "load_ts").dtypes:
+            taken[kind] += 1
+            columns[name] = f"_value_{numbers.setdefault((kind, taken[kind]), len(numbers))}" if shared else name
+        placed.append(columns)
+    return placed
+
+
 def _is_daily(key: Sequence[str]) -> bool:
     return set(KEY) <= set(key)
 
@@ -68,11 +81,15 @@ def align_current(
     join of their :func:`current_rows`, done as a single aggregation: one shuffle and no sort. If
     only a few keys matter, pass their key columns, or some of those, as ``among``. Given the
     ``codes`` of all their series, rows are shuffled without their names, and gain a ``series_code``.
+    The tables then share their value columns on the way, and a row's load time tells which one it is from.
     """
-    aggregates = []
-    for name, versions in tables.items():
-        aggregates += [F.max(f"{name}_ts").isNotNull().alias(name), *_newest_values(versions, key, f"{name}_ts")]
-    stacked = stack(versions.withColumnRenamed("load_ts", f"{name}_ts") for name, versions in tables.items())
+    aggregates, renamed = [], []
+    for name, columns in zip(tables, _value_columns(tables.values(), key, shared=codes is not None)):
+        loaded = f"{name}_ts"
+        aggregates.append(F.max(loaded).isNotNull().alias(name))
+        aggregates += [F.max_by(column, loaded).alias(value) for value, column in columns.items()]
+        renamed.append(tables[name].withColumnsRenamed({"load_ts": loaded, **columns}))
+    stacked = stack(renamed)
     if among is not None:
         stacked = skew_safe_join(stacked, among, among.columns, "left_semi")
     if codes:

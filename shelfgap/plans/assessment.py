@@ -10,7 +10,7 @@ from shelfgap.functions.dates import widen
 from shelfgap.mart.tables import EXTERNAL_BASELINE, LOESS_BASELINE, LOST_SALES, LOW_EXPECTED_GROUPS, Mart
 from shelfgap.mart.watermarks import Batch, combined, freeze, unprocessed
 from shelfgap.operators import availability, inventory
-from shelfgap.operators.lost_sales import shelf_days, with_lost_sales
+from shelfgap.operators.lost_sales import facts_to_value, shelf_days, with_lost_sales
 from shelfgap.operators.versions import stack
 from shelfgap.plans.duties import Stage, loads_for
 from shelfgap.sources.inputs import Inputs
@@ -58,6 +58,9 @@ def assess(inputs: Inputs, mart: Mart, batches: Mapping[str, Batch], work: str |
         for source in sorted({backlog.source for backlog in pending.backlogs})
     }
     pos, prices = inputs.pos.where(needed), inputs.prices.where(needed)
+    if set(batches) == {Stage.LOST_SALES}:
+        # Only the alert stages have a use for days that can't be valued.
+        pos, prices = facts_to_value(pos, prices, baselines.values())
 
     if valuing := [stage for stage in (Stage.LOST_SALES, Stage.AVAILABILITY) if stage in batches]:
         valued_days = combined(mart.spark, (batches[stage] for stage in valuing)).days

@@ -55,9 +55,12 @@ class SeriesCodes:
 
         Only the code is shuffled with each row; a series' name is sent to the same task once. The merge
         that puts it back leaves the series' days side by side, so that they compress in any later shuffle.
+        A row compresses best if all that sets it apart lies together, so its measures directly follow its code.
         """
         tasks, within_series = _task_count(rows), [name for name in key if name not in SERIES]
-        coded = rows.withColumn(SERIES_CODE, self.code).drop(*SERIES).repartition(tasks, SERIES_CODE)
+        times = [name for name, kind in rows.dtypes if kind in ("date", "timestamp")]
+        measures = [name for name in rows.columns if name not in (*SERIES, *times)]
+        coded = rows.select(*times, self.code.alias(SERIES_CODE), *measures).repartition(tasks, SERIES_CODE)
         groups = coded.groupBy(SERIES_CODE, *within_series).agg(*aggregates)
         names = self.names.withColumn(SERIES_CODE, self.code).repartition(tasks, SERIES_CODE)
         return groups.join(names.hint("merge"), SERIES_CODE).select(*dict.fromkeys([*key, *groups.columns]))
@@ -75,19 +78,25 @@ def series_codes(*tables: DataFrame, within: str | None = None) -> SeriesCodes |
         return None
     # Every reading task sends each name that it meets, so there are no more of them than cores.
     names = snapshot(keys.coalesce(spark.sparkContext.defaultParallelism).distinct(), "series", within, bulky=True)
-    short, long = _hashes(names.count())
+    series = names.count()
+    short, long = _hashes(series)
     sharing = names.groupBy(short.alias("short")).agg(F.count("*").alias("series")).where("series > 1")
     is_shared = short.isin([row.short for row in sharing.collect()])
     if not names.where(is_shared).groupBy(long).count().where("count > 1").isEmpty():
         return None
-    return SeriesCodes(names, F.when(is_shared, long).otherwise(short))
+    # In a code's high bits, no zeros part the hash from the measure that follows it.
+    return SeriesCodes(names, F.when(is_shared, long).otherwise(F.shiftleft(short, 63 - _short_bits(series))))
+
+
+def _short_bits(series: int) -> int:
+    """The length of a hash that at most about 2,000 pairs of so many ``series`` share."""
+    return min(max(31, 2 * series.bit_length() - 12), 63)
 
 
 def _hashes(series: int) -> tuple[Column, Column]:
-    """A short hash that at most about 2,000 pairs of so many ``series`` share, and a long one of the other sign."""
-    bits = min(max(32, 2 * series.bit_length() - 12), 63)
+    """A short hash for so many ``series``, and a long one of the other sign."""
     hashed = F.xxhash64(*SERIES)
-    return hashed.bitwiseAND(2**bits - 1), hashed.bitwiseOR(-(2**63))
+    return hashed.bitwiseAND(2 ** _short_bits(series) - 1), hashed.bitwiseOR(-(2**63))
 
 
 def by_spans(rows: DataFrame, group: Sequence[str]) -> DataFrame:

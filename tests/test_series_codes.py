@@ -121,6 +121,12 @@ def test_lost_sales_shuffle_their_facts_without_names(shuffled_by):
     assert_facts_travel_unnamed(shuffled_by("lost_sales_value"))
 
 
+def test_lost_sales_shuffle_one_measure_for_each_fact_right_after_its_code(shuffled_by):
+    (facts,) = (columns for columns in shuffled_by("lost_sales_value") if "has_sales_ts" in columns)
+    *times, code, _ = re.findall(r"(\w+)#", facts)
+    assert code == SERIES_CODE and all(name.endswith(("_dt", "_ts")) for name in times)
+
+
 def test_a_booked_loss_is_recognized_under_its_code(spark, tmp_path, as_if_large):
     as_if_large()
     mart = Mart.open(spark, str(tmp_path / "mart"))
