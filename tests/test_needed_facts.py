@@ -56,3 +56,22 @@ def test_nothing_is_valued_without_any_forecast(run):
 def test_slow_sales_still_alert_on_the_day_after_the_last_forecast(run):
     alerts = run("osa_alerts", facts(range(3), 1, 2, 9), facts(range(3), 2), facts([0], EXTERNAL, 4, None))
     assert rows_of(alerts, "sales_dt", "lost_sales_amt") == [(day(0), 6), (day(1), 6)]
+
+
+def restated_outages() -> tuple[list, list, list]:
+    """Sales, prices and forecasts of five days, in stores whose third day was delivered twice."""
+    unsold, sold, sold_out = (0, 0, 9), (3, 6, 9), (0, 0, 0)
+    third_days = {"restated": (sold, unsold), "recovered": (unsold, sold), "sold out": (unsold, sold_out)}
+    pos, prices, forecasts = [], [], []
+    for store, (first, second) in third_days.items():
+        pos += facts([0, 1, 3, 4], *unsold, store=store)
+        pos += facts([2], *first, store=store) + facts([2], *second, store=store, late=7)
+        prices += facts(range(5), 2, store=store)
+        forecasts += facts(range(5), EXTERNAL, 4, None, store=store)
+    return pos, prices, forecasts
+
+
+def test_phantoms_of_any_stock_shuffle_days_with_sales_without_their_quantities(run, shuffled):
+    alerts = run("phantom_inventory_any_stock", *restated_outages())
+    assert rows_of(alerts, "store_hk", "lost_sales_amt", "stocked") == [("restated", 8, True), ("sold out", 8, False)]
+    assert set(rows_of(shuffled["has_sales"], "pos_qty", "on_hand_qty")) == {(None, None), (0, 0), (0, 9)}
