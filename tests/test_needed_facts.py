@@ -75,3 +75,9 @@ def test_phantoms_of_any_stock_shuffle_days_with_sales_without_their_quantities(
     alerts = run("phantom_inventory_any_stock", *restated_outages())
     assert rows_of(alerts, "store_hk", "lost_sales_amt", "stocked") == [("restated", 8, True), ("sold out", 8, False)]
     assert set(rows_of(shuffled["has_sales"], "pos_qty", "on_hand_qty")) == {(None, None), (0, 0), (0, 9)}
+
+
+def test_phantoms_shuffle_only_the_quantities_of_stocked_days_without_sales(run, shuffled):
+    alerts = run("phantom_inventory", *restated_outages())
+    assert rows_of(alerts, "store_hk", "sales_dt", "lost_sales_amt") == [("restated", day(4), 8)]
+    assert set(rows_of(shuffled["has_sales"], "pos_qty", "on_hand_qty")) == {(None, None), (0, 9)}
