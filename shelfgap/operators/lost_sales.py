@@ -100,6 +100,12 @@ def lost_sales_value(days: DataFrame) -> DataFrame:
     return days.where("valued").select(*SOURCE_KEY, "lost_sales_amt")
 
 
+def unpriced_facts(pos: DataFrame, prices: DataFrame, baselines: Iterable[DataFrame]) -> Facts:
+    """:func:`facts_to_value` with the prices of all dates, because any of them may be the last known one."""
+    of_tenants, on_dates = _covered_by(baselines)
+    return pos.where(of_tenants & on_dates), prices.where(of_tenants)
+
+
 def unpriced_lost_sales(days: DataFrame) -> DataFrame:
     """Shortfalls on days without a price, valued at the series' last known price, however old."""
     so_far = shelf_timeline().rowsBetween(Window.unboundedPreceding, 0)

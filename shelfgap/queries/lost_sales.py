@@ -25,7 +25,8 @@ def lost_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortfalls that go unreported for want of a price, valued at the last known one."""
-    return lost_sales.unpriced_lost_sales(all_days(Inputs(spark, data_dir))).drop("source")
+    days = all_days(Inputs(spark, data_dir), needed=lost_sales.unpriced_facts)
+    return lost_sales.unpriced_lost_sales(days).drop("source")
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,19 @@ def test_phantoms_shuffle_only_the_quantities_of_stocked_days_without_sales(run,
     alerts = run("phantom_inventory", *restated_outages())
     assert rows_of(alerts, "store_hk", "sales_dt", "lost_sales_amt") == [("restated", day(4), 8)]
     assert set(rows_of(shuffled["has_sales"], "pos_qty", "on_hand_qty")) == {(None, None), (0, 9)}
+
+
+def test_unpriced_losses_shuffle_old_prices_but_no_sales_without_forecasts(run, shuffled):
+    pos = facts([0, 400], 1, 2, 9) + facts([400], 1, 2, 9, tenant="unforecast")
+    prices = facts([0], 2) + facts([400], 5, tenant="unforecast")
+    unpriced = run("unpriced_lost_sales", pos, prices, facts([400], EXTERNAL, 4, None))
+    assert rows_of(unpriced, "sales_dt", "price_dt", "lost_sales_amt") == [(day(400), day(0), 6)]
+    assert rows_of(shuffled["has_sales"], "tenant", "sales_dt") == [("t", day(400))]
+    assert rows_of(shuffled["has_price"], "tenant", "sales_dt") == [("t", day(0))]
+
+
+def test_sales_without_a_tenant_or_date_still_meet_their_forecast(run):
+    keys = [(None, "s", "i", day(0), load(0)), ("t", "s", "i", None, load(0))]
+    pos, forecasts = [(*key, 1, 2, 9) for key in keys], [(*key, EXTERNAL, 4, None) for key in keys]
+    unpriced = run("unpriced_lost_sales", pos, [], forecasts)
+    assert rows_of(unpriced, "tenant", "sales_dt", "lost_qty") == [(None, day(0), 3), ("t", None, 3)]
